@@ -98,8 +98,7 @@ def run_fold(timeline: Timeline, fold: Fold, keep: Sequence[str]) -> DataFrame:
 
 def _starts_by_summaries(timeline: Timeline, fold: SummableFold) -> States:
     """Summarize all slices in one parallel pass, then chain the summaries."""
-    split = timeline.sliced.where(timeline.is_split)
-    summaries = _fold_to_ends(split, timeline, fold.reads, fold.summarize, {})
+    summaries = _fold_to_ends(timeline, fold.reads, fold.summarize, {})
     starts = {}
     for earlier, later in _neighbours(summaries):
         starts[later] = fold.skip(starts.get(earlier), summaries[earlier])
@@ -117,23 +116,21 @@ def _starts_by_trial(timeline: Timeline, fold: Fold) -> States | None:
     def step(state: Any, *columns: list) -> Any:
         return fold.advance(state, *columns)[0]
 
-    rows = split = timeline.sliced.where(timeline.is_split)
-    starts, ends = {}, {}
+    starts = {}
     for _ in range(MAX_TRIALS):
-        ends |= _fold_to_ends(rows, timeline, fold.reads, step, starts)
+        ends = _fold_to_ends(timeline, fold.reads, step, starts)
         successors = dict(_neighbours(ends))
         tried, starts = starts, {later: ends[earlier] for earlier, later in successors.items()}
-        stale = [name[-1] for name in successors if starts.get(name) != tried.get(name)]
-        if not stale:
+        if all(starts.get(name) == tried.get(name) for name in successors):
             return starts
-        rows = split.where(F.col(SLICE).isin(stale))
     return None
 
 
 def _fold_to_ends(
-    rows: DataFrame, timeline: Timeline, reads: Sequence[str], step: Callable, starts: States
+    timeline: Timeline, reads: Sequence[str], step: Callable, starts: States
 ) -> States:
-    """Fold every slice in `rows` with `step` and return only the final states."""
+    """Fold every slice of the large keys with `step` and return only the final states."""
+    rows = timeline.sliced.where(timeline.is_split)
     group = (*timeline.key, SLICE)
 
     def final_states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

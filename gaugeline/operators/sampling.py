@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.session import shuffle_partitions
 
-# Large keys are split into pieces of about a quarter of a shuffle partition's share of the rows,
-# but of no fewer rows than this.
+# A key is large if it has more than one shuffle partition's share of the rows. It is then split
+# into pieces of about a quarter of that share, but of no fewer rows than this.
 MIN_PIECE_ROWS_SETTING = "spark.gaugeline.minPieceRows"
 MIN_PIECE_ROWS = 25_000
 PIECES_PER_PARTITION = 4
@@ -36,24 +36,33 @@ def key_hash(key: Sequence[str]) -> Column:
 
 def large_keys(df: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> list[LargeKey]:
     """List the keys that need several pieces. Sampled rows hold the key's hash, then `columns`."""
+    spark = df.sparkSession
+    min_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
+    max_pieces = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark))
+    sample, total_rows = _bounded_sample(
+        df.select(key_hash(key), *columns),
+        rate=min(1.0, 2 * SAMPLES_PER_PIECE / min_rows),
+        size=SAMPLES_PER_PIECE * max_pieces,
+    )
     by_key = defaultdict(list)
-    for row in _bounded_sample(df.select(key_hash(key), *columns)):
+    for row in sample:
         by_key[row[0]].append(row)
-    sized = (LargeKey(h, round(len(rows) / SAMPLES_PER_PIECE), rows) for h, rows in by_key.items())
-    return [key for key in sized if key.pieces > 1]
 
+    large = []
+    for hashed, rows in by_key.items():
+        share = len(rows) / len(sample)
+        pieces = round(share * min(max_pieces, total_rows / min_rows))
+        if pieces > 1 and share >= PIECES_PER_PARTITION / max_pieces:
+            large.append(LargeKey(hashed, pieces, rows))
+    return large
 
-def _bounded_sample(df: DataFrame) -> list[Row]:
-    """Sample evenly, with about `SAMPLES_PER_PIECE` rows for each piece that is wanted."""
-    spark = df.sparkSession
-    min_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
-    bound = SAMPLES_PER_PIECE * min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark))
-    sample = df.sample(min(1.0, SAMPLES_PER_PIECE / min_rows), seed=1)
-    rows = sample.take(bound + 1)
-    if len(rows) <= bound:
-        return rows
-    sample.persist()
-    try:
-        return sample.sample(bound / max(bound, sample.count()), seed=1 << 32).collect()
-    finally:
-        sample.unpersist()
+
+def _bounded_sample(df: DataFrame, rate: float, size: int) -> tuple[list[Row], float]:
+    """Draw at most `size` rows evenly, and estimate the number of all rows, in one pass.
+
+    The rows that pass a first draw at `rate` compete for `size` slots.
+    """
+    drawn = df.sample(rate, seed=1).select(F.struct("*").alias("row"), F.rand(2**32).alias("lot"))
+    slots = drawn.groupBy(F.floor(F.col("lot") * size)).agg(F.min_by("row", "lot"), F.count("*"))
+    winners = slots.collect()
+    return [row for _, row, _ in winners], sum(count for _, _, count in winners) / rate

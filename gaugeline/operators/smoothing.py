@@ -24,7 +24,7 @@ def rolling_smooth(timeline: Timeline, *, time: str, value: str, keep: Sequence[
     Returns the columns in `keep`, `smooth_ms` (truncated toward zero) and `smooth_<value>`. This
     is exponential smoothing with weight one half, not a running mean.
     """
-    return run_fold(timeline, _Halving(time, value), keep)
+    return run_fold(timeline, Halving(time, value), keep)
 
 
 def smoothing_errors(timeline: Timeline, value: str, weights: Sequence[float]) -> DataFrame:
@@ -58,7 +58,9 @@ class _HalvingSummary(NamedTuple):
     offset: float
 
 
-class _Halving(SummableFold):
+class Halving(SummableFold):
+    """The fold behind `rolling_smooth`. Its state is the smoothed time and value."""
+
     def __init__(self, time: str, value: str) -> None:
         self.reads = (time, value)
         self.adds = f"smooth_ms bigint, smooth_{value} double"

@@ -20,6 +20,7 @@ from gaugeline.operators.running import Running
 from gaugeline.operators.sampling import LargeKey, key_hash, large_keys
 
 SLICE = "_slice"
+_POSITION = "_position"
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,9 @@ class Timeline:
         fields = df.select(*position).schema
         cuts = [dict(zip(fields.names, cut)) for each in large for cut in _cut_points(each)]
         as_array = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(fields))
-        rank = _rank(F.struct(*position), F.sort_array(as_array), len(cuts))
         is_split = key_hash(key).isin([each.hash for each in large])
-        sliced = df.withColumn(SLICE, F.when(is_split, rank).otherwise(0))
+        placed = df.withColumns({_POSITION: F.when(is_split, F.struct(*position)), SLICE: F.lit(0)})
+        sliced = _count_cuts_passed(placed, F.sort_array(as_array), len(cuts))
         return cls(sliced, tuple(key), tuple(order), is_split)
 
     @property
@@ -119,12 +120,14 @@ def _cut_points(key: LargeKey) -> Iterator[tuple]:
         yield positions[len(positions) * piece // key.pieces]
 
 
-def _rank(value: Column, sorted_values: Column, size: int) -> Column:
-    """Count the elements at or below `value`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+def _count_cuts_passed(placed: DataFrame, sorted_cuts: Column, size: int) -> DataFrame:
+    """Raise `SLICE` to the number of cuts at or before each row's position, by binary search.
 
-    def advance(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when(F.get(sorted_values, further - 1) <= value, further).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    Each halving is a projection of its own. That compiles to a few comparisons per row, whereas a
+    loop over the array would be interpreted.
+    """
+    for bit in reversed(range(size.bit_length())):
+        further = F.col(SLICE) + (1 << bit)
+        passed = F.get(sorted_cuts, further - 1) <= F.col(_POSITION)
+        placed = placed.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+    return placed.drop(_POSITION)

@@ -38,7 +38,7 @@ def publish_danger_alerts(readings: DataFrame, thresholds: DataFrame, run: Run)
 
     def step(delivery: Delivery) -> None:
         measured = _in_celsius(delivery["readings"])
-        known = delivery.resume("thresholds", delivery["thresholds"])
+        known = delivery.resume("thresholds", delivery.cache(delivery["thresholds"]))
         judged = asof_join(measured, known, SENSOR, RECEIPT_ORDER, RECEIPT_ORDER, ["threshold"])
         alerts = judged.rows.where(_IN_DANGER)
         delivery.append("alerts", alerts.selectExpr("seq", *SENSOR, "event_ms", "celsius", _LABEL))

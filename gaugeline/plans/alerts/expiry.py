@@ -85,7 +85,7 @@ def publish_alert_feed(
 
     def step(delivery: Delivery) -> None:
         rows, watermark = admit(delivery, delivery["readings"], "event_ms", delay_ms)
-        known = delivery.resume("thresholds", delivery["thresholds"])
+        known = delivery.resume("thresholds", delivery.cache(delivery["thresholds"]))
         judged = asof_join(
             rows, known, SENSOR, EVENT_ORDER, EVENT_ORDER, ["threshold"], **memory.neighbours()
         ).rows

@@ -51,7 +51,7 @@ def publish_rule_jumps(readings: DataFrame, rules: DataFrame, run: Run) -> None:
 
     def step(delivery: Delivery) -> None:
         rows = delivery.resume("last_readings", delivery["readings"])
-        known = delivery.resume("rules", delivery["rules"])
+        known = delivery.resume("rules", delivery.cache(delivery["rules"]))
         alerts = _governed(rows, known, RECEIPT_ORDER).where(FRESH).where(_BREAKS_RULE)
         delivery.append("alerts", alerts.select("seq", *SENSOR, "temperature", "diff"))
         delivery.carry("last_readings", latest_per_key(rows, SENSOR, RECEIPT_ORDER))
@@ -80,7 +80,9 @@ def report_rule_versions(readings: DataFrame, rules: DataFrame) -> DataFrame:
     return versions.join(counts, "update_seq", "left").fillna(0, ["n_readings", "n_alerts"])
 
 
-def listed_rule_jumps(readings: DataFrame, rule_list: Sequence[tuple[str, float]]) -> DataFrame:
+def listed_rule_jumps(
+    readings: DataFrame, *, rule_list: Sequence[tuple[str, float]] = EXAMPLE_RULES
+) -> DataFrame:
     """Judge stored readings by a short list of updates, all of which apply before any reading."""
     updates = from_rows(readings.sparkSession, rule_list, "sensor_id string, threshold double")
     rules = fold_updates(usable_settings(updates), ARRIVAL_ORDER).drop("seq")
@@ -123,4 +125,4 @@ def rule_version_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def literal_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jump alerts under `EXAMPLE_RULES`."""
-    return listed_rule_jumps(READINGS.read(spark, data_dir), EXAMPLE_RULES)
+    return listed_rule_jumps(READINGS.read(spark, data_dir))

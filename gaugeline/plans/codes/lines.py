@@ -31,7 +31,7 @@ def ingest_lines(lines: DataFrame, run: Run, *, delay_ms: int = 10 * SECOND) ->
     """
 
     def step(delivery: Delivery) -> None:
-        rows, status = delivery["lines"], F.col("status")
+        rows, status = delivery.cache(delivery["lines"]), F.col("status")
         payload = F.encode("code", "UTF-8").alias("payload")
         records = rows.where(status != INVALID).select("code", "event_ms", "event_time", payload)
         delivery.append("records", records.sort("code", "event_ms"))

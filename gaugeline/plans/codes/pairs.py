@@ -46,7 +46,7 @@ def publish_code_pairs(
         return interval_join(left, right, ["code"], "event_ms", -span_ms, span_ms)
 
     def step(delivery: Delivery) -> None:
-        parsed, is_invalid = delivery["lines"], F.col("status") == INVALID
+        parsed, is_invalid = delivery.cache(delivery["lines"]), F.col("status") == INVALID
         delivery.append("quarantine", parsed.where(is_invalid).select("seq", "raw_line"))
 
         valid = parsed.where(~is_invalid).select("seq", "code", "event_ms")

@@ -96,7 +96,8 @@ def fit_drift(
     """Fit a least-squares line over event time to each sensor that reported for long enough.
 
     A reading stamped more than `max_skew_ms` from its arrival had an unset clock and is left out.
-    The residuals take a second pass: from sums alone, a close fit's would drown in float error.
+    A second pass fits what the first slope leaves over. From one pass of sums, the residuals of a
+    close fit would drown in float error.
     """
     arrival = F.col("arrival_ms")
     clock_is_set = F.col("event_ms").between(arrival - max_skew_ms, arrival + max_skew_ms)
@@ -107,15 +108,18 @@ def fit_drift(
         F.regr_slope("temperature", "event_ms").alias("slope"),
     )
     slopes = slopes.where(F.col("last_ms") - F.col("first_ms") >= min_span_ms)
-    detrended = F.expr("temperature - slope * (event_ms - first_ms)")
+    elapsed = F.col("event_ms") - F.col("first_ms")
+    rest = F.col("temperature") - F.col("slope") * elapsed
+    correction = F.regr_slope(rest, elapsed)
+    unexplained = F.var_pop(rest) - correction * F.covar_pop(rest, elapsed)
     return (
         lookup_join(rows, slopes, SENSOR)
         .groupBy(*SENSOR)
         .agg(
             F.count("*").alias("n"),
-            (F.first("slope") * DAY).alias("slope_per_day"),
-            F.avg(detrended).alias("start_temperature"),
-            F.stddev_pop(detrended).alias("rmse"),
+            ((F.first("slope") + correction) * DAY).alias("slope_per_day"),
+            F.regr_intercept(rest, elapsed).alias("start_temperature"),
+            F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("rmse"),
         )
     )
 

@@ -40,11 +40,16 @@ def assign_clusters(profiles: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(profiles).select(*SENSOR, *FEATURES, "cluster_id")
 
 
-def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors in four clusters by level and unrest; the model is saved for new sensors."""
-    profiles = materialize(sensor_profiles(READINGS.read(spark, data_dir)))
+def cluster_sensors(readings: DataFrame, folder: str, *, clusters: int = 4) -> DataFrame:
+    """Cluster the sensors by profile, saving the model in `folder` for assigning new ones."""
+    profiles = materialize(sensor_profiles(readings))
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    model = fit_clusters(profiles)
-    model.save(scratch_folder(spark, "cluster-model"))
+    model = fit_clusters(profiles, clusters=clusters)
+    model.save(f"{folder}/model")
     return assign_clusters(profiles, model)
+
+
+def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors in four clusters by level and unrest."""
+    return cluster_sensors(READINGS.read(spark, data_dir), scratch_folder(spark, "clusters"))

@@ -77,19 +77,26 @@ def area_under_roc(scored: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(labelled)
 
 
-def predict_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the fleet with a model of the earlier verdicts, and report its quality on the later.
+def score_fleet(
+    readings: DataFrame, inspections: DataFrame, folder: str, *, until_ms: int = HISTORY_END_MS
+) -> DataFrame:
+    """Score all sensors with a model of the earlier verdicts, and report its quality on the later.
 
     Without any earlier verdict there is nothing to learn, and every sensor scores one half.
     """
-    features = fault_features(READINGS.read(spark, data_dir))
-    sensors = materialize(with_verdicts(features, INSPECTIONS.read(spark, data_dir)))
+    sensors = materialize(with_verdicts(fault_features(readings), inspections, until_ms=until_ms))
     training = sensors.where("data_split = 'train'")
     if training.isEmpty():
         return sensors.drop("features").withColumn("score", F.lit(0.5))
 
-    folder = scratch_folder(spark, "fault-model")
     train_fault_model(training, folder)
     scored = score_sensors(sensors, folder)
-    report_metrics(spark, folder, {"test_auc": area_under_roc(scored.where("data_split = 'test'"))})
+    quality = area_under_roc(scored.where("data_split = 'test'"))
+    report_metrics(readings.sparkSession, folder, {"test_auc": quality})
     return scored
+
+
+def predict_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor with its verdict, if it has one, and the probability that it is faulty."""
+    readings, inspections = READINGS.read(spark, data_dir), INSPECTIONS.read(spark, data_dir)
+    return score_fleet(readings, inspections, scratch_folder(spark, "faults"))

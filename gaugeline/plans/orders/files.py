@@ -35,7 +35,7 @@ def load_order_files(order_files: DataFrame, run: Run) -> None:
     """
 
     def step(delivery: Delivery) -> None:
-        parsed = delivery["lines"]
+        parsed = delivery.cache(delivery["lines"])
         delivery.append("orders", _as_orders(parsed.where("problem IS NULL")))
         delivery.append("quarantine", _rejected(parsed))
 

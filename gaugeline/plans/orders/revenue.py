@@ -56,7 +56,7 @@ def maintain_country_revenue(orders: DataFrame, rates: DataFrame, run: Run) -> N
     """
 
     def step(delivery: Delivery) -> None:
-        new_orders, new_rates = delivery["orders"], delivery["rates"]
+        new_orders, new_rates = delivery["orders"], delivery.cache(delivery["rates"])
         old_rates = delivery.carried("rates", new_rates)
         all_rates = old_rates.unionByName(new_rates)
         repriced = _placed_since(delivery.appended("ledger", new_orders), new_rates)

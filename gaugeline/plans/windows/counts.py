@@ -36,7 +36,7 @@ def maintain_window_counts(
         return versions.groupBy(*WINDOW).agg(F.max("n").alias("n"))
 
     def step(delivery: Delivery) -> None:
-        table.merge(delivery.cache(delivery["counts"]), newest, version=delivery.number)
+        table.merge(delivery.consume("counts"), newest, version=delivery.number)
 
     changes = counts.select(*SENSOR, event_window_end(), "n")
     for_each_delivery({"counts": changes}, run, step, output_mode="update")

@@ -43,16 +43,26 @@ class Delivery:
         self._batch = batch
         self._run = run
         self._tables = tables
-        self._inputs: dict[str, DataFrame] = {}
         self._writes: list[Callable[[], None]] = []
         self._cached: list[DataFrame] = []
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The rows that the input of this name brought. They are read once and then cached."""
-        if name not in self._inputs:
-            rows = self._batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-            self._inputs[name] = self.cache(rows)
-        return self._inputs[name]
+        """The rows that the input of this name brought.
+
+        Each use reads them from the source again, which for Parquet costs less than caching them.
+        An input that is parsed, or small beside the others, should go through `cache`.
+        """
+        return self._batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+    def consume(self, name: str) -> DataFrame:
+        """Read an input to its end, once, and cache it.
+
+        A stream with stateful operators needs this: they save their state only when they are read,
+        also in a repeated delivery that has nothing left to write.
+        """
+        rows = self.cache(self[name])
+        rows.write.format("noop").mode("append").save()
+        return rows
 
     def cache(self, df: DataFrame) -> DataFrame:
         """Keep `df` for several uses until the delivery is over."""

@@ -30,6 +30,16 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a single machine, Hadoop starts helper processes for each checkpoint file that it renames or
+# creates. These settings spare most of them; the local file system has checksums of its own.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 class Mode(Enum):
     """How long a job runs."""
@@ -54,7 +64,7 @@ class Run:
     """
 
     folder: str
-    mode: Mode = Mode.DRAIN
+    mode: Mode = Mode.CATCH_UP
     interval_s: float = 5.0
     retries: int = 0
     retry_pause_s: float = 20.0
@@ -62,7 +72,7 @@ class Run:
     @classmethod
     def in_scratch(cls, spark: SparkSession, purpose: str, *, retries: int = 0) -> Run:
         """A first and last run, in a new folder under the shared checkpoint folder."""
-        return cls(scratch_folder(spark, purpose), retries=retries)
+        return cls(scratch_folder(spark, purpose), Mode.DRAIN, retries=retries)
 
     def path(self, name: str) -> str:
         """The location of an output or of another part of the job."""
@@ -133,4 +143,4 @@ def _settings(spark: SparkSession) -> dict[str, str]:
     if not is_local(spark):
         return STREAM_SETTINGS
     cores = spark.sparkContext.defaultParallelism
-    return STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    return STREAM_SETTINGS | LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}

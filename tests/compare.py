@@ -24,7 +24,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame | Iterable[tuple]) -> None:
-    """Require the same rows, each as often. Tuples are taken in the order of the result's columns."""
+    """Require the same rows, each as often. Tuples follow the order of the result's columns."""
     actual = result.toArrow()
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
