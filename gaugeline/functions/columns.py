@@ -42,3 +42,12 @@ def array_median(numbers: ColumnLike) -> Column:
     ordered, size = F.sort_array(numbers), F.size(numbers)
     lower, upper = (F.get(ordered, F.shiftright(position, 1)) for position in (size - 1, size))
     return lower / 2 + upper / 2
+
+
+def computed_once(column: Column) -> Column:
+    """The same value, for a column that the optimizer must not copy into later expressions.
+
+    Filters and join keys are rewritten in terms of a projection's inputs, which repeats costly
+    work. They stop at a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(column))

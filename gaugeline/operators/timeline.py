@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gaugeline.functions.columns import computed_once
 from gaugeline.operators.running import Running
 from gaugeline.operators.sampling import LargeKey, key_hash, large_keys
 
@@ -54,13 +55,13 @@ class Timeline:
         if not large:
             return cls(df.withColumn(SLICE, F.lit(0)), tuple(key), tuple(order), None)
 
-        position = [key_hash(key).alias("_key_hash"), *order]
-        fields = df.select(*position).schema
+        parts = [key_hash(key).alias("_key_hash"), *order]
+        fields = df.select(*parts).schema.toNullable()
         cuts = [dict(zip(fields.names, cut)) for each in large for cut in _cut_points(each)]
         as_array = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(fields))
         is_split = key_hash(key).isin([each.hash for each in large])
-        placed = df.withColumns({_POSITION: F.when(is_split, F.struct(*position)), SLICE: F.lit(0)})
-        sliced = _count_cuts_passed(placed, F.sort_array(as_array), len(cuts))
+        position = F.when(is_split, F.struct(*parts).cast(fields))
+        sliced = _count_cuts_passed(df, position, F.sort_array(as_array), len(cuts))
         return cls(sliced, tuple(key), tuple(order), is_split)
 
     @property
@@ -120,14 +121,15 @@ def _cut_points(key: LargeKey) -> Iterator[tuple]:
         yield positions[len(positions) * piece // key.pieces]
 
 
-def _count_cuts_passed(placed: DataFrame, sorted_cuts: Column, size: int) -> DataFrame:
-    """Raise `SLICE` to the number of cuts at or before each row's position, by binary search.
+def _count_cuts_passed(df: DataFrame, position: Column, cuts: Column, size: int) -> DataFrame:
+    """Set `SLICE` to the number of sorted `cuts` at or before `position`, by binary search.
 
     Each halving is a projection of its own. That compiles to a few comparisons per row, whereas a
     loop over the array would be interpreted.
     """
+    df = df.withColumns({_POSITION: position, SLICE: F.lit(0)})
+    passed, here = F.col(SLICE), F.col(_POSITION)
     for bit in reversed(range(size.bit_length())):
-        further = F.col(SLICE) + (1 << bit)
-        passed = F.get(sorted_cuts, further - 1) <= F.col(_POSITION)
-        placed = placed.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-    return placed.drop(_POSITION)
+        stride = F.when(F.get(cuts, passed + ((1 << bit) - 1)) <= here, 1 << bit).otherwise(0)
+        df = df.withColumn(SLICE, passed + stride if bit else computed_once(passed + stride))
+    return df.drop(_POSITION)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampType
 
+from gaugeline.functions.columns import computed_once
 from gaugeline.functions.text import matches, parse_decimal, parse_integer, parse_utc_time
 from gaugeline.sources.lines import scan_text
 
@@ -43,7 +44,7 @@ def parse_csv_lines(lines: DataFrame, schema: str) -> DataFrame:
         reduce(operator.or_, misfits), "bad_value"
     )
     return (
-        records.withColumn("_fields", F.when(well_formed, fields))
+        records.withColumn("_fields", computed_once(F.when(well_formed, fields)))
         .withColumns(texts)
         .withColumns(values)
         .withColumn("problem", problem)

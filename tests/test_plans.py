@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gaugeline.operators.timeline import SLICE, Timeline
 from gaugeline.plans.index import named_queries
 
 
@@ -51,3 +52,10 @@ def test_orders_are_not_shuffled_to_meet_a_small_rate_history(plan_of):
 
 def test_ranking_is_limited_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_alerting_sensors"))
+
+
+def test_optimizer_does_not_inline_the_search_for_a_slice(spark, configure, capsys):
+    configure("spark.sql.shuffle.partitions", 256)
+    timeline = Timeline.of(spark.range(200_000), (), ["id"])
+    timeline.sliced.where(f"{SLICE} = 1").explain()
+    assert capsys.readouterr().out.count("CASE WHEN") < 20
