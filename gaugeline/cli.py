@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.plans.alerts import danger, expiry, jumps, triage
 from gaugeline.plans.alerts import rules as rule_alerts
 from gaugeline.plans.codes import lines, pairs
-from gaugeline.plans.custom import processes
+from gaugeline.plans.custom import functions, processes
 from gaugeline.plans.index import named_queries
 from gaugeline.plans.ingest import routing, storage, upkeep
 from gaugeline.plans.learning import (
@@ -64,13 +64,14 @@ JOBS: tuple[Callable, ...] = (
     danger.danger_alerts,
     danger.damped_danger_alerts,
     danger.episodes_of_danger,
-    jumps.publish_fleet_jumps,
+    jumps.publish_jumps,
     jumps.publish_reordered_jumps,
     jumps.jumps_per_sensor,
     jumps.jumps_across_fleet,
     jumps.reconcile_alerts,
     expiry.publish_expiring_jumps,
     expiry.publish_alert_feed,
+    expiry.expiring_jumps,
     expiry.expiries,
     rule_alerts.publish_rule_jumps,
     rule_alerts.rule_jumps,
@@ -80,6 +81,9 @@ JOBS: tuple[Callable, ...] = (
     triage.notifications,
     triage.rank_alerting_sensors,
     triage.group_by_shared_jumps,
+    functions.publish_followers,
+    functions.publish_window_medians,
+    functions.window_medians,
     processes.publish_heat_alarms,
     processes.publish_danger_changes,
     rules.maintain_rule_table,

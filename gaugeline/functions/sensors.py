@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ColumnLike, as_column
-from gaugeline.functions.text import format_double, parse_integer
+from gaugeline.functions.text import format_double
 from gaugeline.functions.time import floor_div
 
 SLOTS_PER_GATEWAY = 10
@@ -24,7 +24,8 @@ def abs_change(value: ColumnLike, previous: ColumnLike) -> Column:
 
 def sensor_number(sensor_id: ColumnLike = "sensor_id") -> Column:
     """The 32-bit integer in an id's second `_`-separated field, or null if there is none."""
-    return parse_integer(F.get(F.split(sensor_id, "_", 3), 1), "int")
+    digits = F.regexp_extract_all(sensor_id, F.lit(r"\A[^_]*_([+-]?[0-9]+)(?:_|\z)"))
+    return F.get(digits, 0).try_cast("int")
 
 
 def sensor_bucket(buckets: int, sensor_id: ColumnLike = "sensor_id") -> Column:

@@ -116,13 +116,18 @@ def _starts_by_trial(timeline: Timeline, fold: Fold) -> States | None:
     def step(state: Any, *columns: list) -> Any:
         return fold.advance(state, *columns)[0]
 
-    starts = {}
+    starts, fresh_ends = {}, None
     for _ in range(MAX_TRIALS):
         ends = _fold_to_ends(timeline, fold.reads, step, starts)
+        fresh_ends = fresh_ends or ends
         successors = dict(_neighbours(ends))
         tried, starts = starts, {later: ends[earlier] for earlier, later in successors.items()}
         if all(starts.get(name) == tried.get(name) for name in successors):
             return starts
+        # A slice that only handed on the state it was given will likely do so with the next one.
+        for earlier, later in successors.items():
+            if tried.get(earlier) == ends[earlier] != fresh_ends[earlier]:
+                starts[later] = starts[earlier]
     return None
 
 

@@ -6,10 +6,14 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.operators.batches import arrow_schema, table_of_rows
 
+# At eight bytes each, this many hashes are safe to send to every executor.
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack tables or streams by column name; a column that one of them lacks is null there."""
@@ -21,3 +25,8 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFr
     fields = StructType.fromDDL(f"seq bigint, {schema}")
     numbered = [(position, *row) for position, row in enumerate(rows)]
     return spark.createDataFrame(table_of_rows(numbered, arrow_schema(fields)), fields)
+
+
+def broadcast_if_few(hashes: DataFrame) -> DataFrame:
+    """Count a column of hashes, and mark it for broadcast if it is short. Else a join shuffles."""
+    return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_HASHES else hashes

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.operators.batches import arrow_schema, key_runs, table_of_rows, to_list
+from gaugeline.operators.frames import broadcast_if_few
+from gaugeline.operators.sampling import key_hash
 from gaugeline.session import materialize
 
 # About how many rows a group may have for one task to hold it in memory.
 MAX_GROUP_ROWS_SETTING = "spark.gaugeline.maxGroupRows"
-MAX_GROUP_ROWS = 200_000
+MAX_GROUP_ROWS = 100_000
 
 _SAMPLES_AT_LIMIT = 32
 _OUTPUT_BATCH_ROWS = 10_000
@@ -79,14 +81,11 @@ def split_oversized(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataF
     """
     limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
     rate = min(1.0, _SAMPLES_AT_LIMIT / limit)
-    sizes = df.sample(rate, seed=1).groupBy(F.struct(*key).alias("_group")).count()
+    sizes = df.sample(rate, seed=1).groupBy(key_hash(key).alias("_group")).count()
     large = materialize(sizes.where(F.col("count") > limit * rate).select("_group"))
     if large.isEmpty():
         return df, None
-    is_large = F.struct(*key) == F.col("_group")
-    # There is at most one such group per `limit` rows; the hint is given only if they are few.
-    if large.count() <= limit:
-        large = F.broadcast(large)
+    large, is_large = broadcast_if_few(large), key_hash(key) == F.col("_group")
     return df.join(large, is_large, "left_anti"), df.join(large, is_large, "left_semi")
 
 

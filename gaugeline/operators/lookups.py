@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from gaugeline.functions.columns import constant_array
 from gaugeline.operators.sampling import key_hash, large_keys
 
 
@@ -22,10 +23,9 @@ def lookup_join(
     large = large_keys(facts, key)
     if not large:
         return facts.join(table, list(key), how)
-    entries = json.dumps([{"hash": each.hash, "pieces": each.pieces} for each in large])
-    sizes = F.from_json(F.lit(entries), "array<struct<hash: bigint, pieces: int>>")
-    is_large = key_hash(key).isin([each.hash for each in large])
-    pieces = F.when(is_large, F.map_from_entries(sizes)[key_hash(key)]).otherwise(1)
+    hashes, sizes, _ = zip(*large)
+    size_of = F.map_from_arrays(*(constant_array(each, LongType()) for each in (hashes, sizes)))
+    pieces = F.when(key_hash(key).isin(*hashes), size_of[key_hash(key)]).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), pieces))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")

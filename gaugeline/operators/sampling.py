@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from gaugeline.session import shuffle_partitions
 
 # A key is large if it has more than one shuffle partition's share of the rows. It is then split
-# into pieces of about a quarter of that share, but of no fewer rows than this.
+# into pieces of about an eighth of that share, but of no fewer rows than this.
 MIN_PIECE_ROWS_SETTING = "spark.gaugeline.minPieceRows"
 MIN_PIECE_ROWS = 25_000
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 8
 # Bounds the collected sample and all that is kept per piece, whatever the size of the input.
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32

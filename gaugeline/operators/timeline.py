@@ -8,28 +8,26 @@ slice. The sample only decides how evenly the work is spread; any cut points giv
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from gaugeline.functions.columns import computed_once
+from gaugeline.functions.columns import computed_once, constant_array
 from gaugeline.operators.running import Running
 from gaugeline.operators.sampling import LargeKey, key_hash, large_keys
 
 SLICE = "_slice"
-_POSITION = "_position"
+_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows with a key and an order, and a slice number in the column `SLICE`.
 
-    Keys that fit one slice have number 0. The slices of the other keys have positive numbers that
-    rise with the order. `is_split` selects those keys' rows, and is None if there are none.
+    A key that fits one slice has one number. For a large key the number rises with the order.
+    `is_split` selects the large keys' rows, and is None if there are none.
     """
 
     sliced: DataFrame
@@ -55,13 +53,10 @@ class Timeline:
         if not large:
             return cls(df.withColumn(SLICE, F.lit(0)), tuple(key), tuple(order), None)
 
-        parts = [key_hash(key).alias("_key_hash"), *order]
-        fields = df.select(*parts).schema.toNullable()
-        cuts = [dict(zip(fields.names, cut)) for each in large for cut in _cut_points(each)]
-        as_array = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(fields))
+        cuts = [cut for each in sorted(large) for cut in _cut_points(each)]
+        hashed = df.withColumn(_KEY_HASH, key_hash(key))
+        sliced = _count_cuts_passed(hashed, [_KEY_HASH, *order], cuts).drop(_KEY_HASH)
         is_split = key_hash(key).isin([each.hash for each in large])
-        position = F.when(is_split, F.struct(*parts).cast(fields))
-        sliced = _count_cuts_passed(df, position, F.sort_array(as_array), len(cuts))
         return cls(sliced, tuple(key), tuple(order), is_split)
 
     @property
@@ -113,23 +108,30 @@ def scan(df: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Run
     return Timeline.of(df, key, order).scan(**columns).rows
 
 
-def _cut_points(key: LargeKey) -> Iterator[tuple]:
-    """The first position of each of a key's slices. One without order values precedes all rows."""
+def _cut_points(key: LargeKey) -> list[Row]:
+    """The sampled positions that cut a key into its pieces, in order."""
     positions = sorted(key.sample, key=lambda row: [(part is not None, part) for part in row])
-    yield (key.hash,)
-    for piece in range(1, key.pieces):
-        yield positions[len(positions) * piece // key.pieces]
+    return [positions[len(positions) * piece // key.pieces] for piece in range(1, key.pieces)]
 
 
-def _count_cuts_passed(df: DataFrame, position: Column, cuts: Column, size: int) -> DataFrame:
-    """Set `SLICE` to the number of sorted `cuts` at or before `position`, by binary search.
+def _count_cuts_passed(df: DataFrame, position: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
+    """Set `SLICE` to the number of sorted `cuts` before each row's `position`, by binary search.
 
-    Each halving is a projection of its own. That compiles to a few comparisons per row, whereas a
-    loop over the array would be interpreted.
+    The cuts become one constant array per column, and each halving a projection of its own. That
+    compiles to a few plain comparisons per row, whereas a loop over an array would be interpreted.
     """
-    df = df.withColumns({_POSITION: position, SLICE: F.lit(0)})
-    passed, here = F.col(SLICE), F.col(_POSITION)
-    for bit in reversed(range(size.bit_length())):
-        stride = F.when(F.get(cuts, passed + ((1 << bit) - 1)) <= here, 1 << bit).otherwise(0)
-        df = df.withColumn(SLICE, passed + stride if bit else computed_once(passed + stride))
-    return df.drop(_POSITION)
+    arrays = {
+        f"_cuts_{field.name}": constant_array(values, field.dataType)
+        for field, values in zip(df.select(*position).schema, zip(*cuts))
+    }
+    df = df.withColumns({**arrays, SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        probe = f"{SLICE} + {(1 << bit) - 1}"
+        is_before = "false"
+        for name in reversed(position):
+            cut = f"get(`_cuts_{name}`, {probe})"
+            is_less = f"coalesce({cut} < `{name}`, `{name}` IS NOT NULL)"
+            is_before = f"({is_less} OR {cut} <=> `{name}` AND {is_before})"
+        count = F.expr(f"{SLICE} + if({probe} < {len(cuts)} AND {is_before}, {1 << bit}, 0)")
+        df = df.withColumn(SLICE, count if bit else computed_once(count))
+    return df.drop(*arrays)

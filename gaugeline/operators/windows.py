@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ColumnLike
 from gaugeline.functions.time import floor_div, window_end
+from gaugeline.operators.frames import broadcast_if_few, union_all
 from gaugeline.operators.running import following
+from gaugeline.operators.sampling import key_hash
 from gaugeline.operators.timeline import scan
 
 
@@ -102,11 +104,14 @@ def statistics_around(
         F.struct((F.col(time) - reach_ms).alias("_at"), F.lit(True).alias("_is_tail")),
         F.struct((F.col(time) + reach_ms + 1).alias("_at"), F.lit(False).alias("_is_tail")),
     )
-    probes = centres.select(*key, time).distinct().select("*", F.inline(parts))
+    probes = centres.select(*key, time, F.inline(parts))
     probes = probes.withColumn("_block", floor_div("_at", length))
-    nearby = df.select(*key, F.col(time).alias("_at"), value)
-    nearby = nearby.withColumn("_block", floor_div("_at", length)).join(probes, block, "left_semi")
-    moments = nearby.groupBy(*block, "_at").agg(*statistics(value))
+    probed = broadcast_if_few(probes.select(key_hash(block).alias("_probed")).distinct())
+    moments = (
+        df.groupBy(*key, floor_div(time, length).alias("_block"), F.col(time).alias("_at"))
+        .agg(*statistics(value))
+        .join(probed, key_hash(block) == F.col("_probed"), "left_semi")
+    )
 
     # Probes have no count, so they sort before the statistics of their millisecond.
     heads = Window.partitionBy(*block).orderBy("_at", "n")
@@ -116,7 +121,7 @@ def statistics_around(
         for name, merge in _MERGES.items()
     }
     ranges = (
-        moments.unionByName(probes, allowMissingColumns=True)
+        union_all(moments, probes.distinct())
         .withColumns(running)
         .where("_is_tail IS NOT NULL")
         .groupBy(*key, time)

@@ -37,6 +37,16 @@ def expiries(readings: DataFrame, *, ttl_ms: int = SECOND) -> DataFrame:
     return rows.where(memory.lapses()).select(*SENSOR, memory.deadline().alias("expired_ms"))
 
 
+def expiring_jumps(
+    readings: DataFrame, *, limit: float = QUICK_JUMP_LIMIT, ttl_ms: int = SECOND
+) -> DataFrame:
+    """Find the stored readings that jump from one their sensor still remembered."""
+    memory = ShortMemory(ttl_ms)
+    rows = scan(usable_readings(readings), SENSOR, EVENT_ORDER, **memory.neighbours())
+    changes = rows.withColumn("diff", memory.change())
+    return changes.where(F.col("diff") > limit).select(*ALERT_COLUMNS)
+
+
 def publish_expiring_jumps(
     readings: DataFrame,
     run: Run,
@@ -108,6 +118,11 @@ def expired_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return expiries(READINGS.read(spark, data_dir))
 
 
+def history_expiring_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps of more than 1.5 degrees within a second, backfilled over stored history."""
+    return expiring_jumps(READINGS.read(spark, data_dir))
+
+
 def expiring_jump_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps of more than 1.5 degrees within a second, as the live job raises them."""
     run = Run.in_scratch(spark, "expiring-jumps", retries=3)

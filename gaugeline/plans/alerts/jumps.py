@@ -39,20 +39,26 @@ def jumps_across_fleet(
     return jumps(timeline, "temperature", limit, initial=initial).select(*ALERT_COLUMNS)
 
 
-def publish_fleet_jumps(
-    readings: DataFrame, run: Run, *, limit: float = JUMP_LIMIT, initial: float | None = 0.0
+def publish_jumps(
+    readings: DataFrame,
+    run: Run,
+    *,
+    per_sensor: bool = True,
+    limit: float = JUMP_LIMIT,
+    initial: float | None = 0.0,
 ) -> None:
-    """Compare each reading with the one that arrived before it, from any sensor.
+    """Compare each reading with the one that arrived before it; append jumps to `alerts`.
 
-    Alerts go to `alerts`. The state is a single reading, yet each delivery uses the whole cluster.
+    Unless `per_sensor`, that may be any sensor's. The state is then a single reading, yet each
+    delivery still uses the whole cluster.
     """
-    order = (FRESH, *ARRIVAL_ORDER)
+    key, order = SENSOR if per_sensor else (), (FRESH, *ARRIVAL_ORDER)
 
     def step(delivery: Delivery) -> None:
-        rows = delivery.resume("last_reading", delivery["readings"])
-        alerts = jumps(Timeline.of(rows, (), order), "temperature", limit, initial=initial)
+        rows = delivery.resume("last_readings", delivery["readings"])
+        alerts = jumps(Timeline.of(rows, key, order), "temperature", limit, initial=initial)
         delivery.append("alerts", alerts.where(FRESH).drop(FRESH))
-        delivery.carry("last_reading", latest_per_key(rows, (), order))
+        delivery.carry("last_readings", latest_per_key(rows, key, order))
 
     stream = usable_readings(readings).select("seq", *SENSOR, "temperature")
     for_each_delivery({"readings": stream}, run, step)
@@ -117,7 +123,14 @@ def history_fleet_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_jump_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps of more than 5 degrees from one arrival to the next, as the live job raises them."""
     run = Run.in_scratch(spark, "fleet-jumps")
-    publish_fleet_jumps(READINGS.stream(spark, data_dir), run)
+    publish_jumps(READINGS.stream(spark, data_dir), run, per_sensor=False)
+    return run.read(spark, "alerts")
+
+
+def sensor_jump_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps of more than 5 degrees between one sensor's arrivals, raised without waiting."""
+    run = Run.in_scratch(spark, "sensor-jumps")
+    publish_jumps(READINGS.stream(spark, data_dir), run)
     return run.read(spark, "alerts")
 
 

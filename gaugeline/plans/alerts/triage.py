@@ -38,9 +38,11 @@ def notifications(
     readings: DataFrame, *, limit: float = JUMP_LIMIT, quiet_ms: int = 30 * SECOND
 ) -> DataFrame:
     """Notify of a jump, then hold back and count the sensor's further ones for `quiet_ms`."""
-    timeline = Timeline.of(materialize(_jumps(readings, limit)), SENSOR, EVENT_ORDER)
-    covered = run_fold(timeline, _Throttling(quiet_ms), keep=SENSOR)
-    return covered.groupBy("seq", *SENSOR, "event_ms").agg((F.count("*") - 1).alias("n_suppressed"))
+    moments = _jumps(readings, limit).groupBy(*SENSOR, "event_ms")
+    counted = materialize(moments.agg(F.min("seq").alias("seq"), F.count("*").alias("n")))
+    timeline = Timeline.of(counted, SENSOR, ["event_ms"])
+    covered = run_fold(timeline, _Throttling(quiet_ms), keep=[*SENSOR, "n"])
+    return covered.groupBy("seq", *SENSOR, "event_ms").agg((F.sum("n") - 1).alias("n_suppressed"))
 
 
 def rank_alerting_sensors(
@@ -51,8 +53,8 @@ def rank_alerting_sensors(
     counts = _jumps(readings, limit).groupBy(hour, *SENSOR).agg(F.count("*").alias("n_jumps"))
     # Spark applies the rank limit within each task first, so no hour is gathered whole.
     ranking = Window.partitionBy("hour_end_ms").orderBy(F.desc("n_jumps"), *SENSOR)
-    ranked = counts.select("hour_end_ms", F.row_number().over(ranking), *SENSOR, "n_jumps")
-    return ranked.toDF("hour_end_ms", "rank_no", *SENSOR, "n_jumps").where(F.col("rank_no") <= top)
+    rank = F.row_number().over(ranking).alias("rank_no")
+    return counts.select("hour_end_ms", rank, *SENSOR, "n_jumps").where(F.col("rank_no") <= top)
 
 
 def group_by_shared_jumps(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from statistics import median
 from typing import Any
 
@@ -16,6 +17,7 @@ from gaugeline.operators.lookups import lookup_join
 from gaugeline.operators.quantiles import medians
 from gaugeline.operators.timeline import Timeline
 from gaugeline.sources.tables import (
+    ARRIVAL_ORDER,
     EVENT_ORDER,
     READINGS,
     SENSOR,
@@ -23,6 +25,8 @@ from gaugeline.sources.tables import (
     timed_thresholds,
     usable_readings,
 )
+from gaugeline.streaming.callbacks import apply_to_closed_windows, reduce_stream
+from gaugeline.streaming.run import Run
 
 # Fahrenheit levels that a reading is checked against, and the follower's greatest step.
 LEVELS = (20, 40, 50)
@@ -68,6 +72,33 @@ def remaining_margin(reading: Column, announcement: Column) -> dict[str, Column]
     }
 
 
+def publish_followers(readings: DataFrame, run: Run) -> None:
+    """Follow each sensor's temperature as readings arrive; append every step to `results`."""
+    values = usable_readings(readings).selectExpr("seq", *SENSOR, "temperature AS follower")
+    reduce_stream(values, SENSOR, ARRIVAL_ORDER, "follower", follow, run)
+
+
+def window_medians(readings: DataFrame, *, size_ms: int = 30 * SECOND) -> DataFrame:
+    """Compute each sensor's exact median and median deviation per window."""
+    return window_apply(
+        usable_readings(readings).drop("arrival_ms"),
+        SENSOR,
+        EVENT_ORDER,
+        size_ms,
+        median_and_deviation,
+        "n bigint, median_temperature double, median_deviation double",
+        oversized=median_and_deviation_at_scale,
+    )
+
+
+def publish_window_medians(
+    readings: DataFrame, run: Run, *, size_ms: int = 30 * SECOND, delay_ms: int = 5 * SECOND
+) -> None:
+    """Append each window's medians to `results`, once the window has closed."""
+    rows, summarize = usable_readings(readings), partial(window_medians, size_ms=size_ms)
+    apply_to_closed_windows(rows, "event_ms", size_ms, summarize, run, delay_ms=delay_ms)
+
+
 def custom_flat_map_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reading and temperature level that it exceeds."""
     readings = usable_readings(READINGS.read(spark, data_dir)).select("seq", *SENSOR, "temperature")
@@ -81,17 +112,23 @@ def custom_reduce_slew_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_reduce(timeline, "temperature", follow, output="follower", keep=["seq", *SENSOR])
 
 
+def stream_reduce_slew_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A live follower of each sensor's temperature, which goes by order of arrival."""
+    run = Run.in_scratch(spark, "followers")
+    publish_followers(READINGS.stream(spark, data_dir), run)
+    return run.read(spark, "results")
+
+
 def custom_window_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median temperature and median deviation of each sensor's 30-second windows."""
-    return window_apply(
-        usable_readings(READINGS.read(spark, data_dir)).drop("arrival_ms"),
-        SENSOR,
-        EVENT_ORDER,
-        30 * SECOND,
-        median_and_deviation,
-        "n bigint, median_temperature double, median_deviation double",
-        oversized=median_and_deviation_at_scale,
-    )
+    return window_medians(READINGS.read(spark, data_dir))
+
+
+def stream_window_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's 30-second medians, published live as their windows close."""
+    run = Run.in_scratch(spark, "window-medians")
+    publish_window_medians(READINGS.stream(spark, data_dir), run)
+    return run.read(spark, "results")
 
 
 def custom_pairs_threshold_margin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ neighbourhood, provided that the medians of the windows before and after it are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.sensors import abs_change
 from gaugeline.functions.sketches import quantile_estimates
-from gaugeline.operators.folds import Fold, run_fold
+from gaugeline.operators.folds import SummableFold, run_fold
 from gaugeline.operators.running import previous
 from gaugeline.operators.timeline import Timeline
 from gaugeline.operators.versions import asof_join
@@ -67,7 +69,7 @@ def level_segments(
     return segments.drop("segment_ms")
 
 
-class _Detecting(Fold):
+class _Detecting(SummableFold):
     """Reports each change point on the reading that confirms it; the state is the last readings."""
 
     reads = (*EVENT_ORDER, "temperature")
@@ -76,19 +78,29 @@ class _Detecting(Fold):
     def __init__(self, min_shift: float, reach: int) -> None:
         self._min_shift = min_shift
         self._reach = reach
+        self._width = 2 * reach + 1
 
     def advance(self, state, *columns):
-        width = 2 * self._reach + 1
-        times, seqs, values = (old + new for old, new in zip(state or ([], [], []), columns))
+        times, seqs, values = self._extended(state, columns)
         changes = [None] * len(values)
-        if len(values) >= 2 * width:
-            for at, shift in self._shifts(np.array(values), width):
-                changes[at + width - 1] = (times[at], seqs[at], shift)
-        memory = tuple(column[1 - 2 * width :] for column in (times, seqs, values))
-        return memory, (changes[-len(columns[0]) :],)
-
-    def _shifts(self, values: np.ndarray, width: int) -> list[tuple[int, float]]:
-        """Position and size of each shift that has `width` values on either side."""
+        if len(values) >= 2 * self._width:
+            for at, shift in self._shifts(np.array(values)):
+                changes[at + self._width - 1] = (times[at], seqs[at], shift)
+        return self.skip(state, columns), (changes[-len(columns[0]) :],)
+
+    def summarize(self, summary, *columns):
+        return self.skip(summary, columns)
+
+    def skip(self, state, summary):
+        return [column[1 - 2 * self._width :] for column in self._extended(state, summary)]
+
+    @staticmethod
+    def _extended(state: Sequence[list] | None, columns: Sequence[list]) -> Sequence[list]:
+        return [old + new for old, new in zip(state, columns)] if state else columns
+
+    def _shifts(self, values: np.ndarray) -> list[tuple[int, float]]:
+        """Position and size of each shift that has a whole window on either side."""
+        width = self._width
         medians = np.sort(sliding_window_view(values, width))[:, self._reach]
         shifts = medians[width:] - medians[:-width]
         (large,) = np.nonzero(np.abs(shifts) > self._min_shift)

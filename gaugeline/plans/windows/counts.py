@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import MIN_LONG
@@ -111,15 +111,15 @@ def publish_live_firings(
 def _firings(rows: DataFrame, size_ms: int, every_ms: int, delay_ms: int) -> DataFrame:
     """Match the ticks that `rows` make the watermark pass with the windows open at the time.
 
-    A window is open for at most `size_ms + delay_ms` of watermark, which bounds both lists below.
+    A window is open for at most `size_ms + delay_ms` of watermark, which bounds its ticks.
     """
     was, becomes = F.col("frontier_ms") - delay_ms, F.col("event_ms") - delay_ms
     rows = rows.withColumn("last_tick", F.coalesce(floor_div(was, every_ms), F.lit(MIN_LONG)))
-    arrivals = (
+    ticks = Window.partitionBy(*WINDOW).orderBy("last_tick")
+    buffered = (
         rows.groupBy(*WINDOW, "last_tick")
         .agg(F.sum("n").alias("n"))
-        .groupBy(*WINDOW)
-        .agg(F.collect_list(F.struct("last_tick", "n")).alias("arrivals"))
+        .withColumns({"n": F.sum("n").over(ticks), "until_tick": F.lead("last_tick").over(ticks)})
     )
 
     were_open = F.sequence(
@@ -134,12 +134,10 @@ def _firings(rows: DataFrame, size_ms: int, every_ms: int, delay_ms: int) -> Dat
     )
 
     tick = floor_div("watermark_ms", every_ms)
-    arrived = F.filter("arrivals", lambda arrival: arrival["last_tick"] < tick)
     return (
-        arrivals.join(watermarks, "window_end_ms")
+        buffered.join(watermarks, "window_end_ms")
         .withColumn("watermark_ms", F.explode("watermarks"))
-        .withColumn("n", F.aggregate(arrived, F.expr("0L"), lambda n, arrival: n + arrival["n"]))
-        .where("n > 0")
+        .where((tick > F.col("last_tick")) & (tick <= F.coalesce("until_tick", tick)))
         .selectExpr(*WINDOW, "watermark_ms", "n", "watermark_ms >= window_end_ms AS is_final")
     )
 

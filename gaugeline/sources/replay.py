@@ -39,14 +39,18 @@ def replay_in_deliveries(
             files.rename(inbox / f"delivery-{part}")
         mode = run.mode if part == deliveries - 1 else Mode.CATCH_UP
         yield table.stream_path(spark, str(inbox)), replace(run, mode=mode)
+    folder.remove()
 
 
 def replay_as_text_files(lines: DataFrame) -> str:
     """Write captured `raw_line` values out as text files and return their folder.
 
-    Lines that have a `file_name` go to one subfolder per name.
+    Lines that have a `file_name` go to one subfolder per name, in their order.
     """
     folder = scratch_folder(lines.sparkSession, "lines")
-    origin = [name for name in lines.columns if name == "file_name"]
-    lines.select(*origin, "raw_line").write.partitionBy(*origin).text(folder)
+    if "file_name" in lines.columns:
+        in_order = lines.sort("file_name", "seq").select("file_name", "raw_line")
+        in_order.write.partitionBy("file_name").text(folder)
+    else:
+        lines.select("raw_line").write.text(folder)
     return folder

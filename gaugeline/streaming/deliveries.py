@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.frames import union_all
-from gaugeline.session import default_settings, run_together
+from gaugeline.session import run_together
 from gaugeline.sinks.folders import write_once
 from gaugeline.sinks.versioned import VersionedTable
-from gaugeline.streaming.run import Mode, Run
+from gaugeline.streaming.run import Run
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +31,24 @@ FRESH = "_fresh"
 # The number of the empty delivery that follows the last one when a job is drained.
 CLOSING = 2**31 - 1
 
+_INPUT = "_input"
+
 
 class Delivery:
     """One micro-batch: its inputs by name, the job's state, and the writes to make."""
 
     def __init__(
-        self, batch: DataFrame, number: int, run: Run, tables: Callable[[str], VersionedTable]
+        self,
+        batch: DataFrame,
+        number: int,
+        columns: Mapping[str, Sequence[str]],
+        run: Run,
+        tables: Callable[[str], VersionedTable],
     ) -> None:
         self.number = number
         self.spark: SparkSession = batch.sparkSession
         self._batch = batch
+        self._columns = columns
         self._run = run
         self._tables = tables
         self._writes: list[Callable[[], None]] = []
@@ -52,7 +60,7 @@ class Delivery:
         Each use reads them from the source again, which for Parquet costs less than caching them.
         An input that is parsed, or small beside the others, should go through `cache`.
         """
-        return self._batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+        return self._batch.where(F.col(_INPUT) == name).select(*self._columns[name])
 
     def consume(self, name: str) -> DataFrame:
         """Read an input to its end, once, and cache it.
@@ -121,20 +129,20 @@ def for_each_delivery(
     """Run `step` on every delivery of the input streams. A quiet input holds nothing up.
 
     A job that `holds_rows` until event time has passed them gets one more, empty delivery numbered
-    `CLOSING` when it is drained, and accepts no input after that.
+    `CLOSING` when it is drained. Columns that inputs share must have the same type.
     """
-    packed = (stream.select(F.struct("*").alias(name)) for name, stream in inputs.items())
-    stream = union_all(*packed)
+    stream = union_all(*(rows.withColumn(_INPUT, F.lit(name)) for name, rows in inputs.items()))
+    columns = {name: rows.columns for name, rows in inputs.items()}
     spark = stream.sparkSession
     table = cache(partial(run.table, spark))
 
     def handle(batch: DataFrame, number: int) -> None:
-        if holds_rows and run.end_marker(spark).exists():
-            raise RuntimeError(f"{run.folder} has been drained and cannot take more input")
-        Delivery(batch, number, run, table).handle(step)
+        run.check_open(spark)
+        Delivery(batch, number, columns, run, table).handle(step)
 
-    with default_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        run.execute(spark, stream.writeStream.outputMode(output_mode).foreachBatch(handle))
-    if holds_rows and run.mode is Mode.DRAIN:
+    def close() -> None:
         nothing = spark.createDataFrame([], stream.schema).limit(0)
-        Delivery(nothing, CLOSING, run, table).handle(step)
+        Delivery(nothing, CLOSING, columns, run, table).handle(step)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    run.execute(spark, writer, on_drained=close if holds_rows else None, empty_batches=False)

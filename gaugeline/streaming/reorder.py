@@ -20,7 +20,7 @@ class Watermark:
 
     def is_late(self, time_ms: ColumnLike) -> Column:
         """True for a time whose results have been emitted already."""
-        return as_column(time_ms) < self.before
+        return F.lit(False) if self.before == MIN_LONG else as_column(time_ms) < self.before
 
     def is_due(self, time_ms: ColumnLike) -> Column:
         """True for a time whose results this delivery must emit."""
@@ -55,13 +55,20 @@ def advance_watermark(
 
 
 def admit(
-    delivery: Delivery, rows: DataFrame, time_ms: ColumnLike, delay_ms: int
+    delivery: Delivery,
+    rows: DataFrame,
+    time_ms: ColumnLike,
+    delay_ms: int,
+    *,
+    needed_by_ms: Column | None = None,
 ) -> tuple[DataFrame, Watermark]:
     """Advance the watermark, set late rows aside, and add the others to those that are waiting.
 
-    Late rows go to the output `late`. The job is to carry on, as `waiting`, every row whose time
-    is still open and any earlier ones that it will need to look back at.
+    A row is late if its time, or else `needed_by_ms`, was settled before it came; it then goes to
+    the output `late`. The job is to carry on, as `waiting`, every row whose time is still open and
+    any earlier ones that it will need to look back at.
     """
     watermark = advance_watermark(delivery, rows, time_ms, delay_ms)
-    delivery.append("late", rows.where(watermark.is_late(time_ms)))
-    return delivery.resume("waiting", rows.where(~watermark.is_late(time_ms))), watermark
+    is_late = watermark.is_late(time_ms if needed_by_ms is None else needed_by_ms)
+    delivery.append("late", rows.where(is_late))
+    return delivery.resume("waiting", rows.where(~is_late)), watermark

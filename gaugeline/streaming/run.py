@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugeline.files import SharedPath
-from gaugeline.session import default_settings, is_local, scratch_folder
+from gaugeline.session import applied_settings, is_local, scratch_folder
+from gaugeline.sinks.folders import staged
 from gaugeline.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,8 @@ LOCAL_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class Mode(Enum):
     """How long a job runs."""
@@ -82,12 +86,19 @@ class Run:
         """The file whose presence says that the job has been drained."""
         return SharedPath(spark, self.path("end_of_input/marker"))
 
+    def check_open(self, spark: SparkSession) -> None:
+        """Fail if the job has been drained: all further input would count as late."""
+        if self.end_marker(spark).exists():
+            raise RuntimeError(f"{self.folder} has been drained and cannot take more input")
+
     def read(self, spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
-        """Read an output. One that is divided into folders needs its `schema` while it is empty."""
+        """Read an output. One that may have no files yet needs its `schema`."""
+        folder = self.path(output)
         if schema is None:
-            return spark.read.parquet(self.path(output)).drop("delivery")
+            return spark.read.parquet(folder).drop("delivery")
         fields = StructType.fromDDL(schema)
-        return spark.read.schema(fields).parquet(self.path(output)).select(*fields.names)
+        folders = [folder] if SharedPath(spark, folder).exists() else []
+        return spark.read.schema(fields).parquet(*folders).select(*fields.names)
 
     def table(self, spark: SparkSession, name: str) -> VersionedTable:
         """A table that the job keeps up to date."""
@@ -103,44 +114,63 @@ class Run:
         writer = stream.writeStream.format("console").option("truncate", "false")
         self.execute(stream.sparkSession, writer.outputMode(output_mode))
 
-    def execute(self, spark: SparkSession, writer: DataStreamWriter) -> None:
-        """Start the query from the job's checkpoint and wait for it, restarting it if it fails."""
+    def execute(
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        *,
+        on_drained: Callable[[], None] | None = None,
+        empty_batches: bool = True,
+    ) -> None:
+        """Start the query from the job's checkpoint and wait for it, restarting it if it fails.
+
+        `empty_batches` lets Spark run a batch without input, to emit what the watermark has closed.
+        """
+        settings = _unset_defaults(spark) | {_EMPTY_BATCHES_SETTING: str(empty_batches).lower()}
+        writer = writer.option("checkpointLocation", self.path("checkpoint"))
+        if self.mode is not Mode.DRAIN:
+            self.check_open(spark)
+        if self.mode is Mode.LIVE:
+            writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
+        elif self.mode is Mode.CATCH_UP:
+            writer = writer.trigger(availableNow=True)
+
         for retries_left in range(self.retries, -1, -1):
             try:
-                return self._attempt(spark, writer)
-            except StreamingQueryException:
+                with applied_settings(spark, settings):
+                    query = writer.start()
+                self._wait_for(spark, query)
+                if on_drained and self.mode is Mode.DRAIN:
+                    on_drained()
+                return
+            except (PySparkException, Py4JJavaError):
                 if not retries_left:
                     raise
                 log.exception("%s failed; %d retries left", self.folder, retries_left)
                 time.sleep(self.retry_pause_s)
 
-    def _attempt(self, spark: SparkSession, writer: DataStreamWriter) -> None:
-        if self.mode is Mode.LIVE:
-            writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
-        elif self.mode is Mode.CATCH_UP:
-            writer = writer.trigger(availableNow=True)
-        with default_settings(spark, _settings(spark)):
-            query = writer.option("checkpointLocation", self.path("checkpoint")).start()
+    def _wait_for(self, spark: SparkSession, query: StreamingQuery) -> None:
         try:
             if self.mode is not Mode.DRAIN:
                 query.awaitTermination()
                 return
             query.processAllAvailable()
             if not (marker := self.end_marker(spark)).exists():
-                hidden = marker.parent / f"_{time.time_ns()}"
-                hidden.write_text("end\n")
-                hidden.rename(marker)
+                with staged(marker) as hidden:
+                    hidden.write_text("end\n")
                 query.processAllAvailable()
         finally:
             query.stop()
 
 
-def _settings(spark: SparkSession) -> dict[str, str]:
-    """State is split into as many stores as there are shuffle partitions, for good.
+def _unset_defaults(spark: SparkSession) -> dict[str, str]:
+    """The preferred settings for which the session has no value of its own.
 
-    Spark's default of 200 would swamp a single machine, which gets one store per core instead.
+    State is split into as many stores as there are shuffle partitions, for good. Spark's default
+    of 200 would swamp a single machine, which gets one store per core instead.
     """
-    if not is_local(spark):
-        return STREAM_SETTINGS
-    cores = spark.sparkContext.defaultParallelism
-    return STREAM_SETTINGS | LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    defaults = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        defaults |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -62,3 +62,11 @@ def smoothed(history: Sequence[Reading]) -> Iterator[tuple]:
             time_ms = math.trunc(Fraction(time_ms + reading.event_ms, 2))
             celsius = (celsius + reading.celsius) / 2
         yield reading.seq, reading.sensor_id, time_ms, celsius
+
+
+def followed(history: Sequence[Reading]) -> Iterator[tuple]:
+    """The slew-limited follower for each of one sensor's readings."""
+    follower = history[0].temperature
+    for reading in history:
+        follower = sorted([follower - 1.5, reading.temperature, follower + 1.5])[1]
+        yield reading.seq, reading.sensor_id, follower

@@ -8,6 +8,7 @@ import pytest
 
 import gaugeline
 from gaugeline.cli import main
+from gaugeline.plans.index import named_queries
 from gaugeline.plans.orders.revenue import revenue_by_customer
 from gaugeline.plans.windows.averages import window_averages
 from gaugeline.sources.catalog import create_database, register_table
@@ -56,7 +57,7 @@ def test_failed_stream_exits_with_one(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "part-0.parquet").write_text("made up: not a Parquet file")
     arguments = ["--readings", str(tmp_path / "inbox"), "--folder", str(tmp_path / "job")]
-    assert main(["publish-fleet-jumps", *arguments, "--retry-pause-s=0"], spark) == 1
+    assert main(["publish-jumps", *arguments, "--retry-pause-s=0"], spark) == 1
 
 
 @pytest.mark.parametrize(
@@ -79,3 +80,8 @@ def test_package_runs_as_a_program():
     root = Path(gaugeline.__file__).parent.parent
     command = [sys.executable, "-m", "gaugeline", "--help"]
     assert "publish-averages" in subprocess.check_output(command, cwd=root, text=True)
+
+
+def test_every_named_query_is_documented():
+    text = (Path(gaugeline.__file__).parent.parent / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in text] == []

@@ -4,6 +4,7 @@ import pytest
 
 from gaugeline.plans.index import equivalent_sql, named_queries
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up import write_tables
 
 STATED = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
@@ -14,3 +15,20 @@ def test_query_matches_its_statement(spark, awkward_dir, name):
     expected = run_sql(equivalent_sql(query), awkward_dir)
     assert expected.num_rows
     assert_same_rows(query(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "average_temperature_job",
+        "combined_alert_feed",
+        "csv_order_load_job",
+        "incremental_minute_rollup",
+        "merge_order_files",
+        "orders_at_historic_rates",
+        "watermark_delay_tradeoff",
+    ],
+)
+def test_query_takes_empty_tables(spark, tmp_path, name):
+    query, empty_dir = STATED[name], write_tables(tmp_path)
+    assert_same_rows(query(spark, empty_dir), run_sql(equivalent_sql(query), empty_dir))

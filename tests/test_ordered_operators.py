@@ -41,7 +41,7 @@ def series(spark):
 @pytest.fixture
 def tiny_slices(configure):
     configure(MIN_PIECE_ROWS_SETTING, 2)
-    configure("spark.sql.shuffle.partitions", 100)
+    configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
 
 

@@ -58,4 +58,4 @@ def test_optimizer_does_not_inline_the_search_for_a_slice(spark, configure, caps
     configure("spark.sql.shuffle.partitions", 256)
     timeline = Timeline.of(spark.range(200_000), (), ["id"])
     timeline.sliced.where(f"{SLICE} = 1").explain()
-    assert capsys.readouterr().out.count("CASE WHEN") < 20
+    assert capsys.readouterr().out.count("if (") < 20

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -10,7 +11,7 @@ from gaugeline.functions.columns import MAX_LONG, MIN_LONG
 from gaugeline.plans.alerts import danger, expiry, jumps
 from gaugeline.plans.alerts import rules as rule_alerts
 from gaugeline.plans.codes import pairs
-from gaugeline.plans.custom import processes
+from gaugeline.plans.custom import functions, processes
 from gaugeline.plans.index import equivalent_sql, named_queries
 from gaugeline.plans.ingest import upkeep
 from gaugeline.plans.messages import activity, topic
@@ -68,7 +69,8 @@ APPENDING = {
     "stream_sensor_sessions": (sessions.publish_sessions, "sessions", READINGS),
     "early_window_count_job": (counts.publish_early_counts, "counts", READINGS),
     "danger_alert_job": (danger.publish_danger_alerts, "alerts", READINGS, THRESHOLDS),
-    "fleet_jump_alert_job": (jumps.publish_fleet_jumps, "alerts", READINGS),
+    "sensor_jump_alert_job": (jumps.publish_jumps, "alerts", READINGS),
+    "fleet_jump_alert_job": (partial(jumps.publish_jumps, per_sensor=False), "alerts", READINGS),
     "stream_reordered_jump_alerts": (jumps.publish_reordered_jumps, "alerts", READINGS),
     "expiring_jump_alert_job": (expiry.publish_expiring_jumps, "alerts", READINGS),
     "expired_sensors": (expiry.publish_expiring_jumps, "expiries", READINGS),
@@ -77,6 +79,7 @@ APPENDING = {
     "high_reading_count_job": (rolling_counts.publish_high_counts, "counts", READINGS),
     "bucket_count_job": (rolling_counts.publish_bucket_counts, "counts", READINGS),
     "stream_drop_resends": (upkeep.drop_resends, "measurements", READINGS),
+    "stream_window_median": (functions.publish_window_medians, "results", READINGS),
     "custom_process_sustained_heat": (processes.publish_heat_alarms, "results", READINGS),
     "custom_co_process_danger_changes": (
         processes.publish_danger_changes,
@@ -105,11 +108,17 @@ def test_job_resumes(spark, tmp_path, busy_dir, name):
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
-def test_smoother_resumes(spark, tmp_path, busy_dir):
-    run = run_in_parts(spark, tmp_path, smoothing.publish_smoothed, READINGS)
+@pytest.mark.parametrize(
+    ("job", "output", "fold"),
+    [
+        (smoothing.publish_smoothed, "smoothed", brute_force.smoothed),
+        (functions.publish_followers, "results", brute_force.followed),
+    ],
+)
+def test_fold_resumes(spark, tmp_path, busy_dir, job, output, fold):
+    run = run_in_parts(spark, tmp_path, job, READINGS)
     sensors = brute_force.by_sensor(busy_dir, ARRIVAL_ORDER).values()
-    expected = [row for history in sensors for row in brute_force.smoothed(history)]
-    assert_same_rows(run.read(spark, "smoothed"), expected)
+    assert_same_rows(run.read(spark, output), [row for history in sensors for row in fold(history)])
 
 
 def test_window_counts_resume(spark, tmp_path, busy_dir):

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from gaugeline.operators.groups import MAX_GROUP_ROWS_SETTING
-from gaugeline.plans.custom.functions import custom_reduce_slew_limit
+from gaugeline.plans.custom.functions import custom_reduce_slew_limit, stream_reduce_slew_limit
 from gaugeline.plans.defaults import HISTORY_END_MS
 from gaugeline.plans.learning.baselines import clipped_sensor_baselines
 from gaugeline.plans.learning.clusters import sensor_profiles
@@ -17,16 +17,21 @@ from gaugeline.plans.rolling.smoothing import (
     stream_warm_start_smoother,
 )
 from gaugeline.sources.tables import ARRIVAL_ORDER, EVENT_ORDER, READINGS
-from tests.brute_force import by_sensor, smoothed
+from tests.brute_force import by_sensor, followed, smoothed
 from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize(
-    ("query", "order"),
-    [(history_smoothed_readings, EVENT_ORDER), (rolling_smoother_job, ARRIVAL_ORDER)],
+    ("query", "order", "fold"),
+    [
+        (history_smoothed_readings, EVENT_ORDER, smoothed),
+        (rolling_smoother_job, ARRIVAL_ORDER, smoothed),
+        (custom_reduce_slew_limit, EVENT_ORDER, followed),
+        (stream_reduce_slew_limit, ARRIVAL_ORDER, followed),
+    ],
 )
-def test_smoother(spark, awkward_dir, query, order):
-    expected = [row for rows in by_sensor(awkward_dir, order).values() for row in smoothed(rows)]
+def test_fold(spark, awkward_dir, query, order, fold):
+    expected = [row for rows in by_sensor(awkward_dir, order).values() for row in fold(rows)]
     assert_same_rows(query(spark, awkward_dir), expected)
 
 
@@ -39,16 +44,6 @@ def test_warm_start_continues_from_history(spark, awkward_dir):
     assert_same_rows(stream_warm_start_smoother(spark, awkward_dir), expected)
 
 
-def test_slew_limit(spark, awkward_dir):
-    expected = []
-    for sensor_id, rows in by_sensor(awkward_dir).items():
-        follower = rows[0].temperature
-        for row in rows:
-            follower = sorted([follower - 1.5, row.temperature, follower + 1.5])[1]
-            expected.append((row.seq, sensor_id, follower))
-    assert_same_rows(custom_reduce_slew_limit(spark, awkward_dir), expected)
-
-
 def test_tuned_weights(spark, awkward_dir):
     def mean_error(values, weight):
         level, errors = values[0], []
