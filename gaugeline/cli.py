@@ -6,6 +6,7 @@ The exit status is 0 on success, 1 if the job failed and 2 for wrong arguments.
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -239,6 +240,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--interval-s", type=float, default=Run.interval_s)
     group.add_argument("--retries", type=int, default=3)
     group.add_argument("--retry-pause-s", type=float, default=Run.retry_pause_s)
+    group.add_argument("--console", action="store_true", help="print outputs instead of storing")
     group.add_argument(
         "--source-option",
         action="append",
@@ -265,7 +267,8 @@ def _value(spark: SparkSession, args: argparse.Namespace, parameter: inspect.Par
     if parameter.annotation == "SparkSession":
         return spark
     if parameter.annotation == "Run":
-        return Run(args.folder, Mode(args.mode), args.interval_s, args.retries, args.retry_pause_s)
+        options = {field.name: getattr(args, field.name) for field in dataclasses.fields(Run)}
+        return Run(**options | {"mode": Mode(args.mode)})
     given = getattr(args, parameter.name)
     if given is None or not parameter.annotation.startswith("DataFrame"):
         return given

@@ -9,8 +9,12 @@ from gaugeline.functions.columns import ColumnLike, as_column
 from gaugeline.functions.text import format_double
 from gaugeline.functions.time import floor_div
 
+# A sensor's number is this many times its gateway's number, plus its slot.
 SLOTS_PER_GATEWAY = 10
 
+# The printed form of a reading: its sensor, its time and its temperature.
+PRINTED_LAYOUT = "SensorReading{id='%s', timestamp=%s, temperature=%s}"
+
 
 def to_celsius(fahrenheit: ColumnLike = "temperature") -> Column:
     """Degrees Celsius for degrees Fahrenheit."""
@@ -44,5 +48,4 @@ def format_reading(
     temperature: ColumnLike = "temperature",
 ) -> Column:
     """A reading's printed form. Missing values read `null`."""
-    layout = "SensorReading{id='%s', timestamp=%s, temperature=%s}"
-    return F.format_string(layout, sensor_id, time_ms, format_double(temperature))
+    return F.format_string(PRINTED_LAYOUT, sensor_id, time_ms, format_double(temperature))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BATCH_ROWS = 10_000
+
 
 def arrow_schema(schema: StructType | str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
@@ -37,7 +40,23 @@ def table_of_rows(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array(values, field.type) for values, field in columns], schema=schema)
 
 
-def key_runs(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, slice]]:
+def batches_of_rows(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Pack any number of tuples into Arrow batches of a bounded size."""
+    remaining = iter(rows)
+    while chunk := list(islice(remaining, _BATCH_ROWS)):
+        yield from table_of_rows(chunk, schema).to_batches()
+
+
+def stretches(
+    batch: pa.RecordBatch, key: Sequence[str], names: Sequence[str]
+) -> Iterator[tuple[tuple, list[list]]]:
+    """Yield the key and the named columns, as lists, for each stretch of rows with equal keys."""
+    columns = [to_list(batch[name]) for name in names]
+    for values, span in _key_runs(batch, key):
+        yield values, [column[span] for column in columns]
+
+
+def _key_runs(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, slice]]:
     """Yield the key and the row range of each stretch of equal keys. Nulls equal each other."""
     size = batch.num_rows
     if not size:

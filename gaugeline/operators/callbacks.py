@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.time import window_end
-from gaugeline.operators.batches import arrow_schema, table_of_rows, to_list
+from gaugeline.operators.batches import arrow_schema, batches_of_rows, to_list
 from gaugeline.operators.folds import Fold, run_fold
 from gaugeline.operators.groups import GroupFunction, apply_to_groups
 from gaugeline.operators.timeline import Timeline
@@ -32,8 +32,7 @@ def flat_map(df: DataFrame, function: Callable[[Any], Iterable[tuple]], schema:
         for batch in batches:
             row_type = namedtuple("Row", batch.schema.names, rename=True)
             rows = map(row_type, *map(to_list, batch.columns))
-            results = list(chain.from_iterable(map(function, rows)))
-            yield from table_of_rows(results, output_fields).to_batches()
+            yield from batches_of_rows(chain.from_iterable(map(function, rows)), output_fields)
 
     return df.mapInArrow(apply, schema)
 
@@ -83,6 +82,6 @@ class _Reducing(Fold):
         self.adds = adds
         self._function = function
 
-    def advance(self, state, values):
+    def advance(self, state: list | None, values: list) -> tuple[list, tuple[list]]:
         results = list(accumulate(chain(state or (), values), self._function))
         return results[-1:], (results[-len(values) :],)

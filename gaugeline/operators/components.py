@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.batches import table_of_rows, to_list
+from gaugeline.operators.batches import batches_of_rows, to_list
 from gaugeline.session import materialize
 
 # A task hands on what it has merged so far once it holds this many nodes.
@@ -51,24 +51,28 @@ def _merge_within_tasks(links: DataFrame, max_nodes: int) -> DataFrame:
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
-
-        def find(node: object) -> object:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
-
-        def stars(schema: pa.Schema) -> list[pa.RecordBatch]:
-            rows = [(node, find(node)) for node in parents]
-            parents.clear()
-            return table_of_rows(rows, schema).to_batches(10_000)
-
         for batch in batches:
             for ends in zip(*map(to_list, batch.columns)):
-                low, high = sorted(map(find, ends))
+                low, high = sorted(_find_root(parents, end) for end in ends)
                 parents[high] = low
                 if len(parents) >= max_nodes:
-                    yield from stars(batch.schema)
+                    yield from _stars(parents, batch.schema)
+                    parents = {}
         if parents:
-            yield from stars(batch.schema)
+            yield from _stars(parents, batch.schema)
+
+    # The sort makes a task that is run again cut its links at the same places.
+    ordered = links.hint("rebalance", "root").sortWithinPartitions("root", "node")
+    return ordered.mapInArrow(merge, links.schema).distinct()
+
+
+def _find_root(parents: dict, node: Hashable) -> Hashable:
+    """Follow the links to the root, halving the path on the way. A new node is its own root."""
+    while (parent := parents.setdefault(node, node)) != node:
+        parents[node] = parents[parent]
+        node = parents[node]
+    return node
+
 
-    return links.hint("rebalance", "root").mapInArrow(merge, links.schema).distinct()
+def _stars(parents: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return batches_of_rows(((node, _find_root(parents, node)) for node in parents), schema)

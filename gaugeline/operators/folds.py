@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.operators.batches import arrow_schema, key_runs, to_list
+from gaugeline.operators.batches import arrow_schema, stretches
 from gaugeline.operators.timeline import SLICE, Timeline
 
 log = logging.getLogger(__name__)
@@ -74,16 +74,14 @@ def run_fold(timeline: Timeline, fold: Fold, keep: Sequence[str]) -> DataFrame:
     group = (*timeline.key, SLICE)
     added = StructType.fromDDL(fold.adds)
     added_fields = arrow_schema(added)
-    shared_starts = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(starts))
 
     def fold_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start_states = cloudpickle.loads(shared_starts.value)
         current = state = None
         for batch in batches:
             outputs = [[] for _ in added_fields]
-            for name, columns in _stretches(batch, group, fold.reads):
+            for name, columns in stretches(batch, group, fold.reads):
                 if name != current:
-                    current, state = name, copy.deepcopy(start_states.get(name))
+                    current, state = name, copy.deepcopy(starts.get(name))
                 state, results = fold.advance(state, *columns)
                 for output, result in zip(outputs, results, strict=True):
                     output.extend(result)
@@ -141,7 +139,7 @@ def _fold_to_ends(
     def final_states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = {}
         for batch in batches:
-            for name, columns in _stretches(batch, group, reads):
+            for name, columns in stretches(batch, group, reads):
                 state = ends[name] if name in ends else copy.deepcopy(starts.get(name))
                 ends[name] = step(state, *columns)
         yield pa.record_batch({"ends": [cloudpickle.dumps(ends)]})
@@ -163,11 +161,3 @@ def _sorted(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> Data
     group = (*timeline.key, SLICE)
     ordered = rows.repartition(*group).sortWithinPartitions(*group, *timeline.order)
     return ordered.select(*dict.fromkeys([*group, *columns]))
-
-
-def _stretches(
-    batch: pa.RecordBatch, group: Sequence[str], reads: Sequence[str]
-) -> Iterator[tuple[tuple, list[list]]]:
-    columns = [to_list(batch[name]) for name in reads]
-    for name, span in key_runs(batch, group):
-        yield name, [column[span] for column in columns]

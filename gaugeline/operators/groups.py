@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.operators.batches import arrow_schema, key_runs, table_of_rows, to_list
+from gaugeline.operators.batches import arrow_schema, batches_of_rows, stretches
 from gaugeline.operators.frames import broadcast_if_few
 from gaugeline.operators.sampling import key_hash
 from gaugeline.session import materialize
@@ -21,7 +21,6 @@ MAX_GROUP_ROWS_SETTING = "spark.gaugeline.maxGroupRows"
 MAX_GROUP_ROWS = 100_000
 
 _SAMPLES_AT_LIMIT = 32
-_OUTPUT_BATCH_ROWS = 10_000
 
 GroupFunction = Callable[[tuple, dict[str, list]], Iterable[tuple]]
 
@@ -52,26 +51,15 @@ def apply_to_groups(
     output = StructType([*df.select(*key).schema, *StructType.fromDDL(schema)])
     output_fields = arrow_schema(output)
 
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, list[list]]]:
-        for batch in batches:
-            columns = [to_list(batch[name]) for name in names]
-            for group, span in key_runs(batch, key):
-                yield group, [column[span] for column in columns]
-
     def results(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for group, parts in groupby(pieces(batches), itemgetter(0)):
-            columns = {name: [] for name in names}
-            for _, part in parts:
-                for column, values in zip(columns.values(), part):
-                    column.extend(values)
-            yield from ((*group, *row) for row in function(group, columns))
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = results(batches)
-        while chunk := list(islice(rows, _OUTPUT_BATCH_ROWS)):
-            yield from table_of_rows(chunk, output_fields).to_batches()
-
-    return df.repartition(*key).sortWithinPartitions(*key, *order).mapInArrow(apply, output)
+        pieces = (piece for batch in batches for piece in stretches(batch, key, names))
+        for group, own_pieces in groupby(pieces, itemgetter(0)):
+            by_column = zip(*(columns for _, columns in own_pieces))
+            whole = {name: list(chain(*parts)) for name, parts in zip(names, by_column)}
+            yield from ((*group, *row) for row in function(group, whole))
+
+    ordered = df.repartition(*key).sortWithinPartitions(*key, *order)
+    return ordered.mapInArrow(lambda rows: batches_of_rows(results(rows), output_fields), output)
 
 
 def split_oversized(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -116,16 +116,21 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         return left.join(right, on)
     spark = left.sparkSession
     grid = from_rows(spark, bands, "_hash bigint, _left_bands int, _right_bands int").drop("seq")
-    tile = [*on, "_left_band", "_right_band"]
+    sizes = {side: F.coalesce(f"_{side}_bands", F.lit(1)) for side in ("left", "right")}
+    # A bucket's tiles are dealt to the tasks in turn; hashing so few would pile some of them up.
+    partitions = shuffle_partitions(spark)
+    task = F.pmod(F.pmod(F.hash(*on), partitions) + F.col("_tile"), partitions)
+    tile = [*on, "_tile", "_task"]
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_bands, other_bands = (F.coalesce(f"_{side}_bands", F.lit(1)) for side in (own, other))
         return (
             rows.join(F.broadcast(grid), F.xxhash64(*on) == F.col("_hash"), "left")
-            .withColumn(f"_{own}_band", F.pmod(F.hash(own), own_bands))
-            .withColumn(f"_{other}_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
+            .withColumn(f"_{own}_band", F.pmod(F.hash(own), sizes[own]))
+            .withColumn(f"_{other}_band", F.explode(F.sequence(F.lit(0), sizes[other] - 1)))
+            .withColumn("_tile", F.col("_left_band") * sizes["right"] + F.col("_right_band"))
+            .withColumn("_task", task)
             .select(*tile, own)
-            .repartition(shuffle_partitions(spark), *tile)
+            .repartitionById(partitions, "_task")
         )
 
     tiles = spread(left, "left", "right").join(spread(right, "right", "left"), tile)

@@ -41,7 +41,7 @@ def load_readings(readings: DataFrame, folder: str, *, load: str = "initial") ->
         partial(write_once, valid, f"{folder}/table/load={load}", ["event_day"]),
         partial(write_once, rejected, f"{folder}/quarantine/load={load}"),
     ]
-    run_together(readings.sparkSession, writes)
+    run_together(writes)
 
 
 def archive_readings(readings: DataFrame, folder: str, *, shards: int = 8) -> None:

@@ -65,8 +65,9 @@ def _clip_at_scale(kept: DataFrame) -> DataFrame:
         )
         fits = (
             lookup_join(kept, means, SENSOR)
-            .groupBy(*SENSOR, "baseline")
+            .groupBy(*SENSOR)
             .agg(
+                F.first("baseline").alias("baseline"),
                 F.sum(weight).alias("n_kept"),
                 F.sqrt(F.sum(weight * distance * distance) / F.sum(weight)).alias("spread"),
                 F.max(distance).alias("farthest"),

@@ -58,8 +58,7 @@ def merge_order_lines(order_lines: DataFrame, folder: str, *, load: str = "initi
     Only the days that gain or lose an order are rewritten. Rejected lines go to
     `folder/quarantine`. Repeating a `load` changes nothing.
     """
-    spark = order_lines.sparkSession
-    table = order_table(spark, folder)
+    table = order_table(order_lines.sparkSession, folder)
     parsed = materialize(parse_order_lines(order_lines))
     accepted = parsed.where("problem IS NULL")
     changes = _as_orders(latest_per_key(accepted, ["order_id"], ["seq"]))
@@ -71,7 +70,7 @@ def merge_order_lines(order_lines: DataFrame, folder: str, *, load: str = "initi
         partial(table.replace, kept.unionByName(changes), days=days, load=load),
         partial(write_once, _rejected(parsed), f"{folder}/quarantine/load={load}"),
     ]
-    run_together(spark, writes)
+    run_together(writes)
 
 
 def _as_orders(parsed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from gaugeline.operators.windows import early_counts
 from gaugeline.sinks.versioned import VersionedTable
 from gaugeline.sources.replay import replay_in_deliveries
 from gaugeline.sources.tables import READINGS, SENSOR, usable_readings
-from gaugeline.streaming.deliveries import CLOSING, FRESH, Delivery, for_each_delivery
+from gaugeline.streaming.deliveries import FRESH, Delivery, for_each_delivery
 from gaugeline.streaming.event_time import event_window, event_window_end, with_event_time
 from gaugeline.streaming.reorder import advance_watermark
 from gaugeline.streaming.run import Run
@@ -90,7 +90,7 @@ def publish_live_firings(
     def step(delivery: Delivery) -> None:
         rows = delivery.resume("open", delivery["readings"].withColumn("n", F.expr("1L")))
         rows = rows.withColumn("window_end_ms", window_end("event_ms", size_ms))
-        if delivery.number == CLOSING:
+        if delivery.is_last:
             stamp = ("window_end_ms AS watermark_ms", "n", "true AS is_final")
             delivery.append("firings", rows.selectExpr(*WINDOW, *stamp))
             return

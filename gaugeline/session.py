@@ -96,9 +96,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+def run_together(actions: Sequence[Callable[[], object]]) -> None:
     """Submit independent Spark actions side by side; wait for all and raise the first error."""
+    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inherit(action)) for action in actions]
     for future in futures:
         future.result()

@@ -12,47 +12,42 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.frames import union_all
-from gaugeline.session import run_together
+from gaugeline.session import applied_settings, run_together
 from gaugeline.sinks.folders import write_once
 from gaugeline.sinks.versioned import VersionedTable
-from gaugeline.streaming.run import Run
+from gaugeline.streaming.run import DrainedError, Run
 
 log = logging.getLogger(__name__)
 
 # Tells a delivery's own rows (true) from those carried over; carried rows sort first.
 FRESH = "_fresh"
 
-# The number of the empty delivery that follows the last one when a job is drained.
-CLOSING = 2**31 - 1
-
 _INPUT = "_input"
+# Without this, a small cached result keeps one task, and one output file, per shuffle partition.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
+@dataclass
 class Delivery:
-    """One micro-batch: its inputs by name, the job's state, and the writes to make."""
-
-    def __init__(
-        self,
-        batch: DataFrame,
-        number: int,
-        columns: Mapping[str, Sequence[str]],
-        run: Run,
-        tables: Callable[[str], VersionedTable],
-    ) -> None:
-        self.number = number
-        self.spark: SparkSession = batch.sparkSession
-        self._batch = batch
-        self._columns = columns
-        self._run = run
-        self._tables = tables
-        self._writes: list[Callable[[], None]] = []
-        self._cached: list[DataFrame] = []
+    """One micro-batch: its inputs by name, the job's state, and the writes to make.
+
+    The delivery that `is_last` brings no rows. It tells a drained job to release what it holds.
+    """
+
+    number: int
+    is_last: bool
+    _inputs: Mapping[str, DataFrame]
+    _run: Run
+    _state_table: Callable[[str], VersionedTable]
+    _writes: list[Callable[[], None]] = field(default_factory=list)
+    _cached: list[DataFrame] = field(default_factory=list)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows that the input of this name brought.
@@ -60,7 +55,7 @@ class Delivery:
         Each use reads them from the source again, which for Parquet costs less than caching them.
         An input that is parsed, or small beside the others, should go through `cache`.
         """
-        return self._batch.where(F.col(_INPUT) == name).select(*self._columns[name])
+        return self._inputs[name]
 
     def consume(self, name: str) -> DataFrame:
         """Read an input to its end, once, and cache it.
@@ -75,11 +70,17 @@ class Delivery:
     def cache(self, df: DataFrame) -> DataFrame:
         """Keep `df` for several uses until the delivery is over."""
         self._cached.append(df)
-        return df.persist()
+        with applied_settings(df.sparkSession, _CACHE_SETTINGS):
+            return df.persist()
+
+    def carry(self, name: str, rows: DataFrame) -> None:
+        """Leave `rows` to the next delivery as the contents of a state table."""
+        table = self._state_table(name)
+        self._writes.append(partial(table.replace, rows.drop(FRESH), version=self.number))
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """A state table as the previous delivery left it; at first empty and shaped `like`."""
-        return self._tables(name).read(before=self.number, like=like)
+        return self._state_table(name).read(before=self.number, like=like)
 
     def resume(self, name: str, rows: DataFrame, *, start: DataFrame | None = None) -> DataFrame:
         """The carried rows of a state table together with the new `rows`, marked by `FRESH`.
@@ -90,30 +91,32 @@ class Delivery:
         fresh = rows.withColumn(FRESH, F.lit(True))
         return fresh.unionByName(carried.withColumn(FRESH, F.lit(False)))
 
-    def carry(self, name: str, rows: DataFrame) -> None:
-        """Leave `rows` to the next delivery as the contents of a state table."""
-        table = self._tables(name)
-        self._writes.append(partial(table.replace, rows.drop(FRESH), version=self.number))
-
-    def append(self, output: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add `rows` to an output folder."""
-        folder = self._run.path(f"{output}/delivery={self.number}")
+    def record(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add `rows` to a folder of the job's that only ever grows."""
+        folder = self._run.path(f"{name}/delivery={self.number}")
         self._writes.append(partial(write_once, rows, folder, partition_by))
 
-    def appended(self, output: str, like: DataFrame) -> DataFrame:
-        """What earlier deliveries added to an output; at first empty and shaped `like`."""
+    def recorded(self, name: str, like: DataFrame) -> DataFrame:
+        """What earlier deliveries have recorded; at first empty and shaped `like`."""
         if self.number == 0:
             return like.limit(0)
-        rows = self.spark.read.schema(like.schema).parquet(self._run.path(output))
+        rows = like.sparkSession.read.schema(like.schema).parquet(self._run.path(name))
         return rows.where(F.col("delivery") < self.number).drop("delivery")
 
+    def append(self, output: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add `rows` to an output: its folder, or the console if the run asks for that."""
+        if self._run.console:
+            self._writes.append(partial(rows.show, truncate=False))
+        else:
+            self.record(output, rows, partition_by)
+
     def handle(self, step: Callable[[Delivery], None]) -> None:
         """Call `step`, then make the writes that it asked for, side by side."""
         try:
             step(self)
-            run_together(self.spark, self._writes)
+            run_together(self._writes)
         finally:
-            for df in self._cached:
+            for df in reversed(self._cached):
                 df.unpersist()
         log.info("%s: saved the outputs and state of delivery %d", self._run.folder, self.number)
 
@@ -128,21 +131,24 @@ def for_each_delivery(
 ) -> None:
     """Run `step` on every delivery of the input streams. A quiet input holds nothing up.
 
-    A job that `holds_rows` until event time has passed them gets one more, empty delivery numbered
-    `CLOSING` when it is drained. Columns that inputs share must have the same type.
+    A job that `holds_rows` until event time has passed them gets one more delivery when it is
+    drained. Columns that inputs share must have the same type.
     """
     stream = union_all(*(rows.withColumn(_INPUT, F.lit(name)) for name, rows in inputs.items()))
-    columns = {name: rows.columns for name, rows in inputs.items()}
     spark = stream.sparkSession
-    table = cache(partial(run.table, spark))
+    if holds_rows:
+        stream = union_all(stream, run.end_of_input(spark))
+    state_table = cache(partial(run.table, spark))
 
     def handle(batch: DataFrame, number: int) -> None:
-        run.check_open(spark)
-        Delivery(batch, number, columns, run, table).handle(step)
-
-    def close() -> None:
-        nothing = spark.createDataFrame([], stream.schema).limit(0)
-        Delivery(nothing, CLOSING, columns, run, table).handle(step)
+        is_last = run.is_drained(spark)
+        if is_last and not batch.where(F.col(_INPUT).isNotNull()).isEmpty():
+            raise DrainedError(run)
+        parts = {
+            name: batch.where(F.col(_INPUT) == name).select(*rows.columns)
+            for name, rows in inputs.items()
+        }
+        Delivery(number, is_last, parts, run, state_table).handle(step)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    run.execute(spark, writer, on_drained=close if holds_rows else None, empty_batches=False)
+    run.execute(spark, writer, empty_batches=False)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ColumnLike, clamp
 from gaugeline.functions.time import DAY
+from gaugeline.operators.frames import union_all
 from gaugeline.streaming.run import Run
 
 CLOCK = "_clock"
@@ -25,18 +26,15 @@ def with_event_time(
 ) -> DataFrame:
     """Add the watermarked column `CLOCK`, allowing rows to trail the latest one by `delay_ms`.
 
-    Spark cannot end a stream, so the last windows would stay open for ever. Therefore the end
-    marker of `run` joins the stream as one row at the end of time, null in all other columns. It
+    Spark cannot end a stream, so the last windows would stay open for ever. Therefore the end of
+    the input of `run` joins the stream as one row at the end of time, null in all other columns. It
     closes every window but its own, and so never shows in an aggregation in append mode.
     """
     clock = F.timestamp_millis(clamp(time_ms, -_LIMIT_MS, _LIMIT_MS) + _LEAD_MS)
     timed = stream.withColumn(CLOCK, clock)
     if run is not None:
-        folder = run.end_marker(stream.sparkSession).parent
-        folder.make_folder()
-        marker = stream.sparkSession.readStream.text(str(folder))
-        end = F.timestamp_millis(F.lit(_END_OF_INPUT_MS)).alias(CLOCK)
-        timed = timed.unionByName(marker.select(end), allowMissingColumns=True)
+        end = F.timestamp_millis(F.lit(_END_OF_INPUT_MS))
+        timed = union_all(timed, run.end_of_input(stream.sparkSession).withColumn(CLOCK, end))
     return timed.withWatermark(CLOCK, _duration(delay_ms))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import MAX_LONG, MIN_LONG, ColumnLike, as_column
-from gaugeline.streaming.deliveries import CLOSING, Delivery
+from gaugeline.streaming.deliveries import Delivery
 
 
 @dataclass(frozen=True)
@@ -45,11 +45,11 @@ def advance_watermark(
     before, newest = offered.union(stored.select("*", unset)).groupBy().max().first()
 
     now = before = MIN_LONG if before is None else before
-    if delivery.number == CLOSING:
+    if delivery.is_last:
         now = MAX_LONG
     elif newest is not None:
         now = max(before, newest - delay_ms)
-    one_row = delivery.spark.range(1, numPartitions=1)
+    one_row = rows.sparkSession.range(1, numPartitions=1)
     delivery.carry("watermark", one_row.select(F.lit(now).cast("bigint").alias("watermark_ms")))
     return Watermark(before, now)
 

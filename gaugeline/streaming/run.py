@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -58,13 +57,21 @@ class Mode(Enum):
     """Through the input that is there, which is all there will be: everything open is closed."""
 
 
+class DrainedError(RuntimeError):
+    """Input came for a job that has been drained, where all of it would count as late."""
+
+    def __init__(self, run: Run) -> None:
+        super().__init__(f"{run.folder} has been drained and cannot take more input")
+
+
 @dataclass(frozen=True)
 class Run:
     """One run of a streaming job.
 
     `folder` holds the job's checkpoint, its state and one subfolder per output. Running the job
     again on the same folder resumes it, with no row lost or repeated. A failed query is restarted
-    up to `retries` times.
+    up to `retries` times. With `console`, for trying a job out, the first rows of each delivery's
+    outputs are printed and none are stored.
     """
 
     folder: str
@@ -72,6 +79,7 @@ class Run:
     interval_s: float = 5.0
     retries: int = 0
     retry_pause_s: float = 20.0
+    console: bool = False
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, purpose: str, *, retries: int = 0) -> Run:
@@ -82,15 +90,6 @@ class Run:
         """The location of an output or of another part of the job."""
         return f"{self.folder.rstrip('/')}/{name}"
 
-    def end_marker(self, spark: SparkSession) -> SharedPath:
-        """The file whose presence says that the job has been drained."""
-        return SharedPath(spark, self.path("end_of_input/marker"))
-
-    def check_open(self, spark: SparkSession) -> None:
-        """Fail if the job has been drained: all further input would count as late."""
-        if self.end_marker(spark).exists():
-            raise RuntimeError(f"{self.folder} has been drained and cannot take more input")
-
     def read(self, spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
         """Read an output. One that may have no files yet needs its `schema`."""
         folder = self.path(output)
@@ -104,63 +103,68 @@ class Run:
         """A table that the job keeps up to date."""
         return VersionedTable(spark, self.path(name))
 
-    def append(self, stream: DataFrame, output: str, partition_by: Sequence[str] = ()) -> None:
-        """Run `stream` into a Parquet output, exactly once per row."""
-        writer = stream.writeStream.format("parquet").option("path", self.path(output))
-        self.execute(stream.sparkSession, writer.partitionBy(*partition_by))
+    def end_of_input(self, spark: SparkSession) -> DataFrame:
+        """A stream without columns. It brings one row, after all input of a drained job."""
+        folder = self._end_marker(spark).parent
+        folder.make_folder()
+        return spark.readStream.text(str(folder)).select()
+
+    def is_drained(self, spark: SparkSession) -> bool:
+        """Tell whether the job has taken in the last of its input."""
+        return self._end_marker(spark).exists()
 
-    def show(self, stream: DataFrame, output_mode: str = "append") -> None:
-        """Run `stream` into the console, which shows the first rows of each delivery."""
-        writer = stream.writeStream.format("console").option("truncate", "false")
-        self.execute(stream.sparkSession, writer.outputMode(output_mode))
+    def append(self, stream: DataFrame, output: str, partition_by: Sequence[str] = ()) -> None:
+        """Run `stream` into an output, exactly once per row."""
+        if self.console:
+            writer = stream.writeStream.format("console").option("truncate", "false")
+        else:
+            writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
+            writer = writer.option("path", self.path(output))
+        self.execute(stream.sparkSession, writer)
 
     def execute(
-        self,
-        spark: SparkSession,
-        writer: DataStreamWriter,
-        *,
-        on_drained: Callable[[], None] | None = None,
-        empty_batches: bool = True,
+        self, spark: SparkSession, writer: DataStreamWriter, *, empty_batches: bool = True
     ) -> None:
         """Start the query from the job's checkpoint and wait for it, restarting it if it fails.
 
         `empty_batches` lets Spark run a batch without input, to emit what the watermark has closed.
         """
-        settings = _unset_defaults(spark) | {_EMPTY_BATCHES_SETTING: str(empty_batches).lower()}
-        writer = writer.option("checkpointLocation", self.path("checkpoint"))
-        if self.mode is not Mode.DRAIN:
-            self.check_open(spark)
+        if self.mode is not Mode.DRAIN and self.is_drained(spark):
+            raise DrainedError(self)
         if self.mode is Mode.LIVE:
             writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
         elif self.mode is Mode.CATCH_UP:
             writer = writer.trigger(availableNow=True)
+        settings = _unset_defaults(spark) | {_EMPTY_BATCHES_SETTING: str(empty_batches).lower()}
 
         for retries_left in range(self.retries, -1, -1):
+            with applied_settings(spark, settings):
+                query = writer.start(checkpointLocation=self.path("checkpoint"))
             try:
-                with applied_settings(spark, settings):
-                    query = writer.start()
                 self._wait_for(spark, query)
-                if on_drained and self.mode is Mode.DRAIN:
-                    on_drained()
                 return
-            except (PySparkException, Py4JJavaError):
+            except StreamingQueryException:
                 if not retries_left:
                     raise
                 log.exception("%s failed; %d retries left", self.folder, retries_left)
                 time.sleep(self.retry_pause_s)
+            finally:
+                query.stop()
 
     def _wait_for(self, spark: SparkSession, query: StreamingQuery) -> None:
-        try:
-            if self.mode is not Mode.DRAIN:
-                query.awaitTermination()
-                return
+        if self.mode is not Mode.DRAIN:
+            query.awaitTermination()
+            return
+        query.processAllAvailable()
+        if not query.isActive:
+            raise RuntimeError(f"{self.folder} was stopped before it had read all input")
+        if not self.is_drained(spark):
+            with staged(self._end_marker(spark)) as hidden:
+                hidden.write_text("end\n")
             query.processAllAvailable()
-            if not (marker := self.end_marker(spark)).exists():
-                with staged(marker) as hidden:
-                    hidden.write_text("end\n")
-                query.processAllAvailable()
-        finally:
-            query.stop()
+
+    def _end_marker(self, spark: SparkSession) -> SharedPath:
+        return SharedPath(spark, self.path("end_of_input/marker"))
 
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:

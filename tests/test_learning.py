@@ -25,7 +25,7 @@ from gaugeline.plans.learning.tuning import as_rule_updates, learn_limits
 from gaugeline.sources.tables import INSPECTIONS, READINGS, RULE_UPDATES
 from tests.brute_force import all_readings, by_sensor, readings
 from tests.compare import assert_same_rows
-from tests.made_up import as_arrow, numbered
+from tests.made_up import as_arrow, instant, numbered
 
 
 def series(spark, **temperatures):
@@ -106,6 +106,15 @@ def test_every_sensor_gets_a_fault_score(spark, awkward_dir):
     assert all((row.faulty is None) == (row.data_split == "unlabelled") for row in result)
 
 
+@pytest.mark.parametrize("verdicts", [[], [False], [True, True]])
+def test_fault_scores_survive_one_sided_verdicts(spark, tmp_path, verdicts):
+    rows = series(spark, a=[1.0, 2.0], b=[1.0, 9.0], c=[None])
+    inspected = numbered([(name, instant(0), verdict) for name, verdict in zip("ab", verdicts)])
+    inspections = spark.createDataFrame(as_arrow(INSPECTIONS, inspected))
+    scores = [row.score for row in score_fleet(rows, inspections, str(tmp_path)).collect()]
+    assert len(scores) == 3 and all(0 <= score <= 1 for score in scores)
+
+
 def test_change_points_are_the_lasting_shifts_and_not_the_spikes(spark):
     rng = random.Random(3)
     levels = [60.0] * 400 + [72.0] * 250 + [55.0] * 350

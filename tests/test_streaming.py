@@ -24,7 +24,7 @@ from gaugeline.plans.windows.counts import publish_early_counts
 from gaugeline.sources.tables import CODE_LINES, READINGS, RULE_UPDATES, SENSOR, THRESHOLDS
 from gaugeline.streaming.deliveries import for_each_delivery
 from gaugeline.streaming.event_time import with_event_time
-from gaugeline.streaming.run import Mode, Run
+from gaugeline.streaming.run import DrainedError, Mode, Run
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.feeds import Inbox
@@ -84,6 +84,8 @@ def test_expired_sensor_is_logged_and_freed_and_a_late_row_is_set_aside(spark, r
 
     with pytest.raises(StreamingQueryException, match="has been drained"):
         publish_expiring_jumps(inbox.deliver([reading(5, "a", 9_000)]), drain)
+    with pytest.raises(DrainedError):
+        publish_expiring_jumps(inbox.deliver([]), run)
 
 
 def test_quiet_sensor_is_released_by_other_arrivals(spark, run, inbox):
@@ -207,8 +209,10 @@ def test_wall_clock_batches(spark, awkward_dir):
         assert end == brute_force.end_of_window(stamp, 5_000)
 
 
-def test_jobs_leave_the_session_as_they_found_it(spark, run, inbox):
-    before = spark.conf.getAll
-    run.show(inbox.deliver([reading(1, "a", 0)]))
-    assert Path(run.path("checkpoint/commits/0")).exists()
+def test_console_runs_store_nothing_and_leave_the_session_as_it_was(spark, tmp_path, inbox, capsys):
+    before, stream = spark.conf.getAll, inbox.deliver([reading(1, "a", 0, 51.0)])
+    for job in (publish_averages, publish_bucket_counts):
+        job(stream, Run(str(tmp_path / job.__name__), Mode.DRAIN, console=True))
+    assert "|seq|bucket|bucket_count|" in capsys.readouterr().out
+    assert not [*tmp_path.glob("*/averages"), *tmp_path.glob("*/counts")]
     assert spark.conf.getAll == before and not spark.streams.active
