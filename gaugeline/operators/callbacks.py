@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.time import window_end
 from gaugeline.operators.batches import arrow_schema, batches_of_rows, to_list
-from gaugeline.operators.folds import Fold, run_fold
+from gaugeline.operators.folds import Fold, Step, run_fold
 from gaugeline.operators.groups import GroupFunction, apply_to_groups
 from gaugeline.operators.timeline import Timeline
 
@@ -82,6 +82,6 @@ class _Reducing(Fold):
         self.adds = adds
         self._function = function
 
-    def advance(self, state: list | None, values: list) -> tuple[list, tuple[list]]:
+    def advance(self, state: list | None, values: list) -> Step:
         results = list(accumulate(chain(state or (), values), self._function))
         return results[-1:], (results[-len(values) :],)

@@ -30,6 +30,8 @@ MAX_TRIALS = 6
 
 # A state per slice, by the key's values followed by the slice number.
 States = dict[tuple, Any]
+# The state after some rows, and the columns added to them.
+Step = tuple[Any, Sequence[Sequence]]
 
 
 class Fold(ABC):
@@ -42,7 +44,7 @@ class Fold(ABC):
     """The schema of the columns that it returns."""
 
     @abstractmethod
-    def advance(self, state: Any, *columns: list) -> tuple[Any, Sequence[Sequence]]:
+    def advance(self, state: Any, *columns: list) -> Step:
         """Take some consecutive rows of a key; return the new state and the added columns.
 
         The state is None before a key's first row.
@@ -68,7 +70,7 @@ def run_fold(timeline: Timeline, fold: Fold, keep: Sequence[str]) -> DataFrame:
         find = _starts_by_summaries if isinstance(fold, SummableFold) else _starts_by_trial
         starts = find(timeline, fold)
     if starts is None:
-        log.warning("%s never forgets its start; large keys are folded serially", type(fold))
+        log.warning("the fold to %s does not settle; large keys are folded serially", fold.adds)
         rows, starts = rows.withColumn(SLICE, F.lit(0)), {}
 
     group = (*timeline.key, SLICE)

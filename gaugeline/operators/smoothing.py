@@ -11,12 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gaugeline.functions.columns import MIN_LONG
-from gaugeline.operators.folds import SummableFold, run_fold
+from gaugeline.operators.folds import Step, SummableFold, run_fold
 from gaugeline.operators.timeline import Timeline
 
 # After this many halvings, any two 64-bit times have come within one millisecond of each other.
 _MEMORY = 64
 
+_Pair = tuple[int, float]
+
 
 def rolling_smooth(timeline: Timeline, *, time: str, value: str, keep: Sequence[str]) -> DataFrame:
     """Average each row's `time` and `value` with the previous result; a first row passes through.
@@ -65,13 +67,15 @@ class Halving(SummableFold):
         self.reads = (time, value)
         self.adds = f"smooth_ms bigint, smooth_{value} double"
 
-    def advance(self, state, times, values):
+    def advance(self, state: _Pair | None, times: list[int], values: list[float]) -> Step:
         time, value = state or (None, None)
         smooth_times = list(accumulate(times, _mid_time, initial=time))[-len(times) :]
         smooth_values = list(accumulate(values, _mid_value, initial=value))[-len(values) :]
         return (smooth_times[-1], smooth_values[-1]), (smooth_times, smooth_values)
 
-    def summarize(self, summary, times, values):
+    def summarize(
+        self, summary: _HalvingSummary | None, times: list[int], values: list[float]
+    ) -> _HalvingSummary:
         head_times, head_values, end_times, decay, offset = summary or ([], [], {}, 1.0, 0.0)
         room = _MEMORY - len(head_times)
         head_times, head_values = head_times + times[:room], head_values + values[:room]
@@ -87,7 +91,7 @@ class Halving(SummableFold):
             reduce(_mid_value, values, offset),
         )
 
-    def skip(self, state, summary):
+    def skip(self, state: _Pair | None, summary: _HalvingSummary) -> _Pair:
         (time, value), _ = self.advance(state, summary.times, summary.values)
         if not summary.end_times:
             return time, value
@@ -102,17 +106,17 @@ class _Forecasting(SummableFold):
         self.adds = ", ".join(f"error_{i} double" for i in range(len(weights)))
         self._weights = np.array(weights)
 
-    def advance(self, state, values):
+    def advance(self, state: np.ndarray | None, values: list[float]) -> Step:
         levels = self._levels(values[0] if state is None else state, values)
         errors = np.abs(levels[:-1].T - values)
         return levels[-1], errors.tolist()
 
-    def summarize(self, summary, values):
+    def summarize(self, summary: tuple | None, values: list[float]) -> tuple:
         first, decays, offsets = summary or (values[0], 1.0, 0.0)
         decays = decays * (1 - self._weights) ** len(values)
         return first, decays, self._levels(offsets, values)[-1].copy()
 
-    def skip(self, state, summary):
+    def skip(self, state: np.ndarray | None, summary: tuple) -> np.ndarray:
         first, decays, offsets = summary
         return decays * (first if state is None else state) + offsets
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.time import HOUR, SECOND, window_end
 from gaugeline.operators.components import connected_components
-from gaugeline.operators.folds import Fold, run_fold
+from gaugeline.operators.folds import Fold, Step, run_fold
 from gaugeline.operators.timeline import Timeline
 from gaugeline.operators.windows import statistics_around
 from gaugeline.plans.alerts.jumps import JUMP_LIMIT, jumps_per_sensor
@@ -87,8 +87,8 @@ class _Throttling(Fold):
     def __init__(self, quiet_ms: int) -> None:
         self._quiet_ms = quiet_ms
 
-    def advance(self, notified, times, seqs):
-        covering = []
+    def advance(self, state: tuple[int, int] | None, times: list[int], seqs: list[int]) -> Step:
+        notified, covering = state, []
         for jump in zip(times, seqs):
             if notified is None or jump[0] >= notified[0] + self._quiet_ms:
                 notified = jump

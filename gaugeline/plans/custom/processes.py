@@ -45,7 +45,7 @@ def publish_heat_alarms(
         start = context.state.pop("start")
         context.emit(start["seq"], *context.key, start["ms"], time_ms)
 
-    inputs = {"readings": Input(usable_readings(readings).drop("arrival_ms"), on_reading)}
+    inputs = [Input(usable_readings(readings).drop("arrival_ms"), on_reading)]
     schema = "start_seq bigint, sensor_id string, start_ms bigint, alarm_ms bigint"
     keyed_process(inputs, SENSOR, EVENT_ORDER, schema, run, delay_ms=delay_ms, on_timer=on_timer)
 
@@ -73,7 +73,7 @@ def publish_danger_changes(
     position = (*SENSOR, *EVENT_ORDER)
     announced = timed_thresholds(thresholds).select(*position, "threshold")
     measured = usable_readings(readings).select(*position, to_celsius().alias("celsius"))
-    inputs = {"thresholds": Input(announced, on_threshold), "readings": Input(measured, on_reading)}
+    inputs = [Input(announced, on_threshold), Input(measured, on_reading)]
     schema = "cause string, seq bigint, sensor_id string, event_ms bigint, in_danger boolean"
     keyed_process(inputs, SENSOR, EVENT_ORDER, schema, run, delay_ms=delay_ms)
 

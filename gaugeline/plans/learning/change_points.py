@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.sensors import abs_change
 from gaugeline.functions.sketches import quantile_estimates
-from gaugeline.operators.folds import SummableFold, run_fold
+from gaugeline.operators.folds import Step, SummableFold, run_fold
 from gaugeline.operators.running import previous
 from gaugeline.operators.timeline import Timeline
 from gaugeline.operators.versions import asof_join
@@ -24,6 +24,8 @@ from gaugeline.plans.alerts.jumps import JUMP_LIMIT
 from gaugeline.session import materialize
 from gaugeline.sources.tables import EVENT_ORDER, READINGS, SENSOR, usable_readings
 
+_Columns = Sequence[list]
+
 
 def find_change_points(
     readings: DataFrame, *, min_shift: float = JUMP_LIMIT, max_spike_length: int = 7
@@ -80,7 +82,7 @@ class _Detecting(SummableFold):
         self._reach = reach
         self._width = 2 * reach + 1
 
-    def advance(self, state, *columns):
+    def advance(self, state: _Columns | None, *columns: list) -> Step:
         times, seqs, values = self._extended(state, columns)
         changes = [None] * len(values)
         if len(values) >= 2 * self._width:
@@ -88,14 +90,14 @@ class _Detecting(SummableFold):
                 changes[at + self._width - 1] = (times[at], seqs[at], shift)
         return self.skip(state, columns), (changes[-len(columns[0]) :],)
 
-    def summarize(self, summary, *columns):
+    def summarize(self, summary: _Columns | None, *columns: list) -> _Columns:
         return self.skip(summary, columns)
 
-    def skip(self, state, summary):
+    def skip(self, state: _Columns | None, summary: _Columns) -> _Columns:
         return [column[1 - 2 * self._width :] for column in self._extended(state, summary)]
 
     @staticmethod
-    def _extended(state: Sequence[list] | None, columns: Sequence[list]) -> Sequence[list]:
+    def _extended(state: _Columns | None, columns: _Columns) -> _Columns:
         return [old + new for old, new in zip(state, columns)] if state else columns
 
     def _shifts(self, values: np.ndarray) -> list[tuple[int, float]]:

@@ -51,11 +51,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def applied_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` to the session for a short block; threads take turns."""
+def applied_settings(
+    spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Apply `settings`, and those `defaults` that the session leaves unset, for a short block."""
     with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
+        unset = {k: v for k, v in (defaults or {}).items() if spark.conf.get(k, None) is None}
+        before = dict.fromkeys(unset) | {name: spark.conf.get(name, None) for name in settings}
+        for name, value in {**unset, **settings}.items():
             spark.conf.set(name, value)
         try:
             yield

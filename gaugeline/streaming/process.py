@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 from collections import namedtuple
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import compress
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.operators.folds import Fold, run_fold
+from gaugeline.operators.folds import Fold, Step, run_fold
 from gaugeline.operators.frames import union_all
 from gaugeline.operators.timeline import Timeline
 from gaugeline.streaming.deliveries import FRESH, Delivery, for_each_delivery
@@ -32,7 +33,7 @@ class Context:
     because a row may be handled more than once.
     """
 
-    def __init__(self, key: tuple, state: dict, timers: Sequence[int]) -> None:
+    def __init__(self, key: tuple, state: dict, timers: Iterable[int]) -> None:
         self.key = key
         self.state = state
         self.timers = set(timers)
@@ -43,7 +44,10 @@ class Context:
         self.emitted.append(values)
 
     def set_timer(self, time_ms: int) -> None:
-        """Have `on_timer` called once all rows up to and including `time_ms` are handled."""
+        """Have `on_timer` called once all rows up to and including `time_ms` are handled.
+
+        Draining a job fires all timers, so a timer that always sets another would never let it end.
+        """
         self.timers.add(time_ms)
 
     def cancel_timer(self, time_ms: int) -> None:
@@ -63,14 +67,14 @@ class Input(NamedTuple):
 
 
 def keyed_process(
-    inputs: Mapping[str, Input],
+    inputs: Sequence[Input],
     key: Sequence[str],
     order: tuple[str, str],
     schema: str,
     run: Run,
     *,
     delay_ms: int,
-    on_timer: TimerHandler | None = None,
+    on_timer: TimerHandler = lambda _time_ms, _context: None,
 ) -> None:
     """Feed each key's rows to the handlers and append what they emit to the output `results`.
 
@@ -78,34 +82,28 @@ def keyed_process(
     `order` names the time and the tie-break. Rows wait `delay_ms` for stragglers, and any that
     come later still go to the output `late`. Columns that inputs share must have the same type.
     """
-    tagged = (
-        source.stream.dropna(subset=order[0]).withColumn(_KIND, F.lit(position))
-        for position, source in enumerate(inputs.values())
-    )
-    stream = union_all(*tagged)
-    handlers = [(source.stream.columns, source.on_row) for source in inputs.values()]
-    fold = _Handling(key, order[0], handlers, on_timer, schema)
-    time = F.col(order[0])
+    time, tie_break = order
+    tagged = (each.stream.withColumn(_KIND, F.lit(kind)) for kind, each in enumerate(inputs))
+    fold = _Handling(inputs, key, time, schema, on_timer)
 
     def step(delivery: Delivery) -> None:
-        rows, watermark = admit(delivery, delivery.cache(delivery["rows"]), time, delay_ms)
+        rows, watermark = admit(delivery, delivery["rows"], time, delay_ms)
         due = rows.where(watermark.is_due(time)).drop(FRESH)
         saved = delivery.carried("state", due.select(*key, F.lit("").alias(_STATE)))
+
         # Each key's rows are framed by one that restores its state and one that saves it.
         restore = saved.withColumn(_KIND, F.lit(_RESTORE))
         keys = union_all(due, saved).select(*key).distinct()
-        save = keys.withColumns({order[0]: F.lit(watermark.now), _KIND: F.lit(_SAVE)})
-        timeline = Timeline.of(
-            union_all(due, restore, save), key, (order[0], _KIND, order[1]), like=due
-        )
-        handled = run_fold(timeline, fold, keep=key)
-        handled = delivery.cache(handled.where(f"emitted IS NOT NULL OR {_STATE} IS NOT NULL"))
+        save = keys.withColumns({time: F.lit(watermark.now), _KIND: F.lit(_SAVE)})
+        framed = Timeline.of(union_all(due, restore, save), key, (time, _KIND, tie_break), like=due)
+        handled = run_fold(framed, fold, keep=key).dropna("all", subset=["emitted", _STATE])
+        handled = delivery.cache(handled)
 
         delivery.append("results", handled.select(F.inline("emitted")))
-        delivery.carry("state", handled.where(F.col(_STATE).isNotNull()).drop("emitted"))
+        delivery.carry("state", handled.select(*key, _STATE).dropna(subset=_STATE))
         delivery.carry("waiting", rows.where(watermark.is_open(time)))
 
-    for_each_delivery({"rows": stream}, run, step, holds_rows=True)
+    for_each_delivery({"rows": union_all(*tagged).dropna(subset=time)}, run, step, holds_rows=True)
 
 
 class _Handling(Fold):
@@ -113,38 +111,49 @@ class _Handling(Fold):
 
     def __init__(
         self,
+        inputs: Sequence[Input],
         key: Sequence[str],
         time: str,
-        handlers: Sequence[tuple[list[str], RowHandler]],
-        on_timer: TimerHandler | None,
         schema: str,
+        on_timer: TimerHandler,
     ) -> None:
         self._key = key
-        self._handlers = handlers
+        self._time = time
+        self._names = [each.stream.columns for each in inputs]
+        self._row_types = [namedtuple("Row", names, rename=True) for names in self._names]
+        self._on_row = [each.on_row for each in inputs]
         self._on_timer = on_timer
-        self._fields = list(dict.fromkeys(name for names, _ in handlers for name in names))
-        self._row_types = [namedtuple("Row", names, rename=True) for names, _ in handlers]
-        self.reads = (_KIND, _STATE, time, *self._fields)
+        self.reads = sorted({_KIND, _STATE}.union(*self._names))
         self.adds = f"emitted array<{StructType.fromDDL(schema).simpleString()}>, {_STATE} string"
 
-    def advance(self, state, kinds, stored, times, *fields):
-        columns = dict(zip(self._fields, fields))
-        key = tuple(columns[name][0] for name in self._key)
+    def advance(self, state: tuple[dict, list[int]] | None, *columns: list) -> Step:
+        named = dict(zip(self.reads, columns))
+        kinds, key = named[_KIND], tuple(named[name][0] for name in self._key)
+        rows = [self._rows_of(kind, named) for kind in range(len(self._names))]
         context = Context(key, *(state or ({}, [])))
-        views = zip(*(zip(*(columns[name] for name in names)) for names, _ in self._handlers))
         emitted, saved = [None] * len(kinds), [None] * len(kinds)
 
-        for at, (kind, time, view) in enumerate(zip(kinds, times, views)):
+        for at, (kind, time_ms) in enumerate(zip(kinds, named[self._time])):
             if kind == _RESTORE:
-                context = Context(key, *json.loads(stored[at]))
+                context = Context(key, *json.loads(named[_STATE][at]))
                 continue
-            while context.timers and (timer := min(context.timers)) < time:
-                context.timers.remove(timer)
-                self._on_timer(timer, context)
+            if context.timers:
+                self._fire_timers_before(time_ms, context)
             if kind != _SAVE:
-                self._handlers[kind][1](self._row_types[kind]._make(view[kind]), context)
+                self._on_row[kind](next(rows[kind]), context)
             elif context.state or context.timers:
                 saved[at] = json.dumps([context.state, sorted(context.timers)])
             if context.emitted:
                 emitted[at], context.emitted = context.emitted, []
         return (context.state, sorted(context.timers)), (emitted, saved)
+
+    def _rows_of(self, kind: int, named: dict[str, list]) -> Iterable[tuple]:
+        """The rows of one input, with that input's columns."""
+        values = zip(*(named[name] for name in self._names[kind]))
+        own = compress(values, (each == kind for each in named[_KIND]))
+        return map(self._row_types[kind]._make, own)
+
+    def _fire_timers_before(self, time_ms: int, context: Context) -> None:
+        while context.timers and (timer := min(context.timers)) < time_ms:
+            context.timers.remove(timer)
+            self._on_timer(timer, context)

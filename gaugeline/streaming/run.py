@@ -135,10 +135,10 @@ class Run:
             writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
         elif self.mode is Mode.CATCH_UP:
             writer = writer.trigger(availableNow=True)
-        settings = _unset_defaults(spark) | {_EMPTY_BATCHES_SETTING: str(empty_batches).lower()}
+        settings = {_EMPTY_BATCHES_SETTING: str(empty_batches).lower()}
 
         for retries_left in range(self.retries, -1, -1):
-            with applied_settings(spark, settings):
+            with applied_settings(spark, settings, _preferred_settings(spark)):
                 query = writer.start(checkpointLocation=self.path("checkpoint"))
             try:
                 self._wait_for(spark, query)
@@ -167,14 +167,12 @@ class Run:
         return SharedPath(spark, self.path("end_of_input/marker"))
 
 
-def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    """The preferred settings for which the session has no value of its own.
+def _preferred_settings(spark: SparkSession) -> dict[str, str]:
+    """State is split into as many stores as there are shuffle partitions, for good.
 
-    State is split into as many stores as there are shuffle partitions, for good. Spark's default
-    of 200 would swamp a single machine, which gets one store per core instead.
+    Spark's default of 200 would swamp a single machine, which gets one store per core instead.
     """
-    defaults = dict(STREAM_SETTINGS)
-    if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        defaults |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if not is_local(spark):
+        return STREAM_SETTINGS
+    cores = spark.sparkContext.defaultParallelism
+    return STREAM_SETTINGS | LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
