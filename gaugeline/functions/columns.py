@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 ColumnLike = Column | str
 
@@ -41,11 +37,6 @@ def saturating_add(column: ColumnLike, amount: int) -> Column:
     return F.coalesce(F.try_add(column, F.lit(amount)), F.lit(limit))
 
 
-def constant_array(values: Sequence, element: DataType) -> Column:
-    """A literal array. It travels as one JSON text, where `lit` makes a JVM call per element."""
-    return F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(element))
-
-
 def array_median(numbers: ColumnLike) -> Column:
     """The median of a short array of numbers, or null if it is empty."""
     ordered, size = F.sort_array(numbers), F.size(numbers)

@@ -20,11 +20,16 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Turn a short list into a table. It is handed over as Arrow, so no Python task is needed."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(table_of_rows(list(rows), arrow_schema(fields)), fields)
+
+
 def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """Turn a short literal list into a table, with each row's position as `seq`."""
-    fields = StructType.fromDDL(f"seq bigint, {schema}")
-    numbered = [(position, *row) for position, row in enumerate(rows)]
-    return spark.createDataFrame(table_of_rows(numbered, arrow_schema(fields)), fields)
+    """A `literal_table` that keeps the list's order: each row's position is its `seq`."""
+    numbered = ((position, *row) for position, row in enumerate(rows))
+    return literal_table(spark, numbered, f"seq bigint, {schema}")
 
 
 def broadcast_if_few(hashes: DataFrame) -> DataFrame:

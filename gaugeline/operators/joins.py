@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import saturating_add
 from gaugeline.functions.time import floor_div, window_end
-from gaugeline.operators.frames import from_rows, union_all
+from gaugeline.operators.frames import literal_table, union_all
 from gaugeline.session import shuffle_partitions
 from gaugeline.streaming.event_time import CLOCK
 
@@ -115,7 +115,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     if not bands:
         return left.join(right, on)
     spark = left.sparkSession
-    grid = from_rows(spark, bands, "_hash bigint, _left_bands int, _right_bands int").drop("seq")
+    grid = literal_table(spark, bands, "_hash bigint, _left_bands int, _right_bands int")
     sizes = {side: F.coalesce(f"_{side}_bands", F.lit(1)) for side in ("left", "right")}
     # A bucket's tiles are dealt to the tasks in turn; hashing so few would pile some of them up.
     partitions = shuffle_partitions(spark)

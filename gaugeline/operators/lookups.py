@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from gaugeline.functions.columns import constant_array
+from gaugeline.operators.frames import literal_table
 from gaugeline.operators.sampling import key_hash, large_keys
 
 
@@ -23,9 +22,14 @@ def lookup_join(
     large = large_keys(facts, key)
     if not large:
         return facts.join(table, list(key), how)
-    hashes, sizes, _ = zip(*large)
-    size_of = F.map_from_arrays(*(constant_array(each, LongType()) for each in (hashes, sizes)))
-    pieces = F.when(key_hash(key).isin(*hashes), size_of[key_hash(key)]).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), pieces))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    sizes = [(each.hash, each.pieces) for each in large]
+    salts = F.broadcast(literal_table(facts.sparkSession, sizes, "_hash bigint, _salts int"))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        sized = rows.join(salts, key_hash(key) == F.col("_hash"), "left")
+        return sized.select(*rows.columns, salt.alias("_salt"))
+
+    spread = salted(facts, F.pmod(F.hash(*facts.columns), count))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(copied, [*key, "_salt"], how).drop("_salt")

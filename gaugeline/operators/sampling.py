@@ -26,7 +26,7 @@ class LargeKey(NamedTuple):
 
     hash: int
     pieces: int
-    sample: list[Row]
+    sample: list[tuple]
 
 
 def key_hash(key: Sequence[str]) -> Column:
@@ -35,7 +35,7 @@ def key_hash(key: Sequence[str]) -> Column:
 
 
 def large_keys(df: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> list[LargeKey]:
-    """List the keys that need several pieces. Sampled rows hold the key's hash, then `columns`."""
+    """List the keys that need several pieces. Their sampled rows hold the `columns`."""
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
     max_pieces = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark))
@@ -46,7 +46,7 @@ def large_keys(df: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -
     )
     by_key = defaultdict(list)
     for row in sample:
-        by_key[row[0]].append(row)
+        by_key[row[0]].append(row[1:])
 
     large = []
     for hashed, rows in by_key.items():

@@ -8,25 +8,25 @@ slice. The sample only decides how evenly the work is spread; any cut points giv
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import computed_once, constant_array
+from gaugeline.functions.columns import computed_once
+from gaugeline.operators.frames import literal_table
 from gaugeline.operators.running import Running
 from gaugeline.operators.sampling import LargeKey, key_hash, large_keys
 
 SLICE = "_slice"
-_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows with a key and an order, and a slice number in the column `SLICE`.
 
-    A key that fits one slice has one number. For a large key the number rises with the order.
+    Each key's slices are numbered from 0, in order; only large keys have more than one.
     `is_split` selects the large keys' rows, and is None if there are none.
     """
 
@@ -53,9 +53,7 @@ class Timeline:
         if not large:
             return cls(df.withColumn(SLICE, F.lit(0)), tuple(key), tuple(order), None)
 
-        cuts = [cut for each in sorted(large) for cut in _cut_points(each)]
-        hashed = df.withColumn(_KEY_HASH, key_hash(key))
-        sliced = _count_cuts_passed(hashed, [_KEY_HASH, *order], cuts).drop(_KEY_HASH)
+        sliced = _number_slices(df, key, order, {each.hash: _cut_points(each) for each in large})
         is_split = key_hash(key).isin([each.hash for each in large])
         return cls(sliced, tuple(key), tuple(order), is_split)
 
@@ -108,30 +106,46 @@ def scan(df: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Run
     return Timeline.of(df, key, order).scan(**columns).rows
 
 
-def _cut_points(key: LargeKey) -> list[Row]:
+def _cut_points(key: LargeKey) -> list[tuple]:
     """The sampled positions that cut a key into its pieces, in order."""
     positions = sorted(key.sample, key=lambda row: [(part is not None, part) for part in row])
     return [positions[len(positions) * piece // key.pieces] for piece in range(1, key.pieces)]
 
 
-def _count_cuts_passed(df: DataFrame, position: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
-    """Set `SLICE` to the number of sorted `cuts` before each row's `position`, by binary search.
+def _number_slices(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], cuts: Mapping[int, list[tuple]]
+) -> DataFrame:
+    """Set `SLICE` to the number of its key's `cuts` that lie before each row, by binary search.
 
-    The cuts become one constant array per column, and each halving a projection of its own. That
-    compiles to a few plain comparisons per row, whereas a loop over an array would be interpreted.
+    A broadcast join points each row at its key's cuts, one array per order column. Each bit of the
+    result is found by a projection of its own. Together they compile to a few plain comparisons
+    per row, whereas a loop over an array would be interpreted.
     """
-    arrays = {
-        f"_cuts_{field.name}": constant_array(values, field.dataType)
-        for field, values in zip(df.select(*position).schema, zip(*cuts))
-    }
-    df = df.withColumns({**arrays, SLICE: F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        probe = f"{SLICE} + {(1 << bit) - 1}"
-        is_before = "false"
-        for name in reversed(position):
-            cut = f"get(`_cuts_{name}`, {probe})"
-            is_less = f"coalesce({cut} < `{name}`, `{name}` IS NOT NULL)"
-            is_before = f"({is_less} OR {cut} <=> `{name}` AND {is_before})"
-        count = F.expr(f"{SLICE} + if({probe} < {len(cuts)} AND {is_before}, {1 << bit}, 0)")
-        df = df.withColumn(SLICE, count if bit else computed_once(count))
-    return df.drop(*arrays)
+    fields = df.select(*order).schema
+    arrays = ", ".join(f"`_cuts_{f.name}` array<{f.dataType.simpleString()}>" for f in fields)
+    columnar = [(owner, *zip(*positions)) for owner, positions in cuts.items()]
+    table = literal_table(df.sparkSession, columnar, f"_cuts_of bigint, {arrays}")
+    with_nulls = any(None in position for positions in cuts.values() for position in positions)
+
+    # Without a key the hash is a constant, which would turn the hash join into a nested loop.
+    hashed = df.withColumn("_cuts_of", key_hash(key) if key else computed_once(key_hash(key)))
+    rows = hashed.join(F.broadcast(table), "_cuts_of", "left").withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
+        passed = _cut_is_before_row(f"({SLICE} | {(1 << bit) - 1})", order, with_nulls)
+        count = F.expr(f"{SLICE} | if({passed}, {1 << bit}, 0)")
+        rows = rows.withColumn(SLICE, count if bit else computed_once(count))
+    return rows.drop(*table.columns)
+
+
+def _cut_is_before_row(index: str, order: Sequence[str], with_nulls: bool) -> str:
+    """SQL that compares a cut with the row, column by column; not true if there is no such cut."""
+    comparison = "false"
+    for name in reversed(order):
+        cut, value = f"get(`_cuts_{name}`, {index})", f"`{name}`"
+        if with_nulls:
+            less = f"coalesce({cut} < {value}, {value} IS NOT NULL)"
+            exists = f"{index} < array_size(`_cuts_{name}`)"
+            comparison = f"{exists} AND ({less} OR {cut} <=> {value} AND {comparison})"
+        else:
+            comparison = f"({cut} < {value} OR {cut} = {value} AND {comparison})"
+    return comparison

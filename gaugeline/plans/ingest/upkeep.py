@@ -23,7 +23,7 @@ def maintain_latest_readings(readings: DataFrame, run: Run) -> None:
 
     celsius = to_celsius().alias("celsius")
     stream = usable_readings(readings).select(*SENSOR, "seq", "event_ms", celsius)
-    for_each_delivery({"readings": stream}, run, step)
+    for_each_delivery({"readings": stream}, run, step, cache_inputs=False)
 
 
 def drop_resends(readings: DataFrame, run: Run) -> None:

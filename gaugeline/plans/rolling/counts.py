@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import computed_once
 from gaugeline.functions.sensors import sensor_bucket
+from gaugeline.operators.counting import nested_running_sums
 from gaugeline.operators.running import sum_so_far
 from gaugeline.operators.timeline import Timeline, scan
 from gaugeline.sources.replay import replay_in_deliveries
@@ -59,14 +61,15 @@ def publish_bucket_counts(
 
 def _high_readings(readings: DataFrame, level: float, buckets: int) -> DataFrame:
     high = usable_readings(readings).where(F.col("temperature") > level)
-    bucket = sensor_bucket(buckets).alias("bucket")
+    bucket = computed_once(sensor_bucket(buckets)).alias("bucket")
     return high.select("seq", *SENSOR, "event_ms", bucket, F.expr("1L AS weight"))
 
 
 def _count_both(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    per_sensor = scan(rows, SENSOR, order, key_count=sum_so_far("weight"))
-    per_bucket = Timeline.of(per_sensor, ["bucket"], order, like=rows)
-    return per_bucket.scan(bucket_count=sum_so_far("weight")).rows
+    per_bucket = Timeline.of(rows, ["bucket"], order)
+    return nested_running_sums(
+        per_bucket, SENSOR, "weight", per_member="key_count", per_key="bucket_count"
+    )
 
 
 def _totals(rows: DataFrame, key: Sequence[str]) -> DataFrame:

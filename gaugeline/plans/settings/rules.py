@@ -35,7 +35,7 @@ def maintain_rule_table(rules: DataFrame, run: Run) -> None:
         delivery.carry("rules", fold_updates(rows, (FRESH, "update_seq")))
 
     updates = usable_settings(rules).selectExpr(*SENSOR, "threshold", "seq AS update_seq")
-    for_each_delivery({"updates": updates}, run, step)
+    for_each_delivery({"updates": updates}, run, step, cache_inputs=False)
 
 
 def current_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,12 @@ log = logging.getLogger(__name__)
 FRESH = "_fresh"
 
 _INPUT = "_input"
-# Without this, a small cached result keeps one task, and one output file, per shuffle partition.
-_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHE_SETTINGS = {
+    # Or a small cached result keeps one task, and one output file, per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # For rows that live for one delivery, compressing costs more than the cache saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 @dataclass
@@ -50,22 +54,17 @@ class Delivery:
     _cached: list[DataFrame] = field(default_factory=list)
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The rows that the input of this name brought.
-
-        Each use reads them from the source again, which for Parquet costs less than caching them.
-        An input that is parsed, or small beside the others, should go through `cache`.
-        """
+        """The rows that the input of this name brought."""
         return self._inputs[name]
 
     def consume(self, name: str) -> DataFrame:
-        """Read an input to its end, once, and cache it.
+        """Read an input to its end and return its rows.
 
         A stream with stateful operators needs this: they save their state only when they are read,
         also in a repeated delivery that has nothing left to write.
         """
-        rows = self.cache(self[name])
-        rows.write.format("noop").mode("append").save()
-        return rows
+        self[name].write.format("noop").mode("append").save()
+        return self[name]
 
     def cache(self, df: DataFrame) -> DataFrame:
         """Keep `df` for several uses until the delivery is over."""
@@ -127,12 +126,14 @@ def for_each_delivery(
     step: Callable[[Delivery], None],
     *,
     holds_rows: bool = False,
+    cache_inputs: bool = True,
     output_mode: str = "append",
 ) -> None:
     """Run `step` on every delivery of the input streams. A quiet input holds nothing up.
 
     A job that `holds_rows` until event time has passed them gets one more delivery when it is
-    drained. Columns that inputs share must have the same type.
+    drained. A step that uses each input only once can do without `cache_inputs`. Columns that
+    inputs share must have the same type.
     """
     stream = union_all(*(rows.withColumn(_INPUT, F.lit(name)) for name, rows in inputs.items()))
     spark = stream.sparkSession
@@ -148,7 +149,11 @@ def for_each_delivery(
             name: batch.where(F.col(_INPUT) == name).select(*rows.columns)
             for name, rows in inputs.items()
         }
-        Delivery(number, is_last, parts, run, state_table).handle(step)
+        delivery = Delivery(number, is_last, parts, run, state_table)
+        if cache_inputs and not is_last:
+            for rows in parts.values():
+                delivery.cache(rows)
+        delivery.handle(step)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     run.execute(spark, writer, empty_batches=False)

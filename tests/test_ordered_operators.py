@@ -13,6 +13,7 @@ from gaugeline.functions.columns import MAX_LONG, MIN_LONG
 from gaugeline.operators import running, smoothing
 from gaugeline.operators.callbacks import rolling_reduce
 from gaugeline.operators.changes import jumps
+from gaugeline.operators.counting import nested_running_sums
 from gaugeline.operators.frames import from_rows
 from gaugeline.operators.sampling import MIN_PIECE_ROWS_SETTING
 from gaugeline.operators.timeline import SLICE, Timeline
@@ -72,6 +73,15 @@ def test_running_values_equal_one_window_per_key(series, tiny_slices, key):
     assert_same_rows(result.rows, series.withColumns(expected))
 
 
+def test_nested_sums_equal_two_windows(series, tiny_slices):
+    rows = series.withColumn("member", F.expr("nullif(seq % 5, 0)"))
+    timeline = Timeline.of(rows, ["key"], ORDER)
+    result = nested_running_sums(timeline, ["member"], "seq", per_member="own", per_key="all")
+    levels = {"own": ["key", "member"], "all": ["key"]}
+    sums = {n: F.sum("seq").over(Window.partitionBy(k).orderBy(*ORDER)) for n, k in levels.items()}
+    assert_same_rows(result, rows.withColumns(sums))
+
+
 def test_a_third_of_all_rows_in_one_millisecond_of_one_key_is_spread(spark):
     rows = spark.range(60_000).selectExpr("id AS seq", "if(id % 3 = 0, -1, id) AS key", "0 AS time")
     sizes = Timeline.of(rows, ["key"], ORDER).sliced.groupBy("key", SLICE).count()
