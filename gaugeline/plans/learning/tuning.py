@@ -64,7 +64,10 @@ def as_rule_updates(limits: DataFrame, *, issued_ms: int, first_seq: int = 1) ->
 def tune_weights(
     readings: DataFrame, *, weights: Sequence[float] = WEIGHTS, min_readings: int = 10
 ) -> DataFrame:
-    """Find the smoothing weight that best predicts each sensor's next reading, in one pass."""
+    """Find the smoothing weight that best predicts each sensor's next reading, in one pass.
+
+    The candidates are `weights` and the default of one half.
+    """
     tried = sorted({*weights, DEFAULT_WEIGHT})
     timeline = Timeline.of(usable_readings(readings), SENSOR, EVENT_ORDER)
     errors = smoothing_errors(timeline, "temperature", tried)

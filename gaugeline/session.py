@@ -22,6 +22,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each delivery of a stream generates the same classes, more than Spark keeps by default. These
+    # two let them be compiled once, also across restarts of the query.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -29,7 +29,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         MIN_PIECE_ROWS_SETTING: "100",
         MAX_GROUP_ROWS_SETTING: "500",
         TILE_ROWS_SETTING: "20",

@@ -11,7 +11,7 @@ from gaugeline.cli import main
 from gaugeline.plans.index import named_queries
 from gaugeline.plans.orders.revenue import revenue_by_customer
 from gaugeline.plans.windows.averages import window_averages
-from gaugeline.sources.catalog import create_database, register_table
+from gaugeline.sources.catalog import create_database, register_table, scan_table
 from gaugeline.sources.tables import ORDERS, READINGS, RULE_UPDATES
 from tests.compare import assert_same_rows
 
@@ -31,6 +31,7 @@ def test_catalog_job_takes_names_and_country(spark, tmp_path, busy_dir):
     assert main(["catalog-revenue", "--catalog=spark_catalog", *arguments], spark) == 0
     expected = revenue_by_customer(ORDERS.read(spark, busy_dir), country="TALMIRA")
     assert_same_rows(spark.read.parquet(output), expected)
+    assert scan_table(spark, "spark_catalog", "shop", "sales", streaming=True).isStreaming
 
 
 def test_rule_list_and_csv_output(spark, tmp_path, busy_dir):
