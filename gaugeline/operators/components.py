@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.batches import batches_of_rows, to_list
+from gaugeline.operators.lookups import lookup_join
 from gaugeline.session import materialize
 
 # A task hands on what it has merged so far once it holds this many nodes.
@@ -21,7 +22,7 @@ def connected_components(
     """Label each `node` of a two-column edge list with `root`, the least node it is connected to.
 
     An edge from a node to itself declares a node that may have no other. Long chains shrink
-    geometrically, and a node with many edges is reduced by partial aggregation, never gathered.
+    geometrically. A node with many edges is reduced by partial aggregation and salted in joins.
     """
     links = edges.toDF("node", "root")
     while True:
@@ -29,21 +30,22 @@ def connected_components(
         # Each root points at itself, so one root per node means that the links form stars.
         if links.groupBy("node").count().where("count > 1").isEmpty():
             return links
-        links = _small_star(_large_star(links))
+        links = _small_star(materialize(_large_star(links)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's neighbours that are not below it to the least node around it."""
     both_ways = links.union(links.select("root", "node"))
     least = both_ways.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
-    upward = both_ways.where("root >= node").join(least, "node")
+    upward = lookup_join(both_ways.where("root >= node"), least, ["node"])
     return upward.select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its roots to the least of these."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    return least.union(links.join(least, "node").select("root", "least")).toDF("node", "root")
+    roots = lookup_join(links, least, ["node"]).select("root", "least")
+    return least.union(roots).toDF("node", "root")
 
 
 def _merge_within_tasks(links: DataFrame, max_nodes: int) -> DataFrame:
@@ -61,7 +63,8 @@ def _merge_within_tasks(links: DataFrame, max_nodes: int) -> DataFrame:
         if parents:
             yield from _stars(parents, batch.schema)
 
-    # The sort makes a task that is run again cut its links at the same places.
+    # Rebalancing splits a large star. The sort makes a task that is run again cut its links at the
+    # same places.
     ordered = links.hint("rebalance", "root").sortWithinPartitions("root", "node")
     return ordered.mapInArrow(merge, links.schema).distinct()
 

@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.frames import literal_table
 from gaugeline.operators.sampling import key_hash, large_keys
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner or left join in which the facts of a large key are salted over several tasks.
 
-    Only those keys' table rows are copied, once per salt. Whether the table is small enough to be
-    broadcast instead is left to Spark, which measures it.
+    The salt comes from the columns `spread_by`, by default from all. Only the large keys' table
+    rows are copied, once per salt. Whether the table is small enough to be broadcast instead is
+    left to Spark, which measures it.
     """
     large = large_keys(facts, key)
     if not large:
         return facts.join(table, list(key), how)
-    sizes = [(each.hash, each.pieces) for each in large]
-    salts = F.broadcast(literal_table(facts.sparkSession, sizes, "_hash bigint, _salts int"))
+    sizes = json.dumps([{"_hash": each.hash, "_salts": each.pieces} for each in large])
+    listed = F.inline(F.from_json(F.lit(sizes), "array<struct<_hash: bigint, _salts: int>>"))
+    salts = F.broadcast(facts.sparkSession.range(0, 1, 1, 1).select(listed))
     count = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         sized = rows.join(salts, key_hash(key) == F.col("_hash"), "left")
         return sized.select(*rows.columns, salt.alias("_salt"))
 
-    spread = salted(facts, F.pmod(F.hash(*facts.columns), count))
+    spread = salted(facts, F.pmod(F.hash(*(spread_by or facts.columns)), count))
     copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
