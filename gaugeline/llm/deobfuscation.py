@@ -53,9 +53,11 @@ LEET_COST = 3.0  # it means a letter
 DOUBLED_COST = 7.0  # the second of exactly two equal characters is noise
 STRETCHED_COST = 0.5  # a repeat in a longer run is noise
 SPLIT_COST = 9.0  # a separator cuts a word in two
-SPACED_COST = 0.5  # a separator between two single characters is noise
+INITIALS_COST = 4.0  # a separator between two single characters is meant; as noise it is free
 # A word with a letter this surprising may be a piece of a longer word, or have a letter too many.
 ODD_SURPRISE = 9.0
+# No letter costs more, or it would pay to run together the words of a script the model never saw.
+MAX_SURPRISE = 12.0
 
 # The model is over 4-grams of 32 symbols: 0 ends a word, 1 to 26 are a to z, and all other letters
 # share the rest.
@@ -80,7 +82,7 @@ class CharacterModel:
             seen = grams.sum(axis=tuple(range(forgotten)))
             kinds = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
             probabilities = (seen + kinds * probabilities) / (seen.sum(axis=-1, keepdims=True) + kinds)
-        self._costs = -np.log(probabilities).astype(np.float32).ravel()
+        self._costs = np.minimum(-np.log(probabilities), MAX_SURPRISE).astype(np.float32).ravel()
         # Once a word has ended, further characters that are not letters are free.
         self._costs[0] = 0
 
@@ -225,8 +227,9 @@ class _Spelling:
         prices[stretched & in_word, 3] = STRETCHED_COST
         prices[self.separator, 3] = SPLIT_COST
         lone = ~self.separator & np.roll(self.separator, 1) & np.roll(self.separator, -1)
-        prices[self.separator & np.roll(lone, 1) & np.roll(lone, -1) & in_word, 3] = SPACED_COST
-        prices[self.offsets[1:] - 1, 3] = np.inf
+        spaced = self.separator & np.roll(lone, 1) & np.roll(lone, -1) & in_word
+        prices[spaced, 0], prices[spaced, 3] = INITIALS_COST, 0
+        prices[self.offsets[1:] - 1] = 0, np.inf, np.inf, np.inf
         return options, prices
 
 

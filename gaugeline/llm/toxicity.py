@@ -1,7 +1,8 @@
 """Scoring documents for toxicity, after undoing attempts to disguise it (see `deobfuscation`).
 
-The score is a noisy-or over terms that are learned from labels: a text is toxic if any of its terms
-makes it so. A few abusive words therefore count as much in a long document as in a short one.
+A short list of weighted terms is learned from labels. A text's evidence is the sum of the weights
+of its terms, and a logistic curve turns that into a score. A term with innocent uses weighs less in
+a long text, but plain abuse is not drowned by any length.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import letter_words, list_array, offsets_of, owners_of, run_heads
+from gaugeline.llm.arrays import Words, letter_words, list_array, offsets_of, owners_of
 from gaugeline.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model
 from gaugeline.llm.documents import named_texts, sliced_udf, slices_of, whole_text, with_fields
 from gaugeline.scratch import scratch_tables
@@ -23,21 +24,27 @@ from gaugeline.scratch import scratch_tables
 THRESHOLD = 0.7
 # Terms are learned from this many labelled ids at most, and chosen among this many candidates.
 MAX_LABELLED = 30_000
-MAX_CANDIDATES = 4_000
-# A term is a word or a word's beginning, marked by a star, so that inflections count together.
-STEM_LENGTHS = (4, 5, 6)
-# A term needs this much evidence, in nats, from toxic documents that fewer than `EXPLANATIONS`
-# stronger terms explain already. That rules out the innocent words of much-copied toxic documents.
-MIN_EVIDENCE = 7.0
-EXPLANATIONS = 2
+MAX_CANDIDATES = 2_000
+# A term is a word, or the beginning of longer words marked by a star, so that inflections count
+# together. In one text it counts a few times at most.
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+MAX_USES = 4
+# How much likelier, in nats, a term must make the labels of the documents that have it.
+MIN_SUPPORT = 6.0
+# Uses in clean texts, up to this share of those in toxic ones, are put down to wrong labels.
+LABEL_NOISE = 0.05
+
+_USUAL_WORDS = 500
+_RIDGE = 0.05
+_NEWTON_STEPS = 30
 
 
 class ToxicityModel(NamedTuple):
-    """Each term's chance of making a text toxic, and the chance that a text without any is."""
+    """Each term's uses in toxic and in clean examples, and the curve's intercept and slope."""
 
     characters: CharacterModel
-    strengths: dict[str, float]
-    background: float
+    terms: dict[str, tuple[int, int]]
+    coefficients: np.ndarray
 
 
 def fit_toxicity_model(
@@ -45,49 +52,61 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn spelling from all `docs`, and terms from those that `labels` marks `toxic` or not.
 
-    Of the labelled ids, a fixed sample of `max_labelled` is used. Null ids and labels are ignored. An
-    id with several labels takes the majority's, toxic on a tie; one with several texts is ignored.
-    Without toxic examples the model has no terms, and every score is below the threshold.
+    Of the labelled ids, a fixed sample of `max_labelled` is used. Null ids and labels are ignored.
+    An id with several labels takes the majority's, toxic on a tie; one with several texts is
+    ignored. Without toxic examples the model has no terms, and every score is below the threshold.
     """
     characters = fit_character_model(docs)
     with scratch_tables(docs.sparkSession) as store:
         examples = deobfuscate(_labelled_texts(docs, labels, max_labelled), characters)
         examples = store(examples.select("toxic", "restored"))
-        total, toxic = examples.select(F.count("*"), F.count_if("toxic")).first()
-        base_rate = (toxic + 0.5) / (total + 1)
-        terms, clean_uses = _candidates(examples, base_rate)
-        uses = _term_uses(examples.where("toxic"), terms)
-    documents, used = owners_of(uses.offsets.to_numpy()), uses.flatten().to_numpy()
-    chosen = _choose_terms(documents, used, clean_uses, terms.to_pylist(), base_rate)
-    toxic_uses = np.bincount(used, minlength=len(terms))
-    strengths = (toxic_uses + base_rate) / (toxic_uses + clean_uses + 1)
-    explained = len(np.unique(documents[np.isin(used, chosen)]))
-    return ToxicityModel(
-        characters,
-        {terms[term].as_py(): float(strengths[term]) for term in chosen},
-        (toxic - explained + 0.5) / (total - explained + 1),
-    )
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Add a `score` from 0 to 1, the `toxic_terms` behind it, and `predicted`: 1 from `threshold` on.
-
-    Only the text is read, and nothing is shuffled. A null or empty text gets the background score.
+        terms = _learn_terms(examples)
+        measure = sliced_udf(lambda texts: _evidence(texts, terms)[:1], "evidence double")
+        measured = with_fields(examples, measure(F.col("restored"))).select("evidence", "toxic")
+        table = measured.toArrow().sort_by([("evidence", "ascending"), ("toxic", "ascending")])
+    evidence, toxic = (column.to_numpy() for column in table.columns)
+    return ToxicityModel(characters, terms, _fit_logistic(_features(evidence), toxic))
+
+
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Add a `score` from 0 to 1, its `toxic_terms`, and `predicted`: 1 from `threshold` on, else 0.
+
+    Only the text is read, and nothing is shuffled. A null or empty text is one without any terms.
     """
-    terms = pa.array(list(model.strengths), pa.string())
-    escapes = np.log1p(-np.array(list(model.strengths.values())))
 
     def compute(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        documents, used = _known_terms(model.characters.restore(texts), terms)
-        harmless = (1 - model.background) * np.exp(np.bincount(documents, escapes[used], len(texts)))
-        counts = np.bincount(documents, minlength=len(texts))
-        return 1 - harmless, list_array(offsets_of(counts), terms.take(used))
+        evidence, terms = _evidence(model.characters.restore(texts), model.terms)
+        return _sigmoid((_features(evidence) * model.coefficients).sum(axis=1)), terms
 
     udf = sliced_udf(compute, "score double, toxic_terms array<string>")
     scored = with_fields(docs, udf(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+class _Uses(NamedTuple):
+    """Each pair of a text and a term in it, in the order of the texts, and how often it counts."""
+
+    texts: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def find(cls, words: Words, numbers: pa.Array) -> _Uses:
+        """`numbers` has a number or null for each of the `_terms_of` the vocabulary."""
+        by_word = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
+        places = np.flatnonzero((by_word >= 0).any(axis=0)[words.ids])
+        terms = by_word[:, words.ids[places]]
+        pairs = (np.searchsorted(words.offsets, places, "right") - 1) << 32 | terms
+        pairs, counts = np.unique(pairs[terms >= 0], return_counts=True)
+        return cls(*np.divmod(pairs, 2**32), np.minimum(counts, MAX_USES))
+
+    def by_text(self, values: np.ndarray | pa.Array, texts: int) -> pa.ListArray:
+        """One value per use, listed for each of so many texts."""
+        return list_array(offsets_of(np.bincount(self.texts, minlength=texts)), values)
+
+
 def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     votes = known.groupBy("doc_id").agg((F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic"))
@@ -97,88 +116,121 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     return by_id.agg(F.first("text").alias("text"), agreed).where("agreed")
 
 
-def _candidates(examples: DataFrame, base_rate: float) -> tuple[pa.Array, np.ndarray]:
-    """The most telling of the terms that are mostly found in toxic texts, and their clean uses."""
+def _learn_terms(examples: DataFrame) -> dict[str, tuple[int, int]]:
+    total, toxic = examples.select(F.count("*"), F.count_if("toxic")).first()
+    base_rate = (toxic + 0.5) / (total + 1)
+    candidates = _candidates(examples, base_rate)
+    terms = candidates["term"].combine_chunks()
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices_of(batch["restored"])):
-            words = letter_words(rows["restored"])
-            coded = _terms_of(words.vocabulary).dictionary_encode()
-            documents, used = _distinct_uses(words.ids, words.offsets, coded.indices)
-            toxic = rows["toxic"].to_numpy(zero_copy_only=False)[documents]
-            counts = (np.bincount(used[own], minlength=len(coded.dictionary)) for own in (toxic, ~toxic))
-            yield pa.record_batch([coded.dictionary, *counts], ["term", "toxic", "clean"])
+    def list_terms(texts: pa.Array) -> list[pa.Array]:
+        words = letter_words(texts)
+        uses = _Uses.find(words, pc.index_in(_terms_of(words.vocabulary), terms))
+        return [uses.by_text(uses.terms, len(texts))]
 
-    tallies = examples.mapInArrow(tally, "term string, toxic bigint, clean bigint")
-    counts = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    telling = counts.where((toxic > clean) & (toxic * -np.log(base_rate).item() >= MIN_EVIDENCE))
-    best = telling.orderBy(F.desc(toxic - clean), "term").limit(MAX_CANDIDATES).toArrow()
-    return best["term"].combine_chunks(), best["clean"].to_numpy()
+    listed = sliced_udf(list_terms, "terms array<smallint>")(F.col("restored"))["terms"]
+    in_toxic = examples.where("toxic").select(listed).toArrow()[0].combine_chunks()
+    chosen = _choose_terms(terms.to_pylist(), in_toxic, candidates["clean"].to_numpy(), base_rate)
+    return {
+        row["term"]: (row["toxic_uses"], row["clean_uses"])
+        for row in candidates.take(pa.array(chosen, pa.int64())).to_pylist()
+    }
 
 
-def _term_uses(examples: DataFrame, terms: pa.Array) -> pa.ListArray:
-    """For each example, the numbers of the candidates in it."""
+def _candidates(examples: DataFrame, base_rate: float) -> pa.Table:
+    """The most telling of the terms that are mostly used in toxic texts, with their tallies."""
+    names = ["toxic", "clean", "toxic_uses", "clean_uses"]
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        documents, used = _known_terms(texts, terms)
-        return [list_array(offsets_of(np.bincount(documents, minlength=len(texts))), used)]
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices_of(batch["restored"])):
+            words = letter_words(rows["restored"])
+            coded = _terms_of(words.vocabulary).dictionary_encode()
+            uses, size = _Uses.find(words, coded.indices), len(coded.dictionary)
+            toxic = rows["toxic"].to_numpy(zero_copy_only=False)[uses.texts]
+            amounts = toxic, ~toxic, toxic * uses.counts, ~toxic * uses.counts
+            sums = (np.bincount(uses.terms, amount, size).astype(np.int32) for amount in amounts)
+            yield pa.record_batch([coded.dictionary, *sums], ["term", *names])
 
-    found = sliced_udf(compute, "used array<smallint>")(F.col("restored"))
-    return examples.select(found["used"]).toArrow()[0].combine_chunks()
+    tallies = examples.mapInArrow(tally, ", ".join(["term string", *(f"{n} int" for n in names)]))
+    totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
+    excess = F.col("toxic_uses") - F.col("clean_uses")
+    telling = totals.where((excess > 0) & (F.col("toxic") * -F.log(F.lit(base_rate)) >= MIN_SUPPORT))
+    # Of terms that tie, the narrowest comes first.
+    narrow_first = F.col("term").endswith("*"), F.desc(F.length("term")), "term"
+    return telling.orderBy(excess.desc(), *narrow_first).limit(MAX_CANDIDATES).toArrow()
 
 
 def _choose_terms(
-    documents: np.ndarray, used: np.ndarray, clean: np.ndarray, terms: list[str], base_rate: float
+    terms: list[str], in_toxic: pa.ListArray, clean: np.ndarray, base_rate: float
 ) -> list[int]:
-    """Take the term with the most evidence, over and over. Of a word and its stems, one is taken."""
-    explanations = np.zeros(documents.max(initial=0) + 1, int)
+    """Take the term with the most support, over and over. Of a word and its stems, one is taken.
+
+    Toxic texts that the same chosen terms explain already count for less than two together. That
+    rules out the innocent words of a much-copied text, but not an insult that seldom comes alone.
+    """
+    texts, used = owners_of(in_toxic.offsets.to_numpy()), in_toxic.flatten().to_numpy()
+    explanations = np.zeros(len(in_toxic), np.int64)
     chosen, available = [], np.ones(len(terms), bool)
     while available.any():
-        toxic = np.bincount(used[explanations[documents] < EXPLANATIONS], minlength=len(terms))
-        rate = (toxic + base_rate) / (toxic + clean + 1)
-        evidence = toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
-        best = int(np.argmax(evidence * (available & (toxic > clean))))
-        if evidence[best] < MIN_EVIDENCE or not available[best] or toxic[best] <= clean[best]:
+        explained = explanations[texts] > 0
+        ways = (explanations[texts] * len(terms) + used)[explained]
+        ways, alike = np.unique(ways, return_counts=True)
+        toxic = np.bincount(used[~explained], minlength=len(terms))
+        toxic = toxic + np.bincount(ways % len(terms), 2 * alike / (alike + 3), len(terms))
+        rate = np.maximum((toxic + base_rate) / (toxic + clean + 1), base_rate)
+        support = toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
+        best = int(np.argmax(support * available))
+        if support[best] * available[best] < MIN_SUPPORT:
             break
         chosen.append(best)
-        explanations[documents[used == best]] += 1
+        having = texts[used == best]
+        _, kinds = np.unique(explanations[having], return_inverse=True)
+        explanations[having] = explanations.max() + 1 + kinds
         available &= [not _overlap(terms[best], term) for term in terms]
     return chosen
 
 
 def _overlap(one: str, other: str) -> bool:
     """Whether some word has both terms."""
-    return one == other or any(
-        stem.endswith("*") and term.startswith(stem[:-1]) for stem, term in ((one, other), (other, one))
-    )
+    pairs = (one, other), (other, one)
+    return one == other or any(a.endswith("*") and b.startswith(a[:-1]) for a, b in pairs)
 
 
 def _terms_of(vocabulary: pa.Array) -> pa.Array:
-    """All words, then all their stems of each length; null where a word is too short for one."""
-    lengths = pc.utf8_length(vocabulary)
-    stems = [
-        pc.if_else(
-            pc.greater_equal(lengths, length),
-            pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), "", "*"),
-            None,
-        )
-        for length in STEM_LENGTHS
-    ]
-    return pa.concat_arrays([vocabulary, *stems])
-
-
-def _known_terms(restored: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = letter_words(restored)
-    return _distinct_uses(words.ids, words.offsets, pc.index_in(_terms_of(words.vocabulary), terms))
-
-
-def _distinct_uses(
-    ids: np.ndarray, offsets: np.ndarray, numbers: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and a term in it, in order, given the `numbers` of the words' terms."""
-    by_word = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
-    places = np.flatnonzero((by_word >= 0).any(axis=0)[ids])
-    used = by_word[:, ids[places]]
-    pairs = np.sort(((np.searchsorted(offsets, places, "right") - 1) << 32 | used)[used >= 0])
-    return np.divmod(pairs[run_heads(pairs)], 2**32)
+    """All words, then all their stems of each length; null where a word is no longer than that."""
+    lengths, parts = pc.utf8_length(vocabulary), [vocabulary]
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), "", "*")
+        parts.append(pc.if_else(pc.greater(lengths, length), stems, None))
+    return pa.concat_arrays(parts)
+
+
+def _evidence(
+    restored: pa.Array, terms: dict[str, tuple[int, int]]
+) -> tuple[np.ndarray, pa.ListArray]:
+    """Each text's evidence and its terms. A use weighs by the odds that it is not innocent."""
+    words, names = letter_words(restored), pa.array(terms, pa.string())
+    uses = _Uses.find(words, pc.index_in(_terms_of(words.vocabulary), names))
+    toxic, clean = np.reshape(list(terms.values()), (-1, 2))[uses.terms].T
+    lengths = np.diff(words.offsets)[uses.texts] / _USUAL_WORDS
+    innocent = np.maximum(clean - LABEL_NOISE * toxic, 0) * lengths
+    weights = uses.counts * np.log1p(toxic / (innocent + 1))
+    evidence = np.bincount(uses.texts, weights, len(restored))
+    return evidence, uses.by_text(names.take(uses.terms), len(restored))
+
+
+def _features(evidence: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
+
+
+def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    coefficients = np.zeros(features.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        scores = _sigmoid(features @ coefficients)
+        gradient = features.T @ (scores - labels) + _RIDGE * coefficients
+        curvature = features.T * (scores * (1 - scores)) @ features
+        coefficients -= np.linalg.solve(curvature + _RIDGE * np.eye(len(gradient)), gradient)
+    return coefficients
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
