@@ -41,7 +41,7 @@ HOST_RULES = (
 )
 
 # Limits of the prior's weight, in documents. Hosts that differ only by chance give the greatest.
-MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT = 2.0, 10_000.0
+MIN_PRIOR_WEIGHT, MAX_PRIOR_WEIGHT = 5.0, 10_000.0
 
 
 def domain_of(url: ColumnLike) -> Column:
@@ -133,18 +133,15 @@ def apply_host_rules(
 
 
 def _beta_priors(counts: DataFrame) -> DataFrame:
-    """Fit one beta prior per rule, by Kleinman's method of moments for unequal group sizes.
+    """Fit one beta prior per rule by the method of moments. Each host counts once, however large.
 
-    The scatter of the hosts' rates beyond what chance explains gives the correlation between two
+    The variance of the hosts' rates beyond what chance explains gives the correlation between two
     documents of one host, which is 1 / (1 + the prior's weight).
     """
-    size, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
-    total, freedom = F.sum(size), F.count("*") - 1
-    mean = F.sum(failures) / total
-    scatter = F.sum(failures * failures / size) - total * mean * mean
-    excess = F.try_divide(scatter, mean * (1 - mean)) - freedom
-    room = total - F.sum(size * size) / total - freedom
-    correlation = F.coalesce(F.when(room > 1e-9, excess / room), F.lit(0.0))
+    rate = F.col("failures") / F.col("documents")
+    mean, by_chance = F.avg(rate), F.avg(1 / F.col("documents"))
+    excess = F.try_divide(F.var_samp(rate), mean * (1 - mean)) - by_chance
+    correlation = F.coalesce(F.try_divide(excess, 1 - by_chance), F.lit(0.0))
     bounded = clamp(correlation, 1 / (1 + MAX_PRIOR_WEIGHT), 1 / (1 + MIN_PRIOR_WEIGHT))
     return counts.groupBy("rule").agg(
         mean.alias("prior_mean"), (1 / bounded - 1).alias("prior_weight")
