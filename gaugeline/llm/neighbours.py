@@ -27,7 +27,7 @@ SHARD_VECTORS = 10_000
 BLOCK_QUERIES = 4_000
 DEGREE = 16
 BUILD_BEAM = 64
-SEARCH_BEAM = 128
+SEARCH_BEAM = 160
 
 _INDEX = "shard bigint, node int, degree int, ids array<bigint>, embedding array<double>, links array<int>"
 _HITS = "query_id bigint, query_hash bigint, vec_id bigint, score double"
