@@ -20,7 +20,7 @@ from gaugeline.plans.alerts import rules as rule_alerts
 from gaugeline.plans.codes import lines, pairs
 from gaugeline.plans.custom import functions, processes
 from gaugeline.plans.index import named_queries
-from gaugeline.plans.ingest import routing, storage, upkeep
+from gaugeline.plans.ingest import retention, routing, storage, upkeep
 from gaugeline.plans.learning import (
     anomalies,
     baselines,
@@ -55,6 +55,7 @@ JOBS: tuple[Callable, ...] = (
     counts.publish_live_firings,
     batches.publish_arrival_batches,
     batches.publish_wall_clock_batches,
+    batches.publish_wall_clock_bundles,
     sessions.publish_sessions,
     rollups.rollups,
     rollups.load_minute_rollup,
@@ -84,9 +85,12 @@ JOBS: tuple[Callable, ...] = (
     triage.group_by_shared_jumps,
     functions.publish_followers,
     functions.publish_window_medians,
+    functions.publish_threshold_backtests,
     functions.window_medians,
+    functions.window_trends,
     processes.publish_heat_alarms,
     processes.publish_danger_changes,
+    processes.publish_silence_alarms,
     rules.maintain_rule_table,
     rules.rules_in_force,
     thresholds.validity_periods,
@@ -105,6 +109,8 @@ JOBS: tuple[Callable, ...] = (
     routing.select_readings,
     upkeep.maintain_latest_readings,
     upkeep.drop_resends,
+    retention.maintain_reading_store,
+    retention.superseded_folders,
     lateness.find_late_readings,
     lateness.on_time_averages,
     lateness.compare_delays,
@@ -119,6 +125,7 @@ JOBS: tuple[Callable, ...] = (
     lines.check_lines,
     pairs.publish_code_pairs,
     topic.publish_messages,
+    topic.publish_typed_records,
     topic.audit_offsets,
     activity.publish_message_counts,
     activity.publish_active_users,
@@ -127,6 +134,7 @@ JOBS: tuple[Callable, ...] = (
     files.merge_order_lines,
     rates.look_up_rates,
     rates.convert_orders,
+    rates.publish_order_quotes,
     revenue.catalog_revenue,
     revenue.base_revenue_by_customer,
     revenue.maintain_country_revenue,

@@ -39,6 +39,17 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def any_visible_file(self) -> str | None:
+        """This file, or some file below this folder that Spark's readers would not skip."""
+        if self.is_file():
+            return self._location
+        visible = (self / name for name in self.names() if not name.startswith(("_", ".")))
+        return next(filter(None, (entry.any_visible_file() for entry in visible)), None)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path)

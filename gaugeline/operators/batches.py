@@ -52,11 +52,11 @@ def stretches(
 ) -> Iterator[tuple[tuple, list[list]]]:
     """Yield the key and the named columns, as lists, for each stretch of rows with equal keys."""
     columns = [to_list(batch[name]) for name in names]
-    for values, span in _key_runs(batch, key):
+    for values, span in key_runs(batch, key):
         yield values, [column[span] for column in columns]
 
 
-def _key_runs(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, slice]]:
+def key_runs(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, slice]]:
     """Yield the key and the row range of each stretch of equal keys. Nulls equal each other."""
     size = batch.num_rows
     if not size:

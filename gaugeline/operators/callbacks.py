@@ -8,18 +8,21 @@ from __future__ import annotations
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, chain
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeline.functions.time import window_end
 from gaugeline.operators.batches import arrow_schema, batches_of_rows, to_list
-from gaugeline.operators.folds import Fold, Step, run_fold
+from gaugeline.operators.folds import Fold, Step, SummableFold, run_fold
 from gaugeline.operators.groups import GroupFunction, apply_to_groups
 from gaugeline.operators.timeline import Timeline
 
+WindowFunction = Callable[..., DataFrame]
+
 
 def flat_map(df: DataFrame, function: Callable[[Any], Iterable[tuple]], schema: str) -> DataFrame:
     """Replace each row, given as a named tuple, by the rows of `schema` that `function` yields.
@@ -37,6 +40,17 @@ def flat_map(df: DataFrame, function: Callable[[Any], Iterable[tuple]], schema:
     return df.mapInArrow(apply, schema)
 
 
+class Shortcut(NamedTuple):
+    """How to get a fold's result after some values without folding them from the result before.
+
+    `summarize(summary, values)` extends a small summary, None at first, by a list of values.
+    `skip(result, summary)` takes the result before them, None at a key's start, to the one after.
+    """
+
+    summarize: Callable[[Any, list], Any]
+    skip: Callable[[Any, Any], Any]
+
+
 def rolling_reduce(
     timeline: Timeline,
     value: str,
@@ -44,14 +58,39 @@ def rolling_reduce(
     *,
     output: str,
     keep: Sequence[str],
+    shortcut: Shortcut | None = None,
 ) -> DataFrame:
     """Fold `function(previous result, value)` along each key and emit every step as `output`.
 
     A key's first value passes through. The function must be deterministic but need not be
     associative. To fold several columns at once, make `value` a struct; it arrives as a dict.
+
+    A fold that never forgets how it started, such as a sum, needs a `shortcut` for the slices of a
+    large key to run side by side. Without one they wait for each other.
+    """
+    adds = f"{output} {timeline.sliced.schema[value].dataType.simpleString()}"
+    fold = _Reducing(function, value, adds)
+    return run_fold(timeline, _Shortened(fold, shortcut) if shortcut else fold, keep)
+
+
+def window_transform(
+    inputs: Sequence[DataFrame],
+    key: Sequence[str],
+    time: str,
+    size_ms: int,
+    function: WindowFunction,
+    schema: str,
+) -> DataFrame:
+    """Apply a function of whole tumbling windows, of one table or of several side by side.
+
+    `function(window, *rows)` gets the names of the key columns and of `window_end_ms`, and all rows
+    of each input with those columns. It states its result, those columns and the ones of `schema`,
+    with DataFrame operations. So one definition serves windows of every size, and none is gathered.
     """
-    data_type = timeline.sliced.schema[value].dataType.simpleString()
-    return run_fold(timeline, _Reducing(function, value, f"{output} {data_type}"), keep)
+    window = (*key, "window_end_ms")
+    result = function(window, *(_in_windows(rows, time, size_ms) for rows in inputs))
+    fields = StructType.fromDDL(schema)
+    return result.select(*window, *(F.col(field.name).cast(field.dataType) for field in fields))
 
 
 def window_apply(
@@ -61,17 +100,18 @@ def window_apply(
     size_ms: int,
     function: GroupFunction,
     schema: str,
-    *,
-    oversized: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Call `function((*key, window_end_ms), columns)` per key and tumbling window.
+    """Call the Python `function((*key, window_end_ms), columns)` per key and tumbling window.
 
-    The time is the first column of `order`. See `apply_to_groups` for the other arguments.
+    The time is the first column of `order`. As in `apply_to_groups`, a window must fit in memory;
+    `window_transform` has no such limit.
     """
-    timed = df.where(F.col(order[0]).isNotNull())
-    windowed = timed.withColumn("window_end_ms", window_end(order[0], size_ms))
-    group = (*key, "window_end_ms")
-    return apply_to_groups(windowed, group, function, schema, order=order, oversized=oversized)
+    windowed = _in_windows(df, order[0], size_ms)
+    return apply_to_groups(windowed, (*key, "window_end_ms"), function, schema, order=order)
+
+
+def _in_windows(rows: DataFrame, time: str, size_ms: int) -> DataFrame:
+    return rows.dropna(subset=time).withColumn("window_end_ms", window_end(time, size_ms))
 
 
 class _Reducing(Fold):
@@ -85,3 +125,18 @@ class _Reducing(Fold):
     def advance(self, state: list | None, values: list) -> Step:
         results = list(accumulate(chain(state or (), values), self._function))
         return results[-1:], (results[-len(values) :],)
+
+
+class _Shortened(SummableFold):
+    def __init__(self, fold: _Reducing, shortcut: Shortcut) -> None:
+        self.reads, self.adds = fold.reads, fold.adds
+        self._fold, self._shortcut = fold, shortcut
+
+    def advance(self, state: list | None, values: list) -> Step:
+        return self._fold.advance(state, values)
+
+    def summarize(self, summary: Any, values: list) -> Any:
+        return self._shortcut.summarize(summary, values)
+
+    def skip(self, state: list | None, summary: Any) -> list:
+        return [self._shortcut.skip(state[0] if state else None, summary)]

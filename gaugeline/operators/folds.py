@@ -2,8 +2,7 @@
 
 Spark shuffles and sorts the rows; a task then streams through them one Arrow batch at a time, so
 no key is ever held in memory. The slices of a large key are folded side by side, once the state at
-the start of each is known. That is one small value per slice, of which there are at most
-`sampling.MAX_PIECES`.
+the start of each is known. That is one value per slice, of `MAX_STATE_BYTES` at most.
 """
 
 from __future__ import annotations
@@ -11,7 +10,9 @@ from __future__ import annotations
 import copy
 import logging
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -20,13 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.operators.batches import arrow_schema, stretches
+from gaugeline.operators.batches import arrow_schema, key_runs, stretches, to_list
 from gaugeline.operators.timeline import SLICE, Timeline
+from gaugeline.operators.versions import latest_per_key
+from gaugeline.scratch import scratch_tables
 
 log = logging.getLogger(__name__)
 
-# How often slices are folded on trial before a fold is taken never to forget its start.
-MAX_TRIALS = 6
+MAX_STATE_BYTES = 2**20
+# After this many trials in a row that settle only one slice of a key, guessing is given up.
+_PATIENCE = 3
 
 # A state per slice, by the key's values followed by the slice number.
 States = dict[tuple, Any]
@@ -43,6 +47,9 @@ class Fold(ABC):
     adds: str
     """The schema of the columns that it returns."""
 
+    kind: str | None = None
+    """A column with a few values, such that the last row of each mostly decides the state."""
+
     @abstractmethod
     def advance(self, state: Any, *columns: list) -> Step:
         """Take some consecutive rows of a key; return the new state and the added columns.
@@ -50,6 +57,15 @@ class Fold(ABC):
         The state is None before a key's first row.
         """
 
+    def advance_batch(self, states: list, spans: Sequence[slice], *arrays: pa.Array) -> Step:
+        """`advance` each span of a batch from its own state, and return the last one's new state."""
+        columns = list(map(to_list, arrays))
+        steps = [
+            self.advance(state, *(column[span] for column in columns))
+            for state, span in zip(states, spans)
+        ]
+        return steps[-1][0], [list(chain(*parts)) for parts in zip(*(added for _, added in steps))]
+
 
 class SummableFold(Fold):
     """A fold whose effect over a slice can be summed up without knowing the state before it."""
@@ -65,13 +81,10 @@ class SummableFold(Fold):
 
 def run_fold(timeline: Timeline, fold: Fold, keep: Sequence[str]) -> DataFrame:
     """Fold each key's rows in order; return the columns in `keep` and those the fold adds."""
-    rows, starts = timeline.sliced, {}
+    timeline, starts = timeline.settled(), {}
     if timeline.is_split is not None:
         find = _starts_by_summaries if isinstance(fold, SummableFold) else _starts_by_trial
         starts = find(timeline, fold)
-    if starts is None:
-        log.warning("the fold to %s does not settle; large keys are folded serially", fold.adds)
-        rows, starts = rows.withColumn(SLICE, F.lit(0)), {}
 
     group = (*timeline.key, SLICE)
     added = StructType.fromDDL(fold.adds)
@@ -79,87 +92,131 @@ def run_fold(timeline: Timeline, fold: Fold, keep: Sequence[str]) -> DataFrame:
 
     def fold_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = state = None
-        for batch in batches:
-            outputs = [[] for _ in added_fields]
-            for name, columns in stretches(batch, group, fold.reads):
-                if name != current:
-                    current, state = name, copy.deepcopy(starts.get(name))
-                state, results = fold.advance(state, *columns)
-                for output, result in zip(outputs, results, strict=True):
-                    output.extend(result)
-            folded = batch.select(keep)
-            for field, output in zip(added_fields, outputs):
+        for batch in filter(len, batches):
+            names, spans = zip(*key_runs(batch, group))
+            states = [state if n == current else copy.deepcopy(starts.get(n)) for n in names]
+            state, outputs = fold.advance_batch(states, spans, *(batch[n] for n in fold.reads))
+            current, folded = names[-1], batch.select(keep)
+            for field, output in zip(added_fields, outputs, strict=True):
                 folded = folded.append_column(field, pa.array(output, field.type))
             yield folded
 
-    schema = StructType([*rows.select(*keep).schema, *added])
-    return _sorted(rows, timeline, [*keep, *fold.reads]).mapInArrow(fold_batches, schema)
+    schema = StructType([*timeline.sliced.select(*keep).schema, *added])
+    return _sorted(timeline, [*keep, *fold.reads]).mapInArrow(fold_batches, schema)
 
 
 def _starts_by_summaries(timeline: Timeline, fold: SummableFold) -> States:
     """Summarize all slices in one parallel pass, then chain the summaries."""
-    summaries = _fold_to_ends(timeline, fold.reads, fold.summarize, {})
+    summaries = _fold_to_ends(timeline.where(timeline.is_split), fold.reads, fold.summarize, {})
     starts = {}
-    for earlier, later in _neighbours(summaries):
-        starts[later] = fold.skip(starts.get(earlier), summaries[earlier])
+    for names in _by_key(summaries):
+        for earlier, later in pairwise(names):
+            starts[later] = fold.skip(starts.get(earlier), summaries[earlier])
     return starts
 
 
-def _starts_by_trial(timeline: Timeline, fold: Fold) -> States | None:
-    """Fold all slices afresh, then again from their predecessors' ends, until nothing changes.
+def _starts_by_trial(timeline: Timeline, fold: Fold) -> States:
+    """Fold all slices from guesses, then those whose predecessors ended otherwise, and so on.
 
-    A key's first slice always starts right, so once every slice starts where the one before it
-    ends, all starts are exact. Most folds forget how they started long before a slice is over and
-    get there in two passes. Returns None for a fold that does not.
+    Most folds forget how they started long before a slice is over, and settle in two passes. One
+    that never forgets is sequential by nature. Its slices then hand the state on, a task each.
     """
 
     def step(state: Any, *columns: list) -> Any:
         return fold.advance(state, *columns)[0]
 
-    starts, fresh_ends = {}, None
-    for _ in range(MAX_TRIALS):
-        ends = _fold_to_ends(timeline, fold.reads, step, starts)
-        fresh_ends = fresh_ends or ends
-        successors = dict(_neighbours(ends))
-        tried, starts = starts, {later: ends[earlier] for earlier, later in successors.items()}
-        if all(starts.get(name) == tried.get(name) for name in successors):
-            return starts
-        # A slice that only handed on the state it was given will likely do so with the next one.
-        for earlier, later in successors.items():
-            if tried.get(earlier) == ends[earlier] != fresh_ends[earlier]:
-                starts[later] = starts[earlier]
-    return None
+    large = timeline.where(timeline.is_split)
+    starts = _guessed_starts(large, fold) if fold.kind else {}
+    ends = _fold_to_ends(large, fold.reads, step, starts)
+    relays = [_Relay(names, starts, ends) for names in _by_key(ends)]
+    with scratch_tables(large.sliced.sparkSession) as store:
+        trials = 1
+        while retries := {name: start for relay in relays for name, start in relay.next_trial()}:
+            if (trials := trials + 1) == _PATIENCE:
+                # From sorted files, each further trial reads only the slices that it folds.
+                columns = dict.fromkeys([SLICE, *large.key, *large.order, *fold.reads])
+                large = large.over(store(large.sliced.select(*columns).sort(SLICE, *large.key)))
+            some = large.where(F.col(SLICE).isin({name[-1] for name in retries}))
+            starts.update(retries)
+            ends.update(_fold_to_ends(some, fold.reads, step, retries, only_these=True))
+    return starts
+
+
+class _Relay:
+    """One key's slices. A slice is settled once it has started where its settled predecessor ends."""
+
+    def __init__(self, names: list[tuple], starts: States, ends: States) -> None:
+        self._open, self._starts, self._ends = list(pairwise(names)), starts, ends
+        self._slow_trials = 0
+
+    def next_trial(self) -> Iterator[tuple[tuple, Any]]:
+        """The slices to fold again, each with its new start."""
+        fitting = (self._starts.get(later) == self._ends[earlier] for earlier, later in self._open)
+        # The first open slice was last folded from its true start, even if that is not self-equal.
+        done = max([*fitting, False].index(False), self._slow_trials > 0)
+        self._open = self._open[done:]
+        self._slow_trials = self._slow_trials + 1 if done <= 1 else 1
+        if self._open and self._slow_trials == _PATIENCE + 1:
+            log.warning("a fold does not forget; %d slices follow one another", len(self._open))
+
+        hands_on, state = False, None
+        for earlier, later in self._open if self._slow_trials <= _PATIENCE else self._open[:1]:
+            state = state if hands_on else self._ends[earlier]
+            if state != self._starts.get(later):
+                yield later, state
+            # A slice that only handed on the state it was given will likely do so with the next.
+            hands_on = self._starts.get(later) == self._ends[later] and self._slow_trials != 2
+
+
+def _guessed_starts(large: Timeline, fold: Fold) -> States:
+    """Guess each slice's start by folding just the last earlier row of each kind."""
+    group = (*large.key, SLICE)
+    lasts = latest_per_key(large.sliced, (*group, fold.kind), large.order)
+    rows = defaultdict(list)
+    for batch in lasts.repartition(1).sortWithinPartitions(*group, *large.order).toArrow().to_batches():
+        for name, columns in stretches(batch, group, [fold.kind, *fold.reads]):
+            rows[name] += zip(*columns)
+    starts = {}
+    for names in _by_key(rows):
+        recent = {}
+        for earlier, later in pairwise(names):
+            for kind, *row in rows[earlier]:
+                recent.pop(kind, None)
+                recent[kind] = row
+            starts[later] = fold.advance(None, *map(list, zip(*recent.values())))[0]
+    return starts
 
 
 def _fold_to_ends(
-    timeline: Timeline, reads: Sequence[str], step: Callable, starts: States
+    large: Timeline, reads: Sequence[str], step: Callable, starts: States, only_these: bool = False
 ) -> States:
-    """Fold every slice of the large keys with `step` and return only the final states."""
-    rows = timeline.sliced.where(timeline.is_split)
-    group = (*timeline.key, SLICE)
+    """Fold every slice, or `only_these` that have a start, and return only the final states."""
+    group = (*large.key, SLICE)
 
     def final_states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = {}
-        for batch in batches:
-            for name, columns in stretches(batch, group, reads):
+        for name, columns in (run for batch in batches for run in stretches(batch, group, reads)):
+            if name in starts or not only_these:
                 state = ends[name] if name in ends else copy.deepcopy(starts.get(name))
                 ends[name] = step(state, *columns)
-        yield pa.record_batch({"ends": [cloudpickle.dumps(ends)]})
+        packed = list(map(cloudpickle.dumps, ends.items()))
+        if max(map(len, packed), default=0) > MAX_STATE_BYTES:
+            raise ValueError(f"the state of a large key exceeds {MAX_STATE_BYTES} bytes")
+        yield pa.record_batch({"end": pa.array(packed, pa.binary())})
 
-    parts = _sorted(rows, timeline, reads).mapInArrow(final_states, "ends binary").collect()
-    return {name: end for (part,) in parts for name, end in cloudpickle.loads(part).items()}
+    parts = _sorted(large, reads).mapInArrow(final_states, "end binary").collect()
+    return dict(cloudpickle.loads(part) for (part,) in parts)
 
 
-def _neighbours(slices: Iterable[tuple]) -> Iterator[tuple[tuple, tuple]]:
-    """Pair each slice with the next one of the same key, in order."""
-    last_of_key = {}
+def _by_key(slices: Iterable[tuple]) -> Iterable[list[tuple]]:
+    """Each key's slices, in order."""
+    of_key = defaultdict(list)
     for name in sorted(slices, key=lambda name: name[-1]):
-        if name[:-1] in last_of_key:
-            yield last_of_key[name[:-1]], name
-        last_of_key[name[:-1]] = name
+        of_key[name[:-1]].append(name)
+    return of_key.values()
 
 
-def _sorted(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
+def _sorted(timeline: Timeline, columns: Sequence[str]) -> DataFrame:
     group = (*timeline.key, SLICE)
-    ordered = rows.repartition(*group).sortWithinPartitions(*group, *timeline.order)
+    ordered = timeline.sliced.repartition(*group).sortWithinPartitions(*group, *timeline.order)
     return ordered.select(*dict.fromkeys([*group, *columns]))

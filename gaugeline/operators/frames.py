@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from gaugeline.operators.batches import arrow_schema, table_of_rows
 
-# At eight bytes each, this many hashes are safe to send to every executor.
+# With a few numbers beside each, this many hashes are safe to send to every executor.
 MAX_BROADCAST_HASHES = 1_000_000
 
 
@@ -33,5 +33,5 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFr
 
 
 def broadcast_if_few(hashes: DataFrame) -> DataFrame:
-    """Count a column of hashes, and mark it for broadcast if it is short. Else a join shuffles."""
+    """Count a narrow table of hashes, and mark it for broadcast if it is short. Else joins shuffle."""
     return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_HASHES else hashes

@@ -1,4 +1,4 @@
-"""Python functions of whole groups, and keeping groups that are too large away from them."""
+"""Python functions of whole groups, and finding the groups that are too large for them."""
 
 from __future__ import annotations
 
@@ -32,21 +32,13 @@ def apply_to_groups(
     schema: str,
     *,
     order: Sequence[str] = (),
-    oversized: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Call `function(key, columns)` per group; return the key with each row of `schema` it yields.
 
     `columns` maps the other columns' names to lists of the group's values, sorted by `order`. Many
     groups share one Arrow batch, which makes small groups far cheaper than with `applyInPandas`.
-
-    `oversized` states the same computation with DataFrame operations. If it is given, it gets the
-    rows of all groups that are too large for one task.
+    Each group is held by one task, so its size must have a bound.
     """
-    if oversized is not None:
-        ordinary, large = split_oversized(df, key)
-        result = apply_to_groups(ordinary, key, function, schema, order=order)
-        return result if large is None else result.unionByName(oversized(large))
-
     names = [name for name in df.columns if name not in key]
     output = StructType([*df.select(*key).schema, *StructType.fromDDL(schema)])
     output_fields = arrow_schema(output)

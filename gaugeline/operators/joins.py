@@ -7,16 +7,15 @@ The sides are two tables, or two streams that went through `with_event_time`.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import saturating_add
+from gaugeline.functions.columns import clamp, saturating_add
 from gaugeline.functions.time import floor_div, window_end
-from gaugeline.operators.frames import literal_table, union_all
-from gaugeline.session import shuffle_partitions
+from gaugeline.operators.frames import broadcast_if_few, union_all
+from gaugeline.session import materialize, shuffle_partitions
 from gaugeline.streaming.event_time import CLOCK
 
 # A bucket with more rows than this on either side is shared out among several tasks.
@@ -24,8 +23,6 @@ TILE_ROWS_SETTING = "spark.gaugeline.tileRows"
 TILE_ROWS = 2_000
 
 _SAMPLES_PER_TILE = 16
-# Bounds the broadcast list of crowded buckets. Any further, smaller ones are joined in one piece.
-_MAX_CROWDED_BUCKETS = 10_000
 
 
 def window_join(
@@ -96,8 +93,8 @@ def _join_buckets(
     if not left.isStreaming:
         return _tiled_join(left, right, on)
     near = F.expr(
-        f"r.{CLOCK} >= l.{CLOCK} + INTERVAL {lower_ms} MILLISECONDS "
-        f"AND r.{CLOCK} <= l.{CLOCK} + INTERVAL {upper_ms} MILLISECONDS"
+        f"r.{CLOCK} >= l.{CLOCK} + INTERVAL {min(lower_ms, 0)} MILLISECONDS "
+        f"AND r.{CLOCK} <= l.{CLOCK} + INTERVAL {max(upper_ms, 0)} MILLISECONDS"
     )
     equal = [F.col(f"l.{name}") == F.col(f"r.{name}") for name in on]
     pairs = left.alias("l").join(right.alias("r"), [*equal, near])
@@ -111,11 +108,10 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     pair meets in exactly one tile. Adaptive execution cannot do this: it judges a task by its
     input, and here it is the output that is large.
     """
-    bands = _bands_of_crowded_buckets(left, right, on)
-    if not bands:
+    grid = materialize(_grids_of_crowded_buckets(left, right, on))
+    if grid.isEmpty():
         return left.join(right, on)
-    spark = left.sparkSession
-    grid = literal_table(spark, bands, "_hash bigint, _left_bands int, _right_bands int")
+    spark, grid = left.sparkSession, broadcast_if_few(grid)
     sizes = {side: F.coalesce(f"_{side}_bands", F.lit(1)) for side in ("left", "right")}
     # A bucket's tiles are dealt to the tasks in turn; hashing so few would pile some of them up.
     partitions = shuffle_partitions(spark)
@@ -124,7 +120,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(F.broadcast(grid), F.xxhash64(*on) == F.col("_hash"), "left")
+            rows.join(grid, F.xxhash64(*on) == F.col("_hash"), "left")
             .withColumn(f"_{own}_band", F.pmod(F.hash(own), sizes[own]))
             .withColumn(f"_{other}_band", F.explode(F.sequence(F.lit(0), sizes[other] - 1)))
             .withColumn("_tile", F.col("_left_band") * sizes["right"] + F.col("_right_band"))
@@ -137,32 +133,23 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     return tiles.select(*on, "left", "right")
 
 
-def _bands_of_crowded_buckets(left: DataFrame, right: DataFrame, on: list[str]) -> list[tuple]:
-    """For the largest buckets in a sample: their hash and how many bands each side needs."""
+def _grids_of_crowded_buckets(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """For every bucket that a sample shows to be crowded: its hash, and each side's bands.
+
+    A grid with more tiles than the cluster can use is shrunk, keeping its shape as far as possible.
+    """
     spark = left.sparkSession
     tile_rows = int(spark.conf.get(TILE_ROWS_SETTING, str(TILE_ROWS)))
-    rate = min(1.0, _SAMPLES_PER_TILE / tile_rows)
-    bucket = F.xxhash64(*on).alias("bucket")
-    sides = left.select(bucket, F.lit(True).alias("is_left")).union(
-        right.select(bucket, F.lit(False))
+    rate, max_tiles = min(1.0, _SAMPLES_PER_TILE / tile_rows), 4 * shuffle_partitions(spark)
+    bucket = F.xxhash64(*on).alias("_hash")
+    sides = left.select(bucket, F.lit("left").alias("side")).union(
+        right.select(bucket, F.lit("right"))
     )
-    crowded = (
-        sides.sample(rate, seed=1)
-        .groupBy("bucket")
-        .agg(
-            (F.count_if("is_left") / (rate * tile_rows)).alias("lefts"),
-            (F.count_if(~F.col("is_left")) / (rate * tile_rows)).alias("rights"),
-        )
-        .where("greatest(lefts, rights) > 1")
-        .orderBy(F.expr("(lefts + 1) * (rights + 1)").desc())
-        .take(_MAX_CROWDED_BUCKETS)
+    wanted = {s: F.count_if(F.col("side") == s) / (rate * tile_rows) for s in ("left", "right")}
+    shrink = F.sqrt(F.greatest(wanted["left"] * wanted["right"] / max_tiles, F.lit(1)))
+    bands = (
+        clamp(F.ceil(count / shrink), 1, max_tiles).cast("int").alias(f"_{side}_bands")
+        for side, count in wanted.items()
     )
-    max_tiles = 4 * shuffle_partitions(spark)
-    return [(row.bucket, *_fit_grid(row.lefts, row.rights, max_tiles)) for row in crowded]
-
-
-def _fit_grid(lefts: float, rights: float, max_tiles: int) -> tuple[int, int]:
-    """Shrink a grid to about `max_tiles` tiles, keeping its shape as far as possible."""
-    shrink = math.sqrt(max(1.0, lefts * rights / max_tiles))
-    rows, columns = (min(max_tiles, max(1, math.ceil(side / shrink))) for side in (lefts, rights))
-    return rows, columns
+    grids = sides.sample(rate, seed=1).groupBy("_hash").agg(*bands)
+    return grids.where("_left_bands > 1 OR _right_bands > 1")

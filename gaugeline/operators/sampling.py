@@ -16,8 +16,9 @@ from gaugeline.session import shuffle_partitions
 MIN_PIECE_ROWS_SETTING = "spark.gaugeline.minPieceRows"
 MIN_PIECE_ROWS = 25_000
 PIECES_PER_PARTITION = 8
-# Bounds the collected sample and all that is kept per piece, whatever the size of the input.
-MAX_PIECES = 16_384
+# Beyond this many pieces they grow, up to half a partition's share. So the collected sample and
+# all that is kept per piece follow the number of partitions, and never the size of the input.
+MANY_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
 
 
@@ -38,7 +39,8 @@ def large_keys(df: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -
     """List the keys that need several pieces. Their sampled rows hold the `columns`."""
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
-    max_pieces = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(spark))
+    partitions = shuffle_partitions(spark)
+    max_pieces = min(max(MANY_PIECES, 2 * partitions), PIECES_PER_PARTITION * partitions)
     sample, total_rows = _bounded_sample(
         df.select(key_hash(key), *columns),
         rate=min(1.0, 2 * SAMPLES_PER_PIECE / min_rows),
@@ -52,7 +54,7 @@ def large_keys(df: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -
     for hashed, rows in by_key.items():
         share = len(rows) / len(sample)
         pieces = round(share * min(max_pieces, total_rows / min_rows))
-        if pieces > 1 and share >= PIECES_PER_PARTITION / max_pieces:
+        if pieces > 1 and share >= 1 / partitions:
             large.append(LargeKey(hashed, pieces, rows))
     return large
 

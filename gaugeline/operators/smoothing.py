@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeline.functions.columns import MIN_LONG
@@ -29,6 +28,11 @@ def rolling_smooth(timeline: Timeline, *, time: str, value: str, keep: Sequence[
     return run_fold(timeline, Halving(time, value), keep)
 
 
+def smooth_values(timeline: Timeline, *, value: str, keep: Sequence[str]) -> DataFrame:
+    """`rolling_smooth` for the value alone."""
+    return run_fold(timeline, _HalvingValues(value), keep)
+
+
 def smoothing_errors(timeline: Timeline, value: str, weights: Sequence[float]) -> DataFrame:
     """For each row and weight, how far `value` lies from the level smoothed over earlier rows.
 
@@ -37,65 +41,122 @@ def smoothing_errors(timeline: Timeline, value: str, weights: Sequence[float]) -
     return run_fold(timeline, _Forecasting(value, weights), timeline.key)
 
 
-def _mid_time(earlier: int, later: int) -> int:
-    total = earlier + later
-    return total >> 1 if total >= 0 else -(-total >> 1)
+def _halved_values(start: float | None, values: np.ndarray) -> np.ndarray:
+    """Scaled by `2**n`, the n-th result is a running sum. That is exact, so it equals a loop's."""
+    results = values.copy()
+    largest = max(np.abs(values).max(), abs(start or 0.0))
+    stride = max(1, min(900, 1020 - np.frexp(largest)[1]))
+    for at in range(start is None, len(values), stride):
+        powers = np.arange(min(stride, len(values) - at), dtype=np.int32)
+        terms = np.ldexp(values[at : at + stride], powers)
+        terms[0] += results[at - 1] if at else start
+        results[at : at + stride] = np.ldexp(terms.cumsum(), -1 - powers)
+    return results
 
 
-def _mid_value(earlier: float, later: float) -> float:
-    return (earlier + later) / 2
+def _halved_times(times: np.ndarray, given: np.ndarray | list[int]) -> np.ndarray:
+    """Each time averaged with the result before it, except at the places where it is `given`.
 
+    Sweeps from a lower bound come within one millisecond of every result. The last one is then
+    handed along like a carry: each row sets it, clears it or passes it on.
+    """
+    low, high, places = int(times.min()), int(times.max()), np.arange(len(times))
 
-class _HalvingSummary(NamedTuple):
-    """A slice's first rows, and the effect of the rest on whatever state those leave.
+    def sweep(results: np.ndarray) -> np.ndarray:
+        earlier = np.roll(results, 1)
+        middles = (earlier & times) + ((earlier ^ times) >> 1)
+        if low < 0:
+            middles += (middles < 0) & (earlier ^ times)
+        middles[given] = times[given]
+        return middles
+
+    lower = np.full(len(times), low)
+    for _ in range((high - low).bit_length() + 1):
+        lower = sweep(lower)
+    without, with_carry = sweep(lower) - lower, sweep(lower + (lower < high)) - lower
+    decided = np.maximum.accumulate(places * ((without == with_carry) | (without == 1)))
+    return lower + without[decided]
 
-    The first rows leave the time at one of two neighbouring values; `end_times` has the outcome
-    of both. The value at the end is `decay` times the value they leave, plus `offset`.
+
+def _time_after(start: int, times: list[int]) -> int:
+    return int(_halved_times(np.array([start, *times]), [0])[-1])
+
+
+class _HalvingValues(SummableFold):
+    """The state is the smoothed value. A summary is a slice's last values, and how the result
+    before those follows from the start: the slice's first value, a decay and an offset.
     """
 
+    def __init__(self, value: str) -> None:
+        self.reads = (value,)
+        self.adds = f"smooth_{value} double"
+
+    def advance(self, state: float | None, values: Sequence[float]) -> Step:
+        results = _halved_values(state, np.asarray(values, float))
+        return float(results[-1]), (results,)
+
+    def advance_batch(self, states: list, spans: Sequence[slice], values: pa.Array) -> Step:
+        numbers = np.asarray(values, float)
+        results = np.concatenate([_halved_values(s, numbers[at]) for s, at in zip(states, spans)])
+        return float(results[-1]), (results,)
+
+    def summarize(self, summary: tuple | None, values: list[float]) -> tuple:
+        recent, first, decay, offset = summary or ([], values[0], 1.0, 0.0)
+        recent = recent + values
+        if older := recent[:-_MEMORY]:
+            decay, offset = decay * 0.5 ** len(older), self.advance(offset, older)[0]
+        return recent[-_MEMORY:], first, decay, offset
+
+    def skip(self, state: float | None, summary: tuple) -> float:
+        recent, first, decay, offset = summary
+        return self.advance(decay * (first if state is None else state) + offset, recent)[0]
+
+
+class _HalvingSummary(NamedTuple):
+    """A slice's first times leave one of two neighbouring results; `ends` has the outcome of both."""
+
     times: list[int]
-    values: list[float]
-    end_times: dict[int, int]
-    decay: float
-    offset: float
+    ends: dict[int, int]
+    values: tuple
 
 
 class Halving(SummableFold):
     """The fold behind `rolling_smooth`. Its state is the smoothed time and value."""
 
     def __init__(self, time: str, value: str) -> None:
+        self._values = _HalvingValues(value)
         self.reads = (time, value)
-        self.adds = f"smooth_ms bigint, smooth_{value} double"
+        self.adds = f"smooth_ms bigint, {self._values.adds}"
 
     def advance(self, state: _Pair | None, times: list[int], values: list[float]) -> Step:
-        time, value = state or (None, None)
-        smooth_times = list(accumulate(times, _mid_time, initial=time))[-len(times) :]
-        smooth_values = list(accumulate(values, _mid_value, initial=value))[-len(values) :]
-        return (smooth_times[-1], smooth_values[-1]), (smooth_times, smooth_values)
+        return self.advance_batch([state], [slice(0, len(times))], pa.array(times), pa.array(values))
+
+    def advance_batch(
+        self, states: list, spans: Sequence[slice], times: pa.Array, values: pa.Array
+    ) -> Step:
+        moments, firsts = np.array(times, np.int64), np.array([span.start for span in spans])
+        for state, first in zip(states, firsts):
+            if state:
+                moments[first] = _time_after(state[0], [moments[first]])
+        moments = _halved_times(moments, firsts)
+        value, smooth = self._values.advance_batch([s and s[1] for s in states], spans, values)
+        return (int(moments[-1]), value), (moments, *smooth)
 
     def summarize(
         self, summary: _HalvingSummary | None, times: list[int], values: list[float]
     ) -> _HalvingSummary:
-        head_times, head_values, end_times, decay, offset = summary or ([], [], {}, 1.0, 0.0)
-        room = _MEMORY - len(head_times)
-        head_times, head_values = head_times + times[:room], head_values + values[:room]
-        times, values = times[room:], values[room:]
-        if times and not end_times:
-            lowest = reduce(_mid_time, head_times, MIN_LONG)
-            end_times = {lowest: lowest, lowest + 1: lowest + 1}
-        return _HalvingSummary(
-            head_times,
-            head_values,
-            {start: reduce(_mid_time, times, end) for start, end in end_times.items()},
-            decay * 0.5 ** len(values),
-            reduce(_mid_value, values, offset),
-        )
+        head, ends, of_values = summary or ([], {}, None)
+        head, rest = head + times[: _MEMORY - len(head)], times[_MEMORY - len(head) :]
+        if rest and not ends:
+            lowest = _time_after(MIN_LONG, head)
+            ends = {lowest: lowest, lowest + 1: lowest + 1}
+        ends = {start: _time_after(end, rest) for start, end in ends.items()}
+        return _HalvingSummary(head, ends, self._values.summarize(of_values, values))
 
     def skip(self, state: _Pair | None, summary: _HalvingSummary) -> _Pair:
-        (time, value), _ = self.advance(state, summary.times, summary.values)
-        if not summary.end_times:
-            return time, value
-        return summary.end_times[time], summary.decay * value + summary.offset
+        time, value = state or (summary.times[0], None)
+        time = _time_after(time, summary.times)
+        return summary.ends[time] if summary.ends else time, self._values.skip(value, summary.values)
 
 
 class _Forecasting(SummableFold):

@@ -13,27 +13,33 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from gaugeline.functions.columns import computed_once
 from gaugeline.operators.frames import literal_table
 from gaugeline.operators.running import Running
 from gaugeline.operators.sampling import LargeKey, key_hash, large_keys
+from gaugeline.session import materialize
 
 SLICE = "_slice"
 
+_PLAIN_TYPES = (IntegralType, StringType)
+
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows with a key and an order, and a slice number in the column `SLICE`.
 
     Each key's slices are numbered from 0, in order; only large keys have more than one.
-    `is_split` selects the large keys' rows, and is None if there are none.
+    `is_split` selects the large keys' rows, and is None if there are none. `is_scanned` tells that
+    the rows come out of a `scan`.
     """
 
     sliced: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
     is_split: Column | None
+    is_scanned: bool = False
 
     @classmethod
     def of(
@@ -49,13 +55,18 @@ class Timeline:
         `order` should be unique within a key. This samples the input at once; `like` names a
         cheaper DataFrame with the same keys and order to sample in its place.
         """
-        large = large_keys(df if like is None else like, key, order)
+        plain = [name for name in key if isinstance(df.schema[name].dataType, _PLAIN_TYPES)]
+        large = large_keys(df if like is None else like, key, [*order, *plain])
         if not large:
             return cls(df.withColumn(SLICE, F.lit(0)), tuple(key), tuple(order), None)
 
-        sliced = _number_slices(df, key, order, {each.hash: _cut_points(each) for each in large})
-        is_split = key_hash(key).isin([each.hash for each in large])
-        return cls(sliced, tuple(key), tuple(order), is_split)
+        cuts = {each.hash: _cut_points(each, len(order)) for each in large}
+        is_split = key_hash(key).isin(list(cuts))
+        # The keys' values add nothing to their hashes, except that a Parquet scan can skip by them.
+        for place, name in enumerate(plain, len(order)):
+            values = {each.sample[0][place] for each in large}
+            is_split &= F.col(name).isin(values - {None}) | (F.col(name).isNull() & (None in values))
+        return cls(_number_slices(df, key, order, cuts), tuple(key), tuple(order), is_split)
 
     @property
     def rows(self) -> DataFrame:
@@ -63,15 +74,29 @@ class Timeline:
         return self.sliced.drop(SLICE)
 
     def where(self, condition: Column | str) -> Timeline:
-        """Filter the rows. The slices stay as they are, so a further scan needs no shuffle."""
+        """Filter the rows. The slices stay as they are."""
         return replace(self, sliced=self.sliced.where(condition))
 
+    def over(self, copy: DataFrame) -> Timeline:
+        """The same timeline over a stored copy of its sliced rows."""
+        return replace(self, sliced=copy, is_scanned=False)
+
+    def settled(self) -> Timeline:
+        """The timeline, ready to be read more than once, as large keys need it to be.
+
+        A scan's result is stored for that. Otherwise a chain of scans would double at each step.
+        """
+        if self.is_scanned and self.is_split is not None:
+            return self.over(materialize(self.sliced))
+        return self
+
     def scan(self, **columns: Running) -> Timeline:
         """Add running values, such as `before=previous("temperature")`, with one shuffle."""
         group = (*self.key, SLICE)
         values = {f"_value_{name}": spec.value for name, spec in columns.items()}
         in_slice = Window.partitionBy(*group).orderBy(*self.order)
-        local = self.sliced.withColumns(values).withColumns(
+        rows = self.settled().sliced
+        local = rows.withColumns(values).withColumns(
             {name: spec.within(f"_value_{name}", in_slice) for name, spec in columns.items()}
         )
         if self.is_split is None:
@@ -96,9 +121,10 @@ class Timeline:
             name: spec.merge(F.col(name), F.col(f"_carried_{name}"))
             for name, spec in columns.items()
         }
-        # There is one carried row per slice, so `sampling.MAX_PIECES` bounds the broadcast.
+        # There is one carried row per slice, so the number of partitions bounds the broadcast.
         joined = local.join(F.broadcast(carried), same_slice, "left")
-        return replace(self, sliced=joined.withColumns(merged).drop(*values, *carried.columns))
+        scanned = joined.withColumns(merged).drop(*values, *carried.columns)
+        return replace(self, sliced=scanned, is_scanned=True)
 
 
 def scan(df: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
@@ -106,9 +132,10 @@ def scan(df: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Run
     return Timeline.of(df, key, order).scan(**columns).rows
 
 
-def _cut_points(key: LargeKey) -> list[tuple]:
+def _cut_points(key: LargeKey, width: int) -> list[tuple]:
     """The sampled positions that cut a key into its pieces, in order."""
-    positions = sorted(key.sample, key=lambda row: [(part is not None, part) for part in row])
+    sampled = (row[:width] for row in key.sample)
+    positions = sorted(sampled, key=lambda row: [(part is not None, part) for part in row])
     return [positions[len(positions) * piece // key.pieces] for piece in range(1, key.pieces)]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import MIN_LONG, clamp
+from gaugeline.operators.frames import union_all
 from gaugeline.operators.running import Running, latest
 from gaugeline.operators.timeline import Timeline
 
@@ -44,11 +45,16 @@ def versions_from(
 
 
 def versions_after(
-    history: DataFrame, key: Sequence[str], order: Sequence[str], facts: DataFrame, fact_time: str
+    history: DataFrame, key: Sequence[str], order: Sequence[str], facts: DataFrame, horizon: Column
 ) -> DataFrame:
-    """The versions that can still apply to facts no older than the newest of `facts`."""
-    newest = facts.select(F.coalesce(F.max(fact_time), F.lit(MIN_LONG))).scalar()
-    return versions_from(history, key, order, newest)
+    """The versions that can still apply from the greatest `horizon` of the `facts` on.
+
+    A fact from before that has lost its own version. It is served by the one in force at the
+    horizon, which is therefore also kept as a version that applies from the start.
+    """
+    at = facts.select(F.coalesce(F.max(horizon), F.lit(MIN_LONG))).scalar()
+    in_force = temporal_snapshot(history, key, order, at).dropna(subset=order[0]).drop(order[0])
+    return union_all(versions_from(history, key, order, at), in_force)
 
 
 def asof_join(
@@ -75,9 +81,9 @@ def asof_join(
     )
     both = facts.withColumn("_is_fact", F.lit(True)).unionByName(versions, allowMissingColumns=True)
     timeline = Timeline.of(both, key, (time, "_is_fact", tie_break))
-    scanned = timeline.scan(_version=latest("_version"), **alongside).sliced
-    joined = scanned.where("_is_fact").select("*", "_version.*").drop("_version", "_is_fact")
-    return replace(timeline, sliced=joined, order=fact_order)
+    scanned = timeline.scan(_version=latest("_version"), **alongside).where("_is_fact")
+    joined = scanned.sliced.select("*", "_version.*").drop("_version", "_is_fact")
+    return replace(scanned, sliced=joined, order=fact_order)
 
 
 def temporal_join(

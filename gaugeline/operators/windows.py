@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import ColumnLike
+from gaugeline.functions.columns import ColumnLike, saturating_add
 from gaugeline.functions.time import floor_div, window_end
 from gaugeline.operators.frames import broadcast_if_few, union_all
-from gaugeline.operators.running import following
+from gaugeline.operators.running import following, max_before, sum_so_far
 from gaugeline.operators.sampling import key_hash
-from gaugeline.operators.timeline import scan
+from gaugeline.operators.timeline import Timeline, scan
+from gaugeline.session import materialize
 
 
 def tumble(df: DataFrame, key: Sequence[str], time: ColumnLike, size_ms: int) -> GroupedData:
@@ -38,6 +39,29 @@ def merged_statistics() -> list[Column]:
     return [merge(name).alias(name) for name, merge in _MERGES.items()]
 
 
+def merge_sessions(
+    parts: DataFrame,
+    key: Sequence[str],
+    max_gap_ms: int,
+    merges: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Join a key's periods, from `start_ms` to `last_ms`, that lie at most `max_gap_ms` apart.
+
+    `merges` has the aggregate for each further column. Periods that start within one gap's length
+    belong together anyway, so they are merged before the shuffle and a busy key sends few rows.
+    """
+    merges = {"start_ms": F.min, "last_ms": F.max, **merges}
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    blocks = parts.groupBy(*key, floor_div("start_ms", max_gap_ms + 1).alias("_block")).agg(*merged)
+    opens = F.col("start_ms") > saturating_add("_reached_ms", max_gap_ms)
+    numbered = (
+        Timeline.of(materialize(blocks), key, ["start_ms"])
+        .scan(_reached_ms=max_before("last_ms"))
+        .scan(_session=sum_so_far(opens.cast("int")))
+    )
+    return numbered.rows.groupBy(*key, "_session").agg(*merged).drop("_session")
+
+
 def early_counts(
     df: DataFrame, key: Sequence[str], time: str, weight: ColumnLike, size_ms: int, every_ms: int
 ) -> DataFrame:

@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import saturating_add
 from gaugeline.functions.sensors import to_celsius
 from gaugeline.operators.running import sum_so_far
-from gaugeline.operators.smoothing import rolling_smooth
+from gaugeline.operators.smoothing import smooth_values
 from gaugeline.operators.timeline import Timeline
 from gaugeline.operators.versions import asof_join, versions_after
+from gaugeline.plans.defaults import OVERLAP_MS
 from gaugeline.sources.tables import (
     EVENT_ORDER,
     READINGS,
@@ -30,11 +32,15 @@ _IN_DANGER = "celsius > threshold"
 _LABEL = "'danger' AS label"
 
 
-def publish_danger_alerts(readings: DataFrame, thresholds: DataFrame, run: Run) -> None:
+def publish_danger_alerts(
+    readings: DataFrame, thresholds: DataFrame, run: Run, *, overlap_ms: int = OVERLAP_MS
+) -> None:
     """Judge each reading by the threshold that had last arrived; append dangers to `alerts`.
 
-    All readings, usable or not, are passed on unchanged to the output `readings`.
+    All readings, usable or not, are passed on unchanged to the output `readings`. Replaced
+    thresholds are kept for `overlap_ms`; a reading from further back gets the oldest one left.
     """
+    horizon = saturating_add("arrival_ms", -overlap_ms)
 
     def step(delivery: Delivery) -> None:
         measured = _in_celsius(delivery["readings"])
@@ -43,8 +49,11 @@ def publish_danger_alerts(readings: DataFrame, thresholds: DataFrame, run: Run)
         alerts = judged.rows.where(_IN_DANGER)
         delivery.append("alerts", alerts.selectExpr("seq", *SENSOR, "event_ms", "celsius", _LABEL))
         delivery.append("readings", delivery["readings"])
-        still_needed = versions_after(known, SENSOR, RECEIPT_ORDER, measured, "arrival_ms")
-        delivery.carry("thresholds", still_needed)
+        delivery.update(
+            "thresholds",
+            delivery["thresholds"],
+            prune=lambda rows: versions_after(rows, SENSOR, RECEIPT_ORDER, measured, horizon),
+        )
 
     announcements = usable_settings(thresholds).drop("event_ms")
     for_each_delivery({"readings": readings, "thresholds": announcements}, run, step)
@@ -77,9 +86,8 @@ def episodes_of_danger(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def damped_danger_alerts(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Alert on the smoothed temperature; `raw_above` tells if the raw one would have too."""
-    smoothed = rolling_smooth(
+    smoothed = smooth_values(
         _with_thresholds(readings, thresholds),
-        time="event_ms",
         value="celsius",
         keep=["seq", *SENSOR, "celsius", "threshold"],
     )

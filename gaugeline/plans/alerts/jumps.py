@@ -58,7 +58,7 @@ def publish_jumps(
         rows = delivery.resume("last_readings", delivery["readings"])
         alerts = jumps(Timeline.of(rows, key, order), "temperature", limit, initial=initial)
         delivery.append("alerts", alerts.where(FRESH).drop(FRESH))
-        delivery.carry("last_readings", latest_per_key(rows, key, order))
+        delivery.keep_latest("last_readings", rows, key, order)
 
     stream = usable_readings(readings).select("seq", *SENSOR, "temperature")
     for_each_delivery({"readings": stream}, run, step)
@@ -82,7 +82,7 @@ def publish_reordered_jumps(
 
     def step(delivery: Delivery) -> None:
         arrivals = delivery["readings"]
-        watermark = advance_watermark(delivery, arrivals, "arrival_ms", delay_ms)
+        watermark = advance_watermark(delivery, arrivals, ["arrival_ms"], delay_ms)
         accepted = in_time & ~watermark.is_late("event_ms")
         delivery.append("late", arrivals.where(~accepted))
 

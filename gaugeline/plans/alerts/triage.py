@@ -6,12 +6,15 @@ first reading is none.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import MAX_LONG
 from gaugeline.functions.time import HOUR, SECOND, window_end
 from gaugeline.operators.components import connected_components
-from gaugeline.operators.folds import Fold, Step, run_fold
+from gaugeline.operators.folds import Step, SummableFold, run_fold
+from gaugeline.operators.lookups import lookup_join
 from gaugeline.operators.timeline import Timeline
 from gaugeline.operators.windows import statistics_around
 from gaugeline.plans.alerts.jumps import JUMP_LIMIT, jumps_per_sensor
@@ -66,20 +69,24 @@ def group_by_shared_jumps(
     linking all pairs would, with one edge per jump.
     """
     window = window_end("event_ms", size_ms).alias("window_end_ms")
-    jumped = _jumps(readings, limit).select(*SENSOR, window).distinct()
+    jumped = materialize(_jumps(readings, limit).select(*SENSOR, window).distinct())
     hubs = jumped.groupBy("window_end_ms").agg(F.min("sensor_id").alias("hub"))
-    edges = jumped.join(hubs, "window_end_ms").select(*SENSOR, "hub")
+    edges = lookup_join(jumped, hubs, ["window_end_ms"]).select(*SENSOR, "hub")
     members = connected_components(edges).toDF(*SENSOR, "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select(*SENSOR, "group_id", "group_size")
+    return lookup_join(members, sizes, ["group_id"]).select(*SENSOR, "group_id", "group_size")
 
 
 def _jumps(readings: DataFrame, limit: float) -> DataFrame:
     return jumps_per_sensor(readings, limit=limit, initial=None).select("seq", *SENSOR, "event_ms")
 
 
-class _Throttling(Fold):
-    """Replaces each jump's position by that of the notification which covers it."""
+class _Throttling(SummableFold):
+    """Replaces each jump's position by that of the notification which covers it.
+
+    A slice's first notification is one of its jumps up to the first that is `quiet_ms` after its
+    start. A summary has the times of these entries, and the last notification that each leads to.
+    """
 
     reads = EVENT_ORDER
     adds = "event_ms bigint, seq bigint"
@@ -95,6 +102,30 @@ class _Throttling(Fold):
             covering.append(notified)
         return notified, tuple(zip(*covering))
 
+    def summarize(self, summary: tuple | None, times: list[int], seqs: list[int]) -> tuple:
+        jumps = np.column_stack([times, seqs])
+        entries, exits = summary or (jumps[:0, 0], jumps[:0])
+        lasts = self._next_after(jumps[:, 0], jumps[:, 0])
+        lasts = np.where(lasts < len(jumps), lasts, np.arange(len(jumps)))
+        for _ in range(len(jumps).bit_length()):
+            lasts = lasts[lasts]
+
+        onward = self._next_after(jumps[:, 0], exits[:, 0])
+        exits[onward < len(jumps)] = jumps[lasts[onward[onward < len(jumps)]]]
+        entries, exits = np.append(entries, times), np.concatenate([exits, jumps[lasts]])
+        possible = self._next_after(entries, entries[0]) + 1
+        return entries[:possible].copy(), exits[:possible].copy()
+
+    def skip(self, state: tuple[int, int] | None, summary: tuple) -> tuple[int, int]:
+        entries, exits = summary
+        entry = 0 if state is None else self._next_after(entries, state[0])
+        return tuple(exits[entry].tolist()) if entry < len(entries) else state
+
+    def _next_after(self, times: np.ndarray, notified: np.ndarray | int) -> np.ndarray:
+        """The place of the first of the `times` that a notification no longer holds back."""
+        last_quiet = np.minimum(notified, MAX_LONG - self._quiet_ms) + max(self._quiet_ms - 1, 0)
+        return np.searchsorted(times, last_quiet, "right")
+
 
 def jump_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each jump with a summary of its sensor's readings within five seconds of it."""

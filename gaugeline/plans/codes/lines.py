@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import clamp
 from gaugeline.functions.time import CALENDAR_END_MS, CALENDAR_START_MS, SECOND
-from gaugeline.sources.lines import EXTRA_FIELDS, INVALID, parse_code_lines, stream_lines
-from gaugeline.sources.replay import replay_as_text_files
+from gaugeline.sources.lines import EXTRA_FIELDS, INVALID, parse_code_lines
+from gaugeline.sources.replay import replay_as_text
 from gaugeline.sources.tables import CODE_LINES
 from gaugeline.streaming.deliveries import Delivery, for_each_delivery
 from gaugeline.streaming.run import Run
@@ -52,6 +52,5 @@ def classify_code_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_line_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records ingested from the lines as a text stream, with their payloads in hexadecimal."""
     run = Run.in_scratch(spark, "code-records")
-    feed = replay_as_text_files(CODE_LINES.read(spark, data_dir))
-    ingest_lines(stream_lines(spark, feed, lineSep="\n"), run)
+    ingest_lines(replay_as_text(CODE_LINES.read(spark, data_dir)), run)
     return run.read(spark, "records").selectExpr("code", "event_ms", "hex(payload) AS payload_hex")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import saturating_add
 from gaugeline.functions.time import HOUR, SECOND, floor_div
 from gaugeline.operators.joins import combine_pairs, interval_join
-from gaugeline.sources.lines import INVALID, parse_code_lines
+from gaugeline.sources.lines import INVALID, number_lines, parse_code_lines
 from gaugeline.sources.tables import CODE_LINES
 from gaugeline.streaming.deliveries import FRESH, Delivery, for_each_delivery
 from gaugeline.streaming.reorder import admit
@@ -46,7 +46,8 @@ def publish_code_pairs(
         return interval_join(left, right, ["code"], "event_ms", -span_ms, span_ms)
 
     def step(delivery: Delivery) -> None:
-        parsed, is_invalid = delivery["lines"], F.col("status") == INVALID
+        parsed = number_lines(delivery, delivery["lines"])
+        is_invalid = F.col("status") == INVALID
         delivery.append("quarantine", parsed.where(is_invalid).select("seq", "raw_line"))
 
         valid = parsed.where(~is_invalid).select("seq", "code", "event_ms")

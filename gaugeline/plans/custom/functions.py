@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 from statistics import median
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.functions.sensors import abs_change, to_celsius
-from gaugeline.functions.time import SECOND
-from gaugeline.operators.callbacks import flat_map, rolling_reduce, window_apply
+from gaugeline.functions.time import HOUR, SECOND, window_start
+from gaugeline.operators.callbacks import flat_map, rolling_reduce, window_apply, window_transform
+from gaugeline.operators.frames import union_all
 from gaugeline.operators.joins import combine_pairs, window_join
 from gaugeline.operators.lookups import lookup_join
 from gaugeline.operators.quantiles import medians
-from gaugeline.operators.timeline import Timeline
+from gaugeline.operators.running import key_total, sum_so_far
+from gaugeline.operators.timeline import Timeline, scan
+from gaugeline.session import materialize
 from gaugeline.sources.tables import (
     ARRIVAL_ORDER,
     EVENT_ORDER,
@@ -25,13 +29,15 @@ from gaugeline.sources.tables import (
     timed_thresholds,
     usable_readings,
 )
-from gaugeline.streaming.callbacks import apply_to_closed_windows, reduce_stream
+from gaugeline.streaming.callbacks import reduce_stream, transform_closed_windows
 from gaugeline.streaming.run import Run
 
 # Fahrenheit levels that a reading is checked against, and the follower's greatest step.
 LEVELS = (20, 40, 50)
 MAX_SLEW = 1.5
 
+_MEDIANS = "n bigint, median_temperature double, median_deviation double"
+
 
 def exceeded_levels(reading: Any) -> Iterator[tuple]:
     """Yield one row for each level that the reading is above."""
@@ -45,16 +51,8 @@ def follow(position: float, temperature: float) -> float:
     return min(max(temperature, position - MAX_SLEW), position + MAX_SLEW)
 
 
-def median_and_deviation(_window: tuple, readings: dict[str, list]) -> Iterator[tuple]:
-    """Yield a window's size, its median and the median distance from that."""
-    temperatures = readings["temperature"]
-    middle = median(temperatures)
-    yield len(temperatures), middle, median(abs(value - middle) for value in temperatures)
-
-
-def median_and_deviation_at_scale(readings: DataFrame) -> DataFrame:
-    """`median_and_deviation` for windows that are too large for one task."""
-    window = (*SENSOR, "window_end_ms")
+def median_and_deviation(window: Sequence[str], readings: DataFrame) -> DataFrame:
+    """Each window's size, its median and the median distance from that."""
     middles = medians(readings, window, ["temperature"])
     middles = middles.selectExpr(*window, "temperature AS median_temperature")
     distances = lookup_join(readings, middles, window).withColumn(
@@ -63,6 +61,36 @@ def median_and_deviation_at_scale(readings: DataFrame) -> DataFrame:
     return medians(distances, (*window, "median_temperature"), ["median_deviation"])
 
 
+def flagged_by_each(window: Sequence[str], readings: DataFrame, feed: DataFrame) -> DataFrame:
+    """For each announced threshold, how many of its window's readings lie above it.
+
+    Both sides are sorted together by value, so a running count replaces comparing all pairs.
+    """
+    levels = readings.groupBy(*window, to_celsius().alias("level")).agg(F.count("*").alias("n"))
+    marks = feed.selectExpr(*window, "seq AS threshold_seq", "threshold AS level", "0L AS n")
+    is_mark = F.col("threshold_seq").isNotNull()
+    counted = scan(
+        materialize(union_all(levels, marks)),
+        window,
+        ("level", "threshold_seq"),
+        n_up_to=sum_so_far("n"),
+        n_readings=key_total("n"),
+        n_marks=key_total(is_mark.cast("int")),
+    )
+    stands_for_window = F.expr("n_marks = 0 AND n_up_to = n_readings")
+    above = F.col("n_readings") - F.col("n_up_to")
+    return counted.where(is_mark | stands_for_window).withColumns(
+        {"threshold": F.when(is_mark, F.col("level")), "n_above": F.when(is_mark, above)}
+    )
+
+
+def robust_slope(_window: tuple, seconds: dict[str, list]) -> Iterator[tuple]:
+    """Yield a window's size and its Theil-Sen trend: the median slope between any two points."""
+    points = list(zip(seconds["second_ms"], seconds["celsius"]))
+    slopes = [(b - a) * SECOND / (t - s) for (s, a), (t, b) in combinations(points, 2)]
+    yield len(points), median(slopes) if slopes else None
+
+
 def remaining_margin(reading: Column, announcement: Column) -> dict[str, Column]:
     """Shape a pair: how far the reading is below the announced threshold, in Celsius."""
     return {
@@ -80,23 +108,49 @@ def publish_followers(readings: DataFrame, run: Run) -> None:
 
 def window_medians(readings: DataFrame, *, size_ms: int = 30 * SECOND) -> DataFrame:
     """Compute each sensor's exact median and median deviation per window."""
-    return window_apply(
-        usable_readings(readings).drop("arrival_ms"),
-        SENSOR,
-        EVENT_ORDER,
-        size_ms,
-        median_and_deviation,
-        "n bigint, median_temperature double, median_deviation double",
-        oversized=median_and_deviation_at_scale,
-    )
+    rows = [usable_readings(readings)]
+    return window_transform(rows, SENSOR, "event_ms", size_ms, median_and_deviation, _MEDIANS)
+
+
+def window_trends(readings: DataFrame, *, size_ms: int = 30 * SECOND) -> DataFrame:
+    """Estimate each sensor's warming per second within each window, unmoved by single spikes.
+
+    The Python function gets one mean per second, which bounds a window however busy its sensor is.
+    """
+    second = window_start("event_ms", SECOND).alias("second_ms")
+    means = usable_readings(readings).groupBy(*SENSOR, second)
+    means = means.agg(F.avg(to_celsius()).alias("celsius"))
+    schema = "n_seconds bigint, celsius_per_second double"
+    return window_apply(means, SENSOR, ["second_ms"], size_ms, robust_slope, schema)
 
 
 def publish_window_medians(
     readings: DataFrame, run: Run, *, size_ms: int = 30 * SECOND, delay_ms: int = 5 * SECOND
 ) -> None:
     """Append each window's medians to `results`, once the window has closed."""
-    rows, summarize = usable_readings(readings), partial(window_medians, size_ms=size_ms)
-    apply_to_closed_windows(rows, "event_ms", size_ms, summarize, run, delay_ms=delay_ms)
+    rows = [usable_readings(readings)]
+    transform_closed_windows(
+        rows, SENSOR, "event_ms", size_ms, median_and_deviation, _MEDIANS, run, delay_ms=delay_ms
+    )
+
+
+def publish_threshold_backtests(
+    readings: DataFrame,
+    thresholds: DataFrame,
+    run: Run,
+    *,
+    size_ms: int = HOUR,
+    delay_ms: int = 5 * SECOND,
+) -> None:
+    """Append to `results` how many of a closed window's readings each threshold would have flagged.
+
+    A window without announcements gives one row, which only counts its readings.
+    """
+    sides = [usable_readings(readings), timed_thresholds(thresholds)]
+    schema = "threshold_seq bigint, threshold double, n_readings bigint, n_above bigint"
+    transform_closed_windows(
+        sides, SENSOR, "event_ms", size_ms, flagged_by_each, schema, run, delay_ms=delay_ms
+    )
 
 
 def custom_flat_map_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +185,19 @@ def stream_window_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read(spark, "results")
 
 
+def custom_window_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The robust trend of each sensor's Celsius temperature in each 30-second window."""
+    return window_trends(READINGS.read(spark, data_dir))
+
+
+def threshold_backtest_cogroup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each announced threshold, how many readings of its sensor and hour lie above it."""
+    run = Run.in_scratch(spark, "threshold-backtests")
+    readings, thresholds = READINGS.stream(spark, data_dir), THRESHOLDS.stream(spark, data_dir)
+    publish_threshold_backtests(readings, thresholds, run)
+    return run.read(spark, "results")
+
+
 def custom_pairs_threshold_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin between each reading and the thresholds announced in the same second."""
     readings = usable_readings(READINGS.read(spark, data_dir))

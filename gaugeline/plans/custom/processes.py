@@ -12,12 +12,13 @@ from gaugeline.functions.time import SECOND
 from gaugeline.sources.tables import (
     EVENT_ORDER,
     READINGS,
+    RECEIPT_ORDER,
     SENSOR,
     THRESHOLDS,
     timed_thresholds,
     usable_readings,
 )
-from gaugeline.streaming.process import Context, Input, keyed_process
+from gaugeline.streaming.process import Context, Input, keyed_process, process_on_arrival
 from gaugeline.streaming.run import Run
 
 
@@ -53,7 +54,10 @@ def publish_heat_alarms(
 def publish_danger_changes(
     readings: DataFrame, thresholds: DataFrame, run: Run, *, delay_ms: int = 5 * SECOND
 ) -> None:
-    """Report when a sensor enters or leaves danger, be it by a reading or by a new threshold."""
+    """Report when a sensor enters or leaves danger, be it by a reading or by a new threshold.
+
+    Only readings move the watermark, so the thresholds may run ahead or fall silent.
+    """
 
     def judge(cause: str, row: Any, context: Context) -> None:
         state = context.state
@@ -73,11 +77,50 @@ def publish_danger_changes(
     position = (*SENSOR, *EVENT_ORDER)
     announced = timed_thresholds(thresholds).select(*position, "threshold")
     measured = usable_readings(readings).select(*position, to_celsius().alias("celsius"))
-    inputs = [Input(announced, on_threshold), Input(measured, on_reading)]
+    inputs = [Input(announced, on_threshold, keeps_time=False), Input(measured, on_reading)]
     schema = "cause string, seq bigint, sensor_id string, event_ms bigint, in_danger boolean"
     keyed_process(inputs, SENSOR, EVENT_ORDER, schema, run, delay_ms=delay_ms)
 
 
+def publish_silence_alarms(
+    readings: DataFrame,
+    thresholds: DataFrame,
+    run: Run,
+    *,
+    patience_ms: int = SECOND,
+    delay_ms: int = 5 * SECOND,
+) -> None:
+    """Report at once when a sensor enters danger, and again if it then falls silent in it."""
+
+    def on_threshold(announcement: Any, context: Context) -> None:
+        context.state["threshold"] = announcement.threshold
+
+    def on_reading(reading: Any, context: Context) -> None:
+        pending = context.state.pop("pending", None)
+        if pending:
+            context.cancel_timer(pending["due_ms"])
+        if reading.celsius > context.state.get("threshold", math.inf):
+            context.state["pending"] = {"seq": reading.seq, "due_ms": reading.event_ms + patience_ms}
+            context.set_timer(reading.event_ms + patience_ms)
+            if not pending:
+                context.emit(reading.seq, "raised", reading.sensor_id, reading.event_ms)
+
+    def on_timer(time_ms: int, context: Context) -> None:
+        context.emit(context.state.pop("pending")["seq"], "silent", *context.key, time_ms)
+
+    measured = usable_readings(readings).withColumn("celsius", to_celsius()).drop("temperature")
+    process_on_arrival(
+        [Input(timed_thresholds(thresholds), on_threshold), Input(measured, on_reading)],
+        SENSOR,
+        RECEIPT_ORDER,
+        "seq bigint, kind string, sensor_id string, at_ms bigint",
+        run,
+        time="event_ms",
+        delay_ms=delay_ms,
+        on_timer=on_timer,
+    )
+
+
 def custom_process_sustained_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms for heat above 50 degrees Fahrenheit that is not cleared within ten seconds."""
     run = Run.in_scratch(spark, "heat-alarms")
@@ -91,3 +134,11 @@ def custom_co_process_danger_changes(spark: SparkSession, data_dir: str) -> Data
     readings, thresholds = READINGS.stream(spark, data_dir), THRESHOLDS.stream(spark, data_dir)
     publish_danger_changes(readings, thresholds, run)
     return run.read(spark, "results")
+
+
+def silent_danger_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that enter danger, and those that then send nothing for a second, as rows arrive."""
+    run = Run.in_scratch(spark, "silence-alarms")
+    readings, thresholds = READINGS.stream(spark, data_dir), THRESHOLDS.stream(spark, data_dir)
+    publish_silence_alarms(readings, thresholds, run)
+    return run.read(spark, "results")

@@ -1,6 +1,9 @@
 """Settings that several named queries share. The functions behind them take any other value."""
 
-from gaugeline.functions.time import epoch_ms
+from gaugeline.functions.time import HOUR, epoch_ms
 
 # Where history ends: earlier rows are for learning and warm starts, later ones for testing.
 HISTORY_END_MS = epoch_ms("2024-03-06T00:00:00Z")
+
+# How far a delivery may reach back behind the newest arrival of an earlier one.
+OVERLAP_MS = HOUR

@@ -18,10 +18,11 @@ from gaugeline.sources.tables import READINGS
 _TABLE_SCHEMA = "seq bigint, sensor_id string, ts timestamp, temperature double"
 
 
-def load_readings(readings: DataFrame, folder: str, *, load: str = "initial") -> None:
+def load_readings(readings: DataFrame, folder: str, *, load: str) -> None:
     """Store valid readings in `folder/table` by event day and the rest in `folder/quarantine`.
 
-    Rejected rows keep their raw values and get a `reason`. Repeating a `load` changes nothing.
+    Rejected rows keep their raw values and get a `reason`. Each input needs a `load` name of its
+    own, because a name that was loaded before is skipped, with a warning.
     """
     has_time = F.col("event_ms").between(CALENDAR_START_MS, CALENDAR_END_MS)
     reason = (
@@ -81,7 +82,8 @@ def _shard(sensor_id: Column, shards: int) -> Column:
 def load_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load did with each raw reading, read back from the table and the quarantine."""
     folder = scratch_folder(spark, "readings")
-    load_readings(READINGS.read_path(spark, READINGS.location(data_dir), verify=True), folder)
+    readings = READINGS.read_path(spark, READINGS.location(data_dir), verify=True)
+    load_readings(readings, folder, load="initial")
     table = spark.read.schema(_TABLE_SCHEMA).parquet(f"{folder}/table")
     quarantine = spark.read.schema("seq bigint, reason string").parquet(f"{folder}/quarantine")
     return union_all(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.sensors import to_celsius
 from gaugeline.operators.groups import drop_nearby_copies
-from gaugeline.operators.versions import latest_per_key
 from gaugeline.sources.replay import replay_in_deliveries
 from gaugeline.sources.tables import EVENT_ORDER, READINGS, SENSOR, usable_readings
 from gaugeline.streaming.deliveries import Delivery, for_each_delivery
@@ -19,7 +18,7 @@ def maintain_latest_readings(readings: DataFrame, run: Run) -> None:
 
     def step(delivery: Delivery) -> None:
         rows = delivery.resume("latest", delivery["readings"])
-        delivery.carry("latest", latest_per_key(rows, SENSOR, EVENT_ORDER))
+        delivery.keep_latest("latest", rows, SENSOR, EVENT_ORDER)
 
     celsius = to_celsius().alias("celsius")
     stream = usable_readings(readings).select(*SENSOR, "seq", "event_ms", celsius)

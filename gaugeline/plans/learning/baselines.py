@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.sensors import abs_change
 from gaugeline.functions.time import DAY, HOUR
 from gaugeline.operators.frames import union_all
-from gaugeline.operators.groups import apply_to_groups
+from gaugeline.operators.groups import apply_to_groups, split_oversized
 from gaugeline.operators.lookups import lookup_join
 from gaugeline.session import materialize
 from gaugeline.sources.tables import READINGS, SENSOR, usable_readings
@@ -33,10 +33,16 @@ def clipped_baselines(readings: DataFrame) -> DataFrame:
 
     def clip_histograms(rows: DataFrame) -> DataFrame:
         histograms = materialize(rows.groupBy(*SENSOR, "temperature").agg(F.sum("n").alias("n")))
-        return apply_to_groups(histograms, SENSOR, _clip, _BASELINE, oversized=_clip_at_scale)
+        return _clip_in_tasks(histograms, otherwise=_clip_at_scale)
 
     rows = usable_readings(readings).selectExpr(*SENSOR, "temperature", "1L AS n")
-    return apply_to_groups(rows, SENSOR, _clip, _BASELINE, oversized=clip_histograms)
+    return _clip_in_tasks(rows, otherwise=clip_histograms)
+
+
+def _clip_in_tasks(rows: DataFrame, otherwise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    ordinary, large = split_oversized(rows, SENSOR)
+    clipped = apply_to_groups(ordinary, SENSOR, _clip, _BASELINE)
+    return clipped if large is None else clipped.unionByName(otherwise(large))
 
 
 def _clip(_sensor: tuple, columns: dict[str, list]) -> Iterator[tuple]:

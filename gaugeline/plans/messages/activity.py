@@ -10,7 +10,7 @@ from gaugeline.functions.time import HOUR, MINUTE
 from gaugeline.operators.groups import drop_nearby_copies
 from gaugeline.sources.tables import TOPIC_RECORDS
 from gaugeline.sources.topic import RECORD_KEY, decode_messages
-from gaugeline.streaming.event_time import event_window, event_window_end, with_event_time
+from gaugeline.streaming.event_time import CLOCK, aggregate_windows, in_windows, with_event_time
 from gaugeline.streaming.run import Run
 
 
@@ -25,15 +25,12 @@ def publish_message_counts(
     messages = _attributed(records).selectExpr(
         *RECORD_KEY, "user_id", "event_ms", "message IS NULL AS without_message"
     )
-    counts = (
-        with_event_time(drop_nearby_copies(messages), "event_ms", delay_ms, run)
-        .select(*RECORD_KEY, "user_id", "without_message", event_window(size_ms))
-        .dropDuplicates([*RECORD_KEY, "window"])
-        .groupBy("user_id", "window")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if("without_message").alias("n_without_message"),
-        )
+    timed = with_event_time(drop_nearby_copies(messages), "event_ms", delay_ms, run)
+    counts = aggregate_windows(
+        in_windows(timed, "event_ms", size_ms).dropDuplicates([*RECORD_KEY, CLOCK]),
+        ["user_id"],
+        n_records=F.count("*"),
+        n_without_message=F.count_if("without_message"),
     )
     run.append(counts.select("user_id", _end(), "n_records", "n_without_message"), "counts")
 
@@ -43,8 +40,8 @@ def publish_active_users(
 ) -> None:
     """Append an estimate of the distinct users per window to `users`, from one sketch each."""
     timed = with_event_time(_attributed(records), "event_ms", delay_ms, run)
-    estimate = F.hll_sketch_estimate(distinct_sketch("user_id")).alias("n_users")
-    users = timed.groupBy(event_window(size_ms)).agg(estimate)
+    estimate = F.hll_sketch_estimate(distinct_sketch("user_id"))
+    users = aggregate_windows(in_windows(timed, "event_ms", size_ms), (), n_users=estimate)
     run.append(users.select(_end(), "n_users"), "users")
 
 
@@ -55,7 +52,7 @@ def _attributed(records: DataFrame) -> DataFrame:
 
 
 def _end() -> Column:
-    return F.timestamp_millis(event_window_end()).alias("window_end")
+    return F.timestamp_millis("window_end_ms").alias("window_end")
 
 
 def stream_user_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ from gaugeline.session import materialize, run_together, scratch_folder
 from gaugeline.sinks.folders import write_once
 from gaugeline.sinks.versioned import VersionedTable
 from gaugeline.sources.csv import parse_csv_lines
-from gaugeline.sources.lines import scan_text
-from gaugeline.sources.replay import replay_as_text_files
+from gaugeline.sources.replay import replay_as_text
 from gaugeline.sources.tables import ORDER_LINES, ORDERS
 from gaugeline.streaming.deliveries import Delivery, for_each_delivery
 from gaugeline.streaming.run import Run
@@ -52,11 +51,12 @@ def create_order_table(orders: DataFrame, folder: str) -> None:
     order_table(orders.sparkSession, folder).replace(orders, version=0)
 
 
-def merge_order_lines(order_lines: DataFrame, folder: str, *, load: str = "initial") -> None:
+def merge_order_lines(order_lines: DataFrame, folder: str, *, load: str) -> None:
     """Upsert each order's last good line into the `order_table`, in one atomic step.
 
     Only the days that gain or lose an order are rewritten. Rejected lines go to
-    `folder/quarantine`. Repeating a `load` changes nothing.
+    `folder/quarantine`. Each input needs a `load` name of its own, because a name that was
+    loaded before is skipped, with a warning.
     """
     table = order_table(order_lines.sparkSession, folder)
     parsed = materialize(parse_order_lines(order_lines))
@@ -84,8 +84,7 @@ def _rejected(parsed: DataFrame) -> DataFrame:
 def csv_order_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders loaded from the captured lines, laid out as a folder of CSV files."""
     run = Run.in_scratch(spark, "order-load")
-    files = replay_as_text_files(ORDER_LINES.read(spark, data_dir))
-    load_order_files(scan_text(spark, files, streaming=True, lineSep="\n"), run)
+    load_order_files(replay_as_text(ORDER_LINES.read(spark, data_dir)), run)
     return run.read(spark, "orders", ORDERS.schema)
 
 
@@ -93,5 +92,5 @@ def merge_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the orders after the CSV lines have been merged into it."""
     folder = scratch_folder(spark, "order-merge")
     create_order_table(ORDERS.read(spark, data_dir), folder)
-    merge_order_lines(ORDER_LINES.read(spark, data_dir), folder)
+    merge_order_lines(ORDER_LINES.read(spark, data_dir), folder, load="initial")
     return order_table(spark, folder).read()

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.time import HOUR, SECOND
 from gaugeline.operators.versions import temporal_join
 from gaugeline.sources.catalog import register_lookup, register_view
 from gaugeline.sources.tables import ORDERS, RATES
+from gaugeline.streaming.callbacks import Side, join_streams
+from gaugeline.streaming.run import Run
 
 
 def usable_rates(rates: DataFrame) -> DataFrame:
@@ -54,6 +57,26 @@ def convert_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
     return converted.select("order_id", "currency", "r_rate", "r_proctime", "base_amount")
 
 
+def publish_order_quotes(
+    orders: DataFrame, rates: DataFrame, run: Run, *, size_ms: int = HOUR, delay_ms: int = 10 * SECOND
+) -> None:
+    """Price each order at every rate quoted for its currency in the same window; see `pairs`."""
+
+    def price(order: Column, quote: Column) -> dict[str, Column]:
+        return {
+            "order_id": order.order_id,
+            "rate_seq": quote.seq,
+            "currency": order.currency,
+            "r_rate": quote.r_rate,
+            "base_amount": order.revenue * quote.r_rate.cast("decimal(19,0)"),
+        }
+
+    placed = orders.select("order_id", "revenue", "currency", "ordered_at")
+    left = Side(placed, ["currency"], F.unix_millis("ordered_at"))
+    right = Side(usable_rates(rates), ["r_currency"], F.unix_millis("r_proctime"), distinct=True)
+    join_streams(left, right, size_ms, price, run, delay_ms=delay_ms)
+
+
 def rate_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every currency's rate at noon on 2024-03-05, looked up through SQL."""
     return look_up_rates(RATES.read(spark, data_dir))
@@ -62,3 +85,12 @@ def rate_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_at_historic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order at the rate that was valid when it was placed."""
     return convert_orders(ORDERS.read(spark, data_dir), RATES.read(spark, data_dir))
+
+
+def order_quote_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order at each rate quoted for its currency in the same hour, from the two streams."""
+    run = Run.in_scratch(spark, "order-quotes")
+    publish_order_quotes(ORDERS.stream(spark, data_dir), RATES.stream(spark, data_dir), run)
+    return run.read(spark, "pairs").select(
+        "order_id", "rate_seq", "currency", "window_end_ms", "r_rate", "base_amount"
+    )

@@ -59,7 +59,7 @@ def maintain_country_revenue(orders: DataFrame, rates: DataFrame, run: Run) -> N
         new_orders, new_rates = delivery["orders"], delivery["rates"]
         old_rates = delivery.carried("rates", new_rates)
         all_rates = old_rates.unionByName(new_rates)
-        repriced = _placed_since(delivery.recorded("ledger", new_orders), new_rates)
+        repriced = _placed_since(delivery.carried("ledger", new_orders), new_rates)
         bookings = union_all(
             _bookings(new_orders.unionByName(repriced), all_rates, sign="+"),
             _bookings(repriced, old_rates, sign="-"),
@@ -67,8 +67,8 @@ def maintain_country_revenue(orders: DataFrame, rates: DataFrame, run: Run) -> N
         totals = delivery.resume("totals", bookings).groupBy("c_country")
         sums = (F.sum(name).alias(name) for name in ("n_orders", "base_revenue"))
         delivery.carry("totals", totals.agg(*sums))
-        delivery.carry("rates", all_rates)
-        delivery.record("ledger", new_orders)
+        delivery.update("rates", new_rates)
+        delivery.update("ledger", new_orders)
 
     priced = orders.drop(*CUSTOMER).dropna(subset=["revenue", "currency", "ordered_at"])
     for_each_delivery({"orders": priced, "rates": usable_rates(rates)}, run, step)

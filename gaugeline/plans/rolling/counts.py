@@ -38,7 +38,7 @@ def publish_high_counts(
         rows = delivery.resume("totals", delivery["readings"])
         counts = _count_both(rows, _STREAM_ORDER)
         delivery.append("counts", counts.where(FRESH).drop(FRESH, "weight"))
-        delivery.carry("totals", _totals(rows, [*SENSOR, "bucket"]))
+        _update_totals(delivery, rows, [*SENSOR, "bucket"])
 
     stream = _high_readings(readings, level, buckets).drop("event_ms")
     for_each_delivery({"readings": stream}, run, step)
@@ -53,7 +53,7 @@ def publish_bucket_counts(
         rows = delivery.resume("totals", delivery["readings"])
         counts = scan(rows, ["bucket"], _STREAM_ORDER, bucket_count=sum_so_far("weight"))
         delivery.append("counts", counts.where(FRESH).drop(FRESH, "weight"))
-        delivery.carry("totals", _totals(rows, ["bucket"]))
+        _update_totals(delivery, rows, ["bucket"])
 
     stream = _high_readings(readings, level, buckets).select("seq", "bucket", "weight")
     for_each_delivery({"readings": stream}, run, step)
@@ -72,8 +72,11 @@ def _count_both(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _totals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.max("seq").alias("seq"), F.sum("weight").alias("weight"))
+def _update_totals(delivery: Delivery, rows: DataFrame, key: Sequence[str]) -> None:
+    totals = rows.groupBy(*key).agg(
+        F.max("seq").alias("seq"), F.sum("weight").alias("weight"), F.max(FRESH).alias(FRESH)
+    )
+    delivery.update("totals", totals.where(FRESH), key)
 
 
 def history_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:

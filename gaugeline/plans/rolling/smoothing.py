@@ -27,7 +27,8 @@ def smooth_readings(readings: DataFrame) -> DataFrame:
 
 def smoother_state(readings: DataFrame) -> DataFrame:
     """Compute the state that the live smoother would be in after these stored readings."""
-    return _last_results(_smooth(_in_celsius(readings), ARRIVAL_ORDER), ARRIVAL_ORDER)
+    results = _as_readings(_smooth(_in_celsius(readings), ARRIVAL_ORDER))
+    return latest_per_key(results, SENSOR, ARRIVAL_ORDER)
 
 
 def publish_smoothed(readings: DataFrame, run: Run, start: DataFrame | None = None) -> None:
@@ -41,7 +42,7 @@ def publish_smoothed(readings: DataFrame, run: Run, start: DataFrame | None = No
         rows = delivery.resume("last_results", delivery["readings"], start=start)
         smoothed = delivery.cache(_smooth(rows, order))
         delivery.append("smoothed", smoothed.where(FRESH).select(*_RESULT))
-        delivery.carry("last_results", _last_results(smoothed, order))
+        delivery.keep_latest("last_results", _as_readings(smoothed), SENSOR, order)
 
     for_each_delivery({"readings": _in_celsius(readings)}, run, step)
 
@@ -56,11 +57,9 @@ def _smooth(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rolling_smooth(timeline, time="event_ms", value="celsius", keep=[*SENSOR, *order])
 
 
-def _last_results(smoothed: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each sensor's last result, shaped as a reading: put first, it passes through unchanged."""
-    return latest_per_key(smoothed, SENSOR, order).selectExpr(
-        "seq", *SENSOR, "smooth_ms AS event_ms", "smooth_celsius AS celsius"
-    )
+def _as_readings(smoothed: DataFrame) -> DataFrame:
+    """Results shaped as readings. Put first, a sensor's last result passes through unchanged."""
+    return smoothed.withColumnsRenamed({"smooth_ms": "event_ms", "smooth_celsius": "celsius"})
 
 
 def history_smoothed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.operators.versions import latest_per_key
 from gaugeline.sources.replay import replay_in_deliveries
 from gaugeline.sources.tables import RULE_UPDATES, SENSOR, usable_settings
-from gaugeline.streaming.deliveries import FRESH, Delivery, for_each_delivery
+from gaugeline.streaming.deliveries import Delivery, for_each_delivery
 from gaugeline.streaming.run import Run
 
 # Updates without a time apply from the start, and sort first.
@@ -31,8 +32,9 @@ def maintain_rule_table(rules: DataFrame, run: Run) -> None:
     """Apply updates to the table `rules` in order of arrival, each delivery all at once."""
 
     def step(delivery: Delivery) -> None:
-        rows = delivery.resume("rules", delivery["updates"])
-        delivery.carry("rules", fold_updates(rows, (FRESH, "update_seq")))
+        last = latest_per_key(delivery["updates"], SENSOR, ["update_seq"])
+        values = {name: F.when(F.expr(IS_RULE), F.col(name)) for name in ("threshold", "update_seq")}
+        delivery.update("rules", last.withColumns(values), SENSOR)
 
     updates = usable_settings(rules).selectExpr(*SENSOR, "threshold", "seq AS update_seq")
     for_each_delivery({"updates": updates}, run, step, cache_inputs=False)

@@ -9,7 +9,7 @@ from gaugeline.functions.sensors import to_celsius
 from gaugeline.functions.time import SECOND
 from gaugeline.operators.windows import tumble
 from gaugeline.sources.tables import READINGS, SENSOR, usable_readings
-from gaugeline.streaming.event_time import event_window, event_window_end, with_event_time
+from gaugeline.streaming.event_time import CLOCK, aggregate_windows, in_windows, with_event_time
 from gaugeline.streaming.run import Run
 
 
@@ -24,10 +24,9 @@ def publish_averages(
 ) -> None:
     """Append each sensor's mean per tumbling window to `averages`, once the window has closed."""
     timed = with_event_time(usable_readings(readings), "event_ms", delay_ms, run)
-    means = timed.groupBy(*SENSOR, event_window(size_ms)).agg(
-        F.avg(to_celsius()).alias("avg_celsius")
-    )
-    run.append(means.select(*SENSOR, event_window_end(), "avg_celsius"), "averages")
+    windows = in_windows(timed, "event_ms", size_ms)
+    means = aggregate_windows(windows, SENSOR, avg_celsius=F.avg(to_celsius()))
+    run.append(means.drop(CLOCK), "averages")
 
 
 def publish_sliding_averages(
@@ -40,10 +39,9 @@ def publish_sliding_averages(
 ) -> None:
     """Append each sensor's mean over the last `size_ms`, every `slide_ms`, to `averages`."""
     timed = with_event_time(usable_readings(readings), "event_ms", delay_ms, run)
-    means = timed.groupBy(*SENSOR, event_window(size_ms, slide_ms)).agg(
-        F.count("*").alias("n"), F.avg(to_celsius()).alias("avg_celsius")
-    )
-    run.append(means.select(*SENSOR, event_window_end(), "n", "avg_celsius"), "averages")
+    windows = in_windows(timed, "event_ms", size_ms, slide_ms)
+    means = aggregate_windows(windows, SENSOR, n=F.count("*"), avg_celsius=F.avg(to_celsius()))
+    run.append(means.drop(CLOCK), "averages")
 
 
 def publish_fleet_summary(
@@ -54,16 +52,18 @@ def publish_fleet_summary(
     Taking the means first keeps a fast sensor from weighing more than a slow one.
     """
     timed = with_event_time(usable_readings(readings), "event_ms", delay_ms, run)
-    seconds = timed.groupBy(*SENSOR, event_window(SECOND)).agg(
-        F.count("*").alias("n"), F.avg(to_celsius()).alias("celsius")
+    seconds = aggregate_windows(
+        in_windows(timed, "event_ms", SECOND), SENSOR, n=F.count("*"), celsius=F.avg(to_celsius())
     )
-    summary = seconds.groupBy(event_window(size_ms, of="window")).agg(
-        F.count("*").alias("n_sensor_seconds"),
-        F.sum("n").alias("n_readings"),
-        F.avg("celsius").alias("avg_celsius"),
-        F.max("celsius").alias("max_celsius"),
+    summary = aggregate_windows(
+        in_windows(seconds, F.col("window_end_ms") - 1, size_ms),
+        (),
+        n_sensor_seconds=F.count("*"),
+        n_readings=F.sum("n"),
+        avg_celsius=F.avg("celsius"),
+        max_celsius=F.max("celsius"),
     )
-    run.append(summary.select(event_window_end(), "*").drop("window"), "summary")
+    run.append(summary.drop(CLOCK), "summary")
 
 
 def history_average_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.sensors import sensor_number, to_celsius
 from gaugeline.functions.time import SECOND, window_end
+from gaugeline.sources.replay import replay_in_deliveries
 from gaugeline.sources.tables import READINGS, SENSOR, usable_readings
 from gaugeline.streaming.event_time import (
-    event_window,
-    event_window_end,
+    aggregate_windows,
+    in_windows,
     with_event_time,
     with_processing_time,
+    with_wall_clock,
 )
-from gaugeline.streaming.run import Run
+from gaugeline.streaming.run import Mode, Run
 
 
 def publish_arrival_batches(
@@ -26,18 +31,8 @@ def publish_arrival_batches(
     the stream. A batch is one output row; choose `size_ms` so that the busiest sensor's fits one.
     """
     timed = with_event_time(usable_readings(readings), "arrival_ms", delay_ms, run)
-    reading = F.struct("seq", "event_ms", to_celsius().alias("celsius"))
-    bundles = timed.groupBy(*SENSOR, event_window(size_ms)).agg(
-        F.sort_array(F.collect_list(reading)).alias("readings")
-    )
-    batches = bundles.select(
-        *SENSOR,
-        event_window_end(),
-        sensor_number().alias("sensor_no"),
-        F.col("readings.event_ms").alias("event_times"),
-        F.col("readings.celsius").alias("celsius"),
-    )
-    run.append(batches, "batches")
+    lists = {"event_times": F.col("readings.event_ms"), "celsius": F.col("readings.celsius")}
+    run.append(_bundles(timed, "arrival_ms", size_ms).withColumns(lists).drop("readings"), "batches")
 
 
 def publish_wall_clock_batches(readings: DataFrame, run: Run, *, size_ms: int = 5 * SECOND) -> None:
@@ -50,6 +45,28 @@ def publish_wall_clock_batches(readings: DataFrame, run: Run, *, size_ms: int =
     run.append(stamped.withColumn("window_end_ms", window_end("processed_ms", size_ms)), "batches")
 
 
+def publish_wall_clock_bundles(readings: DataFrame, run: Run, *, size_ms: int = 5 * SECOND) -> None:
+    """Bundle each sensor's readings per window of the live clock, and append them to `bundles`.
+
+    A bundle is published when its time is up, whether or not more readings come. Draining waits for
+    that too. A bundle is one output row; choose `size_ms` so that the busiest sensor's fits one.
+    """
+    bundles = _bundles(with_wall_clock(usable_readings(readings)), "processed_ms", size_ms)
+    published = with_processing_time(bundles.where(F.size("readings") > 0), "emitted_ms")
+    if run.mode is Mode.DRAIN:
+        run = replace(run, mode=Mode.CATCH_UP)
+        run.append(published, "bundles")
+        time.sleep(-time.time() % (size_ms / SECOND))
+    run.append(published, "bundles")
+
+
+def _bundles(timed: DataFrame, time_ms: str, size_ms: int) -> DataFrame:
+    reading = F.struct("seq", "event_ms", to_celsius().alias("celsius"))
+    listed = F.sort_array(F.collect_list(F.when(F.col("sensor_id").isNotNull(), reading)))
+    bundles = aggregate_windows(in_windows(timed, time_ms, size_ms), SENSOR, readings=listed)
+    return bundles.select(*SENSOR, "window_end_ms", sensor_number().alias("sensor_no"), "readings")
+
+
 def arrival_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's Celsius readings in five-second batches by arrival time."""
     run = Run.in_scratch(spark, "arrival-batches")
@@ -62,3 +79,21 @@ def wall_clock_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.in_scratch(spark, "wall-clock-batches")
     publish_wall_clock_batches(READINGS.stream(spark, data_dir), run)
     return run.read(spark, "batches")
+
+
+def wall_clock_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of two deliveries, each with its place in a bundle of five live seconds."""
+    run = Run.in_scratch(spark, "wall-clock-bundles")
+    for readings, this_run in replay_in_deliveries(spark, READINGS, data_dir, run, deliveries=2):
+        publish_wall_clock_bundles(readings, this_run)
+    listed = run.read(spark, "bundles").withColumn("bundle_size", F.size("readings").cast("long"))
+    return listed.select("*", F.posexplode("readings")).selectExpr(
+        "col.seq",
+        *SENSOR,
+        "col.event_ms",
+        "col.celsius",
+        "window_end_ms",
+        "bundle_size",
+        "pos + 1L AS place_no",
+        "emitted_ms",
+    )

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import MIN_LONG
-from gaugeline.functions.time import SECOND, floor_div, utc_day, window_end, window_start
+from gaugeline.functions.time import SECOND, floor_div, window_end, window_start
 from gaugeline.operators.lateness import is_late, with_frontier
 from gaugeline.operators.windows import early_counts
-from gaugeline.sinks.versioned import VersionedTable
 from gaugeline.sources.replay import replay_in_deliveries
 from gaugeline.sources.tables import READINGS, SENSOR, usable_readings
 from gaugeline.streaming.deliveries import FRESH, Delivery, for_each_delivery
-from gaugeline.streaming.event_time import event_window, event_window_end, with_event_time
-from gaugeline.streaming.reorder import advance_watermark
+from gaugeline.streaming.event_time import CLOCK, aggregate_windows, in_windows, with_event_time
+from gaugeline.streaming.reorder import set_late_aside
 from gaugeline.streaming.run import Run
 
 WINDOW = (*SENSOR, "window_end_ms")
@@ -28,18 +27,12 @@ def maintain_window_counts(
     The watermark frees closed windows and drops readings that come for them afterwards.
     """
     timed = with_event_time(usable_readings(readings), "event_ms", delay_ms)
-    counts = timed.groupBy(*SENSOR, event_window(size_ms)).agg(F.count("*").alias("n"))
-    day = utc_day(F.col("window_end_ms") - 1)
-    table = VersionedTable(readings.sparkSession, run.path("counts"), day)
-
-    def newest(versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*WINDOW).agg(F.max("n").alias("n"))
+    counts = aggregate_windows(in_windows(timed, "event_ms", size_ms), SENSOR, n=F.count("*"))
 
     def step(delivery: Delivery) -> None:
-        table.merge(delivery.consume("counts"), newest, version=delivery.number)
+        delivery.update("counts", delivery.consume("counts"), WINDOW)
 
-    changes = counts.select(*SENSOR, event_window_end(), "n")
-    for_each_delivery({"counts": changes}, run, step, output_mode="update")
+    for_each_delivery({"counts": counts.drop(CLOCK)}, run, step, output_mode="update")
 
 
 def publish_early_counts(
@@ -52,13 +45,15 @@ def publish_early_counts(
 ) -> None:
     """Append each window's count before every tick to `counts`, as the watermark reaches the tick.
 
-    A straggler counts towards the ticks that are still to come. The state is one count per sensor
-    and tick of the open windows, and is dropped after a window's last tick.
+    A straggler counts towards the ticks that are still to come; if there are none, it goes to the
+    output `late`. The state is one count per sensor and tick of the open windows.
     """
+    last_ms = window_end("event_ms", size_ms) - 1
 
     def step(delivery: Delivery) -> None:
-        arrivals = delivery["readings"]
-        watermark = advance_watermark(delivery, arrivals, "event_ms", delay_ms)
+        arrivals, watermark = set_late_aside(
+            delivery, delivery["readings"], last_ms, delay_ms, clocks_ms=["event_ms"]
+        )
         start = window_start("event_ms", every_ms).alias("start_ms")
         rows = delivery.resume("open", arrivals.select(*SENSOR, start, F.expr("1L AS n")))
 
@@ -67,8 +62,7 @@ def publish_early_counts(
         still_open = rows.where(watermark.is_open(window_end("start_ms", size_ms) - 1))
         delivery.carry("open", still_open.groupBy(*SENSOR, "start_ms").agg(F.sum("n").alias("n")))
 
-    stream = usable_readings(readings).select(*SENSOR, "event_ms")
-    for_each_delivery({"readings": stream}, run, step, holds_rows=True)
+    for_each_delivery({"readings": usable_readings(readings)}, run, step, holds_rows=True)
 
 
 def publish_live_firings(
@@ -85,6 +79,7 @@ def publish_live_firings(
     watermark, and ticks that the watermark jumps over are skipped. The watermark moves reading by
     reading, so it makes no difference where the stream is cut into deliveries. A window's last
     firing `is_final`; if the end of the input causes it, it is stamped with the window's end.
+    Readings that come after it go to the output `late`.
     """
 
     def step(delivery: Delivery) -> None:
@@ -95,9 +90,10 @@ def publish_live_firings(
             delivery.append("firings", rows.selectExpr(*WINDOW, *stamp))
             return
 
-        replayed = with_frontier(rows, "event_ms", (FRESH, "seq"))
-        on_time = delivery.cache(replayed.where(~is_late("event_ms", size_ms, delay_ms)))
-        delivery.append("firings", _firings(on_time, size_ms, every_ms, delay_ms))
+        replayed = delivery.cache(with_frontier(rows, "event_ms", (FRESH, "seq")))
+        late = is_late("event_ms", size_ms, delay_ms)
+        delivery.append("firings", _firings(replayed.where(~late), size_ms, every_ms, delay_ms))
+        delivery.append("late", replayed.where(late).select(delivery["readings"].columns))
 
         watermark = rows.select(F.max("event_ms") - delay_ms).scalar()
         still_open = rows.where(F.col("window_end_ms") > watermark).groupBy(*WINDOW)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions.sensors import to_celsius
 from gaugeline.functions.time import DAY, HOUR, MINUTE, SECOND, utc_day, window_start
 from gaugeline.operators.windows import merged_statistics, resample, statistics, tumble
-from gaugeline.session import scratch_folder
+from gaugeline.scratch import scratch_tables
+from gaugeline.session import materialize, scratch_folder
 from gaugeline.sinks.folders import store
 from gaugeline.sinks.versioned import VersionedTable
 from gaugeline.sources.tables import EVENT_ORDER, READINGS, SENSOR, usable_readings
@@ -40,9 +41,12 @@ class MinuteRollup:
 
     def load(self, readings: DataFrame, name: str) -> None:
         """Merge `readings` into the table, unless a load of this name has finished before."""
-        minutes = tumble(usable_readings(readings), SENSOR, "event_ms", MINUTE)
+        self.load_minutes(materialize(_minutes(readings, SENSOR)), name)
+
+    def load_minutes(self, minutes: DataFrame, name: str) -> None:
+        """`load` for readings that are summed up per sensor and minute already."""
         self._table.merge(
-            minutes.agg(*statistics(to_celsius())),
+            minutes,
             lambda rows: rows.groupBy(*SENSOR, "window_end_ms").agg(*merged_statistics()),
             load=name,
         )
@@ -55,15 +59,18 @@ class MinuteRollup:
 def load_minute_rollup(readings: DataFrame, folder: str) -> None:
     """Bring the `MinuteRollup` in `folder` up to date, one UTC day of arrivals at a time.
 
-    A day is loaded only once, so `readings` must hold whole days.
+    A day is loaded only once, so `readings` must hold whole days. They are read a single time.
     """
     rollup = MinuteRollup(readings.sparkSession, folder)
-    days = readings.select(window_start("arrival_ms", DAY)).distinct().collect()
-    for (start_ms,) in sorted(days):
-        arrivals = readings.where(F.col("arrival_ms").between(start_ms, start_ms + DAY - 1))
-        rollup.load(arrivals, f"arrivals from {start_ms}")
-    if not days:
-        rollup.load(readings, "no arrivals")
+    arrivals = readings.withColumn("day_ms", window_start("arrival_ms", DAY))
+    with scratch_tables(readings.sparkSession) as keep:
+        minutes = keep(_minutes(arrivals, ("day_ms", *SENSOR)), partition_by=["day_ms"])
+        days = sorted(day for (day,) in minutes.select("day_ms").distinct().collect())
+        for day in days:
+            own = minutes.where(F.col("day_ms") == day).drop("day_ms")
+            rollup.load_minutes(own, f"arrivals from {day}")
+        if not days:
+            rollup.load_minutes(minutes.drop("day_ms"), "no arrivals")
 
 
 def resample_readings(
@@ -74,6 +81,10 @@ def resample_readings(
     return grid.select(*SENSOR, "tick_ms", to_celsius().alias("celsius"), "age_ms")
 
 
+def _minutes(readings: DataFrame, key: Sequence[str]) -> DataFrame:
+    return tumble(usable_readings(readings), key, "event_ms", MINUTE).agg(*statistics(to_celsius()))
+
+
 def _as_celsius_statistics(rows: DataFrame) -> DataFrame:
     named = rows.withColumnsRenamed({"least": "min_celsius", "greatest": "max_celsius"})
     return named.withColumn("avg_celsius", F.col("total") / F.col("n")).drop("total")

@@ -5,25 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import saturating_add
 from gaugeline.functions.sensors import to_celsius
 from gaugeline.functions.time import SECOND
+from gaugeline.operators.windows import merge_sessions
 from gaugeline.sources.tables import READINGS, SENSOR, usable_readings
-from gaugeline.streaming.event_time import event_session, with_event_time
+from gaugeline.streaming.deliveries import Delivery, for_each_delivery
+from gaugeline.streaming.reorder import set_late_aside
 from gaugeline.streaming.run import Run
 
 
 def publish_sessions(
     readings: DataFrame, run: Run, *, max_gap_ms: int = 30 * SECOND, delay_ms: int = 5 * SECOND
 ) -> None:
-    """Append a summary to `sessions` whenever a sensor falls silent for more than `max_gap_ms`."""
-    timed = with_event_time(usable_readings(readings), "event_ms", delay_ms, run)
-    sessions = timed.groupBy(*SENSOR, event_session(max_gap_ms)).agg(
-        F.min("event_ms").alias("start_ms"),
-        F.max("event_ms").alias("last_ms"),
-        F.count("*").alias("n"),
-        F.max(to_celsius()).alias("max_celsius"),
-    )
-    run.append(sessions.drop("session_window"), "sessions")
+    """Append a summary to `sessions` whenever a sensor falls silent for more than `max_gap_ms`.
+
+    The state is one row per open session. Readings behind the watermark go to the output `late`.
+    """
+
+    def step(delivery: Delivery) -> None:
+        arrivals, watermark = set_late_aside(delivery, delivery["readings"], "event_ms", delay_ms)
+        moments = arrivals.select(
+            *SENSOR,
+            F.col("event_ms").alias("start_ms"),
+            F.col("event_ms").alias("last_ms"),
+            F.expr("1L AS n"),
+            to_celsius().alias("max_celsius"),
+        )
+        parts, merges = delivery.resume("open", moments), {"n": F.sum, "max_celsius": F.max}
+        sessions = delivery.cache(merge_sessions(parts, SENSOR, max_gap_ms, merges))
+        may_grow = watermark.is_open(saturating_add("last_ms", max_gap_ms))
+        delivery.append("sessions", sessions.where(~may_grow))
+        delivery.carry("open", sessions.where(may_grow))
+
+    for_each_delivery({"readings": usable_readings(readings)}, run, step, holds_rows=True)
 
 
 def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

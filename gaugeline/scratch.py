@@ -6,7 +6,7 @@ Unlike a checkpoint, a Parquet table is read column by column and tells Spark it
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.files import SharedPath
 from gaugeline.session import scratch_folder
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -28,19 +28,23 @@ def stored(df: DataFrame) -> DataFrame:
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function like `stored`, whose tables are deleted when the block ends."""
     folder = scratch_folder(spark, "tables")
+
+    def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        return _write_and_read(df, f"{folder}/{uuid.uuid4().hex[:12]}", partition_by)
+
     try:
-        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex[:12]}")
+        yield store
     finally:
         SharedPath(spark, folder).remove()
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+def _write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Once the table is written its shuffle files are of no use, so Spark may free them at once."""
     spark = df.sparkSession
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        df.write.parquet(path, compression="zstd")
+        df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -30,9 +30,11 @@ def staged(target: SharedPath) -> Iterator[SharedPath]:
 def write_once(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Publish `df` as a Parquet folder, unless an earlier attempt has done so already."""
     target = SharedPath(df.sparkSession, folder)
-    if not target.exists():
-        with staged(target) as hidden:
-            df.write.partitionBy(*partition_by).parquet(str(hidden))
+    if target.exists():
+        log.warning("%s has been written before; skipping it", folder)
+        return
+    with staged(target) as hidden:
+        df.write.partitionBy(*partition_by).parquet(str(hidden))
 
 
 def store(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+import logging
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.files import SharedPath
+from gaugeline.operators.frames import union_all
+from gaugeline.operators.versions import latest_per_key
 from gaugeline.sinks.folders import staged
 
+log = logging.getLogger(__name__)
+
 # Versions that stay readable, for slow readers and for a stream that repeats a delivery.
 RETAINED_VERSIONS = 3
 
@@ -24,18 +29,32 @@ _UNDIVIDED = ""
 
 @dataclass(frozen=True)
 class _Manifest:
-    """What a version consists of: `homes` names the version that holds each day's files."""
+    """What a version consists of: `homes` lists the versions that hold each day's files.
+
+    With a `key`, a row replaces the one with that key in an older home.
+    """
 
-    schema: dict
-    homes: dict[str, int]
-    loads: list[str]
+    schema: dict = field(default_factory=dict)
+    homes: dict[str, list[int]] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    loads: list[str] = field(default_factory=list)
+    last_delivery: int = -1
+
+    def folders(self, days: Collection[str] | None = None) -> list[str]:
+        """The folders of files, within each day the oldest first."""
+        return [
+            f"{_PREFIX}{home}" + (f"/{_DAY}={day}" if day else "")
+            for day, homes in self.homes.items()
+            for home in homes
+            if days is None or day in days
+        ]
 
 
 class VersionedTable:
     """A table stored as `folder/version=N`, optionally divided into `day=...` folders.
 
-    With `day`, a date expression over the rows, an update rewrites only the days it touches and
-    points at the older files for the rest. One writer at a time is assumed.
+    An update writes only what it changes, and points at the older files for the rest. `day` is an
+    expression over the rows. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, day: Column | None = None) -> None:
@@ -46,14 +65,11 @@ class VersionedTable:
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The newest version, or the newest one below `before`; None if there is none."""
-        names = self._root.names()
-        versions = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return max((v for v in versions if before is None or v < before), default=None)
+        return max((v for v in self._versions() if before is None or v < before), default=None)
 
-    def loads(self) -> list[str]:
-        """Names of the loads that the table has taken in, oldest first."""
-        manifest = self._manifest()
-        return manifest.loads if manifest else []
+    def days(self) -> list[str]:
+        """The days that have files."""
+        return list(self._manifest().homes)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that `rows` fall on; the calendar bounds their number."""
@@ -73,16 +89,11 @@ class VersionedTable:
         A table that has no version yet reads as empty, with the columns of `like`.
         """
         manifest = self._manifest(before)
-        if manifest is None:
-            if like is None:
-                raise FileNotFoundError(f"no table at {self._root}")
-            return like.limit(0)
-        paths = [
-            f"{self._root}/{_PREFIX}{home}" + (f"/{_DAY}={day}" if day else "")
-            for day, home in manifest.homes.items()
-            if days is None or day in days
-        ]
-        return self._spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+        if manifest.schema:
+            return _without_deleted(self._read(manifest, manifest.folders(days)), manifest.key)
+        if like is None:
+            raise FileNotFoundError(f"no table at {self._root}")
+        return like.limit(0)
 
     def replace(
         self,
@@ -96,62 +107,132 @@ class VersionedTable:
 
         An update that names a `version` or a `load` the table already has changes nothing.
         """
-        if self._has(version, load):
-            return
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
-        old = self._manifest() or _Manifest({}, {}, [])
-        kept = {} if days is None else {d: v for d, v in old.homes.items() if d not in days}
-        with staged(self._root / f"{_PREFIX}{version}") as hidden:
-            homes = kept | dict.fromkeys(self._write(rows, hidden), version)
+        if not self._has(version, load):
+            old = self._manifest()
+            kept = {} if days is None else {d: v for d, v in old.homes.items() if d not in days}
             loads = old.loads if load is None else [*old.loads, load]
-            manifest = _Manifest(rows.schema.jsonValue(), homes, loads)
-            (hidden / _MANIFEST).write_text(json.dumps(asdict(manifest)))
-        self._written[version] = manifest
-        self._remove_superseded()
+            self._commit(rows, replace(old, homes=kept, loads=loads), version)
 
     def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], *, load: str
+    ) -> None:
+        """Rewrite the days of `changes`: `combine` reduces their union with those days' rows."""
+        if not self._has(None, load):
+            days = self.days_of(changes)
+            stored = self.read(days=days, like=changes)
+            self.replace(combine(stored.unionByName(changes)), days=days, load=load)
+
+    def append(self, rows: DataFrame, *, delivery: int) -> None:
+        """Add the rows of a stream's delivery as new files, unless the table has them already."""
+        old = self._manifest()
+        if delivery > old.last_delivery:
+            self._commit(rows, replace(old, last_delivery=delivery), None)
+
+    def upsert(
         self,
         changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
         *,
-        version: int | None = None,
-        load: str | None = None,
+        version: int,
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Upsert: `combine` reduces the union of `changes` and the stored rows of their days."""
-        if not self._has(version, load):
-            days = self.days_of(changes)
-            stored = self.read(days=days, like=changes)
-            merged = combine(stored.unionByName(changes))
-            self.replace(merged, days=days, version=version, load=load)
+        """Put `changes` over the rows with their `key`; without a key, add them. Not for days.
+
+        A change that is null but for its key deletes the row. Older files are rewritten only once
+        the newer ones have outgrown them, so the table consists of logarithmically many folders.
+        When that reaches the oldest, `prune` may drop rows that are no longer needed.
+        """
+        if self._has(version, None):
+            return
+        old = self._manifest()
+        folders = old.folders()
+        sizes = [(self._root / folder).size() for folder in folders]
+        kept = next((at for at, own in enumerate(sizes) if own <= sum(sizes[at + 1 :])), len(sizes))
+        if folders[kept:]:
+            changes = _newest([self._read(old, folders[kept:]), changes], key)
+        if not kept:
+            changes = prune(_without_deleted(changes, key))
+        homes = {_UNDIVIDED: old.homes.get(_UNDIVIDED, [])[:kept]}
+        self._commit(changes, replace(old, homes=homes, key=list(key)), version)
+
+    def superseded(self, retained: int = RETAINED_VERSIONS) -> list[str]:
+        """The subfolders that none of the last `retained` versions needs, which may be deleted."""
+        return self._superseded(self._versions(), retained)
+
+    def remove_superseded(self, retained: int = RETAINED_VERSIONS) -> None:
+        """Delete those `superseded` folders that this object wrote itself."""
+        for folder in self._superseded(list(self._written), retained):
+            (self._root / folder).remove()
+        self._written = {v: self._written[v] for v in self._versions() if v in self._written}
+
+    def _superseded(self, versions: list[int], retained: int) -> list[str]:
+        recent = self._versions()[-retained:]
+        older = [f"{_PREFIX}{version}" for version in versions if version not in recent]
+        needed = {f for version in recent if older for f in self._manifest(version + 1).folders()}
+        partly_needed = {folder.partition("/")[0] for folder in needed}
+        parts = [
+            f"{folder}/{_DAY}={day}"
+            for folder in partly_needed.intersection(older) - needed
+            for day in _days_in(self._root / folder)
+        ]
+        return sorted({*older, *parts} - partly_needed - needed)
+
+    def _versions(self) -> list[int]:
+        names = self._root.names()
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def _has(self, version: int | None, load: str | None) -> bool:
         if version is not None and (latest := self.latest_version()) is not None:
             return version <= latest
-        return load is not None and load in self.loads()
+        if load is not None and load in self._manifest().loads:
+            log.warning("%s has the load %r already; skipping it", self._root, load)
+            return True
+        return False
 
-    def _manifest(self, before: int | None = None) -> _Manifest | None:
+    def _manifest(self, before: int | None = None) -> _Manifest:
         version = self.latest_version(before)
         if version is None:
-            return None
+            return _Manifest()
         if version in self._written:
             return self._written[version]
         return _Manifest(**json.loads((self._root / f"{_PREFIX}{version}/{_MANIFEST}").read_text()))
 
+    def _read(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
+        paths = [f"{self._root}/{folder}" for folder in folders]
+        if not manifest.key or len(paths) < 2:
+            return reader.parquet(*paths)
+        return _newest([reader.parquet(path) for path in paths], manifest.key)
+
+    def _commit(self, rows: DataFrame, rest: _Manifest, version: int | None) -> None:
+        """Publish a version that consists of `rows` and of what `rest` points at."""
+        if version is None:
+            version = max(self._versions(), default=-1) + 1
+        with staged(self._root / f"{_PREFIX}{version}") as hidden:
+            added = {day: [*rest.homes.get(day, []), version] for day in self._write(rows, hidden)}
+            manifest = replace(rest, schema=rows.schema.jsonValue(), homes=rest.homes | added)
+            (hidden / _MANIFEST).write_text(json.dumps(asdict(manifest)))
+        self._written[version] = manifest
+        self.remove_superseded()
+
     def _write(self, rows: DataFrame, folder: SharedPath) -> list[str]:
         """Write the rows and return the days that got files."""
         if self._day is None:
             rows.write.parquet(str(folder))
             return [_UNDIVIDED]
         rows.withColumn(_DAY, self._day).write.partitionBy(_DAY).parquet(str(folder))
-        prefix = f"{_DAY}="
-        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
-
-    def _remove_superseded(self) -> None:
-        """Delete versions that this object wrote and that no retained version points at."""
-        retained = list(self._written)[-RETAINED_VERSIONS:]
-        needed = {home for version in retained for home in self._written[version].homes.values()}
-        for version in self._written.keys() - needed - set(retained):
-            (self._root / f"{_PREFIX}{version}").remove()
-            del self._written[version]
+        return _days_in(folder)
+
+
+def _days_in(version: SharedPath) -> list[str]:
+    prefix = f"{_DAY}="
+    return [name.removeprefix(prefix) for name in version.names() if name.startswith(prefix)]
+
+
+def _newest(layers: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    stacked = union_all(*(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
+    return (latest_per_key(stacked, key, ["_layer"]) if key else stacked).drop("_layer")
+
+
+def _without_deleted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.dropna("all", subset=rows.drop(*key).columns) if key else rows

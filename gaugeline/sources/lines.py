@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.text import parse_integer
+from gaugeline.operators.running import sum_so_far
+from gaugeline.operators.timeline import scan
+from gaugeline.session import materialize
 from gaugeline.sources.tables import CODE_LINES, stream_files
+from gaugeline.streaming.deliveries import FRESH, Delivery
 
 OK, EXTRA_FIELDS, INVALID = "ok", "extra_fields", "invalid"
 
@@ -28,28 +32,44 @@ def scan_text(
 ) -> DataFrame:
     """Read text files as `file_name` and `raw_line`, once or as the files arrive.
 
-    Any kind of line break ends a line, unless the option `lineSep` names one.
+    Any kind of line break ends a line, unless the option `lineSep` names one. `block_start` is the
+    offset of the part of the file that the line was read with.
     """
     if streaming:
         lines = stream_files(spark, spark.readStream.format("text").options(**options), path)
     else:
         lines = spark.read.options(recursiveFileLookup="true", **options).format("text").load(path)
-    return lines.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
+    origin = "_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start"
+    return lines.selectExpr(*origin, "value AS raw_line")
 
 
 def stream_lines(spark: SparkSession, source: str, **options: str) -> DataFrame:
     """Stream `raw_line` from `socket://host:port`, from captured `*.parquet`, or from text files.
 
-    Only captured lines know their position, so `seq` is null for the other two. A socket cannot
-    be replayed after a failure; it is meant for trying jobs out.
+    Only captured lines have a `seq`; `number_lines` gives the others one. A socket cannot be
+    replayed after a failure; it is meant for trying jobs out.
     """
     if address := socket_options(source):
         lines = spark.readStream.format("socket").options(**address).load().toDF("raw_line")
-    elif source.rstrip("/").endswith(".parquet"):
+        return lines.withColumns({"file_name": F.lit(source), "block_start": F.lit(0)})
+    if source.rstrip("/").endswith(".parquet"):
         return CODE_LINES.stream_path(spark, source, **options)
-    else:
-        lines = scan_text(spark, source, streaming=True, **options)
-    return lines.select(F.lit(None).cast("bigint").alias("seq"), "raw_line")
+    return scan_text(spark, source, streaming=True, **options)
+
+
+def number_lines(delivery: Delivery, lines: DataFrame) -> DataFrame:
+    """Give a delivery's `stream_lines` a `seq`, unless they have one: the job's count of lines.
+
+    They are counted by file name and place, so a repeated delivery gets the same numbers.
+    """
+    if "seq" in lines.columns:
+        return lines
+    placed = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
+    counts = delivery.resume("lines_read", placed.groupBy().count())
+    delivery.carry("lines_read", counts.agg(F.sum("count").alias("count")))
+    before = counts.select(F.sum(F.when(F.col(FRESH), 0).otherwise(F.col("count")))).scalar()
+    counted = scan(placed, (), ("file_name", "block_start", "_place"), seq=sum_so_far(F.lit(1)))
+    return counted.withColumn("seq", F.col("seq") + before).drop("_place")
 
 
 def parse_code_lines(lines: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from gaugeline.files import SharedPath
 from gaugeline.session import scratch_folder
+from gaugeline.sources.lines import scan_text
 from gaugeline.sources.tables import Table
 from gaugeline.streaming.run import Mode, Run
 
+# What a text file would not keep: a line feed within a line, and a byte order mark at its start.
+_ESCAPES = {"%": "%25", "\n": "%0A", "\ufeff": "%EF%BB%BF"}
+
 
 def replay_in_deliveries(
     spark: SparkSession, table: Table, data_dir: str, run: Run, *, deliveries: int, by: str = "seq"
@@ -42,15 +46,22 @@ def replay_in_deliveries(
     folder.remove()
 
 
-def replay_as_text_files(lines: DataFrame) -> str:
-    """Write captured `raw_line` values out as text files and return their folder.
+def replay_as_text(lines: DataFrame) -> DataFrame:
+    """Write captured `raw_line` values out as text files, and stream them back unchanged.
 
     Lines that have a `file_name` go to one subfolder per name, in their order.
     """
+    escaped = restored = F.col("raw_line")
+    for plain, code in _ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(plain), F.lit(code))
+    for plain, code in reversed(_ESCAPES.items()):
+        restored = F.replace(restored, F.lit(code), F.lit(plain))
+
     folder = scratch_folder(lines.sparkSession, "lines")
     if "file_name" in lines.columns:
-        in_order = lines.sort("file_name", "seq").select("file_name", "raw_line")
+        in_order = lines.sort("file_name", "seq").select("file_name", escaped)
         in_order.write.partitionBy("file_name").text(folder)
     else:
-        lines.select("raw_line").write.text(folder)
-    return folder
+        lines.select(escaped).write.text(folder)
+    stream = scan_text(lines.sparkSession, folder, streaming=True, lineSep="\n")
+    return stream.withColumn("raw_line", restored)

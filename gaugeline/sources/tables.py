@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from gaugeline.files import SharedPath
 from gaugeline.functions.columns import is_finite
@@ -42,16 +43,24 @@ class Table:
 
     def read_path(self, spark: SparkSession, path: str, *, verify: bool = False) -> DataFrame:
         """Read the files at `path`. With `verify`, a missing column fails instead of being null."""
-        rows = spark.read.schema(self.schema).parquet(path)
-        if verify and (missing := set(rows.columns) - set(spark.read.parquet(path).columns)):
-            raise ValueError(f"{path} lacks the columns {sorted(missing)} of {self.name}")
-        return rows
+        if verify:
+            self._verify(spark.read.parquet(path), path)
+        return spark.read.schema(self.schema).parquet(path)
 
     def stream_path(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
-        """Stream the files at `path`; `options` go to Spark's file source."""
+        """Stream the files at `path`; `options` go to Spark's file source.
+
+        Files that are there already must have the table's columns, which would else read as null.
+        """
+        if first := SharedPath(spark, path).any_visible_file():
+            self._verify(spark.read.parquet(first), path)
         reader = spark.readStream.format("parquet").schema(self.schema).options(**options)
         return stream_files(spark, reader, path)
 
+    def _verify(self, found: DataFrame, path: str) -> None:
+        if missing := set(StructType.fromDDL(self.schema).names) - set(found.columns):
+            raise ValueError(f"{path} lacks the columns {sorted(missing)} of {self.name}")
+
 
 READINGS = Table(
     "sensor_readings",

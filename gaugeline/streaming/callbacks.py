@@ -1,21 +1,33 @@
-"""A caller's fold or window function on a stream; see `operators.callbacks` for tables."""
+"""A caller's fold, window function or join on streams; see `operators.callbacks` for tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import ColumnLike, as_column
 from gaugeline.functions.time import window_end
-from gaugeline.operators.callbacks import rolling_reduce
+from gaugeline.operators.callbacks import Shortcut, WindowFunction, rolling_reduce, window_transform
+from gaugeline.operators.frames import union_all
+from gaugeline.operators.joins import combine_pairs, window_join
 from gaugeline.operators.timeline import Timeline
-from gaugeline.operators.versions import latest_per_key
 from gaugeline.streaming.deliveries import FRESH, Delivery, for_each_delivery
 from gaugeline.streaming.reorder import admit
 from gaugeline.streaming.run import Run
 
 
+class Side(NamedTuple):
+    """A stream with its own key and time. If it is `distinct`, rows that repeat count once."""
+
+    stream: DataFrame
+    key: Sequence[ColumnLike]
+    time_ms: ColumnLike
+    distinct: bool = False
+
+
 def reduce_stream(
     stream: DataFrame,
     key: Sequence[str],
@@ -23,6 +35,8 @@ def reduce_stream(
     value: str,
     function: Callable[[Any, Any], Any],
     run: Run,
+    *,
+    shortcut: Shortcut | None = None,
 ) -> None:
     """Append each row to `results`, with `value` replaced by `function(previous result, value)`.
 
@@ -30,37 +44,100 @@ def reduce_stream(
     result, which goes first in the next delivery and so passes through unchanged.
     """
     position = (FRESH, *order)
-    others = [FRESH, *stream.drop(value).columns]
+    options = {"output": value, "keep": [FRESH, *stream.drop(value).columns], "shortcut": shortcut}
 
     def step(delivery: Delivery) -> None:
         timeline = Timeline.of(delivery.resume("last_results", delivery["rows"]), key, position)
-        folded = rolling_reduce(timeline, value, function, output=value, keep=others)
-        results = delivery.cache(folded)
+        results = delivery.cache(rolling_reduce(timeline, value, function, **options))
         delivery.append("results", results.where(FRESH).select(*stream.columns))
-        delivery.carry("last_results", latest_per_key(results, key, position))
+        delivery.keep_latest("last_results", results, key, position)
 
     for_each_delivery({"rows": stream}, run, step)
 
 
-def apply_to_closed_windows(
-    stream: DataFrame,
+def transform_closed_windows(
+    streams: Sequence[DataFrame],
+    key: Sequence[str],
     time: str,
     size_ms: int,
-    summarize: Callable[[DataFrame], DataFrame],
+    function: WindowFunction,
+    schema: str,
     run: Run,
     *,
     delay_ms: int,
 ) -> None:
-    """Hold rows until their tumbling window closes, then append `summarize(rows)` to `results`.
+    """Hold rows until their window closes, then append its `window_transform` to `results`.
 
-    `summarize` sees each window once and whole, so it can be any batch computation per window,
-    such as `window_apply` or `window_cogroup`. Rows for a closed window go to the output `late`.
+    With two streams this is a cogroup: the function sees both sides of each window once and whole,
+    also if one is empty.
     """
-    last_ms = window_end(time, size_ms) - 1
+
+    def emit(delivery: Delivery, sides: list[DataFrame], is_closed: Column) -> None:
+        closed = [rows.where(is_closed).select("row.*") for rows in sides]
+        delivery.append("results", window_transform(closed, key, time, size_ms, function, schema))
+
+    _hold_windows([Side(stream, (), time) for stream in streams], size_ms, emit, run, delay_ms)
+
+
+def join_streams(
+    left: Side,
+    right: Side,
+    size_ms: int,
+    function: Callable[[Column, Column], Mapping[str, Column]],
+    run: Run,
+    *,
+    delay_ms: int,
+) -> None:
+    """Append to `pairs` what `function(left, right)` makes of rows with one key and window.
+
+    A pair is emitted as soon as its second row is there, with its `window_end_ms`. A null key has
+    no partner. Unlike a stateful join, this spreads a crowded key and window over many tasks.
+    """
+    key = [f"key_{number}" for number in range(len(left.key))]
+
+    def emit(delivery: Delivery, sides: list[DataFrame], _is_closed: Column) -> None:
+        lefts, rights = sides
+        pairs = window_join(lefts.where(FRESH), rights, key, "time_ms", size_ms)
+        if delivery.number:
+            waiting = lefts.where(~F.col(FRESH))
+            pairs = pairs.union(window_join(waiting, rights.where(FRESH), key, "time_ms", size_ms))
+        shaped = combine_pairs(pairs.drop(*key), lambda one, other: function(one.row, other.row))
+        delivery.append("pairs", shaped)
+
+    _hold_windows([left, right], size_ms, emit, run, delay_ms)
+
+
+def _hold_windows(
+    sides: Sequence[Side],
+    size_ms: int,
+    emit: Callable[[Delivery, list[DataFrame], Column], None],
+    run: Run,
+    delay_ms: int,
+) -> None:
+    """Keep rows until the slowest side is `delay_ms` past their window; later ones go to `late`.
+
+    `emit` gets each side's held and new rows, as `time_ms`, `key_0` and so on, and the whole `row`.
+    """
+    names = [f"side_{number}" for number in range(len(sides))]
+    clocks = [F.when(F.col(name).isNotNull(), F.col("time_ms")) for name in names]
+    last_ms = window_end("time_ms", size_ms) - 1
+
+    def nested(side: Side, name: str) -> DataFrame:
+        key = (as_column(part).alias(f"key_{number}") for number, part in enumerate(side.key))
+        row = F.struct(*key, F.struct(*side.stream.columns).alias("row")).alias(name)
+        return side.stream.select(as_column(side.time_ms).alias("time_ms"), row)
+
+    def own_rows(rows: DataFrame, side: Side, name: str) -> DataFrame:
+        own = rows.dropna(subset=name).select("time_ms", f"{name}.*", FRESH)
+        if side.distinct:
+            return own.groupBy(own.drop(FRESH).columns).agg(F.min(FRESH).alias(FRESH))
+        return own
 
     def step(delivery: Delivery) -> None:
-        rows, watermark = admit(delivery, delivery["rows"], time, delay_ms, needed_by_ms=last_ms)
-        delivery.append("results", summarize(rows.where(watermark.is_due(last_ms)).drop(FRESH)))
+        rows, watermark = admit(delivery, delivery["rows"], last_ms, delay_ms, clocks_ms=clocks)
+        parts = [own_rows(rows, side, name) for side, name in zip(sides, names)]
+        emit(delivery, parts, watermark.is_due(last_ms))
         delivery.carry("waiting", rows.where(watermark.is_open(last_ms)))
 
+    stream = union_all(*map(nested, sides, names)).dropna(subset="time_ms")
     for_each_delivery({"rows": stream}, run, step, holds_rows=True)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.frames import union_all
+from gaugeline.operators.versions import latest_per_key
 from gaugeline.session import applied_settings, run_together
 from gaugeline.sinks.folders import write_once
 from gaugeline.sinks.versioned import VersionedTable
@@ -77,6 +78,28 @@ class Delivery:
         table = self._state_table(name)
         self._writes.append(partial(table.replace, rows.drop(FRESH), version=self.number))
 
+    def update(
+        self,
+        name: str,
+        changes: DataFrame,
+        key: Sequence[str] = (),
+        *,
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Write only the `changes` to a state table; see `VersionedTable.upsert`."""
+        upsert = partial(self._state_table(name).upsert, version=self.number, prune=prune)
+        self._writes.append(partial(upsert, changes.drop(FRESH), key))
+
+    def keep_latest(
+        self, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]
+    ) -> None:
+        """Keep each key's last of the resumed `rows`. Only those that are new are written."""
+        latest = latest_per_key(rows, key, order)
+        if key:
+            self.update(name, latest.where(F.col(FRESH) | (self.number == 0)), key)
+        else:
+            self.carry(name, latest)
+
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """A state table as the previous delivery left it; at first empty and shaped `like`."""
         return self._state_table(name).read(before=self.number, like=like)
@@ -90,24 +113,13 @@ class Delivery:
         fresh = rows.withColumn(FRESH, F.lit(True))
         return fresh.unionByName(carried.withColumn(FRESH, F.lit(False)))
 
-    def record(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add `rows` to a folder of the job's that only ever grows."""
-        folder = self._run.path(f"{name}/delivery={self.number}")
-        self._writes.append(partial(write_once, rows, folder, partition_by))
-
-    def recorded(self, name: str, like: DataFrame) -> DataFrame:
-        """What earlier deliveries have recorded; at first empty and shaped `like`."""
-        if self.number == 0:
-            return like.limit(0)
-        rows = like.sparkSession.read.schema(like.schema).parquet(self._run.path(name))
-        return rows.where(F.col("delivery") < self.number).drop("delivery")
-
     def append(self, output: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add `rows` to an output: its folder, or the console if the run asks for that."""
         if self._run.console:
             self._writes.append(partial(rows.show, truncate=False))
         else:
-            self.record(output, rows, partition_by)
+            folder = self._run.path(f"{output}/delivery={self.number}")
+            self._writes.append(partial(write_once, rows, folder, partition_by))
 
     def handle(self, step: Callable[[Delivery], None]) -> None:
         """Call `step`, then make the writes that it asked for, side by side."""

@@ -1,24 +1,29 @@
-"""Event time on streams: watermarks, and the windows and sessions that Spark closes by them."""
+"""Event time on streams: Spark's watermark, and the windows that it closes.
+
+Windows are keyed by the true time. The watermarked clock only decides when they close.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import ColumnLike, clamp
-from gaugeline.functions.time import DAY
+from gaugeline.functions.columns import ColumnLike, as_column, clamp
+from gaugeline.functions.time import window_end
 from gaugeline.operators.frames import union_all
 from gaugeline.streaming.run import Run
 
 CLOCK = "_clock"
 
-# Spark's first watermark is the epoch, and it drops whatever lies before that, which is just where
-# a device with an unset clock puts its rows. So the watermarked column runs 2000 calendar years
-# ahead: progress reports show 2024 as 4024. Results are always in true time.
-_LEAD_MS = 730_485 * DAY
-# Timestamps reach about 292,000 years either way. Rows stay well inside, below the end of input.
-_LIMIT_MS = 9 * 10**15
-_END_OF_INPUT_MS = _LIMIT_MS + 2 * _LEAD_MS
+# Spark's watermark starts at the epoch and reaches 292,000 years, which is too little for all
+# 64-bit times. So the clock is set ahead, and beyond 63,000 years from 1970 it runs slower. Windows
+# out there, such as those of a device that counts nanoseconds, just close later.
+_TRUE_PACE_MS = 2 * 10**15
+_SLOWDOWN_BITS = 12
+_LEAD_MS = 44 * 10**14
+_END_OF_INPUT_MS = 9 * 10**15
 
 
 def with_event_time(
@@ -28,14 +33,13 @@ def with_event_time(
 
     Spark cannot end a stream, so the last windows would stay open for ever. Therefore the end of
     the input of `run` joins the stream as one row at the end of time, null in all other columns. It
-    closes every window but its own, and so never shows in an aggregation in append mode.
+    closes every window and has none itself, so it never shows in an aggregation in append mode.
     """
-    clock = F.timestamp_millis(clamp(time_ms, -_LIMIT_MS, _LIMIT_MS) + _LEAD_MS)
-    timed = stream.withColumn(CLOCK, clock)
+    timed = stream.withColumn(CLOCK, F.timestamp_millis(_on_clock(time_ms)))
     if run is not None:
         end = F.timestamp_millis(F.lit(_END_OF_INPUT_MS))
         timed = union_all(timed, run.end_of_input(stream.sparkSession).withColumn(CLOCK, end))
-    return timed.withWatermark(CLOCK, _duration(delay_ms))
+    return timed.withWatermark(CLOCK, f"{delay_ms} milliseconds")
 
 
 def with_processing_time(stream: DataFrame, name: str = "processed_ms") -> DataFrame:
@@ -43,21 +47,42 @@ def with_processing_time(stream: DataFrame, name: str = "processed_ms") -> DataF
     return stream.withColumn(name, F.unix_millis(F.current_timestamp()))
 
 
-def event_window(size_ms: int, slide_ms: int | None = None, *, of: str = CLOCK) -> Column:
-    """The epoch-aligned tumbling or sliding `window` to group by, `of` the clock or of a window."""
-    slide_ms = slide_ms or size_ms
-    return F.window(of, _duration(size_ms), _duration(slide_ms), _duration(_LEAD_MS % slide_ms))
-
-
-def event_window_end() -> Column:
-    """`window_end_ms`, the exclusive end of a row's `event_window`."""
-    return (F.unix_millis("window.end") - _LEAD_MS).alias("window_end_ms")
+def with_wall_clock(stream: DataFrame, name: str = "processed_ms") -> DataFrame:
+    """Make the processing time the event time, so that windows close while the input is idle.
 
+    Each delivery brings one extra row, which is null but for the time.
+    """
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch")
+    ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load().select()
+    return with_event_time(with_processing_time(union_all(stream, ticks), name), name, 0)
 
-def event_session(max_gap_ms: int) -> Column:
-    """The session to group by. A gap of exactly `max_gap_ms` does not end it."""
-    return F.session_window(CLOCK, f"{_duration(max_gap_ms)} 1 microsecond")
 
+def in_windows(
+    timed: DataFrame, time_ms: ColumnLike, size_ms: int, slide_ms: int | None = None
+) -> DataFrame:
+    """Give each row the `window_end_ms` of its epoch-aligned tumbling or sliding windows.
 
-def _duration(ms: int) -> str:
-    return f"{ms} milliseconds"
+    `CLOCK` becomes the moment at which that window closes. It keeps its watermark, so Spark frees
+    any state that has it as part of the key.
+    """
+    end = window_end(time_ms, size_ms)
+    if slide_ms is not None:
+        last = window_end(time_ms, slide_ms) - slide_ms + size_ms
+        end = F.explode(F.array(*(last - back for back in range(0, size_ms, slide_ms))))
+    rows = timed.withColumn("window_end_ms", end)
+    if slide_ms is not None and size_ms % slide_ms:
+        rows = rows.where(F.col("window_end_ms") > as_column(time_ms))
+    closes = F.timestamp_millis(_on_clock(F.col("window_end_ms") - 1) + 1)
+    marked = closes.alias(CLOCK, metadata=timed.schema[CLOCK].metadata)
+    return rows.select(*rows.drop(CLOCK).columns, marked)
+
+
+def aggregate_windows(windowed: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per key and window of `in_windows`. It still has its `CLOCK`, for further windows."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return windowed.groupBy(*key, "window_end_ms", CLOCK).agg(*named)
+
+
+def _on_clock(time_ms: ColumnLike) -> Column:
+    near = clamp(time_ms, -_TRUE_PACE_MS, _TRUE_PACE_MS)
+    return near + F.shiftright(as_column(time_ms) - near, _SLOWDOWN_BITS) + _LEAD_MS

@@ -8,21 +8,26 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import compress
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeline.functions.columns import MAX_LONG, MIN_LONG, saturating_add
 from gaugeline.operators.folds import Fold, Step, run_fold
 from gaugeline.operators.frames import union_all
-from gaugeline.operators.timeline import Timeline
+from gaugeline.operators.running import max_before
+from gaugeline.operators.timeline import Timeline, scan
 from gaugeline.streaming.deliveries import FRESH, Delivery, for_each_delivery
-from gaugeline.streaming.reorder import admit
+from gaugeline.streaming.reorder import admit, advance_clocks
 from gaugeline.streaming.run import Run
 
 # A row's kind is the position of its input, or one of the two values below.
 _KIND = "_kind"
-_RESTORE, _SAVE = -1, -2
+_RESTORE, _SAVE = -1, 2**31 - 1
+# Timers that are set for an earlier time than this fire before the row is handled.
+_NOW = "_now_ms"
 _STATE = "_state"
+_EMPTY = json.dumps([{}, []])
 
 
 class Context:
@@ -60,10 +65,15 @@ TimerHandler = Callable[[int, Context], None]
 
 
 class Input(NamedTuple):
-    """A stream and the handler that gets its rows, as named tuples."""
+    """A stream and the handler that gets its rows, as named tuples.
+
+    The watermark follows the slowest input that `keeps_time`. One that may be quiet for long
+    should not, because it would hold up all the others.
+    """
 
     stream: DataFrame
     on_row: RowHandler
+    keeps_time: bool = True
 
 
 def keyed_process(
@@ -76,64 +86,115 @@ def keyed_process(
     delay_ms: int,
     on_timer: TimerHandler = lambda _time_ms, _context: None,
 ) -> None:
-    """Feed each key's rows to the handlers and append what they emit to the output `results`.
+    """Feed each key's rows to the handlers in event-time order; append what they emit to `results`.
 
     Rows are taken by time, then by the position of their input in `inputs`, then by tie-break;
     `order` names the time and the tie-break. Rows wait `delay_ms` for stragglers, and any that
     come later still go to the output `late`. Columns that inputs share must have the same type.
     """
-    time, tie_break = order
-    tagged = (each.stream.withColumn(_KIND, F.lit(kind)) for kind, each in enumerate(inputs))
-    fold = _Handling(inputs, key, time, schema, on_timer)
+    time, fold = order[0], _Handling(inputs, key, schema, on_timer)
+    clocks = _clocks(inputs, time)
 
     def step(delivery: Delivery) -> None:
-        rows, watermark = admit(delivery, delivery["rows"], time, delay_ms)
-        due = rows.where(watermark.is_due(time)).drop(FRESH)
-        saved = delivery.carried("state", due.select(*key, F.lit("").alias(_STATE)))
-
-        # Each key's rows are framed by one that restores its state and one that saves it.
-        restore = saved.withColumn(_KIND, F.lit(_RESTORE))
-        keys = union_all(due, saved).select(*key).distinct()
-        save = keys.withColumns({time: F.lit(watermark.now), _KIND: F.lit(_SAVE)})
-        framed = Timeline.of(union_all(due, restore, save), key, (time, _KIND, tie_break), like=due)
-        handled = run_fold(framed, fold, keep=key).dropna("all", subset=["emitted", _STATE])
-        handled = delivery.cache(handled)
-
-        delivery.append("results", handled.select(F.inline("emitted")))
-        delivery.carry("state", handled.select(*key, _STATE).dropna(subset=_STATE))
+        rows, watermark = admit(delivery, delivery["rows"], time, delay_ms, clocks_ms=clocks)
+        due = rows.where(watermark.is_due(time)).drop(FRESH).withColumn(_NOW, F.col(time))
+        _handle(delivery, fold, due, due, order, watermark.now)
         delivery.carry("waiting", rows.where(watermark.is_open(time)))
 
-    for_each_delivery({"rows": union_all(*tagged).dropna(subset=time)}, run, step, holds_rows=True)
+    for_each_delivery({"rows": _merged(inputs, time)}, run, step, holds_rows=True)
+
+
+def process_on_arrival(
+    inputs: Sequence[Input],
+    key: Sequence[str],
+    order: tuple[str, str],
+    schema: str,
+    run: Run,
+    *,
+    time: str,
+    delay_ms: int,
+    on_timer: TimerHandler = lambda _time_ms, _context: None,
+) -> None:
+    """Like `keyed_process`, but each row is handled at once, in the arrival `order`; none is late.
+
+    Only timers go by the event `time`. One fires after the row, of any key, with which the slowest
+    input gets `delay_ms` past it. So it does not matter where the stream is cut into deliveries.
+    """
+    fold, clocks = _Handling(inputs, key, schema, on_timer), _clocks(inputs, time)
+    frontiers = {f"_frontier_{number}": max_before(clock) for number, clock in enumerate(clocks)}
+
+    def step(delivery: Delivery) -> None:
+        arrivals = delivery["rows"]
+        before, after = advance_clocks(delivery, arrivals, clocks)
+        reached = F.array(*(F.greatest(name, F.lit(ms)) for name, ms in zip(frontiers, before)))
+        rows = scan(arrivals, (), (order[0], _KIND, order[1]), **frontiers)
+        rows = rows.withColumn(_NOW, saturating_add(F.array_min(reached), 1 - delay_ms))
+        now_ms = MAX_LONG if delivery.is_last else max(MIN_LONG, min(after) + 1 - delay_ms)
+        _handle(delivery, fold, delivery.cache(rows.drop(*frontiers)), arrivals, order, now_ms)
+
+    for_each_delivery({"rows": _merged(inputs, time)}, run, step, holds_rows=True)
+
+
+def _merged(inputs: Sequence[Input], time: str) -> DataFrame:
+    tagged = (each.stream.withColumn(_KIND, F.lit(kind)) for kind, each in enumerate(inputs))
+    return union_all(*tagged).dropna(subset=time)
+
+
+def _clocks(inputs: Sequence[Input], time: str) -> list[Column]:
+    kinds = [kind for kind, each in enumerate(inputs) if each.keeps_time]
+    return [F.when(F.col(_KIND) == kind, F.col(time)) for kind in kinds]
+
+
+def _handle(
+    delivery: Delivery,
+    fold: _Handling,
+    rows: DataFrame,
+    like: DataFrame,
+    order: tuple[str, str],
+    now_ms: int,
+) -> None:
+    """Run the handlers on `rows`, and then the timers that are set for before `now_ms`.
+
+    Each key's rows are framed by one that restores its state and one that saves it, if it changed.
+    """
+    key, (position, tie_break) = fold.key, order
+    saved = delivery.carried("state", like.select(*key, F.lit("").alias(_STATE)))
+    restore = saved.withColumn(_KIND, F.lit(_RESTORE))
+    keys = union_all(like, saved).groupBy(*key).agg(F.max(_STATE).alias(_STATE))
+    save = keys.withColumns({position: F.lit(MAX_LONG), _KIND: F.lit(_SAVE), _NOW: F.lit(now_ms)})
+    framed = Timeline.of(union_all(rows, restore, save), key, (position, _KIND, tie_break), like=like)
+    handled = run_fold(framed, fold, keep=key).dropna("all", subset=["emitted", _STATE])
+    handled = delivery.cache(handled)
+
+    delivery.append("results", handled.select(F.inline("emitted")))
+    changed = handled.dropna(subset=_STATE)
+    delivery.update("state", changed.select(*key, F.nullif(_STATE, F.lit(_EMPTY)).alias(_STATE)), key)
 
 
 class _Handling(Fold):
     """Calls the handlers. The fold's state is the caller's state and the sorted timers."""
 
+    kind = _KIND
+
     def __init__(
-        self,
-        inputs: Sequence[Input],
-        key: Sequence[str],
-        time: str,
-        schema: str,
-        on_timer: TimerHandler,
+        self, inputs: Sequence[Input], key: Sequence[str], schema: str, on_timer: TimerHandler
     ) -> None:
-        self._key = key
-        self._time = time
+        self.key = key
         self._names = [each.stream.columns for each in inputs]
         self._row_types = [namedtuple("Row", names, rename=True) for names in self._names]
         self._on_row = [each.on_row for each in inputs]
         self._on_timer = on_timer
-        self.reads = sorted({_KIND, _STATE}.union(*self._names))
+        self.reads = sorted({_KIND, _NOW, _STATE}.union(*self._names))
         self.adds = f"emitted array<{StructType.fromDDL(schema).simpleString()}>, {_STATE} string"
 
     def advance(self, state: tuple[dict, list[int]] | None, *columns: list) -> Step:
         named = dict(zip(self.reads, columns))
-        kinds, key = named[_KIND], tuple(named[name][0] for name in self._key)
+        kinds, key = named[_KIND], tuple(named[name][0] for name in self.key)
         rows = [self._rows_of(kind, named) for kind in range(len(self._names))]
         context = Context(key, *(state or ({}, [])))
         emitted, saved = [None] * len(kinds), [None] * len(kinds)
 
-        for at, (kind, time_ms) in enumerate(zip(kinds, named[self._time])):
+        for at, (kind, time_ms) in enumerate(zip(kinds, named[_NOW])):
             if kind == _RESTORE:
                 context = Context(key, *json.loads(named[_STATE][at]))
                 continue
@@ -141,8 +202,9 @@ class _Handling(Fold):
                 self._fire_timers_before(time_ms, context)
             if kind != _SAVE:
                 self._on_row[kind](next(rows[kind]), context)
-            elif context.state or context.timers:
-                saved[at] = json.dumps([context.state, sorted(context.timers)])
+            else:
+                text = json.dumps([context.state, sorted(context.timers)])
+                saved[at] = None if text == (named[_STATE][at] or _EMPTY) else text
             if context.emitted:
                 emitted[at], context.emitted = context.emitted, []
         return (context.state, sorted(context.timers)), (emitted, saved)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,14 @@ from gaugeline.streaming.deliveries import Delivery
 
 @dataclass(frozen=True)
 class Watermark:
-    """Event times below `before` were settled by earlier deliveries; those below `now` are now."""
+    """Event times below `before` were settled by earlier deliveries; those below `now` are now.
+
+    At the end of the input, which `is_final`, all times are.
+    """
 
     before: int
     now: int
+    is_final: bool = False
 
     def is_late(self, time_ms: ColumnLike) -> Column:
         """True for a time whose results have been emitted already."""
@@ -28,30 +33,52 @@ class Watermark:
 
     def is_open(self, time_ms: ColumnLike) -> Column:
         """True for a time that more rows may still come for."""
-        return as_column(time_ms) >= self.now
+        return F.lit(False) if self.is_final else as_column(time_ms) >= self.now
+
+
+def advance_clocks(
+    delivery: Delivery, rows: DataFrame, clocks_ms: Sequence[ColumnLike]
+) -> tuple[list[int], list[int]]:
+    """The greatest value of each clock before the new `rows`, and with them; at first `MIN_LONG`."""
+    names = [f"clock_{number}_ms" for number in range(len(clocks_ms))]
+    offered = rows.select(*clocks_ms).toDF(*names)
+    stored = delivery.carried("clocks", offered).toDF(*(f"stored_{name}" for name in names))
+    greatest = stored.unionByName(offered, allowMissingColumns=True).groupBy().max().first()
+    values = [MIN_LONG if value is None else value for value in greatest]
+    before, now = values[: len(names)], list(map(max, values, values[len(names) :]))
+    columns = (F.lit(value).cast("bigint").alias(name) for name, value in zip(names, now))
+    delivery.carry("clocks", rows.sparkSession.range(1, numPartitions=1).select(*columns))
+    return before, now
 
 
 def advance_watermark(
-    delivery: Delivery, rows: DataFrame, clock_ms: ColumnLike, delay_ms: int
+    delivery: Delivery, rows: DataFrame, clocks_ms: Sequence[ColumnLike], delay_ms: int
 ) -> Watermark:
-    """Move the job's watermark to `delay_ms` behind the greatest `clock_ms` among the new `rows`.
+    """Move the job's watermark to `delay_ms` behind the slowest of its clocks.
 
     Spark's own watermark takes effect one micro-batch later, so a backlog would first be parked in
     state as a whole. This one takes effect at once, and only the backlog's tail has to wait.
     """
-    unset = F.lit(None).cast("bigint")
-    offered = rows.select(unset.alias("watermark_ms"), as_column(clock_ms).alias("clock_ms"))
-    stored = delivery.carried("watermark", offered.select("watermark_ms"))
-    before, newest = offered.union(stored.select("*", unset)).groupBy().max().first()
+    clocks = advance_clocks(delivery, rows, clocks_ms)
+    before, now = (max(MIN_LONG, min(values) - delay_ms) for values in clocks)
+    return Watermark(before, MAX_LONG, True) if delivery.is_last else Watermark(before, now)
 
-    now = before = MIN_LONG if before is None else before
-    if delivery.is_last:
-        now = MAX_LONG
-    elif newest is not None:
-        now = max(before, newest - delay_ms)
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    delivery.carry("watermark", one_row.select(F.lit(now).cast("bigint").alias("watermark_ms")))
-    return Watermark(before, now)
+
+def set_late_aside(
+    delivery: Delivery,
+    rows: DataFrame,
+    time_ms: ColumnLike,
+    delay_ms: int,
+    *,
+    clocks_ms: Sequence[ColumnLike] = (),
+) -> tuple[DataFrame, Watermark]:
+    """Advance the watermark, by the `clocks_ms` or else by the time; return the rows that are in time.
+
+    A row is late if its time was settled before it came. It then goes to the output `late`.
+    """
+    watermark = advance_watermark(delivery, rows, clocks_ms or [time_ms], delay_ms)
+    delivery.append("late", rows.where(watermark.is_late(time_ms)))
+    return rows.where(~watermark.is_late(time_ms)), watermark
 
 
 def admit(
@@ -60,15 +87,12 @@ def admit(
     time_ms: ColumnLike,
     delay_ms: int,
     *,
-    needed_by_ms: Column | None = None,
+    clocks_ms: Sequence[ColumnLike] = (),
 ) -> tuple[DataFrame, Watermark]:
-    """Advance the watermark, set late rows aside, and add the others to those that are waiting.
+    """`set_late_aside`, and add the other rows to those that are waiting.
 
-    A row is late if its time, or else `needed_by_ms`, was settled before it came; it then goes to
-    the output `late`. The job is to carry on, as `waiting`, every row whose time is still open and
-    any earlier ones that it will need to look back at.
+    The job is to carry on, as `waiting`, every row whose time is still open and any earlier ones
+    that it will need to look back at.
     """
-    watermark = advance_watermark(delivery, rows, time_ms, delay_ms)
-    is_late = watermark.is_late(time_ms if needed_by_ms is None else needed_by_ms)
-    delivery.append("late", rows.where(is_late))
-    return delivery.resume("waiting", rows.where(~is_late)), watermark
+    in_time, watermark = set_late_aside(delivery, rows, time_ms, delay_ms, clocks_ms=clocks_ms)
+    return delivery.resume("waiting", in_time), watermark

@@ -71,7 +71,8 @@ class Run:
     `folder` holds the job's checkpoint, its state and one subfolder per output. Running the job
     again on the same folder resumes it, with no row lost or repeated. A failed query is restarted
     up to `retries` times. With `console`, for trying a job out, the first rows of each delivery's
-    outputs are printed and none are stored.
+    outputs are printed and none are stored. Such runs keep their own checkpoint and state, in the
+    subfolder `console`, and so use up none of the job's input.
     """
 
     folder: str
@@ -88,7 +89,7 @@ class Run:
 
     def path(self, name: str) -> str:
         """The location of an output or of another part of the job."""
-        return f"{self.folder.rstrip('/')}/{name}"
+        return f"{self.folder.rstrip('/')}/{'console/' if self.console else ''}{name}"
 
     def read(self, spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
         """Read an output. One that may have no files yet needs its `schema`."""
