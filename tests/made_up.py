@@ -150,6 +150,7 @@ def odd_rows() -> Rows:
     stamps += [str(2**63 - 1), str(-(2**63)), str(2**63), " 1", "1 ", "1.0", "x", "", "١"]
     lines = [f"{code}|{stamp}" for code in ["", "a", "A", "é", "é"] for stamp in stamps]
     lines += ["", "a", "|", "||", "a|5|", "a|5|||", "a|5|x", "a|5||7", "a||5", "a|5\r"]
+    lines += ["\ufeffa|1", "B\nC|2", "D|3\nE|4", "%0A%25|5"]
     return {
         READINGS: numbered(readings, first=-(10**6)),
         THRESHOLDS: numbered([(*row, rng.choice([now, 5_000])) for row in settings], first=-999),
@@ -230,6 +231,7 @@ _ORDER_LINES = [
     "-29,9223372036854775808,a,b,1,x,",
     "-30,1,a,b,1,x",
     "-31,1,a,b,1,x,,",
+    '-33,7,"two\nlines",FRANCE,1,x,',
     ",1,a,b,1,x,",
     '-32,1,"' + 'long "" name ' * 3000 + '",b,99999999999999.9999,x,',
 ]

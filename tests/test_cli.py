@@ -48,9 +48,12 @@ def test_named_query_prints_its_first_rows(spark, busy_dir, capsys):
     assert "|sensor_id|threshold|" in capsys.readouterr().out
 
 
-def test_missing_column_fails_the_load(spark, tmp_path, busy_dir, caplog):
+@pytest.mark.parametrize(
+    "command", [["load-readings", "--load=monday"], ["publish-averages", "--mode=drain"]]
+)
+def test_a_wrong_table_fails_the_job(spark, tmp_path, busy_dir, caplog, command):
     arguments = ["--readings", RULE_UPDATES.location(busy_dir), "--folder", str(tmp_path)]
-    assert main(["load-readings", *arguments], spark) == 1
+    assert main([*command, *arguments], spark) == 1
     assert "lacks the columns ['arrival_ms', 'event_ms', 'temperature']" in caplog.text
 
 
@@ -65,6 +68,8 @@ def test_failed_stream_exits_with_one(spark, tmp_path):
     "arguments",
     [
         ["ingest-lines", "--folder=job"],
+        ["load-readings", "--folder=table", "--readings=inbox"],
+        ["merge-order-lines", "--folder=table", "--order-lines=inbox"],
         ["ingest-lines", "--folder=job", "--lines=socket://feed.example"],
         ["publish-code-pairs", "--folder=job", "--lines=socket://feed.example:port"],
         ["publish-code-pairs", "--folder=job", "--lines=inbox", "--span-ms=long"],

@@ -3,8 +3,9 @@
 import pytest
 
 from gaugeline.plans.index import equivalent_sql, named_queries
+from gaugeline.sources.tables import CODE_LINES, READINGS
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import write_tables
+from tests.made_up import BUSY_START_MS, numbered, write_tables
 
 STATED = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
@@ -32,3 +33,26 @@ def test_query_matches_its_statement(spark, awkward_dir, name):
 def test_query_takes_empty_tables(spark, tmp_path, name):
     query, empty_dir = STATED[name], write_tables(tmp_path)
     assert_same_rows(query(spark, empty_dir), run_sql(equivalent_sql(query), empty_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "arrival_batches_job",
+        "average_temperature_job",
+        "stream_fleet_summary",
+        "stream_sensor_sessions",
+        "stream_sliding_average",
+    ],
+)
+def test_streams_keep_times_far_from_the_present_apart(spark, tmp_path, name):
+    in_nanoseconds = [(BUSY_START_MS + ms) * 10**6 for ms in (0, 3_600_000)]
+    times = [-(2**62), -(10**14), BUSY_START_MS, 2 * 10**15 - 1, *in_nanoseconds]
+    rows = [("a", ms + step, 0.1 * step, ms + step) for ms in times for step in (0, 2, 20_000, 50_001)]
+    query, folder = STATED[name], write_tables(tmp_path, {READINGS: numbered(rows)})
+    assert_same_rows(query(spark, folder), run_sql(equivalent_sql(query), folder))
+
+
+def test_a_replayed_file_keeps_its_leading_byte_order_mark(spark, tmp_path):
+    folder = write_tables(tmp_path, {CODE_LINES: [(1, "\ufeffa|1")]})
+    assert_same_rows(STATED["code_line_ingest_job"](spark, folder), [("\ufeffa", 1, "EFBBBF61")])

@@ -14,13 +14,15 @@ from gaugeline.functions.text import format_double
 from gaugeline.functions.time import epoch_ms, floor_div, utc_day, window_end
 from gaugeline.operators.frames import from_rows
 from gaugeline.plans.ingest.storage import export_printed_readings
+from gaugeline.plans.messages.topic import declared_schema_topic_job
 from gaugeline.sources.csv import scan_csv
+from gaugeline.sources.json import decode_json
 from gaugeline.sources.lines import parse_code_lines, socket_options
 from gaugeline.sources.tables import TOPIC_RECORDS
 from gaugeline.sources.topic import decode_messages, from_kafka_columns, kafka_options
 from tests.brute_force import all_readings
 from tests.compare import assert_same_rows
-from tests.made_up import as_arrow, instant
+from tests.made_up import as_arrow, instant, write_tables
 
 
 def printed(number):
@@ -112,6 +114,31 @@ def test_last_of_a_repeated_message_field_counts(spark):
     assert_same_rows(decoded.select("payload", "rowtime", "user_id", "message", "corrupt"), cases)
 
 
+def test_a_declared_schema_is_checked_at_every_depth(spark, tmp_path):
+    sound = {
+        '{"user":123456789012345678901234567890}': ("123456789012345678901234567890", None, None),
+        '{"user":{"a": ["s\\"", null]},"Client":1}': ('{"a":["s\\"",null]}', None, None),
+        '{"user":"{}","client":{"build":-7,"flags":["s",1,null]}}': ("{}", -7, ["s", "1", None]),
+        '{"client":5,"client":{"build":"x","build":2,"flags":[]}}': (None, 2, []),
+        '{"user":"","client":null}': ("", None, None),
+    }
+    clients = ['"{}"', "[]", "[{}]", '{"build":"1"}', '{"build":2147483648}', '{"build":1.0}']
+    clients += ['{"flags":"[]"}', '{"flags":{}}']
+    payloads = [*sound, *(f'{{"client":{client}}}' for client in clients), '{},{"end":1}]', None]
+    records = [(offset, 0, instant(0), payload) for offset, payload in enumerate(payloads)]
+    result = declared_schema_topic_job(spark, write_tables(tmp_path, {TOPIC_RECORDS: records * 2}))
+    assert_same_rows(result, [(0, at, None, *row) for at, row in enumerate(sound.values())])
+
+
+def test_other_declared_types(spark):
+    schema = "x double, ok boolean, day date, `a b` map<string, array<int>>"
+    payloads = ['{"x":1e2,"ok":true,"day":"2024-02-29","a b":{"k":1,"k":[2]}}']
+    payloads += ['{"x":"1"}', '{"ok":1}', '{"day":"2023-02-29"}', '{"a b":{"k":[true]}}']
+    rows = from_rows(spark, [(payload,) for payload in payloads], "payload string")
+    bodies = [row.body for row in decode_json(rows, "payload", schema, output="body").collect()]
+    assert bodies == [(100.0, True, date(2024, 2, 29), {"k": [2]}), None, None, None, None]
+
+
 def test_csv_files_are_read_strictly(spark, tmp_path):
     lines = ["id,name,price", '1,"a, ""b""",2.5', "", '2,"",', '3,c,"17,37"', "4,d"]
     (tmp_path / "prices.csv").write_bytes("\r\n".join(lines).encode())

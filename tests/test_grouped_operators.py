@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators.callbacks import flat_map, window_apply
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.frames import from_rows
-from gaugeline.operators.groups import apply_to_groups
+from gaugeline.operators.groups import split_oversized
 from gaugeline.operators.joins import interval_join, window_cogroup, window_join
 from gaugeline.operators.lookups import lookup_join
 from gaugeline.operators.quantiles import medians
@@ -97,16 +97,10 @@ def test_medians_ignore_nulls(events):
     assert_same_rows(medians(rows, ["key"], ["value", "time"]), expected.collect())
 
 
-def test_oversized_groups_never_reach_the_python_function(events):
-    result = apply_to_groups(
-        events,
-        ["key"],
-        lambda _key, columns: [(len(columns["seq"]), "task")],
-        "count bigint, done_by string",
-        oversized=lambda rows: rows.groupBy("key").count().withColumn("done_by", F.lit("cluster")),
-    )
-    done_by = F.when(F.col("key") == "crowded", "cluster").otherwise("task")
-    assert_same_rows(result, events.groupBy("key").count().withColumn("done_by", done_by))
+def test_oversized_groups_are_set_apart(events):
+    ordinary, large = split_oversized(events, ["key"])
+    assert_same_rows(large, events.where("key = 'crowded'"))
+    assert_same_rows(ordinary, events.where("key IS DISTINCT FROM 'crowded'"))
 
 
 def test_window_function_sees_whole_windows_in_order(events, configure):

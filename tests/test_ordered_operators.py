@@ -1,6 +1,7 @@
 """Sliced timelines and folds give what one sequential pass per key gives."""
 
 import random
+from fractions import Fraction
 from itertools import accumulate, groupby
 
 import pytest
@@ -110,7 +111,7 @@ def test_any_fold_is_exact_and_one_that_forgets_is_parallel(
         seqs, values = zip(*((row.seq, row.value) for row in group))
         expected += zip(seqs, accumulate(values, function))
     assert_same_rows(result, expected)
-    assert ("folded serially" not in caplog.text) == forgets
+    assert ("does not forget" not in caplog.text) == forgets
 
 
 def test_fold_over_structs(spark):
@@ -158,6 +159,18 @@ def test_a_slice_summary_gives_the_smoothed_time_to_the_millisecond(start, patte
     assert fold.skip(start, summary) == (time, pytest.approx(value))
 
 
+@given(
+    times=st.lists(TIMES, min_size=1, max_size=5),
+    values=st.lists(st.floats(-1e300, 1e300).filter(lambda x: abs(x) > 1e-9), min_size=1),
+    length=st.integers(1, 2000),
+)
+def test_smoothing_whole_arrays_equals_a_loop_to_the_last_bit(times, values, length):
+    times, values = (times * length)[:length], (values * length)[:length]
+    _, results = smoothing.Halving("time", "value").advance(None, times, values)
+    assert results[0].tolist() == list(accumulate(times, lambda a, b: int(Fraction(a + b, 2))))
+    assert results[1].tolist() == list(accumulate(values, lambda a, b: (a + b) / 2))
+
+
 def test_jumps_are_strict_and_never_nan(spark):
     values = [5.0, 10.0, 15.1, float("nan")]
     timeline = Timeline.of(from_rows(spark, [("a", 0, v) for v in values], SCHEMA), ["key"], ORDER)

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from gaugeline.operators.sampling import MIN_PIECE_ROWS_SETTING
 from gaugeline.operators.timeline import SLICE, Timeline
+from gaugeline.plans.alerts.danger import episodes_of_danger
 from gaugeline.plans.index import named_queries
+from gaugeline.plans.settings.thresholds import validity_periods
+from gaugeline.sources.tables import READINGS, THRESHOLDS
 
 
 @pytest.fixture
@@ -37,6 +41,21 @@ def test_ordered_queries_stay_in_the_jvm_and_never_window_a_whole_key(plan_of, n
     assert windows and all("_slice" in window for window in windows)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [(validity_periods, [THRESHOLDS]), (episodes_of_danger, [READINGS, THRESHOLDS])],
+)
+def test_chained_scans_do_not_multiply_the_plan(spark, busy_dir, configure, capsys, job, tables):
+    configure(MIN_PIECE_ROWS_SETTING, 10)
+    job(*(table.read(spark, busy_dir) for table in tables)).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" not in plan and plan.count("Scan ExistingRDD") == 2
+
+
+def test_the_summary_of_large_keys_skips_other_keys_in_the_scan(plan_of):
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(sensor_id", plan_of("sensor_jump_alerts"))
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("history_average_temperature")
     assert re.search(r"PushedFilters: .*GreaterThan\(temperature,-Infinity\)", plan)

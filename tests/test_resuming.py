@@ -87,6 +87,12 @@ APPENDING = {
         READINGS,
         THRESHOLDS,
     ),
+    "threshold_backtest_cogroup_job": (
+        functions.publish_threshold_backtests,
+        "results",
+        READINGS,
+        THRESHOLDS,
+    ),
     "code_join_job": (pairs.publish_code_pairs, "pairs", CODE_LINES),
     "message_topic_job": (topic.publish_messages, "messages", TOPIC_RECORDS),
     "stream_user_message_counts": (activity.publish_message_counts, "counts", TOPIC_RECORDS),

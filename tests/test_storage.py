@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 
 from gaugeline import session
 from gaugeline.functions.time import DAY
+from gaugeline.operators.frames import literal_table
 from gaugeline.plans.codes.lines import check_lines, ingest_lines
+from gaugeline.plans.ingest.retention import (
+    ReadingStore,
+    maintain_reading_store,
+    reading_store_upkeep_job,
+    superseded_folders,
+)
 from gaugeline.plans.ingest.routing import route_readings
 from gaugeline.plans.ingest.storage import (
     archive_readings,
@@ -41,6 +49,7 @@ from gaugeline.sources.tables import (
 from gaugeline.streaming.run import Run
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tests.feeds import Inbox, forget_last_commit
 from tests.made_up import as_arrow, instant, numbered
 
 
@@ -66,6 +75,29 @@ def test_table_removes_only_old_versions_of_its_own(spark, tmp_path):
     for size in range(RETAINED_VERSIONS + 1):
         table.replace(spark.range(size))
     assert folders(tmp_path, "*") == ["version=0", "version=2", "version=3", "version=4"]
+    assert_same_rows(superseded_folders(spark, str(tmp_path)), [(f"{tmp_path}/version=0",)])
+
+
+def test_upserts_leave_untouched_rows_where_they_are(spark, tmp_path):
+    table, expected = VersionedTable(spark, str(tmp_path)), {n: n for n in range(20_000)}
+    table.upsert(spark.range(20_000).selectExpr("id", "id AS value"), ["id"], version=0)
+    for version in range(1, 10):
+        changes = {version % 3: -version, 5 + version % 4: None, 6 + version % 4: version}
+        expected |= changes
+        rows = literal_table(spark, changes.items(), "id bigint, value bigint")
+        table.upsert(rows, ["id"], version=version)
+    assert_same_rows(table.read(), [row for row in expected.items() if row[1] is not None])
+    homes = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert "version=0" in homes and len(homes) <= 5
+
+
+def test_the_state_of_a_topic_grows_with_its_gaps_only(spark, tmp_path):
+    run, inbox = Run(str(tmp_path / "job")), Inbox(spark, TOPIC_RECORDS, tmp_path)
+    for offsets in ([*range(500), *range(600, 900)], [*range(400, 550), 899, 0]):
+        publish_messages(inbox.deliver([(at, 0, instant(0), "{}") for at in offsets]), run)
+    assert run.read(spark, "messages").count() == 850
+    edges = [(0, 0, 1), (0, 550, -1), (0, 600, 1), (0, 900, -1)]
+    assert_same_rows(run.table(spark, "offsets").read(), edges)
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
@@ -97,7 +129,7 @@ def test_merge_moves_an_order_between_days_and_can_be_repeated(spark, tmp_path):
     create_order_table(frame(spark, ORDERS, old), folder)
     reader_from_before = order_table(spark, folder).read()
     for _ in range(2):
-        merge_order_lines(frame(spark, ORDER_LINES, numbered(lines)), folder)
+        merge_order_lines(frame(spark, ORDER_LINES, numbered(lines)), folder, load="monday")
 
     moved = (1, None, None, None, Decimal(3), None, instant(8 * DAY))
     assert_same_rows(order_table(spark, folder).read(), [old[0], moved])
@@ -119,16 +151,41 @@ def test_order_files_are_loaded_as_they_arrive(spark, tmp_path):
     assert_same_rows(rejected, [("1.csv", "no_order_id"), ("2.csv", "no_order_id")])
 
 
-def test_load_divides_by_day_keeps_raw_rejects_and_can_be_repeated(spark, tmp_path):
+def test_load_divides_by_day_keeps_raw_rejects_and_can_be_repeated(spark, tmp_path, caplog):
     rows = numbered([("a", -1, 1.0, 0), ("a", 0, 1.0, 0), ("a", 2**62, 1.0, 0)])
     for _ in range(2):
-        load_readings(frame(spark, READINGS, rows), str(tmp_path))
+        load_readings(frame(spark, READINGS, rows), str(tmp_path), load="monday")
+    assert "load=monday has been written before" in caplog.text
     days = [path.name for path in sorted(tmp_path.glob("table/*/event_day=*"))]
     assert days == ["event_day=1969-12-31", "event_day=1970-01-01"]
     assert spark.read.parquet(str(tmp_path / "table")).count() == 2
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).drop("load")
     assert_same_rows(quarantine, [(*rows[2], "bad_time")])
 
+    load_readings(frame(spark, READINGS, rows[:1]), str(tmp_path), load="tuesday")
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 3
+
+
+def test_upkeep_leaves_few_files_and_no_expired_or_replaced_ones(spark, awkward_dir):
+    result = reading_store_upkeep_job(spark, awkward_dir)
+    dated = [(*r[:4], brute_force.end_of_window(r.event_ms, DAY)) for r in brute_force.readings(awkward_dir)]
+    assert_same_rows(result.drop("stored_file"), [r for r in dated if r[4] > 1_709_596_800_000])
+    days, files = zip(*result.select("day_end_ms", "stored_file").distinct().collect())
+    table = Path(urlsplit(files[0]).path).parents[2]
+    assert len(days) == len(set(days)) == len(set(files)) == len(list(table.rglob("*.parquet")))
+
+
+def test_upkeep_spares_tidy_days_and_can_be_repeated(spark, tmp_path):
+    run, inbox = Run(str(tmp_path / "job")), Inbox(spark, READINGS, tmp_path)
+    rows = numbered([("a", ms, 1.0, 0) for ms in (0, DAY, DAY + 1, -1)])
+    for part in (rows[:2], rows[2:], []):
+        maintain_reading_store(inbox.deliver(part), run, every=1, cutoff_ms=0)
+        forget_last_commit(run)
+    stored = ReadingStore(spark, run.path("readings"))
+    version = F.regexp_extract("stored_file", r"version=(\d+)", 1)
+    assert_same_rows(stored.read().select("seq", version), [(1, "0"), (2, "2"), (3, "2")])
+    assert stored.table.latest_version() == 2
+
 
 def test_archive_keeps_every_row_and_each_sensor_in_one_shard(spark, awkward_dir):
     archive = sensor_keyed_archive(spark, awkward_dir)

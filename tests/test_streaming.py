@@ -4,6 +4,8 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from itertools import groupby
+from operator import attrgetter
 from pathlib import Path
 
 import pytest
@@ -19,8 +21,13 @@ from gaugeline.plans.codes.pairs import publish_code_pairs
 from gaugeline.plans.custom.processes import publish_heat_alarms
 from gaugeline.plans.rolling.counts import publish_bucket_counts
 from gaugeline.plans.windows.averages import publish_averages
-from gaugeline.plans.windows.batches import wall_clock_batches
-from gaugeline.plans.windows.counts import publish_early_counts
+from gaugeline.plans.windows.batches import (
+    publish_wall_clock_bundles,
+    wall_clock_batches,
+    wall_clock_bundle_job,
+)
+from gaugeline.plans.windows.counts import publish_early_counts, publish_live_firings
+from gaugeline.plans.windows.sessions import publish_sessions
 from gaugeline.sources.tables import CODE_LINES, READINGS, RULE_UPDATES, SENSOR, THRESHOLDS
 from gaugeline.streaming.deliveries import for_each_delivery
 from gaugeline.streaming.event_time import with_event_time
@@ -54,6 +61,22 @@ def test_window_waits_for_stragglers_and_is_published_once(spark, run, inbox):
     assert_same_rows(run.read(spark, "averages"), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "output"), [(publish_averages, "averages"), (publish_sessions, "sessions")]
+)
+def test_windows_far_from_the_present_close_too(spark, run, inbox, job, output):
+    times = [-(10**14), 17 * 10**17, 17 * 10**17 + 3_600 * 10**9]
+    job(inbox.deliver([reading(seq, "a", ms) for seq, ms in enumerate(times)]), run)
+    assert run.read(spark, output).count() == 2
+
+
+@pytest.mark.parametrize("job", [publish_early_counts, publish_live_firings])
+def test_readings_for_a_closed_window_are_set_aside(spark, run, inbox, job):
+    job(inbox.deliver([reading(1, "a", 36_000)]), run)
+    job(inbox.deliver([reading(2, "a", 29_999), reading(3, "a", 30_000)]), run)
+    assert_same_rows(run.read(spark, "late").select("seq"), [(2,)])
+
+
 def test_draining_a_rate_limited_source_loses_nothing(spark, run, inbox):
     inbox.deliver([reading(1, "a", 0)])
     stream = inbox.deliver([reading(2, "a", 1, 68.0)], maxFilesPerTrigger="1")
@@ -209,10 +232,42 @@ def test_wall_clock_batches(spark, awkward_dir):
         assert end == brute_force.end_of_window(stamp, 5_000)
 
 
+def test_wall_clock_bundles(spark, busy_dir):
+    started_ms = time.time_ns() // 10**6
+    result = wall_clock_bundle_job(spark, busy_dir)
+    expected = [(*r[:3], r.celsius) for r in brute_force.readings(busy_dir)]
+    assert_same_rows(result.select(result.columns[:4]), expected)
+    rows = result.sort("sensor_id", "seq").collect()
+    assert rows == sorted(rows, key=attrgetter("sensor_id", "window_end_ms"))
+    for _, own in groupby(rows, attrgetter("sensor_id", "window_end_ms")):
+        first, *_ = bundle = list(own)
+        assert started_ms <= first.window_end_ms <= first.emitted_ms <= time.time_ns() // 10**6
+        places = [(len(bundle), place + 1, first.emitted_ms) for place in range(len(bundle))]
+        assert [row[-3:] for row in bundle] == places
+
+
+def test_a_live_bundle_is_published_while_the_input_is_idle(spark, run, inbox):
+    live, deadline = replace(run, mode=Mode.LIVE, interval_s=0.1), time.monotonic() + 60
+    stream = inbox.deliver([reading(1, "sensor_4", 0)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(publish_wall_clock_bundles, stream, live, size_ms=500)
+        try:
+            while run.read(spark, "bundles", "sensor_no int").collect() != [(4,)]:
+                assert time.monotonic() < deadline and not job.done()
+                time.sleep(0.5)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_console_runs_store_nothing_and_leave_the_session_as_it_was(spark, tmp_path, inbox, capsys):
     before, stream = spark.conf.getAll, inbox.deliver([reading(1, "a", 0, 51.0)])
     for job in (publish_averages, publish_bucket_counts):
         job(stream, Run(str(tmp_path / job.__name__), Mode.DRAIN, console=True))
     assert "|seq|bucket|bucket_count|" in capsys.readouterr().out
-    assert not [*tmp_path.glob("*/averages"), *tmp_path.glob("*/counts")]
+    assert not [*tmp_path.rglob("averages"), *tmp_path.rglob("counts")]
     assert spark.conf.getAll == before and not spark.streams.active
+
+    for_real = Run(str(tmp_path / publish_bucket_counts.__name__))
+    publish_bucket_counts(stream, for_real)
+    assert for_real.read(spark, "counts").count() == 1
