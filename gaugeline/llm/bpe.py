@@ -41,7 +41,9 @@ class Tokenizer:
         spec = json.loads(Path(path).read_text("utf-8"))
         _require_supported(spec)
         vocabulary, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
-        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"])
+        pairs = (
+            rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"]
+        )
         rules = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         self._merges = MergeTable(np.array(rules).reshape(-1, 3))
         letters = sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get)
@@ -89,9 +91,13 @@ class Tokenizer:
         offsets = offsets_of(pc.list_value_length(ids).to_numpy())
         if tokens.null_count:
             offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        joined = pc.binary_join(list_array(offsets, tokens.drop_null()), b"" if self._to_bytes else b" ")
+        joined = pc.binary_join(
+            list_array(offsets, tokens.drop_null()), b"" if self._to_bytes else b" "
+        )
         if self._to_bytes:
-            return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+            return pa.array(
+                [data.decode(errors="replace") for data in joined.to_pylist()], pa.string()
+            )
         return joined.view(pa.string())
 
 
@@ -110,7 +116,8 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> DataFrame:
     """Add `n_tokens`, `token_ids` and the text `decoded` from them, in one pass through Python.
 
-    With `packed`, the ids are one binary value of little-endian 32-bit integers, as trainers map it.
+    With `packed`, the ids are one binary value of little-endian 32-bit integers, as trainers map
+    it.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -170,7 +177,10 @@ def _normalized(text: str, step: dict) -> str:
 def _settled_characters() -> str:
     """A character class of all that Unicode 3.2 had in its first plane and has not reclassified."""
     old = [unicodedata.ucd_3_2_0.category(chr(code)) for code in range(0x10000)]
-    settled = [kind not in ("Cn", "Cs") and kind == unicodedata.category(chr(code)) for code, kind in enumerate(old)]
+    settled = [
+        kind not in ("Cn", "Cs") and kind == unicodedata.category(chr(code))
+        for code, kind in enumerate(old)
+    ]
     edges = np.flatnonzero(np.diff(settled, prepend=False, append=False)).tolist()
     return "".join(f"\\u{a:04x}-\\u{b - 1:04x}" for a, b in zip(edges[::2], edges[1::2]))
 
@@ -180,17 +190,14 @@ def _steps(section: dict | None, members: str) -> list[dict]:
 
 
 def _require_supported(spec: dict) -> None:
-    model, splitters = spec["model"], _steps(spec["pre_tokenizer"], "pretokenizers")
+    model = spec["model"]
     normalizers = {step["type"] for step in _steps(spec["normalizer"], "normalizers")}
     flags = ["single_word", "lstrip", "rstrip", *["normalized"] * bool(normalizers)]
     model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     conditions = {
         "model": model["type"] == "BPE" and not any(map(model.get, model_options)),
         "normalizer": normalizers <= {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "Replace"},
-        "pre_tokenizer": [step["type"] for step in splitters] in (["ByteLevel"], ["Split", "ByteLevel"])
-        and not splitters[-1]["add_prefix_space"]
-        and splitters[-1].get("use_regex", True) == (len(splitters) == 1)
-        and all(step["invert"] and step["behavior"] == "Removed" for step in splitters[:-1]),
+        "pre_tokenizer": _splits_by_one_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")),
         "decoder": (spec["decoder"] or {"type": "ByteLevel"})["type"] == "ByteLevel",
         "added_tokens": not any(token[flag] for token in spec["added_tokens"] for flag in flags),
     }
@@ -198,6 +205,19 @@ def _require_supported(spec: dict) -> None:
         raise ValueError(f"the tokenizer has unsupported settings in {unsupported}")
 
 
+def _splits_by_one_pattern(steps: list[dict]) -> bool:
+    """Whether the words are just the matches of one pattern, spelled in bytes."""
+    if [step["type"] for step in steps] not in (["ByteLevel"], ["Split", "ByteLevel"]):
+        return False
+    *splits, byte_level = steps
+    return (
+        not byte_level["add_prefix_space"]
+        and byte_level.get("use_regex", True) != bool(splits)
+        and all(split["invert"] and split["behavior"] == "Removed" for split in splits)
+        and all("Regex" in split["pattern"] for split in splits)
+    )
+
+
 def _bytes_of(token: str) -> bytes:
     """The bytes that a token spells. An added token may have other letters, and spells itself."""
     try:

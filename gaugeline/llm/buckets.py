@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import bounded_slices, run_offsets
@@ -15,6 +16,8 @@ from gaugeline.operators.frames import broadcast_if_few
 from gaugeline.operators.sampling import key_hash, large_keys
 from gaugeline.scratch import Store
 
+BLOCK_BYTES = 1_500_000
+
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """Drop the rows that are alone in their bucket, in one shuffle.
@@ -28,11 +31,11 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 
 
 def split_crowded(
-    members: DataFrame, member: str, limit: int, store: Store
+    members: DataFrame, is_crowded: Column, store: Store
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of buckets with up to `limit` distinct values of `member`, and the rest, if any."""
-    sizes = members.groupBy("bucket").agg(F.count_distinct(member).alias("members"))
-    crowded = store(sizes.where(F.col("members") > limit).select("bucket"))
+    """Split the rows by an aggregate of their bucket: those that fit, and the rest, if any."""
+    verdicts = members.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
+    crowded = store(verdicts.where("is_crowded").select("bucket"))
     if crowded.isEmpty():
         return members, None
     crowded = broadcast_if_few(crowded)
@@ -45,31 +48,36 @@ def map_buckets(
     schema: str,
     *,
     order: Sequence[str],
-    block_rows: int,
 ) -> DataFrame:
     """Call `compute` on blocks of whole buckets, for the columns of `schema`.
 
-    A block has up to `block_rows` rows, or is one larger bucket. `order` must break all ties within
+    A block has up to `BLOCK_BYTES`, or is one larger bucket. `order` must break all ties within
     a bucket, so that a task that is run again sees the same blocks.
     """
     fields = arrow_schema(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_rows):
+        for block in _blocks(batches):
             yield pa.record_batch(list(compute(block)), schema=fields)
 
     together = members.repartition("bucket").sortWithinPartitions("bucket", *order)
     return together.mapInArrow(apply, schema)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*held, batch])
         offsets = run_offsets(rows["bucket"].to_numpy())
-        parts = bounded_slices(np.diff(offsets), block_rows)
+        parts = bounded_slices(np.add.reduceat(_row_bytes(rows), offsets[:-1]), BLOCK_BYTES)
         blocks = [rows[offsets[part.start] : offsets[part.stop]] for part in parts]
         # The last bucket may go on in the next batch.
         yield from blocks[:-1]
         held = blocks[-1:]
     yield from held
+
+
+def _row_bytes(rows: pa.RecordBatch) -> np.ndarray:
+    texts = (column for column in rows.columns if column.type in (pa.string(), pa.binary()))
+    fixed = np.full(len(rows), 8 * rows.num_columns)
+    return sum((pc.binary_length(column).to_numpy() for column in texts), fixed)

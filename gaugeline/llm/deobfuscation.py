@@ -63,7 +63,9 @@ MAX_SURPRISE = 12.0
 # share the rest.
 _BITS, _ORDER = 5, 4
 _CONTEXTS = 2 ** (_BITS * (_ORDER - 1))
-_SYMBOL_OF = np.array([27 + code % 5 if chr(code).isalpha() else 0 for code in range(0x10000)], np.uint8)
+_SYMBOL_OF = np.array(
+    [27 + code % 5 if chr(code).isalpha() else 0 for code in range(0x10000)], np.uint8
+)
 _SYMBOL_OF[ord("a") : ord("z") + 1] = np.arange(1, 27)
 _LEET_OF = np.array([[*map(ord, LEET.get(chr(code), "").ljust(2, "\0"))] for code in range(128)])
 _IS_SEPARATOR = np.array([chr(code) in SEPARATORS for code in range(128)])
@@ -81,7 +83,8 @@ class CharacterModel:
         for forgotten in reversed(range(_ORDER)):
             seen = grams.sum(axis=tuple(range(forgotten)))
             kinds = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
-            probabilities = (seen + kinds * probabilities) / (seen.sum(axis=-1, keepdims=True) + kinds)
+            totals = seen.sum(axis=-1, keepdims=True)
+            probabilities = (seen + kinds * probabilities) / (totals + kinds)
         self._costs = np.minimum(-np.log(probabilities), MAX_SURPRISE).astype(np.float32).ravel()
         # Once a word has ended, further characters that are not letters are free.
         self._costs[0] = 0
@@ -135,8 +138,10 @@ class CharacterModel:
             path, option = np.nonzero(np.isfinite(prices[at]))
             at, meant = at[path], options[at[path], option]
             gram = context[path] << _BITS | _symbols(meant)
-            cost = cost[path] + prices[at, option] + np.where(meant == _NOTHING, 0, self._costs[gram])
-            context = np.where(meant == _NOTHING, context[path], gram % _CONTEXTS * (_symbols(meant) > 0))
+            cost = cost[path] + prices[at, option] + self._costs[gram] * (meant != _NOTHING)
+            context = np.where(
+                meant == _NOTHING, context[path], gram % _CONTEXTS * (_symbols(meant) > 0)
+            )
             state = at * _CONTEXTS + context * ~is_last[at]
             order = np.lexsort((cost, state))
             best = order[run_heads(state[order])]

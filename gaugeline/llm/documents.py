@@ -32,7 +32,7 @@ def whole_text() -> Column:
 
 def text_hash() -> Column:
     """The half of a document's name that tells apart different texts under one id."""
-    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.xxhash64(whole_text())
 
 
 def words(text: ColumnLike) -> Column:
@@ -64,7 +64,8 @@ def packed(df: DataFrame, **columns: Column) -> DataFrame:
 def unpacked(df: DataFrame, *outputs: ColumnLike) -> DataFrame:
     """Undo `packed`, keeping the `outputs` of all the working columns."""
     name = _unused_name(df.select("row.*"))
-    return with_fields(df.select("row.*", F.struct(*outputs).alias(name)), F.col(name)).drop(name)
+    computed = df.select("row", F.struct(*outputs).alias(name))
+    return with_fields(computed.select("row.*", name), F.col(name)).drop(name)
 
 
 def with_findings(

@@ -33,7 +33,7 @@ class BandedDistance:
         self._parities = running[offsets[1:]] ^ running[offsets[:-1]]
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The distance of each pair of strings, given by number, or `limit + 1` if it is greater."""
+        """The distance of each pair of numbered strings, or `limit + 1` if it is greater."""
         distances = np.full(len(left), self._limit + 1)
         # An edit changes the length by one at most, and the counts of two characters.
         odd_counts = np.bitwise_count(self._parities[left] ^ self._parities[right])
@@ -53,12 +53,15 @@ class BandedDistance:
         alive, column = np.flatnonzero(self._lengths[right] > 0), 0
         while len(alive):
             matches = self._matches(left[alive], right[alive], column)
-            # A column with a single valley does not change for as long as the valley's floor matches.
+            # A column with a single valley does not change for as long as the valley's floor
+            # matches.
             down = falls[alive] & band
             valley = ((down & (down + 1)) == 0) & (((rises[alive] | down) & band) == band)
             moving = ~valley | ((np.bitwise_and.reduce(matches, axis=1) & (down + 1)) == 0)
             if len(at := alive[moving]):
-                rises[at], falls[at], cost = _advance(matches[moving], rises[at], falls[at], goals[at])
+                rises[at], falls[at], cost = _advance(
+                    matches[moving], rises[at], falls[at], goals[at]
+                )
                 scores[at] += cost
             column += _COLUMNS_AT_ONCE
             alive = alive[(scores[alive] <= self._limit) & (self._lengths[right[alive]] > column)]
@@ -72,7 +75,8 @@ class BandedDistance:
         for bit in range(self._width):
             equal = rows[:, bit : bit + _COLUMNS_AT_ONCE] == columns[:, :_COLUMNS_AT_ONCE]
             matches |= equal * self._word.type(1 << bit)
-        matches[column + np.arange(_COLUMNS_AT_ONCE) >= self._lengths[right, None]] = 2**self._width - 1
+        past_end = column + np.arange(_COLUMNS_AT_ONCE) >= self._lengths[right, None]
+        matches[past_end] = 2**self._width - 1
         return matches
 
 

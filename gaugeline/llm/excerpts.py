@@ -28,8 +28,8 @@ from gaugeline.operators.batches import arrow_schema
 from gaugeline.operators.frames import union_all
 from gaugeline.scratch import Store
 
-# `digest` names the `body` and its anchor, `lead` counts the symbols before the anchor, and `starts`
-# are the places where the document has this excerpt.
+# `digest` names the `body` and its anchor, `lead` counts the symbols before the anchor, and
+# `starts` are the places where the document has this excerpt.
 _EXCERPTS = (
     "doc_id bigint, text_hash bigint, bucket bigint, digest binary, body binary, lead int, "
     "starts array<int>"
@@ -75,15 +75,17 @@ class Anchoring(NamedTuple):
     prefix: int
 
     def lengthened(self) -> Anchoring:
-        """The next finer bucketing. In the end the prefix is the window, and a bucket one string."""
+        """The next finer bucketing. In the end, a bucket holds the copies of one window."""
         return self._replace(prefix=self.window - (self.window - self.prefix) // 4)
 
 
-def shared_excerpts(docs: DataFrame, anchoring: Anchoring, max_bucket: int, store: Store) -> DataFrame:
+def shared_excerpts(
+    docs: DataFrame, anchoring: Anchoring, max_bucket: int, store: Store
+) -> DataFrame:
     """Excerpts that hold every repeated window, in buckets of up to `max_bucket` distinct ones.
 
-    A first pass moves only hashes, and rules out each anchor that occurs once in the corpus. Where a
-    bucket is too large, its excerpts are cut again under a longer prefix.
+    A first pass moves only hashes, and rules out each anchor that occurs once in the corpus. Where
+    a bucket is too large, its excerpts are cut again under a longer prefix.
     """
     texts = named_texts(docs)
     anchors = shared_buckets(store(_anchors(texts, anchoring)))
@@ -96,7 +98,7 @@ def shared_excerpts(docs: DataFrame, anchoring: Anchoring, max_bucket: int, stor
         excerpts = store(_excerpts(pending, anchoring))
         if anchoring.prefix == anchoring.window:
             return union_all(*settled, excerpts)
-        fitting, pending = split_crowded(excerpts, "digest", max_bucket, store)
+        fitting, pending = split_crowded(excerpts, F.count_distinct("digest") > max_bucket, store)
         settled.append(fitting)
         anchoring = anchoring.lengthened()
     return union_all(*settled)
@@ -178,7 +180,9 @@ def _excerpt_columns(rows: pa.RecordBatch, anchoring: Anchoring) -> list:
         chosen = np.isin(runs.bucket, rows["wanted"].flatten().to_numpy())
         runs = _Runs(*(values[chosen] for values in runs))
     bodies = symbols.spell(runs.start, runs.stop)
-    keys = zip(runs.text.tolist(), runs.bucket.tolist(), bodies, (runs.anchor - runs.start).tolist())
+    keys = zip(
+        runs.text.tolist(), runs.bucket.tolist(), bodies, (runs.anchor - runs.start).tolist()
+    )
     places, starts = rows["starts"].to_pylist(), defaultdict(list)
     for key, start in zip(keys, (runs.start - symbols.offsets[runs.text]).tolist()):
         starts[key] += [place + start for place in places[key[0]]]

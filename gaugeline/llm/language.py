@@ -43,7 +43,9 @@ class LanguageModel(NamedTuple):
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of every `text` under its `lang`. Rows with a null `lang` are left out."""
-    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
+    rows = labelled.where("lang IS NOT NULL").select(
+        F.col("lang").cast("string"), whole_text().alias("text")
+    )
     names = rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"a model holds {MAX_LANGUAGES} languages at most")
@@ -66,15 +68,16 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     learned = np.flatnonzero(counts.any(axis=1))
     smoothed = counts[learned] + SMOOTHING
     log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel([languages[number] for number in learned], log_probabilities)
+    with_spare = np.pad(log_probabilities, ((0, 0), (0, 1)))
+    return LanguageModel([languages[number] for number in learned], with_spare)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_shares`, the main language `lang_pred`, and its share of the words as `score`.
 
     Only the text is read, and nothing is shuffled. A text without a letter is `und`, with the score
-    zero and no shares; so is every text if the model knows no language. Ties go to the language that
-    sorts first. Of a text in one language, `score` is the mean belief that a word is in it.
+    zero and no shares; so is every text if the model knows no language. Ties go to the language
+    that sorts first. Of a text in one language, `score` is the mean belief that a word is in it.
     """
     schema = "lang_pred string, score double, lang_shares map<string, double>"
     limit = 4 * SLICE_BYTES // max(4, len(model.languages))
@@ -159,8 +162,8 @@ def _word_likelihoods(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
     N-grams overlap, so their evidence is divided by the number of lengths.
     """
     features, offsets = _ngrams(vocabulary)
-    tables = np.pad(model.log_probabilities, ((0, 0), (0, 1)))
-    evidence = np.stack([np.add.reduceat(row.take(features).sum(axis=0), offsets[:-1]) for row in tables])
+    by_byte = (table.take(features).sum(axis=0) for table in model.log_probabilities)
+    evidence = np.stack([np.add.reduceat(own, offsets[:-1]) for own in by_byte])
     relative = np.exp((evidence - evidence.max(axis=0)) / len(NGRAM_LENGTHS))
     return np.maximum(relative, _LEAST_LIKELIHOOD)
 
@@ -180,7 +183,8 @@ def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, offsets = flat_bytes(pc.binary_join_element_wise("", vocabulary, "", " "))
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    padded, grams, features = np.pad(data, (0, max(NGRAM_LENGTHS))), np.zeros(len(data), np.uint32), []
+    padded = np.pad(data, (0, max(NGRAM_LENGTHS)))
+    grams, features = np.zeros(len(data), np.uint32), []
     for length in range(1, max(NGRAM_LENGTHS) + 1):
         grams = grams << 8 | padded[length - 1 : length - 1 + len(data)]
         if length in NGRAM_LENGTHS:

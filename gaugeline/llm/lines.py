@@ -42,6 +42,8 @@ MIN_CHARS = 10
 # What is still crowded after these rounds is verified in tiles of that size.
 MAX_BUCKET = 2000
 SPLIT_ROUNDS = 3
+# For that, a long line counts as one line per so many bytes, but as an eighth of a bucket at most.
+_BYTES_PER_LINE = 4096
 
 
 class _Probe(NamedTuple):
@@ -62,30 +64,31 @@ def distinct_lines(
     """One row per distinct line that holds a word, at the first place where it occurs.
 
     A place is `doc_id`, `text_hash` and `line_no`, in that order and with null ids last. `copies`
-    counts the line's occurrences. `similar_to` is the earliest place, if there is an earlier one, of
-    a different line within `max_edits` edits, where both lines have `min_chars` code points.
+    counts the line's occurrences. `similar_to` is the earliest place, if there is an earlier one,
+    of a different line within `max_edits` edits, where both lines have `min_chars` code points.
     """
-    if not 0 <= max_edits <= MAX_LIMIT:
-        raise ValueError(f"max_edits must be from 0 to {MAX_LIMIT}")
-    texts = named_texts(docs)
     with scratch_tables(docs.sparkSession) as store:
-        lines = store(_keyed_lines(texts, max_edits, min_chars))
-        entries = lines.select("line_id", F.posexplode("keys").alias("probe", "bucket"))
-        entries = shared_buckets(entries.where("bucket IS NOT NULL"))
-        members = store(_with_texts(entries, lines, texts))
-        matches = map_buckets(
-            _bounded_buckets(members, max_edits, max_bucket, store),
-            lambda block: _earliest_matches(block, max_edits),
-            f"line_id bigint, similar_to {lines.schema['place'].dataType.simpleString()}",
-            order=["probe", "line_id"],
-            block_rows=4000,
-        )
-        earliest = matches.groupBy("line_id").agg(F.min("similar_to").alias("similar_to"))
-        similar_to = F.col("similar_to").dropFields("unnamed").alias("similar_to")
+        lines, links = _join(docs, max_edits, min_chars, max_bucket, store, only_earliest=True)
+        earliest = links.groupBy("line_id").agg(F.min("earlier").alias("earlier"))
+        similar_to = F.col("earlier").dropFields("unnamed").alias("similar_to")
         found = lines.join(earliest, "line_id", "left").select("place.*", "copies", similar_to)
         return materialize(found.drop("unnamed"))
 
 
+def similar_line_pairs(
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    *,
+    min_chars: int = MIN_CHARS,
+    max_bucket: int = MAX_BUCKET,
+) -> DataFrame:
+    """The whole join: the places `earlier` and `later` of every two similar `distinct_lines`."""
+    with scratch_tables(docs.sparkSession) as store:
+        _, links = _join(docs, max_edits, min_chars, max_bucket, store, only_earliest=False)
+        places = (F.col(name).dropFields("unnamed").alias(name) for name in ("earlier", "later"))
+        return materialize(links.select(*places).distinct())
+
+
 def remove_duplicate_lines(
     docs: DataFrame,
     max_edits: int = MAX_EDITS,
@@ -95,10 +98,10 @@ def remove_duplicate_lines(
 ) -> DataFrame:
     """Cut from `text` each line that equals an earlier line of the corpus or is similar to one.
 
-    Lines end at a line feed, and are judged on the input as in `distinct_lines`. Those without a word
-    always stay and are not counted. Of a document's `n_lines`, `n_exact` went as copies and `n_near`
-    as similar lines, to those of the documents `near_doc_ids`. Rows that agree in id and text are
-    one document: they do not take lines from each other. A text may end up empty.
+    Lines end at a line feed, and are judged on the input as in `distinct_lines`. Those without a
+    word always stay and are not counted. Of a document's `n_lines`, `n_exact` went as copies and
+    `n_near` as similar lines, to those of the documents `near_doc_ids`. Rows that agree in id and
+    text are one document: they do not take lines from each other. A text may end up empty.
     """
     lines = distinct_lines(docs, max_edits, min_chars=min_chars, max_bucket=max_bucket)
     verdicts = lines.groupBy(*DOCUMENT).agg(
@@ -109,9 +112,12 @@ def remove_duplicate_lines(
     rows = with_findings(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")), verdicts)
     blank = F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number))
     rows = rows.withColumn("lines", F.split(whole_text(), "\n"))
-    rows = rows.withColumns({"blank": F.array_compact(blank), "novel": F.coalesce("novel", F.array())})
+    rows = rows.withColumns(
+        {"blank": F.array_compact(blank), "novel": F.coalesce("novel", F.array())}
+    )
     kept = F.transform(F.sort_array(F.concat("novel", "blank")), lambda at: F.get("lines", at))
-    n_lines, n_near = (F.size("lines") - F.size("blank")).cast("long"), F.coalesce("n_near", F.lit(0))
+    n_lines = (F.size("lines") - F.size("blank")).cast("long")
+    n_near = F.coalesce("n_near", F.lit(0))
     return unpacked(
         rows,
         F.array_join(kept, "\n").alias("text"),
@@ -122,6 +128,30 @@ def remove_duplicate_lines(
     )
 
 
+def _join(
+    docs: DataFrame,
+    max_edits: int,
+    min_chars: int,
+    max_bucket: int,
+    store: Store,
+    *,
+    only_earliest: bool,
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines, and the links from each to the earlier lines that it is similar to."""
+    if not 0 <= max_edits <= MAX_LIMIT:
+        raise ValueError(f"max_edits must be from 0 to {MAX_LIMIT}")
+    texts = named_texts(docs)
+    lines = store(_keyed_lines(texts, max_edits, min_chars))
+    members = store(_with_texts(_shared_entries(lines, "line_id"), lines, texts))
+    place = lines.schema["place"].dataType.simpleString()
+    return lines, map_buckets(
+        _bounded_buckets(members, max_edits, max_bucket, store),
+        lambda block: _verified_links(block, max_edits, only_earliest),
+        f"line_id bigint, later {place}, earlier {place}",
+        order=["probe", "line_id"],
+    )
+
+
 def _probes(max_edits: int) -> list[_Probe]:
     """The multi-match-aware selection of substrings. The first `max_edits + 1` are the segments.
 
@@ -140,27 +170,32 @@ def _probes(max_edits: int) -> list[_Probe]:
 def _probe_bounds(length: Column, max_edits: int) -> Iterator[tuple[_Probe, Column, Column]]:
     """Where each probe's substring starts and stops in a line of this length."""
     for probe in _probes(max_edits):
-        start, stop = (
-            ((length - probe.shorter).cast("long") * edge / (max_edits + 1)).cast("int") + probe.shift
-            for edge in (probe.segment, probe.segment + 1)
-        )
-        yield probe, start, stop
+        indexed = (length - probe.shorter).cast("long")
+        edges = probe.segment, probe.segment + 1
+        start, stop = ((indexed * edge / (max_edits + 1)).cast("int") for edge in edges)
+        yield probe, start + probe.shift, stop + probe.shift
 
 
-def _with_keys(rows: DataFrame, text: str, scope: Column, max_edits: int, min_chars: int) -> DataFrame:
+def _with_keys(
+    rows: DataFrame, text: str, scope: Column, max_edits: int, min_chars: int
+) -> DataFrame:
     """Add `keys`: for each probe, the index entry that it looks up, or null if there is none."""
     length, keys = F.col("length"), []
     for probe, start, stop in _probe_bounds(length, max_edits):
         piece = F.substring(text, start + 1, stop - start)
         fits = (length - probe.shorter >= min_chars) & (start >= 0) & (stop <= length)
-        keys.append(F.when(fits, F.xxhash64(scope, length - probe.shorter, F.lit(probe.segment), piece)))
+        keys.append(
+            F.when(fits, F.xxhash64(scope, length - probe.shorter, F.lit(probe.segment), piece))
+        )
     return rows.withColumn("length", F.length(text)).withColumn("keys", F.array(*keys))
 
 
 def _keyed_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The distinct lines without their text, which is fetched later for the few that need it."""
     lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = _with_keys(lines.where(F.col("line").rlike(WORD)), "line", F.lit(0), max_edits, min_chars)
+    lines = _with_keys(
+        lines.where(F.col("line").rlike(WORD)), "line", F.lit(0), max_edits, min_chars
+    )
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT, "line_no")
     # Two hashes name a line, so that none collide even among trillions.
     names = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
@@ -170,6 +205,12 @@ def _keyed_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     ).select(F.monotonically_increasing_id().alias("line_id"), "place", "copies", "keys")
 
 
+def _shared_entries(keyed: DataFrame, name: str) -> DataFrame:
+    """The index entries and probes that meet another, each with only its row's `name`."""
+    entries = keyed.select(name, F.posexplode("keys").alias("probe", "bucket"))
+    return shared_buckets(entries.where("bucket IS NOT NULL"))
+
+
 def _with_texts(entries: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each entry's `place` and `line`, splitting each document that has some just once."""
     placed = entries.join(lines.select("line_id", "place"), "line_id")
@@ -182,20 +223,23 @@ def _with_texts(entries: DataFrame, lines: DataFrame, texts: DataFrame) -> DataF
     return rows.select(F.inline(filled)).distinct()
 
 
-def _bounded_buckets(members: DataFrame, max_edits: int, max_bucket: int, store: Store) -> DataFrame:
+def _bounded_buckets(
+    members: DataFrame, max_edits: int, max_bucket: int, store: Store
+) -> DataFrame:
     """Rearrange index entries into buckets of about `max_bucket` lines at most, losing no match."""
-    columns = members.columns
-    settled, crowded = split_crowded(members.withColumn("rest", F.col("line")), "line_id", max_bucket, store)
+    weight = F.least(F.ceil(F.octet_length("line") / _BYTES_PER_LINE), F.lit(-(-max_bucket // 8)))
+    load = F.sum(weight) / max_bucket
+    settled, crowded = split_crowded(members.withColumn("rest", F.col("line")), load > 1, store)
     parts = [settled]
     for _ in range(SPLIT_ROUNDS):
         if crowded is None:
             break
         finer = store(_partitioned_again(crowded, max_edits, store))
-        settled, crowded = split_crowded(finer, "line_id", max_bucket, store)
+        settled, crowded = split_crowded(finer, load > 1, store)
         parts.append(settled)
     if crowded is not None:
-        parts.append(_tiled(crowded, max_bucket))
-    return union_all(*(part.select(columns) for part in parts))
+        parts.append(_tiled(crowded, F.ceil(2 * load)))
+    return union_all(*(part.select(members.columns) for part in parts))
 
 
 def _partitioned_again(crowded: DataFrame, max_edits: int, store: Store) -> DataFrame:
@@ -205,30 +249,37 @@ def _partitioned_again(crowded: DataFrame, max_edits: int, store: Store) -> Data
     """
     bounds = [F.array(start, stop) for _, start, stop in _probe_bounds(F.length("rest"), max_edits)]
     shared = F.array(*bounds)[F.col("probe")]
-    rows = crowded.withColumn("rest", F.overlay("rest", F.lit(""), shared[0] + 1, shared[1] - shared[0]))
+    rows = crowded.withColumn(
+        "rest", F.overlay("rest", F.lit(""), shared[0] + 1, shared[1] - shared[0])
+    )
     rest, backwards = F.col("rest"), F.reverse("rest")
     prefix = _common_length(F.min(rest), F.max(rest))
-    suffix = F.least(_common_length(F.min(backwards), F.max(backwards)), F.min(F.length(rest)) - prefix)
+    suffix = F.least(
+        _common_length(F.min(backwards), F.max(backwards)), F.min(F.length(rest)) - prefix
+    )
     ends = store(rows.groupBy("bucket").agg(prefix.alias("prefix"), suffix.alias("suffix")))
     core = F.expr("substring(rest, prefix + 1, length(rest) - prefix - suffix)")
     rows = lookup_join(rows, ends, ["bucket"], spread_by=["line_id"]).withColumn("rest", core)
     rows = _with_keys(rows, "rest", F.col("bucket"), max_edits, 0)
     rows = store(rows.withColumn("member", F.monotonically_increasing_id()))
-    entries = rows.select("member", F.posexplode("keys").alias("probe", "bucket"))
-    entries = shared_buckets(entries.where("bucket IS NOT NULL"))
+    entries = _shared_entries(rows, "member")
     return entries.join(rows.drop("probe", "bucket"), "member").select(crowded.columns)
 
 
 def _common_length(least: Column, greatest: Column) -> Column:
     """The length of the prefix that two strings share, and with them all that sort in between."""
-    differs = F.zip_with(F.split(least, ""), F.split(greatest, ""), lambda a, b: ~a.eqNullSafe(b))
-    agreeing = F.array_position(F.array_append(differs, True), True) - 1
-    return F.least(agreeing.cast("int"), F.length(least))
+
+    def extend(known: Column, step: Column) -> Column:
+        longer = known + step
+        agree = (longer <= F.length(least)) & (F.left(least, longer) == F.left(greatest, longer))
+        return F.when(agree, longer).otherwise(known)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(31))]), F.lit(0), extend)
 
 
-def _tiled(crowded: DataFrame, max_bucket: int) -> DataFrame:
-    """Deal each bucket's lines into parts, and make a bucket of every two parts."""
-    parts = crowded.groupBy("bucket").agg(F.ceil(2 * F.count("*") / max_bucket).alias("parts"))
+def _tiled(crowded: DataFrame, count: Column) -> DataFrame:
+    """Deal each bucket's lines into `count` parts, and make a bucket of every two parts."""
+    parts = crowded.groupBy("bucket").agg(count.alias("parts"))
     rows = lookup_join(crowded, parts, ["bucket"], spread_by=["line_id"])
     rows = rows.withColumn("own", F.pmod(F.xxhash64("line_id"), F.col("parts")))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -236,19 +287,22 @@ def _tiled(crowded: DataFrame, max_bucket: int) -> DataFrame:
     return rows.where("own != other").withColumn("bucket", tile)
 
 
-def _earliest_matches(block: pa.RecordBatch, max_edits: int) -> tuple[pa.Array, pa.Array]:
-    """Verify the lines that meet an indexed segment; report only each line's earliest match."""
-    fields = [(field.name, "ascending") for field in block["place"].type]
-    by_place = pc.sort_indices(block["place"], sort_keys=fields).to_numpy()
+def _verified_links(block: pa.RecordBatch, max_edits: int, only_earliest: bool) -> tuple:
+    """Verify the lines that meet an indexed segment, for all their links or just the earliest."""
+    places, ids = block["place"], block["line_id"].to_numpy()
+    by_place = pc.sort_indices(places, [(field.name, "ascending") for field in places.type])
     ranks = np.argsort(by_place)
-    ids, earliest = block["line_id"].to_numpy(), ranks.copy()
+    earliest, links = ranks.copy(), [np.empty((2, 0), np.int64)]
     distance = BandedDistance(block["line"], max_edits)
     indexed = block["probe"].to_numpy() <= max_edits
     for left, right in pairs_in_runs(block["bucket"].to_numpy(), indexed):
-        early, late = np.where(ranks[left] < ranks[right], (left, right), (right, left))
-        open_pairs = (ids[early] != ids[late]) & (ranks[early] < earliest[late])
-        early, late = early[open_pairs], late[open_pairs]
-        close = distance.between(early, late) <= max_edits
-        np.minimum.at(earliest, late[close], ranks[early[close]])
+        early, late = pairs = np.where(ranks[left] < ranks[right], (left, right), (right, left))
+        pairs = pairs[:, (ids[early] != ids[late]) & (ranks[early] < earliest[late])]
+        early, late = close = pairs[:, distance.between(*pairs) <= max_edits]
+        if only_earliest:
+            np.minimum.at(earliest, late, ranks[early])
+        else:
+            links.append(close)
     matched = np.flatnonzero(earliest < ranks)
-    return ids[matched], block["place"].take(by_place[earliest[matched]])
+    early, late = np.hstack([*links, [np.argsort(ranks)[earliest[matched]], matched]])
+    return ids[late], places.take(late), places.take(early)

@@ -142,7 +142,7 @@ def _exponential_key(seed: int) -> Column:
 
 
 def _budget_ends(totals: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: its whole `epochs`, the slice in which the draw ends, and the `room` left there."""
+    """Per source: its whole `epochs`, the slice where the draw ends, and the `room` left there."""
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budgets = targets.select(
         F.struct("source").alias("origin"), "source_size", "target", epochs.alias("epochs")

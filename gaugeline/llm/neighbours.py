@@ -4,15 +4,15 @@ The index is an ordinary table with one row per distinct vector, so it can be sa
 task searches one shard for one block of queries, and the shards' results are then merged.
 
 Tables of vectors have `vec_id` and `embedding`. A row takes no part if its id is null, or if its
-vector is null, zero or has a null or non-finite component. Repeated rows count once, and vectors are
-compared only with those of their own length.
+vector is null, zero or has a null or non-finite component. Repeated rows count once, and vectors
+are compared only with those of their own length.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import is_finite
@@ -24,12 +24,15 @@ from gaugeline.session import materialize, shuffle_partitions
 
 NEIGHBOURS = 20
 SHARD_VECTORS = 10_000
-BLOCK_QUERIES = 4_000
+BLOCK_QUERIES = 10_000
 DEGREE = 16
 BUILD_BEAM = 64
 SEARCH_BEAM = 160
 
-_INDEX = "shard bigint, node int, degree int, ids array<bigint>, embedding array<double>, links array<int>"
+_INDEX = (
+    "shard bigint, node int, degree int, ids array<bigint>, embedding array<double>, "
+    "links array<int>"
+)
 _HITS = "query_id bigint, query_hash bigint, vec_id bigint, score double"
 _QUERIES_AT_ONCE = 256
 
@@ -44,8 +47,8 @@ def build_index(
 ) -> DataFrame:
     """Index all vectors, for searches of up to `max_neighbours` results.
 
-    Copies of a vector share one `node`. It lists as many of their least `ids` as any such search can
-    return, and `links` is its flat array of neighbours in all layers.
+    Copies of a vector share one `node`. It lists as many of their least `ids` as any such search
+    can return, and `links` is its flat array of neighbours in all layers.
     """
     fields = arrow_schema(_INDEX)
 
@@ -61,7 +64,9 @@ def build_index(
     rank = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     least = _usable(vectors).withColumn("rank", rank).where(F.col("rank") <= max_neighbours + 1)
     with scratch_tables(vectors.sparkSession) as store:
-        nodes = store(least.groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")))
+        nodes = store(
+            least.groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
+        )
         shards = _pieces(nodes.count(), shard_vectors)
         dealt = nodes.withColumns(
             {
@@ -95,8 +100,12 @@ def search_index(
         shard = shard.sort_by("node").combine_chunks()
         vectors, links = _matrix(shard), shard["links"].chunk(0).flatten().to_numpy()
         graph = SmallWorld.from_flat(vectors, shard["degree"][0].as_py(), links)
-        parts = (block.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(block), _QUERIES_AT_ONCE))
-        hits = (_hits(graph, vectors, shard["ids"].chunk(0), part, neighbours, beam) for part in parts)
+        parts = (
+            block.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(block), _QUERIES_AT_ONCE)
+        )
+        hits = (
+            _hits(graph, vectors, shard["ids"].chunk(0), part, neighbours, beam) for part in parts
+        )
         return pa.concat_tables(pa.table(columns, schema=fields) for columns in hits)
 
     asked = materialize(_usable(queries).withColumn("query_hash", F.xxhash64("embedding")))
@@ -109,7 +118,9 @@ def search_index(
     key = "shard", "length", "block"
     hits = _grouped(graphs, *key).cogroup(_grouped(probes, *key)).applyInArrow(search, _HITS)
     by_nearness = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(by_nearness).alias("rank"), "vec_id", "score")
+    ranked = hits.select(
+        "query_id", F.row_number().over(by_nearness).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= neighbours)
 
 
@@ -130,7 +141,12 @@ def _hits(
     askers = rows[finds[order]]
     best = np.arange(len(order)) - np.searchsorted(askers, askers) < count
     order, askers = order[best], askers[best]
-    return [query_ids[askers], block["query_hash"].to_numpy()[askers], hit_ids[order], scores[finds[order]]]
+    return [
+        query_ids[askers],
+        block["query_hash"].to_numpy()[askers],
+        hit_ids[order],
+        scores[finds[order]],
+    ]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -140,7 +156,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & nonzero).distinct()
 
 
-def _grouped(rows: DataFrame, *key: str):
+def _grouped(rows: DataFrame, *key: str) -> GroupedData:
     """These groups are few bytes but much work, so Spark must not merge their partitions."""
     return rows.repartition(4 * shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
 

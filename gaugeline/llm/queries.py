@@ -1,4 +1,4 @@
-"""Each corpus operator as a named query: applied to a folder's whole table, with a compact result."""
+"""Each corpus operator as a named query: applied to a whole table, with a compact result."""
 
 from __future__ import annotations
 
@@ -41,8 +41,8 @@ def scored_for_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its source pass the rules."""
-    measured = measure_quality(DOCUMENTS.read(spark, data_dir)).select("doc_id", "source", *MEASURES)
-    return apply_host_rules(measured).select(
+    measured = measure_quality(DOCUMENTS.read(spark, data_dir))
+    return apply_host_rules(measured.select("doc_id", "source", *MEASURES)).select(
         "doc_id", *MEASURES, "base_failed", "kept", "host_rejected", "host_rate"
     )
 
@@ -108,7 +108,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = DOCUMENTS.read(spark, data_dir)
     identified = identify_languages(docs, fit_language_model(docs.where(~is_held_out())))
     counted = F.size("lang_shares").alias("n_languages")
-    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", counted)
+    return identified.select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", counted
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

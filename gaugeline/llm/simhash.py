@@ -6,6 +6,7 @@ Each table keys the fingerprints by the bits under one mask. The masks are built
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import count, islice, repeat
 
@@ -50,11 +51,12 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 def covering_masks(max_distance: int, seed: int = 0) -> list[int]:
     """Signed 64-bit masks such that any `max_distance` bits are all outside at least one.
 
-    Each bit is given a vector of `max_distance + 1` binary digits, and mask `v` holds the bits whose
-    vector has an odd product with `v`. So few vectors always have a common orthogonal `v`.
+    Each bit is given a vector of `max_distance + 1` binary digits, and mask `v` holds the bits
+    whose vector has an odd product with `v`. So few vectors always have a common orthogonal `v`.
     """
     vectors = range(1, 2 ** (max_distance + 1))
-    dealt = random.Random(seed).sample(vectors, _BITS, counts=[-(-_BITS // len(vectors))] * len(vectors))
+    evenly = [math.ceil(_BITS / len(vectors))] * len(vectors)
+    dealt = random.Random(seed).sample(vectors, _BITS, counts=evenly)
     return [_as_long([(own & v).bit_count() % 2 for own in dealt]) for v in vectors]
 
 
@@ -66,7 +68,9 @@ def near_duplicate_groups(
     Texts without words are linked like any others. A row with a null id joins and links groups, but
     names none, so a group of only such rows has a null `component_id`.
     """
-    rows = packed(fingerprinted, fingerprint=F.col("fingerprint"), rank=F.col("doc_id").cast("long"))
+    rows = packed(
+        fingerprinted, fingerprint=F.col("fingerprint"), rank=F.col("doc_id").cast("long")
+    )
     grouped = _with_least_rank(materialize(rows), max_distance, max_bucket)
     return unpacked(grouped, F.col("least").alias("component_id"))
 
@@ -110,7 +114,7 @@ def _links(fingerprints: DataFrame, max_distance: int, max_bucket: int, store: S
         tables = pending.withColumn("mask", F.explode(F.lit(covering_masks(max_distance, level))))
         key = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
         members = store(shared_buckets(tables.select(key.alias("bucket"), "fingerprint")))
-        fitting, pending = split_crowded(members, "fingerprint", max_bucket, store)
+        fitting, pending = split_crowded(members, F.count("*") > max_bucket, store)
         settled.append(fitting)
         if pending is None:
             break
@@ -119,7 +123,6 @@ def _links(fingerprints: DataFrame, max_distance: int, max_bucket: int, store: S
         lambda block: _spanning_stars(block, max_distance),
         "node bigint, root bigint",
         order=["fingerprint"],
-        block_rows=100_000,
     )
 
 

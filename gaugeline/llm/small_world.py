@@ -1,15 +1,15 @@
 """One shard's hierarchical navigable small-world graph (Malkov and Yashunin, TPAMI 2018).
 
 Nodes are numbered in a random order, and each layer holds the first `1 / degree` of the nodes below
-it. So node 0 is the entry point, and a layer is just a matrix of neighbours, padded with -1. Searches
-and insertions advance many vectors in step, which lets NumPy do the work.
+it. So node 0 is the entry point, and a layer is just a matrix of neighbours, padded with -1.
+Searches and insertions advance many vectors in step, which lets NumPy do the work.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from gaugeline.llm.arrays import ranges, run_offsets
+from gaugeline.llm.arrays import run_offsets
 
 _AT_ONCE = 256
 
@@ -45,7 +45,7 @@ class SmallWorld:
         return graph
 
     def flat_neighbours(self) -> tuple[np.ndarray, np.ndarray]:
-        """Offsets and values of one array per node: its neighbours in each layer, the lowest first."""
+        """Offsets and values of one array per node: its neighbours in each layer, bottom up."""
         offsets, all_places = self._flat_places()
         neighbours = np.empty(offsets[-1], np.int32)
         for layer, places in zip(self._layers, all_places):
@@ -64,7 +64,9 @@ class SmallWorld:
         vectors, found = self._vectors[nodes], np.zeros((len(nodes), 1), np.int32)
         for layer in reversed(self._layers):
             joining = nodes[nodes < len(layer)]
-            found, scores = self._search_layer(layer, vectors, found, beam if len(joining) else self._degree)
+            found, scores = self._search_layer(
+                layer, vectors, found, beam if len(joining) else self._degree
+            )
             if count := len(joining):
                 # Nodes of one batch cannot find each other in the graph yet.
                 mutual = vectors[:count] @ vectors[:count].T
@@ -114,7 +116,7 @@ class SmallWorld:
         runs = run_offsets(targets)
         owners, sizes = targets[runs[:-1]], np.diff(runs)
         offers = np.full((len(owners), sizes.max(initial=0)), -1, np.int32)
-        offers[np.repeat(np.arange(len(owners)), sizes), ranges(np.zeros_like(sizes), sizes)] = sources
+        offers[np.arange(offers.shape[1]) < sizes[:, None]] = sources
         # Owners with as many offers choose together, so that little of the work is on padding.
         by_size = np.argsort(sizes, kind="stable")
         for some in np.split(by_size, np.arange(_AT_ONCE, len(by_size), _AT_ONCE)):
@@ -127,7 +129,7 @@ class SmallWorld:
     def _select(
         self, nodes: np.ndarray, candidates: np.ndarray, scores: np.ndarray, width: int
     ) -> np.ndarray:
-        """Prefer diverse neighbours: those at a smaller angle to the node than to any chosen before.
+        """Prefer diverse neighbours: at a smaller angle to the node than to any chosen before.
 
         The candidates come nearest first. Those passed over fill the places that remain.
         """
@@ -136,7 +138,8 @@ class SmallWorld:
         shadows = directions @ directions.transpose(0, 2, 1) > to_node.transpose(0, 2, 1)
         passed_over = np.isneginf(scores)
         for place in range(candidates.shape[1] - 1):
-            passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~passed_over[:, place, None]
+            is_chosen = ~passed_over[:, place, None]
+            passed_over[:, place + 1 :] |= is_chosen & shadows[:, place, place + 1 :]
         preference = np.where(np.isneginf(scores), -np.inf, -1.0 * passed_over)
         return _best(candidates, preference, width)[0]
 

@@ -1,9 +1,10 @@
 """Removing every copy of long repeated byte strings, with suffix arrays that are built blockwise.
 
 Spark deals the corpus out in blocks of excerpts, such that all copies of a string meet in one block
-(see `excerpts`). Each block's suffix array is built as by Kärkkäinen (TCS 2007): splitters divide the
-suffixes into buckets, and one bucket is sorted at a time. No comparison reads more than `PERIOD`
-bytes, because longer ties are resolved by the precomputed ranks of a difference-cover sample.
+(see `excerpts`). Each block's suffix array is built as by Kärkkäinen (TCS 2007): splitters divide
+the suffixes into buckets, and one bucket is sorted at a time. No comparison reads more than
+`PERIOD` bytes, because longer ties are resolved by the precomputed ranks of a difference-cover
+sample.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ class BlockwiseSuffixSorter:
         return np.ndarray(count, f"S{length}", self._text, strides=1)[suffixes]
 
     def _rank_sample(self) -> np.ndarray:
-        """Name the sampled suffixes by their first period, then double the depth until all differ."""
+        """Name the sampled suffixes by their first period; double the depth until all differ."""
         positions = np.add.outer(np.arange(self._periods) * PERIOD, COVER).ravel()
         heads = self.prefixes(positions, PERIOD)
         tied = np.argsort(heads)
@@ -136,7 +137,6 @@ def repeated_strings(
             lambda block: _repeated_ranges(block, min_bytes),
             "digest binary, start int, stop int",
             order=["digest"],
-            block_rows=2000,
         )
         return materialize(occurrences(excerpts, repeats))
 
@@ -163,7 +163,8 @@ def _repeated_ranges(block: pa.RecordBatch, window: int) -> tuple:
     copies = np.repeat(np.minimum(block["copies"].to_numpy(), 2).astype(np.uint8), lengths)
     sorter = BlockwiseSuffixSorter(text)
     repeated = np.zeros(len(text), bool)
-    for bucket in sorter.sorted_buckets(ranges(offsets[:-1], lengths - window + 1), BUCKET_SUFFIXES):
+    suffixes = ranges(offsets[:-1], lengths - window + 1)
+    for bucket in sorter.sorted_buckets(suffixes, BUCKET_SUFFIXES):
         strings = np.cumsum(run_heads(sorter.prefixes(bucket, window)))
         repeated[bucket] = np.bincount(strings, copies[bucket])[strings] > 1
     # No window starts in an excerpt's last bytes, so a run never spans two excerpts.
@@ -179,6 +180,8 @@ def _cut_bytes(texts: pa.Array, spans: pa.Array) -> tuple[list, list, list]:
     for text, runs in zip(texts.to_pylist(), removed):
         bounds = [0, *(bound for run in runs for bound in run), len(text)]
         pieces = [text[start:stop] for start, stop in zip(bounds[::2], bounds[1::2])]
-        readable.append("".join(piece.decode(errors="ignore") for piece in pieces) if runs else text)
+        readable.append(
+            "".join(piece.decode(errors="ignore") for piece in pieces) if runs else text
+        )
         kept.append(b"".join(pieces))
     return readable, kept, removed

@@ -62,8 +62,8 @@ def repeated_passages(
 ) -> DataFrame:
     """Stretches of words `(start, stop)` that together cover every window that occurs twice.
 
-    A row names the document by `doc_id` and `text_hash`. `first_doc_id` is the least id that has the
-    stretch's windows. A long repeat comes as several overlapping stretches.
+    A row names the document by `doc_id` and `text_hash`. `first_doc_id` is the least id that has
+    the stretch's windows. A long repeat comes as several overlapping stretches.
     """
     anchoring = Anchoring(WordSymbols, min_words, min(SHORTEST_PREFIX, -(-min_words // 4)))
     with scratch_tables(docs.sparkSession) as store:
@@ -76,7 +76,6 @@ def repeated_passages(
             lambda block: _deep_repeats(block, min_words),
             "digest binary, start int, stop int, first_doc_id bigint",
             order=["digest"],
-            block_rows=4000,
         )
         return materialize(occurrences(excerpts, repeats))
 
@@ -99,8 +98,8 @@ def remove_repeated_passages(
 def _deep_repeats(block: pa.RecordBatch, window: int) -> tuple:
     """For each excerpt, the runs of repeated windows that have the same first document.
 
-    Take the window that starts `reach` words before a leaf's suffix. Two leaves have the same one if
-    they lie under one node of depth `window - reach`, and agree for `reach` words to the left.
+    Take the window that starts `reach` words before a leaf's suffix. Two leaves have the same one
+    if they lie under one node of depth `window - reach`, and agree for `reach` words to the left.
     """
     words = split_words(block["body"].cast(pa.string()))
     lead = block["lead"].to_numpy()

@@ -153,7 +153,9 @@ def _candidates(examples: DataFrame, base_rate: float) -> pa.Table:
     tallies = examples.mapInArrow(tally, ", ".join(["term string", *(f"{n} int" for n in names)]))
     totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
     excess = F.col("toxic_uses") - F.col("clean_uses")
-    telling = totals.where((excess > 0) & (F.col("toxic") * -F.log(F.lit(base_rate)) >= MIN_SUPPORT))
+    telling = totals.where(
+        (excess > 0) & (F.col("toxic") * -F.log(F.lit(base_rate)) >= MIN_SUPPORT)
+    )
     # Of terms that tie, the narrowest comes first.
     narrow_first = F.col("term").endswith("*"), F.desc(F.length("term")), "term"
     return telling.orderBy(excess.desc(), *narrow_first).limit(MAX_CANDIDATES).toArrow()

@@ -38,11 +38,12 @@ def words_of(text: str | None) -> list[str]:
 
 
 def odd_texts() -> list[tuple[int | None, str | None]]:
-    """Ids and texts with every kind of copy, and every kind of row that an operator must survive."""
+    """Ids and texts with every kind of copy, and every odd row that an operator must survive."""
     rng = random.Random(1)
     passage, footer, twin = prose(rng, 90), prose(rng, 9), prose(rng, 120, "south")
     texts = [
-        f"{prose(rng, rng.randint(0, 80))} {passage} {prose(rng, 20)}\n{mistyped(rng, footer, n % 4)}"
+        f"{prose(rng, rng.randint(0, 80))} {passage} {prose(rng, 20)}\n"
+        + mistyped(rng, footer, n % 4)
         for n in range(12)
     ]
     texts += ["\n".join(prose(rng, 25, name) for _ in range(4)) for name in [*SYLLABLES] * 8]

@@ -1,6 +1,7 @@
 """The edit-distance join of lines against comparing every pair."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from xxhash import xxh64_digest
 
 from gaugeline.llm import lines
 from gaugeline.llm.edit_distance import BandedDistance
-from gaugeline.llm.lines import MIN_CHARS, distinct_lines, remove_duplicate_lines
+from gaugeline.llm.lines import distinct_lines, remove_duplicate_lines, similar_line_pairs
 from gaugeline.llm.queries import deduplicated_lines
 from tests.compare import assert_same_rows
 from tests.llm.made_up import mistyped, odd_texts, prose, text_table, words_of
@@ -60,7 +61,9 @@ def deduplicated_by_loop(rows, max_edits, min_chars):
 @pytest.mark.parametrize("limit", [0, 1, 2, 3, 5])
 def test_banded_distance_is_exact_up_to_its_limit(limit):
     rng = random.Random(limit)
-    bases = ["".join(rng.choices("xé", k=rng.choice([0, 1, 3, 9, 63, 64, 130]))) for _ in range(300)]
+    bases = [
+        "".join(rng.choices("xé", k=rng.choice([0, 1, 3, 9, 63, 64, 130]))) for _ in range(300)
+    ]
     bases += [prose(rng, rng.randint(1, 60)) for _ in range(200)] + ["x" * 200] * 50
     strings = [mistyped(rng, base, rng.randint(0, limit + 1)) for base in bases for _ in range(2)]
     left = np.arange(len(strings) - 1)
@@ -69,7 +72,7 @@ def test_banded_distance_is_exact_up_to_its_limit(limit):
 
 
 def test_odd_corpus_matches_a_loop(spark, odd_corpus):
-    expected = deduplicated_by_loop(odd_texts(), 2, MIN_CHARS)
+    expected = deduplicated_by_loop(odd_texts(), 2, lines.MIN_CHARS)
     assert sum(row[3] for row in expected) > 3
     assert_same_rows(deduplicated_lines(spark, odd_corpus), expected)
 
@@ -90,6 +93,15 @@ def test_crowded_and_tiny_lines_lose_no_match(spark, max_edits, min_chars, max_b
     assert_same_rows(result.select(*columns), deduplicated_by_loop(rows, max_edits, min_chars))
 
 
+def test_the_join_has_every_pair_also_of_very_long_lines(spark):
+    rng = random.Random(16)
+    made = [mistyped(rng, base, 2) for base in (prose(rng, 5), prose(rng, 3000)) for _ in range(15)]
+    rows = list(enumerate(dict.fromkeys(made)))
+    pairs = similar_line_pairs(text_table(spark, rows)).select("earlier.doc_id", "later.doc_id")
+    close = [(a, b) for a, b in combinations(rows, 2) if distance_by_recursion(a[1], b[1], 2) <= 2]
+    assert sorted(pairs.collect()) == [(a[0], b[0]) for a, b in close] != []
+
+
 def test_lines_of_one_template_are_not_compared_all_with_all(spark, monkeypatch):
     rng, sizes, map_buckets = random.Random(4), [], lines.map_buckets
 
@@ -98,7 +110,10 @@ def test_lines_of_one_template_are_not_compared_all_with_all(spark, monkeypatch)
         return map_buckets(members, *arguments, **options)
 
     monkeypatch.setattr(lines, "map_buckets", measuring)
-    rows = [(n, f"all rights reserved, notice {rng.getrandbits(60):015x}, see terms") for n in range(3000)]
+    rows = [
+        (n, f"all rights reserved, notice {rng.getrandbits(60):015x}, see terms")
+        for n in range(3000)
+    ]
     found = distinct_lines(text_table(spark, [*rows, (3000, rows[7][1] + "!")]), max_bucket=100)
     assert [row.similar_to.doc_id for row in found.where("similar_to IS NOT NULL").collect()] == [7]
     assert max(sizes) <= 100 and sum(size**2 for size in sizes) < 10 * len(rows)

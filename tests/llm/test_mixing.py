@@ -51,7 +51,9 @@ def test_odd_corpus_meets_its_targets(spark, odd_corpus):
 
 def test_many_sources_and_a_dominant_one_under_any_partitioning(spark, configure):
     source = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 > 0 THEN string(id * id % 397) END"
-    docs = described(spark, 6000, source, "if(id % 7 = 0, NULL, id % 5)", "id % 40 * sign(id % 397)")
+    docs = described(
+        spark, 6000, source, "if(id % 7 = 0, NULL, id % 5)", "id % 40 * sign(id % 397)"
+    )
 
     def plan(rows):
         return plan_mix(rows, cyclic_weights([3, 1, 2]), total_share=1.5)

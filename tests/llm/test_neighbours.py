@@ -17,7 +17,9 @@ from tests.llm.made_up import write_corpus
 
 def nearest_by_loop(rows, is_query, count=20):
     for query_id, query in filter(lambda row: is_query(row[0]), rows):
-        scored = [(-float(np.cumsum(np.multiply(query, v))[-1]), i) for i, v in rows if i != query_id]
+        scored = [
+            (-float(np.cumsum(np.multiply(query, v))[-1]), i) for i, v in rows if i != query_id
+        ]
         for rank, (score, vec_id) in enumerate(sorted(scored)[:count], 1):
             yield query_id, rank, vec_id, -score
 
@@ -49,7 +51,9 @@ def test_shards_and_blocks_of_a_saved_index_are_merged(spark):
 
 
 def test_odd_vectors_ties_and_too_few_candidates(spark, tmp_path):
-    usable = [(0, [1.0, 0.0]), (-20, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-1e30, 1e-30]), (5, [0.0, 1.0])]
+    usable = [
+        (0, [1.0, 0.0]), (-20, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-1e30, 1e-30]), (5, [0.0, 1.0])
+    ]
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [*usable, usable[0], (None, [9.0, 9.0]), *((20 * n, v) for n, v in enumerate(broken, 1))]
     result = nearest_embeddings(spark, write_corpus(tmp_path, embeddings=rows))

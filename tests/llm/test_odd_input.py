@@ -17,7 +17,9 @@ from gaugeline.llm.tables import DOCUMENTS
 from tests.llm.made_up import odd_texts
 
 # Names that the operators use for their own working columns, and some of their outputs.
-WORKING = ["row", "bucket", "words", "lines", "host", "key", "rank", "spans", "_work0", "_salt", "a.b"]
+WORKING = [
+    "row", "bucket", "words", "lines", "host", "key", "rank", "spans", "_work0", "_salt", "a.b"
+]
 OUTPUTS = ["Score", "kept", "removed", "size", "n_lines", "fingerprint", "token_ids"]
 
 OPERATORS = {
@@ -34,7 +36,9 @@ OPERATORS = {
 
 
 def with_clashing_columns(rows):
-    return rows.withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in WORKING + OUTPUTS})
+    return rows.withColumns(
+        {name: F.create_map(F.lit(name), F.lit(1)) for name in WORKING + OUTPUTS}
+    )
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -50,7 +54,9 @@ def test_clashing_columns_pass_through_or_are_replaced(spark, odd_corpus, name):
 
 
 def test_vectors_with_clashing_columns(spark):
-    vectors = spark.range(3).selectExpr("id AS vec_id", "array(1F, float(id)) AS embedding", "1 AS ids")
+    vectors = spark.range(3).selectExpr(
+        "id AS vec_id", "array(1F, float(id)) AS embedding", "1 AS ids"
+    )
     vectors = with_clashing_columns(vectors)
     assert search_index(build_index(vectors), vectors).count() == 6
 

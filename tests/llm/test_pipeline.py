@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     assert set(texts) - set(clean) == set(range(1000, 1200, 10))
     assert clean.total() == len(rows) - 20 + len(odd_documents()) and cut == clean
-    assert [(r.text, r.n_chars) for r in results[1] if r.doc_id == 2001] == [(own_line, len(own_line))]
+    (shortened,) = (row for row in results[1] if row.doc_id == 2001)
+    assert (shortened.text, shortened.n_chars) == (own_line, len(own_line))
     assert set(texts) & set(cut) - set(unique) == {2002} and unique[500] == 1
     assert set(mixed) <= set(unique) and max(mixed[n] for n in texts) == 2
     assert encoded == mixed and all(row.n_tokens == len(row.token_ids) for row in results[4])

@@ -28,7 +28,8 @@ def measures_by_loop(text):
     covered = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * len(covered) > 50 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered), failed
+    copied_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, copied_lines, len(covered), failed
 
 
 def test_measures_match_a_loop(spark, odd_corpus):
@@ -45,7 +46,8 @@ def test_a_bad_record_condemns_a_large_host_but_not_a_tiny_one(spark):
         return [(url, prose(rng, 60) + " $" * 20 * (n < bad)) for n in range(good + bad)]
 
     rows = [page for n in range(20) for page in pages(f"http://site{n}.example/", 19, 1)]
-    rows += pages("https://WWW.spam.example/a", 10, 150) + pages("http://m.spam.example:80/", 10, 150)
+    rows += pages("https://WWW.spam.example/a", 10, 150)
+    rows += pages("http://m.spam.example:80/", 10, 150)
     rows += pages("http://tiny.example/", 0, 1) + pages(None, 0, 60) + pages("not a url", 1, 0)
     docs = literal_table(spark, rows, "url string, text string").withColumn("doc_id", F.lit(1))
     judged = apply_host_rules(measure_quality(docs), domain_of("url"))

@@ -47,10 +47,11 @@ def tangled_texts(alphabet, glue):
     """Short texts over so few symbols that repeats overlap in every way."""
     rng = random.Random(6)
     stock = rng.choices(alphabet, k=30)
-    return [
-        (n // 2, glue.join(rng.choices(alphabet, k=n % 25) + stock[n % 7 :] * (n % 3) + rng.choices(alphabet, k=9)))
+    texts = (
+        rng.choices(alphabet, k=n % 25) + stock[n % 7 :] * (n % 3) + rng.choices(alphabet, k=9)
         for n in range(120)
-    ]
+    )
+    return [(n // 2, glue.join(symbols)) for n, symbols in enumerate(texts)]
 
 
 def test_the_cover_has_every_difference():
@@ -108,7 +109,9 @@ def test_passages_survive_longer_prefixes(spark, length):
 def test_a_passage_in_every_document_leaves_no_large_group(spark):
     rng = random.Random(7)
     passage = prose(rng, 30)
-    docs = text_table(spark, [(n, f"{prose(rng, 30)} {passage} {prose(rng, 30)}") for n in range(300)])
+    docs = text_table(
+        spark, [(n, f"{prose(rng, 30)} {passage} {prose(rng, 30)}") for n in range(300)]
+    )
     excerpts = shared_excerpts(docs, Anchoring(WordSymbols, 20, 5), 25, stored)
     leaves = excerpts.select("bucket", "digest").distinct().groupBy("bucket").count()
     assert leaves.groupBy().max("count").first()[0] <= 25

@@ -27,7 +27,8 @@ def fingerprint_by_loop(text):
 def components_by_loop(ids, fingerprints):
     groups = list(range(len(ids)))
     for a, b in combinations(range(len(ids)), 2):
-        if groups[a] != groups[b] and ((fingerprints[a] ^ fingerprints[b]) % 2**64).bit_count() <= 4:
+        differing = (fingerprints[a] ^ fingerprints[b]) % 2**64
+        if groups[a] != groups[b] and differing.bit_count() <= 4:
             groups = [groups[a] if group == groups[b] else group for group in groups]
     named = [(doc_id, group) for doc_id, group in zip(ids, groups) if doc_id is not None]
     return groups, [min((i for i, g in named if g == group), default=None) for group in groups]
@@ -35,7 +36,9 @@ def components_by_loop(ids, fingerprints):
 
 @pytest.mark.parametrize(("distance", "seed"), [(0, 0), (1, 0), (3, 1), (4, 0)])
 def test_some_mask_avoids_any_set_of_differing_bits(distance, seed):
-    differences = np.array(list(map(sum, combinations([1 << n for n in range(64)], distance))), "u8")
+    differences = np.array(
+        list(map(sum, combinations([1 << n for n in range(64)], distance))), "u8"
+    )
     masks = np.array(covering_masks(distance, seed)).view("u8")
     assert np.logical_or.reduce([differences & mask == 0 for mask in masks]).all()
     assert np.bitwise_count(masks).min() >= 26
@@ -56,7 +59,9 @@ def test_chains_and_crowded_buckets_lose_no_link(spark):
     rng = random.Random(5)
     chain = [rng.getrandbits(63)]
     for _ in range(60):
-        chain.append(chain[-1] ^ sum(1 << bit for bit in rng.sample(range(63), rng.choice([4, 4, 5]))))
+        chain.append(
+            chain[-1] ^ sum(1 << bit for bit in rng.sample(range(63), rng.choice([4, 4, 5])))
+        )
     crowd = [-1 - sum(1 << bit for bit in rng.sample(range(16), 8)) for _ in range(40)]
     fingerprints = chain + crowd + [chain[30]] * 400
     ids = rng.sample(range(10_000), len(fingerprints))

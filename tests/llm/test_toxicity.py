@@ -52,9 +52,12 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
 def test_disguised_insults_count_also_at_the_end_of_a_long_text(spark, model):
     assert set(model.terms) == set(INSULTS)
     long = prose(random.Random(12), 20_000)
-    toxic, clean = [f"{long} {word} kor {word}" for word in DISGUISES], [long, None, "", "!" * 500, "a " * 500]
+    toxic = [f"{long} {word} kor {word}" for word in DISGUISES]
+    clean = [long, None, "", "!" * 500, "a " * 500]
     scored = score_toxicity(text_table(spark, list(enumerate(toxic + clean))), model)
-    verdicts = [row.predicted for row in scored.select("doc_id", "predicted").sort("doc_id").collect()]
+    verdicts = [
+        row.predicted for row in scored.select("doc_id", "predicted").sort("doc_id").collect()
+    ]
     assert verdicts == [1] * len(toxic) + [0] * len(clean)
 
 
