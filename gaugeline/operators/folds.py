@@ -58,7 +58,7 @@ class Fold(ABC):
         """
 
     def advance_batch(self, states: list, spans: Sequence[slice], *arrays: pa.Array) -> Step:
-        """`advance` each span of a batch from its own state, and return the last one's new state."""
+        """`advance` each span of a batch from its own state; return the last one's new state."""
         columns = list(map(to_list, arrays))
         steps = [
             self.advance(state, *(column[span] for column in columns))
@@ -143,7 +143,7 @@ def _starts_by_trial(timeline: Timeline, fold: Fold) -> States:
 
 
 class _Relay:
-    """One key's slices. A slice is settled once it has started where its settled predecessor ends."""
+    """One key's slices. Each is settled once it has started where a settled predecessor ends."""
 
     def __init__(self, names: list[tuple], starts: States, ends: States) -> None:
         self._open, self._starts, self._ends = list(pairwise(names)), starts, ends
@@ -173,7 +173,7 @@ def _guessed_starts(large: Timeline, fold: Fold) -> States:
     group = (*large.key, SLICE)
     lasts = latest_per_key(large.sliced, (*group, fold.kind), large.order)
     rows = defaultdict(list)
-    for batch in lasts.repartition(1).sortWithinPartitions(*group, *large.order).toArrow().to_batches():
+    for batch in lasts.sort(*group, *large.order).toArrow().to_batches():
         for name, columns in stretches(batch, group, [fold.kind, *fold.reads]):
             rows[name] += zip(*columns)
     starts = {}

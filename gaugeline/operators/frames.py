@@ -33,5 +33,5 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFr
 
 
 def broadcast_if_few(hashes: DataFrame) -> DataFrame:
-    """Count a narrow table of hashes, and mark it for broadcast if it is short. Else joins shuffle."""
+    """Count a narrow table of hashes; mark it for broadcast if it is short. Else joins shuffle."""
     return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_HASHES else hashes

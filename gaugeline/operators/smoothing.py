@@ -113,7 +113,7 @@ class _HalvingValues(SummableFold):
 
 
 class _HalvingSummary(NamedTuple):
-    """A slice's first times leave one of two neighbouring results; `ends` has the outcome of both."""
+    """A slice's first times leave one of two neighbouring results; `ends` follows both."""
 
     times: list[int]
     ends: dict[int, int]
@@ -129,7 +129,9 @@ class Halving(SummableFold):
         self.adds = f"smooth_ms bigint, {self._values.adds}"
 
     def advance(self, state: _Pair | None, times: list[int], values: list[float]) -> Step:
-        return self.advance_batch([state], [slice(0, len(times))], pa.array(times), pa.array(values))
+        return self.advance_batch(
+            [state], [slice(0, len(times))], pa.array(times), pa.array(values)
+        )
 
     def advance_batch(
         self, states: list, spans: Sequence[slice], times: pa.Array, values: pa.Array
@@ -156,7 +158,8 @@ class Halving(SummableFold):
     def skip(self, state: _Pair | None, summary: _HalvingSummary) -> _Pair:
         time, value = state or (summary.times[0], None)
         time = _time_after(time, summary.times)
-        return summary.ends[time] if summary.ends else time, self._values.skip(value, summary.values)
+        time = summary.ends[time] if summary.ends else time
+        return time, self._values.skip(value, summary.values)
 
 
 class _Forecasting(SummableFold):

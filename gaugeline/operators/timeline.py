@@ -65,7 +65,8 @@ class Timeline:
         # The keys' values add nothing to their hashes, except that a Parquet scan can skip by them.
         for place, name in enumerate(plain, len(order)):
             values = {each.sample[0][place] for each in large}
-            is_split &= F.col(name).isin(values - {None}) | (F.col(name).isNull() & (None in values))
+            is_listed = F.col(name).isin(values - {None})
+            is_split &= is_listed | F.col(name).isNull() if None in values else is_listed
         return cls(_number_slices(df, key, order, cuts), tuple(key), tuple(order), is_split)
 
     @property

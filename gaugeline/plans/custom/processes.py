@@ -100,8 +100,9 @@ def publish_silence_alarms(
         if pending:
             context.cancel_timer(pending["due_ms"])
         if reading.celsius > context.state.get("threshold", math.inf):
-            context.state["pending"] = {"seq": reading.seq, "due_ms": reading.event_ms + patience_ms}
-            context.set_timer(reading.event_ms + patience_ms)
+            due_ms = reading.event_ms + patience_ms
+            context.state["pending"] = {"seq": reading.seq, "due_ms": due_ms}
+            context.set_timer(due_ms)
             if not pending:
                 context.emit(reading.seq, "raised", reading.sensor_id, reading.event_ms)
 

@@ -73,10 +73,10 @@ def maintain_reading_store(
     rows_per_file: int = ROWS_PER_FILE,
     retained_versions: int = RETAINED_VERSIONS,
 ) -> None:
-    """Append readings to the table `readings`, merging small files after `every` so many deliveries.
+    """Append readings to the table `readings`, merging files after `every` so many deliveries.
 
-    Days that end at or before `cutoff_ms` are dropped then. When the run ends, the files of the last
-    `retained_versions` stay for slow readers.
+    Days that end at or before `cutoff_ms` are dropped then. When the run ends, the files of the
+    last `retained_versions` stay for slow readers.
     """
     store = ReadingStore(readings.sparkSession, run.path("readings"))
     store.ingest(readings, run, every=every, cutoff_ms=cutoff_ms, rows_per_file=rows_per_file)
@@ -93,7 +93,7 @@ def superseded_folders(spark: SparkSession, table: str) -> DataFrame:
 
 
 def reading_store_upkeep_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings from 5 March 2024 on, after four deliveries with upkeep midway and at the end."""
+    """The readings from 5 March 2024 on, after four deliveries with upkeep after every two."""
     run = Run.in_scratch(spark, "reading-store")
     store, cutoff_ms = ReadingStore(spark, run.path("readings")), epoch_ms("2024-03-05T00:00:00Z")
     for readings, this_run in replay_in_deliveries(spark, READINGS, data_dir, run, deliveries=4):

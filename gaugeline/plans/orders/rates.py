@@ -58,7 +58,12 @@ def convert_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def publish_order_quotes(
-    orders: DataFrame, rates: DataFrame, run: Run, *, size_ms: int = HOUR, delay_ms: int = 10 * SECOND
+    orders: DataFrame,
+    rates: DataFrame,
+    run: Run,
+    *,
+    size_ms: int = HOUR,
+    delay_ms: int = 10 * SECOND,
 ) -> None:
     """Price each order at every rate quoted for its currency in the same window; see `pairs`."""
 

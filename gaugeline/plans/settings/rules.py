@@ -33,7 +33,9 @@ def maintain_rule_table(rules: DataFrame, run: Run) -> None:
 
     def step(delivery: Delivery) -> None:
         last = latest_per_key(delivery["updates"], SENSOR, ["update_seq"])
-        values = {name: F.when(F.expr(IS_RULE), F.col(name)) for name in ("threshold", "update_seq")}
+        values = {
+            name: F.when(F.expr(IS_RULE), F.col(name)) for name in ("threshold", "update_seq")
+        }
         delivery.update("rules", last.withColumns(values), SENSOR)
 
     updates = usable_settings(rules).selectExpr(*SENSOR, "threshold", "seq AS update_seq")

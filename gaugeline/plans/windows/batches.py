@@ -32,7 +32,9 @@ def publish_arrival_batches(
     """
     timed = with_event_time(usable_readings(readings), "arrival_ms", delay_ms, run)
     lists = {"event_times": F.col("readings.event_ms"), "celsius": F.col("readings.celsius")}
-    run.append(_bundles(timed, "arrival_ms", size_ms).withColumns(lists).drop("readings"), "batches")
+    run.append(
+        _bundles(timed, "arrival_ms", size_ms).withColumns(lists).drop("readings"), "batches"
+    )
 
 
 def publish_wall_clock_batches(readings: DataFrame, run: Run, *, size_ms: int = 5 * SECOND) -> None:

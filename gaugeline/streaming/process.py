@@ -162,13 +162,17 @@ def _handle(
     restore = saved.withColumn(_KIND, F.lit(_RESTORE))
     keys = union_all(like, saved).groupBy(*key).agg(F.max(_STATE).alias(_STATE))
     save = keys.withColumns({position: F.lit(MAX_LONG), _KIND: F.lit(_SAVE), _NOW: F.lit(now_ms)})
-    framed = Timeline.of(union_all(rows, restore, save), key, (position, _KIND, tie_break), like=like)
+    framed = Timeline.of(
+        union_all(rows, restore, save), key, (position, _KIND, tie_break), like=like
+    )
     handled = run_fold(framed, fold, keep=key).dropna("all", subset=["emitted", _STATE])
     handled = delivery.cache(handled)
 
     delivery.append("results", handled.select(F.inline("emitted")))
     changed = handled.dropna(subset=_STATE)
-    delivery.update("state", changed.select(*key, F.nullif(_STATE, F.lit(_EMPTY)).alias(_STATE)), key)
+    delivery.update(
+        "state", changed.select(*key, F.nullif(_STATE, F.lit(_EMPTY)).alias(_STATE)), key
+    )
 
 
 class _Handling(Fold):

@@ -39,7 +39,7 @@ class Watermark:
 def advance_clocks(
     delivery: Delivery, rows: DataFrame, clocks_ms: Sequence[ColumnLike]
 ) -> tuple[list[int], list[int]]:
-    """The greatest value of each clock before the new `rows`, and with them; at first `MIN_LONG`."""
+    """Each clock's greatest value before the new `rows`, and with them; at first `MIN_LONG`."""
     names = [f"clock_{number}_ms" for number in range(len(clocks_ms))]
     offered = rows.select(*clocks_ms).toDF(*names)
     stored = delivery.carried("clocks", offered).toDF(*(f"stored_{name}" for name in names))
@@ -72,7 +72,7 @@ def set_late_aside(
     *,
     clocks_ms: Sequence[ColumnLike] = (),
 ) -> tuple[DataFrame, Watermark]:
-    """Advance the watermark, by the `clocks_ms` or else by the time; return the rows that are in time.
+    """Advance the watermark, by the `clocks_ms` or else by the time; return the timely rows.
 
     A row is late if its time was settled before it came. It then goes to the output `late`.
     """

@@ -48,7 +48,9 @@ def test_query_takes_empty_tables(spark, tmp_path, name):
 def test_streams_keep_times_far_from_the_present_apart(spark, tmp_path, name):
     in_nanoseconds = [(BUSY_START_MS + ms) * 10**6 for ms in (0, 3_600_000)]
     times = [-(2**62), -(10**14), BUSY_START_MS, 2 * 10**15 - 1, *in_nanoseconds]
-    rows = [("a", ms + step, 0.1 * step, ms + step) for ms in times for step in (0, 2, 20_000, 50_001)]
+    rows = [
+        ("a", ms + step, 0.1 * step, ms + step) for ms in times for step in (0, 2, 20_000, 50_001)
+    ]
     query, folder = STATED[name], write_tables(tmp_path, {READINGS: numbered(rows)})
     assert_same_rows(query(spark, folder), run_sql(equivalent_sql(query), folder))
 

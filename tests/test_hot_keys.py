@@ -103,7 +103,10 @@ def test_a_shortcut_spares_a_sum_the_trials(spark, passes):
 
 def test_a_giant_group_of_sensors(spark):
     readings = spark.range(2 * ROWS).selectExpr(
-        "id AS seq", "string(id div 2) AS sensor_id", "id % 2 AS event_ms", "id % 2 * 9D AS temperature"
+        "id AS seq",
+        "string(id div 2) AS sensor_id",
+        "id % 2 AS event_ms",
+        "id % 2 * 9D AS temperature",
     )
     groups = group_by_shared_jumps(readings)
     assert_same_rows(groups.select("group_id", "group_size").distinct(), [("0", ROWS)])

@@ -168,7 +168,10 @@ def test_load_divides_by_day_keeps_raw_rejects_and_can_be_repeated(spark, tmp_pa
 
 def test_upkeep_leaves_few_files_and_no_expired_or_replaced_ones(spark, awkward_dir):
     result = reading_store_upkeep_job(spark, awkward_dir)
-    dated = [(*r[:4], brute_force.end_of_window(r.event_ms, DAY)) for r in brute_force.readings(awkward_dir)]
+    dated = [
+        (*r[:4], brute_force.end_of_window(r.event_ms, DAY))
+        for r in brute_force.readings(awkward_dir)
+    ]
     assert_same_rows(result.drop("stored_file"), [r for r in dated if r[4] > 1_709_596_800_000])
     days, files = zip(*result.select("day_end_ms", "stored_file").distinct().collect())
     table = Path(urlsplit(files[0]).path).parents[2]

@@ -36,10 +36,16 @@ def deliver(spark, tmp_path, job, tables, deliveries, *, drain=False, **options)
 def silence_alarms(data_dir):
     """Take the rows of both tables one by one, and look at every timer after each."""
     feed = pq.read_table(THRESHOLDS.location(data_dir)).drop_null().to_pylist()
-    rows = [(r.arrival_ms, 1, r.seq, r.sensor_id, r.event_ms, r.celsius) for r in brute_force.readings(data_dir)]
-    rows += [(r["arrival_ms"], 0, r["seq"], r["sensor_id"], r["event_ms"], r["threshold"]) for r in feed]
+    rows = [
+        (r.arrival_ms, 1, r.seq, r.sensor_id, r.event_ms, r.celsius)
+        for r in brute_force.readings(data_dir)
+    ]
+    rows += [
+        (r["arrival_ms"], 0, r["seq"], r["sensor_id"], r["event_ms"], r["threshold"]) for r in feed
+    ]
     thresholds, timers, clocks = {}, {}, [-math.inf, -math.inf]
-    for _, is_reading, seq, sensor, event_ms, value in sorted(r for r in rows if math.isfinite(r[5])):
+    usable = sorted(row for row in rows if math.isfinite(row[-1]))
+    for _, is_reading, seq, sensor, event_ms, value in usable:
         if is_reading:
             cancelled = timers.pop(sensor, None)
             if value > thresholds.get(sensor, math.inf):
