@@ -53,8 +53,8 @@ def publish_code_pairs(
         valid = parsed.where(~is_invalid).select("seq", "code", "event_ms")
         rows, watermark = admit(delivery, valid, "event_ms", delay_ms)
         new, old = rows.where(FRESH), rows.where(~F.col(FRESH))
-        pairs = combine_pairs(near(new, rows).unionByName(near(old, new)), describe)
-        delivery.append("pairs", pairs, partition_by=["join_kind"])
+        pairs = near(new, rows).unionByName(near(old, new)) if delivery.number else near(new, new)
+        delivery.append("pairs", combine_pairs(pairs, describe), partition_by=["join_kind"])
         may_match = watermark.is_open(saturating_add("event_ms", span_ms))
         delivery.carry("waiting", rows.where(may_match))
 
