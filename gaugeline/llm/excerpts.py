@@ -26,6 +26,7 @@ from gaugeline.llm.buckets import shared_buckets, split_crowded
 from gaugeline.llm.documents import DOCUMENT, named_texts, slices_of, with_findings
 from gaugeline.operators.batches import arrow_schema
 from gaugeline.operators.frames import union_all
+from gaugeline.operators.lookups import lookup_join
 from gaugeline.scratch import Store
 
 # `digest` names the `body` and its anchor, `lead` counts the symbols before the anchor, and
@@ -105,13 +106,10 @@ def shared_excerpts(
 
 
 def occurrences(excerpts: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Move stretches `(digest, start, stop, ...)` of excerpts to every document that has them.
-
-    Both sides are shuffled for this join alone, so Spark can split a much-repeated excerpt.
-    """
+    """Move stretches `(digest, start, stop, ...)` of excerpts to every document that has them."""
     places = excerpts.select("digest", *DOCUMENT, F.explode("starts").alias("shift"))
     shifted = {bound: F.col(bound) + F.col("shift") for bound in ("start", "stop")}
-    return places.join(repeats, "digest").withColumns(shifted).drop("digest", "shift")
+    return lookup_join(places, repeats, ["digest"]).withColumns(shifted).drop("digest", "shift")
 
 
 def spans_by_document(repeats: DataFrame) -> DataFrame:
