@@ -65,7 +65,7 @@ def rolling_reduce(
     A key's first value passes through. The function must be deterministic but need not be
     associative. To fold several columns at once, make `value` a struct; it arrives as a dict.
 
-    A fold that never forgets how it started, such as a sum, needs a `shortcut` for the slices of a
+    A fold whose result never recurs, such as a sum, needs a `shortcut` for the slices of a
     large key to run side by side. Without one they wait for each other.
     """
     adds = f"{output} {timeline.sliced.schema[value].dataType.simpleString()}"

@@ -2,7 +2,7 @@
 
 Spark shuffles and sorts the rows; a task then streams through them one Arrow batch at a time, so
 no key is ever held in memory. The slices of a large key are folded side by side, once the state at
-the start of each is known. That is one value per slice, of `MAX_STATE_BYTES` at most.
+the start of each is known. Those few values per slice may take `MAX_STATE_BYTES`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain, count, islice, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -29,8 +29,9 @@ from gaugeline.scratch import scratch_tables
 log = logging.getLogger(__name__)
 
 MAX_STATE_BYTES = 2**20
-# After this many trials in a row that settle only one slice of a key, guessing is given up.
-_PATIENCE = 3
+# After this many trials in a row that settle only one slice of a key, guessing slackens.
+_PATIENCE = 4
+_KEPT_OUTCOMES = 6
 
 # A state per slice, by the key's values followed by the slice number.
 States = dict[tuple, Any]
@@ -107,65 +108,88 @@ def run_fold(timeline: Timeline, fold: Fold, keep: Sequence[str]) -> DataFrame:
 
 def _starts_by_summaries(timeline: Timeline, fold: SummableFold) -> States:
     """Summarize all slices in one parallel pass, then chain the summaries."""
-    summaries = _fold_to_ends(timeline.where(timeline.is_split), fold.reads, fold.summarize, {})
+    summaries = _fold_to_ends(
+        timeline.where(timeline.is_split), fold.reads, fold.summarize, lambda _name: [None]
+    )
     starts = {}
     for names in _by_key(summaries):
         for earlier, later in pairwise(names):
-            starts[later] = fold.skip(starts.get(earlier), summaries[earlier])
+            starts[later] = fold.skip(starts.get(earlier), *summaries[earlier])
     return starts
 
 
 def _starts_by_trial(timeline: Timeline, fold: Fold) -> States:
-    """Fold all slices from guesses, then those whose predecessors ended otherwise, and so on.
+    """Fold all slices from guessed starts, again and again, until a chain of results is unbroken.
 
     Most folds forget how they started long before a slice is over, and settle in two passes. One
-    that never forgets is sequential by nature. Its slices then hand the state on, a task each.
+    whose state never recurs is sequential by nature. Its slices then hand it on, a task each.
     """
 
     def step(state: Any, *columns: list) -> Any:
         return fold.advance(state, *columns)[0]
 
     large = timeline.where(timeline.is_split)
-    starts = _guessed_starts(large, fold) if fold.kind else {}
-    ends = _fold_to_ends(large, fold.reads, step, starts)
-    relays = [_Relay(names, starts, ends) for names in _by_key(ends)]
+    first = _guessed_starts(large, fold) if fold.kind else {}
+    ends = _fold_to_ends(large, fold.reads, step, lambda name: [first.get(name)])
+    outcomes = {name: [(first.get(name), end)] for name, (end,) in ends.items()}
+    chains = [_Chain(names, outcomes) for names in _by_key(outcomes)]
     with scratch_tables(large.sliced.sparkSession) as store:
-        trials = 1
-        while retries := {name: start for relay in relays for name, start in relay.next_trial()}:
-            if (trials := trials + 1) == _PATIENCE:
+        for trial in count(2):
+            guesses = {name: own for each in chains for name, own in each.guesses(trial) if own}
+            if not guesses:
+                return {name: start for each in chains for name, start in each.starts.items()}
+            if trial == _PATIENCE:
                 # From sorted files, each further trial reads only the slices that it folds.
                 columns = dict.fromkeys([SLICE, *large.key, *large.order, *fold.reads])
                 large = large.over(store(large.sliced.select(*columns).sort(SLICE, *large.key)))
-            some = large.where(F.col(SLICE).isin({name[-1] for name in retries}))
-            starts.update(retries)
-            ends.update(_fold_to_ends(some, fold.reads, step, retries, only_these=True))
-    return starts
+            some = large.where(F.col(SLICE).isin({name[-1] for name in guesses}))
+            for name, ends in _fold_to_ends(some, fold.reads, step, guesses.get).items():
+                outcomes[name] = [*zip(guesses[name], ends), *outcomes[name]][:_KEPT_OUTCOMES]
+
 
+class _Chain:
+    """One key's slices, and the true `starts` of as many as the `outcomes` so far lead to.
 
-class _Relay:
-    """One key's slices. Each is settled once it has started where a settled predecessor ends."""
+    A slice's outcomes are pairs of a start that was tried and the end it gave, the newest first.
+    """
 
-    def __init__(self, names: list[tuple], starts: States, ends: States) -> None:
-        self._open, self._starts, self._ends = list(pairwise(names)), starts, ends
-        self._slow_trials = 0
+    def __init__(self, names: list[tuple], outcomes: dict[tuple, list[tuple]]) -> None:
+        self._names, self._outcomes = names, outcomes
+        self._stalls = 0
+        self.starts: States = {names[0]: None}
 
-    def next_trial(self) -> Iterator[tuple[tuple, Any]]:
-        """The slices to fold again, each with its new start."""
-        fitting = (self._starts.get(later) == self._ends[earlier] for earlier, later in self._open)
-        # The first open slice was last folded from its true start, even if that is not self-equal.
-        done = max([*fitting, False].index(False), self._slow_trials > 0)
-        self._open = self._open[done:]
-        self._slow_trials = self._slow_trials + 1 if done <= 1 else 1
-        if self._open and self._slow_trials == _PATIENCE + 1:
-            log.warning("a fold does not forget; %d slices follow one another", len(self._open))
+    def guesses(self, trial: int) -> Iterator[tuple[tuple, list]]:
+        """The starts to try next, by slice.
 
-        hands_on, state = False, None
-        for earlier, later in self._open if self._slow_trials <= _PATIENCE else self._open[:1]:
-            state = state if hands_on else self._ends[earlier]
-            if state != self._starts.get(later):
-                yield later, state
-            # A slice that only handed on the state it was given will likely do so with the next.
-            hands_on = self._starts.get(later) == self._ends[later] and self._slow_trials != 2
+        One is where the predecessor probably ends. The others are the last true states, which suits
+        a state that seldom changes, such as a record, or that has few values. While guessing gains
+        nothing, it is tried ever more rarely.
+        """
+        self._stalls = self._stalls + 1 if self._extend() <= 1 else 0
+        unsettled = self._names[len(self.starts) - 1 : -1]
+        if self._stalls > _PATIENCE and self._stalls.bit_count() > 1:
+            if self._stalls == _PATIENCE + 1 and unsettled:
+                log.warning("a fold does not forget; %d slices follow one another", len(unsettled))
+            unsettled = unsettled[:1]
+        recent = list(islice(reversed(self.starts.values()), 2))
+        likely = recent[0]
+        for place, name in enumerate(unsettled):
+            wanted = [likely, *recent] if place and trial > 2 else [likely]
+            untried = [start for start in wanted if not self._ends(name, start)]
+            yield name, [start for at, start in enumerate(untried) if start not in untried[:at]]
+            likely = [*self._ends(name, likely), self._outcomes[name][0][1]][0]
+
+    def _extend(self) -> int:
+        """Follow the outcomes from the last true start, and count the slices that this settles."""
+        before = len(self.starts)
+        for earlier, later in pairwise(self._names[before - 1 :]):
+            if not (ends := self._ends(earlier, self.starts[earlier])):
+                break
+            self.starts[later] = ends[0]
+        return len(self.starts) - before
+
+    def _ends(self, name: tuple, start: Any) -> list:
+        return [end for tried, end in self._outcomes[name] if tried is start or tried == start]
 
 
 def _guessed_starts(large: Timeline, fold: Fold) -> States:
@@ -188,17 +212,16 @@ def _guessed_starts(large: Timeline, fold: Fold) -> States:
 
 
 def _fold_to_ends(
-    large: Timeline, reads: Sequence[str], step: Callable, starts: States, only_these: bool = False
-) -> States:
-    """Fold every slice, or `only_these` that have a start, and return only the final states."""
+    large: Timeline, reads: Sequence[str], step: Callable, starts: Callable[[tuple], list | None]
+) -> dict[tuple, list]:
+    """Fold every slice from each of its `starts`, if it has any; return only the final states."""
     group = (*large.key, SLICE)
 
     def final_states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = {}
         for name, columns in (run for batch in batches for run in stretches(batch, group, reads)):
-            if name in starts or not only_these:
-                state = ends[name] if name in ends else copy.deepcopy(starts.get(name))
-                ends[name] = step(state, *columns)
+            if states := ends.get(name) or list(map(copy.deepcopy, starts(name) or ())):
+                ends[name] = [step(state, *columns) for state in states]
         packed = list(map(cloudpickle.dumps, ends.items()))
         if max(map(len, packed), default=0) > MAX_STATE_BYTES:
             raise ValueError(f"the state of a large key exceeds {MAX_STATE_BYTES} bytes")

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate, groupby
+from operator import add, xor
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators import folds
 from gaugeline.operators.callbacks import Shortcut, rolling_reduce
 from gaugeline.operators.frames import from_rows
+from gaugeline.operators.sampling import MIN_PIECE_ROWS_SETTING
 from gaugeline.operators.timeline import SLICE, Timeline
 from gaugeline.plans.alerts.triage import group_by_shared_jumps, notifications
 from gaugeline.plans.codes.pairs import publish_code_pairs
@@ -87,12 +89,23 @@ def test_a_follower_that_never_forgets(spark, flapping_dir, passes):
     assert max(passes) < ROWS / 3
 
 
+@pytest.mark.parametrize("function", [max, xor])
+def test_a_state_that_recurs_settles_in_a_few_trials(spark, configure, passes, function):
+    configure(MIN_PIECE_ROWS_SETTING, 16)
+    values = [3, *random.Random(9).choices([0, 1], k=ROWS)]
+    timeline = Timeline.of(from_rows(spark, zip(values), "n bigint"), (), ["seq"])
+    assert timeline.sliced.select(SLICE).distinct().count() > 100
+    folded = rolling_reduce(timeline, "n", function, output="result", keep=["seq"])
+    assert_same_rows(folded, enumerate(accumulate(values, function)))
+    assert len(passes) < 8
+
+
 def test_a_shortcut_spares_a_sum_the_trials(spark, passes):
     rows = from_rows(spark, [("ab"[n % 2], n % 7) for n in range(ROWS)], "key string, n bigint")
     timeline = Timeline.of(rows, ["key"], ["seq"])
     assert timeline.sliced.select("key", SLICE).distinct().count() >= 16
     shortcut = Shortcut(lambda total, ns: (total or 0) + sum(ns), lambda a, b: (a or 0) + b)
-    sums = rolling_reduce(timeline, "n", int.__add__, output="sum", keep=["seq"], shortcut=shortcut)
+    sums = rolling_reduce(timeline, "n", add, output="sum", keep=["seq"], shortcut=shortcut)
     expected = []
     for _, own in groupby(rows.sort("key", "seq").collect(), lambda row: row.key):
         seqs, _, values = zip(*own)
