@@ -32,8 +32,7 @@ def equivalent_sql(query: Query) -> str | None:
     The query's own file may use the views that `usable_rows.sql` defines.
     """
     package = query.__module__.rpartition(".")[0]
-    own = resources.files(package) / f"{query.__name__}.sql"
-    if not own.is_file():
+    if not package or not (own := resources.files(package) / f"{query.__name__}.sql").is_file():
         return None
     views = resources.files(plans) / "usable_rows.sql"
     return f"{views.read_text('utf-8')}SELECT * FROM (\n{own.read_text('utf-8')})"
