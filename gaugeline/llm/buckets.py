@@ -31,10 +31,14 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 
 
 def split_crowded(
-    members: DataFrame, is_crowded: Column, store: Store
+    members: DataFrame, is_crowded: Column, store: Store, *, judged_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Split the rows by an aggregate of their bucket: those that fit, and the rest, if any."""
-    verdicts = members.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
+    """Split the rows by an aggregate of their bucket: those that fit, and the rest, if any.
+
+    The aggregate is over the members themselves, or else over the table `judged_by`.
+    """
+    evidence = members if judged_by is None else judged_by
+    verdicts = evidence.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
     crowded = store(verdicts.where("is_crowded").select("bucket"))
     if crowded.isEmpty():
         return members, None

@@ -16,6 +16,7 @@ MAX_LIMIT = 31
 
 _COLUMNS_AT_ONCE = 64
 _PAIRS_AT_ONCE = 20_000
+_ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class BandedDistance:
@@ -28,19 +29,19 @@ class BandedDistance:
         self._starts, self._lengths = offsets[:-1], np.diff(offsets)
         padded = np.pad(codes, (limit, _COLUMNS_AT_ONCE + 2 * limit))
         self._stretches = sliding_window_view(padded, _COLUMNS_AT_ONCE + 2 * limit)
-        marks = np.uint32(1) << (codes & 31).astype(np.uint32)
-        running = np.bitwise_xor.accumulate(np.append(np.uint32(0), marks))
-        self._parities = running[offsets[1:]] ^ running[offsets[:-1]]
+        self._parities = _bigram_parities(codes, offsets)
+
+    def plausible(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Quickly drop pairs that are surely too far apart: an edit changes up to four bigrams."""
+        kept = np.bitwise_count(self._parities[left] ^ self._parities[right]) <= 4 * self._limit
+        return left[kept], right[kept]
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The distance of each pair of numbered strings, or `limit + 1` if it is greater."""
         distances = np.full(len(left), self._limit + 1)
-        # An edit changes the length by one at most, and the counts of two characters.
-        odd_counts = np.bitwise_count(self._parities[left] ^ self._parities[right])
-        gaps = np.abs(self._lengths[left] - self._lengths[right])
-        possible = np.flatnonzero((gaps <= self._limit) & (odd_counts <= 2 * self._limit))
-        for start in range(0, len(possible), _PAIRS_AT_ONCE):
-            pairs = possible[start : start + _PAIRS_AT_ONCE]
+        in_band = np.flatnonzero(np.abs(self._lengths[left] - self._lengths[right]) <= self._limit)
+        for start in range(0, len(in_band), _PAIRS_AT_ONCE):
+            pairs = in_band[start : start + _PAIRS_AT_ONCE]
             distances[pairs] = self._sweep(left[pairs], right[pairs])
         return np.minimum(distances, self._limit + 1)
 
@@ -80,6 +81,14 @@ class BandedDistance:
         return matches
 
 
+def _bigram_parities(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per string, one bit for each of 64 classes of bigrams: whether it has an odd number."""
+    wide = np.append(0, codes).astype(np.uint32)
+    classes = (wide * _ODD_MULTIPLIER + np.roll(wide, 1)) * _ODD_MULTIPLIER >> 26
+    running = np.bitwise_xor.accumulate(np.uint64(1) << classes)
+    return running[offsets[1:]] ^ running[np.minimum(offsets[:-1] + 1, offsets[1:])]
+
+
 def _advance(
     matches: np.ndarray, rises: np.ndarray, falls: np.ndarray, goals: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -39,9 +39,9 @@ MAX_EDITS = 2
 # Any two very short lines are a few edits apart, so shorter ones only match their exact copies.
 MIN_CHARS = 10
 # An index entry with more lines is partitioned again, on what its lines do not have in common.
-# What is still crowded after these rounds is verified in tiles of that size.
+# Where that does not help, the entry is verified in tiles of that size.
 MAX_BUCKET = 2000
-SPLIT_ROUNDS = 3
+MAX_SPLITS = 4
 # For that, a long line counts as one line per so many bytes, but as an eighth of a bucket at most.
 _BYTES_PER_LINE = 4096
 
@@ -230,40 +230,61 @@ def _bounded_buckets(
     weight = F.least(F.ceil(F.octet_length("line") / _BYTES_PER_LINE), F.lit(-(-max_bucket // 8)))
     load = F.sum(weight) / max_bucket
     settled, crowded = split_crowded(members.withColumn("rest", F.col("line")), load > 1, store)
-    parts = [settled]
-    for _ in range(SPLIT_ROUNDS):
+    parts, stuck = [settled], []
+    for _ in range(MAX_SPLITS):
         if crowded is None:
             break
-        finer = store(_partitioned_again(crowded, max_edits, store))
+        cores = _keyed_cores(crowded, max_edits, store)
+        varied, alike = _split_by_variety(cores, max_edits, store)
+        stuck += [] if alike is None else [alike]
+        finer = store(_finer_entries(varied, max_edits).select(crowded.columns))
         settled, crowded = split_crowded(finer, load > 1, store)
         parts.append(settled)
-    if crowded is not None:
-        parts.append(_tiled(crowded, F.ceil(2 * load)))
+    parts += [_tiled(rows, F.ceil(2 * load)) for rows in (*stuck, crowded) if rows is not None]
     return union_all(*(part.select(members.columns) for part in parts))
 
 
-def _partitioned_again(crowded: DataFrame, max_edits: int, store: Store) -> DataFrame:
-    """Join each bucket's lines on what is left without the shared segment, prefix and suffix.
+def _keyed_cores(crowded: DataFrame, max_edits: int, store: Store) -> DataFrame:
+    """Partition what is left of a bucket's lines without their shared segment, prefix and suffix.
 
-    Taking those away brings no two lines further apart. Of a template, it leaves the varying part.
+    Similar lines stay similar without a segment that their edits leave whole. Of a template, only
+    the varying part is left.
     """
     bounds = [F.array(start, stop) for _, start, stop in _probe_bounds(F.length("rest"), max_edits)]
-    shared = F.array(*bounds)[F.col("probe")]
-    rows = crowded.withColumn(
-        "rest", F.overlay("rest", F.lit(""), shared[0] + 1, shared[1] - shared[0])
-    )
+    start, stop = (F.array(*bounds)[F.col("probe")][side] for side in (0, 1))
+    rows = crowded.withColumn("rest", F.overlay("rest", F.lit(""), start + 1, stop - start))
     rest, backwards = F.col("rest"), F.reverse("rest")
     prefix = _common_length(F.min(rest), F.max(rest))
-    suffix = F.least(
-        _common_length(F.min(backwards), F.max(backwards)), F.min(F.length(rest)) - prefix
-    )
+    suffix = _common_length(F.min(backwards), F.max(backwards))
+    suffix = F.least(suffix, F.min(F.length(rest)) - prefix)
     ends = store(rows.groupBy("bucket").agg(prefix.alias("prefix"), suffix.alias("suffix")))
     core = F.expr("substring(rest, prefix + 1, length(rest) - prefix - suffix)")
     rows = lookup_join(rows, ends, ["bucket"], spread_by=["line_id"]).withColumn("rest", core)
     rows = _with_keys(rows, "rest", F.col("bucket"), max_edits, 0)
-    rows = store(rows.withColumn("member", F.monotonically_increasing_id()))
-    entries = _shared_entries(rows, "member")
-    return entries.join(rows.drop("probe", "bucket"), "member").select(crowded.columns)
+    return store(rows.withColumn("member", F.monotonically_increasing_id()))
+
+
+def _split_by_variety(
+    cores: DataFrame, max_edits: int, store: Store
+) -> tuple[DataFrame, DataFrame | None]:
+    """The buckets in which some new segment tells most indexed lines apart, and the rest, if any.
+
+    Partitioning the rest would only multiply their lines.
+    """
+    segments = F.posexplode(F.slice("keys", 1, max_edits + 1)).alias("segment", "key")
+    indexed = cores.where(F.col("probe") <= max_edits).select("bucket", segments)
+    sizes = indexed.groupBy("bucket", "segment", "key").count()
+    shared = F.sum(F.pow("count", 2) - F.col("count")) / F.pow(F.sum("count"), 2)
+    by_segment = sizes.groupBy("bucket", "segment").agg(shared.alias("shared"))
+    return split_crowded(cores, F.min("shared") > 0.25, store, judged_by=by_segment)
+
+
+def _finer_entries(cores: DataFrame, max_edits: int) -> DataFrame:
+    """A bucket's indexed lines are equally long, so each line needs just the probes for those."""
+    shorter = F.lit([probe.shorter for probe in _probes(max_edits)])
+    needed = F.transform("keys", lambda key, at: F.when(shorter[at] == shorter[cores.probe], key))
+    entries = _shared_entries(cores.withColumn("keys", needed), "member")
+    return entries.join(cores.drop("probe", "bucket"), "member")
 
 
 def _common_length(least: Column, greatest: Column) -> Column:
@@ -295,7 +316,8 @@ def _verified_links(block: pa.RecordBatch, max_edits: int, only_earliest: bool)
     earliest, links = ranks.copy(), [np.empty((2, 0), np.int64)]
     distance = BandedDistance(block["line"], max_edits)
     indexed = block["probe"].to_numpy() <= max_edits
-    for left, right in pairs_in_runs(block["bucket"].to_numpy(), indexed):
+    for candidates in pairs_in_runs(block["bucket"].to_numpy(), indexed):
+        left, right = distance.plausible(*candidates)
         early, late = pairs = np.where(ranks[left] < ranks[right], (left, right), (right, left))
         pairs = pairs[:, (ids[early] != ids[late]) & (ranks[early] < earliest[late])]
         early, late = close = pairs[:, distance.between(*pairs) <= max_edits]

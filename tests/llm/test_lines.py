@@ -67,7 +67,9 @@ def test_banded_distance_is_exact_up_to_its_limit(limit):
     bases += [prose(rng, rng.randint(1, 60)) for _ in range(200)] + ["x" * 200] * 50
     strings = [mistyped(rng, base, rng.randint(0, limit + 1)) for base in bases for _ in range(2)]
     left = np.arange(len(strings) - 1)
-    found = BandedDistance(pa.array(strings), limit).between(left, left + 1)
+    distance = BandedDistance(pa.array(strings), limit)
+    found = distance.between(left, left + 1)
+    assert set(left[found <= limit]) <= set(distance.plausible(left, left + 1)[0])
     assert found.tolist() == [distance_by_recursion(*strings[n : n + 2], limit) for n in left]
 
 
@@ -77,7 +79,9 @@ def test_odd_corpus_matches_a_loop(spark, odd_corpus):
     assert_same_rows(deduplicated_lines(spark, odd_corpus), expected)
 
 
-@pytest.mark.parametrize(("max_edits", "min_chars", "max_bucket"), [(3, 0, 1000), (1, 3, 8)])
+@pytest.mark.parametrize(
+    ("max_edits", "min_chars", "max_bucket"), [(3, 0, 1000), (1, 3, 8), (2, 0, 12)]
+)
 def test_crowded_and_tiny_lines_lose_no_match(spark, max_edits, min_chars, max_bucket):
     rng = random.Random(max_edits)
     base = prose(rng, 12)
