@@ -7,6 +7,8 @@ Searches and insertions advance many vectors in step, which lets NumPy do the wo
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 from gaugeline.llm.arrays import run_offsets
@@ -18,7 +20,7 @@ class SmallWorld:
     """A graph over `vectors` in which nearness is the inner product."""
 
     def __init__(self, vectors: np.ndarray, degree: int) -> None:
-        self._vectors = (vectors / np.abs(vectors).max()).astype(np.float32)
+        self._vectors = vectors / np.abs(vectors).max()
         self._degree = degree
         sizes = [len(vectors)]
         while sizes[-1] > degree:
@@ -54,7 +56,7 @@ class SmallWorld:
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The `beam` nearest nodes found for each query, the nearest first, padded with -1."""
-        scaled = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
+        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
         found = np.zeros((len(queries), 1), np.int32)
         for layer in self._layers[:0:-1]:
             found, _ = self._search_layer(layer, scaled, found, self._degree)
@@ -133,8 +135,8 @@ class SmallWorld:
 
         The candidates come nearest first. Those passed over fill the places that remain.
         """
-        directions = _unit(self._vectors[candidates])
-        to_node = directions @ _unit(self._vectors[nodes])[:, :, None]
+        directions = self._directions.take(candidates, axis=0)
+        to_node = directions @ self._directions[nodes][:, :, None]
         shadows = directions @ directions.transpose(0, 2, 1) > to_node.transpose(0, 2, 1)
         passed_over = np.isneginf(scores)
         for place in range(candidates.shape[1] - 1):
@@ -143,6 +145,11 @@ class SmallWorld:
         preference = np.where(np.isneginf(scores), -np.inf, -1.0 * passed_over)
         return _best(candidates, preference, width)[0]
 
+    @cached_property
+    def _directions(self) -> np.ndarray:
+        lengths = np.linalg.norm(self._vectors, axis=1, keepdims=True)
+        return self._vectors / np.maximum(lengths, np.finfo(float).tiny)
+
     def _scores(self, queries: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         products = (self._vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
         return np.where(wanted, products, -np.inf)
@@ -167,8 +174,3 @@ def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray
     order += np.arange(len(order))[:, None] * scores.shape[1]
     scores = scores.take(order)
     return np.where(np.isneginf(scores), -1, nodes.take(order)), scores
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(np.einsum("...i,...i->...", vectors, vectors))[..., None]
-    return vectors / np.maximum(lengths, np.finfo(np.float32).tiny)

@@ -24,7 +24,7 @@ def nearest_by_loop(rows, is_query, count=20):
             yield query_id, rank, vec_id, -score
 
 
-@pytest.mark.parametrize("shape", ["sphere", "clusters", "lengths"])
+@pytest.mark.parametrize("shape", ["sphere", "clusters", "lengths", "near copies"])
 def test_recall_of_one_graph(shape):
     rng = np.random.default_rng(13)
     vectors = rng.normal(size=(3000, 32))
@@ -33,6 +33,9 @@ def test_recall_of_one_graph(shape):
         vectors = 0.3 * vectors + rng.normal(size=(30, 32))[rng.integers(30, size=3000)]
     elif shape == "lengths":
         vectors *= rng.lognormal(size=(3000, 1))
+    elif shape == "near copies":
+        vectors[::3] = vectors[0] + 1e-4 * vectors[::3]
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     found = SmallWorld.build(vectors, 16, 64).search(vectors[:100], 128)[:, :20]
     exact = np.argsort(-vectors[:100] @ vectors.T)[:, :20]
     assert np.mean([np.isin(own, true).mean() for own, true in zip(found, exact)]) >= 0.95
