@@ -142,7 +142,8 @@ def _join(
         raise ValueError(f"max_edits must be from 0 to {MAX_LIMIT}")
     texts = named_texts(docs)
     lines = store(_keyed_lines(texts, max_edits, min_chars))
-    members = store(_with_texts(_shared_entries(lines, "line_id"), lines, texts))
+    entries = store(_shared_entries(lines, "line_id"))
+    members = store(_with_texts(entries, lines, texts))
     place = lines.schema["place"].dataType.simpleString()
     return lines, map_buckets(
         _bounded_buckets(members, max_edits, max_bucket, store),
