@@ -61,6 +61,12 @@ def packed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(F.struct("*").alias("row"), *working)
 
 
+def packed_for_rewriting(docs: DataFrame) -> DataFrame:
+    """`packed` with `doc_id` and `text`, where the `row` carries no second copy of the old text."""
+    rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
 def unpacked(df: DataFrame, *outputs: ColumnLike) -> DataFrame:
     """Undo `packed`, keeping the `outputs` of all the working columns."""
     name = _unused_name(df.select("row.*"))

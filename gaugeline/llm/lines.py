@@ -24,7 +24,7 @@ from gaugeline.llm.documents import (
     DOCUMENT,
     WORD,
     named_texts,
-    packed,
+    packed_for_rewriting,
     unpacked,
     whole_text,
     with_findings,
@@ -109,7 +109,7 @@ def remove_duplicate_lines(
         F.count("similar_to").alias("n_near"),
         F.collect_set("similar_to.doc_id").alias("near_doc_ids"),
     )
-    rows = with_findings(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")), verdicts)
+    rows = with_findings(packed_for_rewriting(docs), verdicts)
     blank = F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number))
     rows = rows.withColumn("lines", F.split(whole_text(), "\n"))
     rows = rows.withColumns(
