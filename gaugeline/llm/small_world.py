@@ -14,6 +14,7 @@ import numpy as np
 from gaugeline.llm.arrays import run_offsets
 
 _AT_ONCE = 256
+_IN_CACHE = 16
 
 
 class SmallWorld:
@@ -83,27 +84,27 @@ class SmallWorld:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each query expands its best unexpanded node, until its `beam` best are all expanded."""
         rows = np.arange(len(queries))
-        # The spare last column stands for the padding, which counts as seen.
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, -1] = seen[rows[:, None], entries] = True
-        expanded = np.zeros_like(seen)
-        expanded[:, -1] = True
-        found, scores = _best(entries, self._scores(queries, entries, entries >= 0), beam)
+        # Each query has a stretch of `seen`, after one place for the padding, which counts as seen.
+        homes = 1 + rows[:, None] * (len(layer) + 1)
+        seen = np.zeros(len(queries) * (len(layer) + 1), bool)
+        seen[homes - 1] = seen[homes + entries] = True
+        # The beam holds twice a node's number, plus one once it is expanded. So -1 stays padding.
+        marks, scores = _best(2 * entries, self._scores(queries, entries, entries >= 0), beam)
         while True:
-            waiting = ~expanded[rows[:, None], found[rows]]
-            going = waiting.any(axis=1)
-            rows = rows[going]
+            first = (marks[rows] & 1).argmin(axis=1)
+            going = marks[rows, first] & 1 == 0
+            rows, first = rows[going], first[going]
             if not len(rows):
-                return found, scores
-            current = found[rows, waiting[going].argmax(axis=1)]
-            expanded[rows, current] = True
-            near = layer[current]
-            near_scores = self._scores(queries[rows], near, ~seen[rows[:, None], near])
-            seen[rows[:, None], near] = True
+                return marks >> 1, scores
+            marks[rows, first] += 1
+            near = layer[marks[rows, first] >> 1]
+            places = homes[rows] + near
+            near_scores = self._scores(queries[rows], near, ~seen.take(places))
+            seen[places] = True
             better = near_scores.max(axis=1) > scores[rows, -1]
             some = rows[better]
-            found[some], scores[some] = _best(
-                np.hstack([found[some], near[better]]),
+            marks[some], scores[some] = _best(
+                np.hstack([marks[some], 2 * near[better]]),
                 np.hstack([scores[some], near_scores[better]]),
                 beam,
             )
@@ -151,8 +152,12 @@ class SmallWorld:
         return self._vectors / np.maximum(lengths, np.finfo(float).tiny)
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        products = (self._vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(wanted, products, -np.inf)
+        """The products with the `wanted` nodes, a few queries at a time to stay in the cache."""
+        nodes, products = nodes * wanted, np.empty((*nodes.shape, 1))
+        for start in range(0, len(nodes), _IN_CACHE):
+            some = slice(start, start + _IN_CACHE)
+            products[some] = self._vectors.take(nodes[some], axis=0) @ queries[some, :, None]
+        return np.where(wanted, products[:, :, 0], -np.inf)
 
     def _flat_places(self) -> tuple[np.ndarray, list[np.ndarray]]:
         widths = np.zeros(len(self._vectors) + 1, np.int64)
