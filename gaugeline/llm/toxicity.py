@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import Words, letter_words, list_array, offsets_of, owners_of
+from gaugeline.llm.arrays import Words, letter_words, list_array, offsets_of
 from gaugeline.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model
 from gaugeline.llm.documents import named_texts, sliced_udf, slices_of, whole_text, with_fields
 from gaugeline.scratch import scratch_tables
@@ -26,15 +26,18 @@ THRESHOLD = 0.7
 MAX_LABELLED = 30_000
 MAX_CANDIDATES = 2_000
 # A term is a word, or the beginning of longer words marked by a star, so that inflections count
-# together. In one text it counts a few times at most.
+# together.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A term's evidence levels off at a few uses per text of the usual length, or per stretch as long.
+USUAL_WORDS = 500
 MAX_USES = 4
 # How much likelier, in nats, a term must make the labels of the documents that have it.
 MIN_SUPPORT = 6.0
 # Uses in clean texts, up to this share of those in toxic ones, are put down to wrong labels.
 LABEL_NOISE = 0.05
 
-_USUAL_WORDS = 500
+# Votes come in whole parts, so that their sums are exact in any order.
+_VOTE_PARTS = 16
 _RIDGE = 0.05
 _NEWTON_STEPS = 30
 
@@ -54,7 +57,8 @@ def fit_toxicity_model(
 
     Of the labelled ids, a fixed sample of `max_labelled` is used. Null ids and labels are ignored.
     An id with several labels takes the majority's, toxic on a tie; one with several texts is
-    ignored. Without toxic examples the model has no terms, and every score is below the threshold.
+    ignored. Copies of a text are one example, again with the majority's label. Without toxic
+    examples the model has no terms, and every score is below the threshold.
     """
     characters = fit_character_model(docs)
     with scratch_tables(docs.sparkSession) as store:
@@ -86,11 +90,15 @@ def score_toxicity(
 
 
 class _Uses(NamedTuple):
-    """Each pair of a text and a term in it, in the order of the texts, and how often it counts."""
+    """Each pair of a text and a term in it, in the order of the texts.
+
+    `counts` tells how often the term occurs, and `lengths` measures the text in usual texts.
+    """
 
     texts: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
     def find(cls, words: Words, numbers: pa.Array) -> _Uses:
@@ -100,7 +108,16 @@ class _Uses(NamedTuple):
         terms = by_word[:, words.ids[places]]
         pairs = (np.searchsorted(words.offsets, places, "right") - 1) << 32 | terms
         pairs, counts = np.unique(pairs[terms >= 0], return_counts=True)
-        return cls(*np.divmod(pairs, 2**32), np.minimum(counts, MAX_USES))
+        texts, terms = np.divmod(pairs, 2**32)
+        return cls(texts, terms, counts, np.diff(words.offsets)[texts] / USUAL_WORDS)
+
+    def votes(self) -> np.ndarray:
+        """How much a text's label says about the term: one for a single use in a usual text.
+
+        It says more if the text keeps using the term, and less if a long text mentions it once.
+        """
+        density = np.minimum(self.counts / np.maximum(self.lengths, 1), MAX_USES)
+        return np.ceil(np.log2(1 + density) * _VOTE_PARTS) / _VOTE_PARTS
 
     def by_text(self, values: np.ndarray | pa.Array, texts: int) -> pa.ListArray:
         """One value per use, listed for each of so many texts."""
@@ -109,11 +126,12 @@ class _Uses(NamedTuple):
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    votes = known.groupBy("doc_id").agg((F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic"))
-    sample = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    majority = (F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic")
+    sample = known.groupBy("doc_id").agg(majority).sort(F.xxhash64("doc_id"), "doc_id").limit(limit)
     by_id = named_texts(docs).join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
     agreed = (F.min("text_hash") == F.max("text_hash")).alias("agreed")
-    return by_id.agg(F.first("text").alias("text"), agreed).where("agreed")
+    texts = by_id.agg(F.first("text").alias("text"), agreed).where("agreed")
+    return texts.groupBy("text").agg(majority)
 
 
 def _learn_terms(examples: DataFrame) -> dict[str, tuple[int, int]]:
@@ -125,10 +143,10 @@ def _learn_terms(examples: DataFrame) -> dict[str, tuple[int, int]]:
     def list_terms(texts: pa.Array) -> list[pa.Array]:
         words = letter_words(texts)
         uses = _Uses.find(words, pc.index_in(_terms_of(words.vocabulary), terms))
-        return [uses.by_text(uses.terms, len(texts))]
+        return [uses.by_text(values, len(texts)) for values in (uses.terms, uses.votes())]
 
-    listed = sliced_udf(list_terms, "terms array<smallint>")(F.col("restored"))["terms"]
-    in_toxic = examples.where("toxic").select(listed).toArrow()[0].combine_chunks()
+    listed = sliced_udf(list_terms, "terms array<smallint>, votes array<float>")(F.col("restored"))
+    in_toxic = with_fields(examples.where("toxic"), listed).select("terms", "votes").toArrow()
     chosen = _choose_terms(terms.to_pylist(), in_toxic, candidates["clean"].to_numpy(), base_rate)
     return {
         row["term"]: (row["toxic_uses"], row["clean_uses"])
@@ -137,7 +155,7 @@ def _learn_terms(examples: DataFrame) -> dict[str, tuple[int, int]]:
 
 
 def _candidates(examples: DataFrame, base_rate: float) -> pa.Table:
-    """The most telling of the terms that are mostly used in toxic texts, with their tallies."""
+    """The most telling of the terms that are mostly used in toxic texts, with votes and uses."""
     names = ["toxic", "clean", "toxic_uses", "clean_uses"]
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,12 +164,15 @@ def _candidates(examples: DataFrame, base_rate: float) -> pa.Table:
             coded = _terms_of(words.vocabulary).dictionary_encode()
             uses, size = _Uses.find(words, coded.indices), len(coded.dictionary)
             toxic = rows["toxic"].to_numpy(zero_copy_only=False)[uses.texts]
-            amounts = toxic, ~toxic, toxic * uses.counts, ~toxic * uses.counts
+            # However long an example is, it must not outweigh the others.
+            votes, counts = uses.votes() * _VOTE_PARTS, np.minimum(uses.counts, MAX_USES)
+            amounts = toxic * votes, ~toxic * votes, toxic * counts, ~toxic * counts
             sums = (np.bincount(uses.terms, amount, size).astype(np.int32) for amount in amounts)
             yield pa.record_batch([coded.dictionary, *sums], ["term", *names])
 
     tallies = examples.mapInArrow(tally, ", ".join(["term string", *(f"{n} int" for n in names)]))
     totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
+    totals = totals.withColumns({name: F.col(name) / _VOTE_PARTS for name in ("toxic", "clean")})
     excess = F.col("toxic_uses") - F.col("clean_uses")
     telling = totals.where(
         (excess > 0) & (F.col("toxic") * -F.log(F.lit(base_rate)) >= MIN_SUPPORT)
@@ -162,22 +183,24 @@ def _candidates(examples: DataFrame, base_rate: float) -> pa.Table:
 
 
 def _choose_terms(
-    terms: list[str], in_toxic: pa.ListArray, clean: np.ndarray, base_rate: float
+    terms: list[str], in_toxic: pa.Table, clean: np.ndarray, base_rate: float
 ) -> list[int]:
     """Take the term with the most support, over and over. Of a word and its stems, one is taken.
 
     Toxic texts that the same chosen terms explain already count for less than two together. That
     rules out the innocent words of a much-copied text, but not an insult that seldom comes alone.
     """
-    texts, used = owners_of(in_toxic.offsets.to_numpy()), in_toxic.flatten().to_numpy()
+    texts = pc.list_parent_indices(in_toxic["terms"].combine_chunks()).to_numpy()
+    used, votes = (pc.list_flatten(column).to_numpy() for column in in_toxic.columns)
     explanations = np.zeros(len(in_toxic), np.int64)
     chosen, available = [], np.ones(len(terms), bool)
     while available.any():
         explained = explanations[texts] > 0
         ways = (explanations[texts] * len(terms) + used)[explained]
-        ways, alike = np.unique(ways, return_counts=True)
-        toxic = np.bincount(used[~explained], minlength=len(terms))
-        toxic = toxic + np.bincount(ways % len(terms), 2 * alike / (alike + 3), len(terms))
+        ways, way, alike = np.unique(ways, return_inverse=True, return_counts=True)
+        discounted = 2 * np.bincount(way, votes[explained]) / (alike + 3)
+        toxic = np.bincount(used[~explained], votes[~explained], len(terms))
+        toxic = toxic + np.bincount(ways % len(terms), discounted, len(terms))
         rate = np.maximum((toxic + base_rate) / (toxic + clean + 1), base_rate)
         support = toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
         best = int(np.argmax(support * available))
@@ -213,9 +236,9 @@ def _evidence(
     words, names = letter_words(restored), pa.array(terms, pa.string())
     uses = _Uses.find(words, pc.index_in(_terms_of(words.vocabulary), names))
     toxic, clean = np.reshape(list(terms.values()), (-1, 2))[uses.terms].T
-    lengths = np.diff(words.offsets)[uses.texts] / _USUAL_WORDS
-    innocent = np.maximum(clean - LABEL_NOISE * toxic, 0) * lengths
-    weights = uses.counts * np.log1p(toxic / (innocent + 1))
+    innocent = np.maximum(clean - LABEL_NOISE * toxic, 0) * uses.lengths
+    counts = np.minimum(uses.counts, MAX_USES * np.maximum(uses.lengths, 1))
+    weights = counts * np.log1p(toxic / (innocent + 1))
     evidence = np.bincount(uses.texts, weights, len(restored))
     return evidence, uses.by_text(names.take(uses.terms), len(restored))
 

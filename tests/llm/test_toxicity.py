@@ -61,6 +61,37 @@ def test_disguised_insults_count_also_at_the_end_of_a_long_text(spark, model):
     assert verdicts == [1] * len(toxic) + [0] * len(clean)
 
 
+@pytest.fixture(scope="module")
+def ambiguous(spark):
+    """Five texts use "rat" as an insult, and eight long clean ones mention it once.
+
+    One harmless text is wrongly labelled, and has many copies.
+    """
+    rng = random.Random(13)
+    abusive = [" rat ".join(prose(rng, 15) for _ in range(5)) for _ in range(5)]
+    abusive += [f"idiot {prose(rng, 60)} idiot" for _ in range(30)] + ["buy now " * 9] * 20
+    clean = [f"{prose(rng, 2000)} rat" for _ in range(8)] + [prose(rng, 60) for _ in range(300)]
+    docs = text_table(spark, list(enumerate(abusive + clean)))
+    return docs, docs.select("doc_id", (F.col("doc_id") < len(abusive)).alias("toxic"))
+
+
+def test_a_word_with_innocent_uses_counts_by_its_density_at_any_length(spark, ambiguous):
+    model, rng = fit_toxicity_model(*ambiguous), random.Random(14)
+    assert set(model.terms) == {"idiot", "rat"}
+    dense = [" rat ".join(prose(rng, 50) for _ in range(parts)) for parts in (5, 100, 2000)]
+    sparse = [" rat ".join(prose(rng, 5000) for _ in range(parts)) for parts in (2, 20)]
+    scored = score_toxicity(text_table(spark, list(enumerate(dense + sparse))), model)
+    assert {row.doc_id for row in scored.where("predicted = 1").collect()} == {0, 1, 2}
+
+
+def test_the_model_does_not_depend_on_partitioning(ambiguous, configure):
+    docs, labels = ambiguous
+    first = fit_toxicity_model(docs.coalesce(1), labels)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    second = fit_toxicity_model(docs.repartition(5), labels)
+    assert first.terms == second.terms and list(first.coefficients) == list(second.coefficients)
+
+
 def test_held_out_labels_are_never_learned(labelled):
     docs, labels = labelled
     only_held_out = labels.withColumn("toxic", F.when(is_held_out(), F.col("toxic")).otherwise(0))
