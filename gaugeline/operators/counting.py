@@ -1,31 +1,42 @@
-"""Running sums at two levels, such as per sensor and per bucket of sensors."""
+"""Running sums at several levels at once, such as per sensor and per bucket of sensors."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.operators.frames import union_all
 from gaugeline.operators.timeline import SLICE, Timeline
 
+# For each running sum, the columns that subdivide the timeline's key. Each level must be coarser
+# than the one before it, so no columns at all come last.
+Levels = Mapping[str, Sequence[str]]
+
+
+def slice_totals(timeline: Timeline, weight: str, levels: Levels, *others: Column) -> DataFrame:
+    """The sum of `weight`, and any other aggregates, per slice and group of the finest level."""
+    finest = next(iter(levels.values()))
+    groups = timeline.sliced.groupBy(*timeline.key, *finest, SLICE)
+    return groups.agg(F.sum(weight).alias(weight), *others)
+
 
 def nested_running_sums(
-    timeline: Timeline, member: Sequence[str], weight: str, *, per_member: str, per_key: str
+    timeline: Timeline, weight: str, levels: Levels, *, totals: DataFrame | None = None
 ) -> DataFrame:
-    """Add the running sum of `weight` along each key, and along each `member` within its key.
+    """Add the running sum of `weight` at each of the `levels`, with one shuffle of the rows.
 
-    Two timelines would shuffle the rows twice. Here each slice computes both sums, and starts them
-    from extra rows that hold the totals of the earlier slices. These are too many to broadcast, so
-    they travel with the shuffle; having no order values, they sort first.
+    Each slice computes all sums, and starts them from extra rows that hold the totals of the
+    earlier slices. These are too many to broadcast, so they travel with the shuffle; having no
+    order values, they sort first. A caller that has the `slice_totals` at hand passes them.
     """
-    rows = timeline.sliced
-    levels = {per_member: (*timeline.key, *member), per_key: timeline.key}
-    parts = [rows.withColumns(dict.fromkeys(levels, F.col(weight)))]
+    keys = {name: (*timeline.key, *columns) for name, columns in levels.items()}
+    parts = [timeline.sliced.withColumns(dict.fromkeys(keys, F.col(weight)))]
     if timeline.is_split is not None:
-        totals = rows.where(timeline.is_split)
-        for name, key in levels.items():
+        if totals is None:
+            totals = slice_totals(timeline.where(timeline.is_split), weight, levels)
+        for name, key in keys.items():
             totals = totals.groupBy(*key, SLICE).agg(F.sum(weight).alias(weight))
             earlier = F.sum(weight).over(Window.partitionBy(*key).orderBy(SLICE)) - F.col(weight)
             parts.append(totals.select(*key, SLICE, earlier.alias(name)).where(F.col(name) != 0))
@@ -37,7 +48,7 @@ def nested_running_sums(
     return (
         union_all(*parts)
         .repartition(SLICE, *timeline.key)
-        .withColumns({name: F.sum(name).over(in_slice(key)) for name, key in levels.items()})
+        .withColumns({name: F.sum(name).over(in_slice(key)) for name, key in keys.items()})
         .dropna(subset=weight)
         .drop(SLICE)
     )

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import computed_once
 from gaugeline.functions.sensors import sensor_bucket
-from gaugeline.operators.counting import nested_running_sums
+from gaugeline.operators.counting import nested_running_sums, slice_totals
 from gaugeline.operators.running import sum_so_far
 from gaugeline.operators.timeline import Timeline, scan
 from gaugeline.sources.replay import replay_in_deliveries
@@ -22,11 +22,13 @@ from gaugeline.streaming.run import Run
 
 # On a stream, the totals so far are rows that weigh more than one and sort before the readings.
 _STREAM_ORDER = (FRESH, *ARRIVAL_ORDER)
+_BOTH_LEVELS = {"key_count": SENSOR, "bucket_count": ()}
 
 
 def running_counts(readings: DataFrame, *, level: float = 20.0, buckets: int = 4) -> DataFrame:
     """Number the stored high readings within their sensor and their bucket, by event time."""
-    return _count_both(_high_readings(readings, level, buckets), EVENT_ORDER).drop("weight")
+    timeline = Timeline.of(_high_readings(readings, level, buckets), ["bucket"], EVENT_ORDER)
+    return nested_running_sums(timeline, "weight", _BOTH_LEVELS).drop("weight")
 
 
 def publish_high_counts(
@@ -36,9 +38,11 @@ def publish_high_counts(
 
     def step(delivery: Delivery) -> None:
         rows = delivery.resume("totals", delivery["readings"])
-        counts = _count_both(rows, _STREAM_ORDER)
+        timeline = Timeline.of(rows, ["bucket"], _STREAM_ORDER)
+        totals = delivery.cache(slice_totals(timeline, "weight", _BOTH_LEVELS, *_newest()))
+        counts = nested_running_sums(timeline, "weight", _BOTH_LEVELS, totals=totals)
         delivery.append("counts", counts.where(FRESH).drop(FRESH, "weight"))
-        _update_totals(delivery, rows, [*SENSOR, "bucket"])
+        _update_totals(delivery, totals, [*SENSOR, "bucket"])
 
     stream = _high_readings(readings, level, buckets).drop("event_ms")
     for_each_delivery({"readings": stream}, run, step)
@@ -65,17 +69,12 @@ def _high_readings(readings: DataFrame, level: float, buckets: int) -> DataFrame
     return high.select("seq", *SENSOR, "event_ms", bucket, F.expr("1L AS weight"))
 
 
-def _count_both(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    per_bucket = Timeline.of(rows, ["bucket"], order)
-    return nested_running_sums(
-        per_bucket, SENSOR, "weight", per_member="key_count", per_key="bucket_count"
-    )
+def _newest() -> list[Column]:
+    return [F.max(name).alias(name) for name in _STREAM_ORDER]
 
 
 def _update_totals(delivery: Delivery, rows: DataFrame, key: Sequence[str]) -> None:
-    totals = rows.groupBy(*key).agg(
-        F.max("seq").alias("seq"), F.sum("weight").alias("weight"), F.max(FRESH).alias(FRESH)
-    )
+    totals = rows.groupBy(*key).agg(*_newest(), F.sum("weight").alias("weight"))
     delivery.update("totals", totals.where(FRESH), key)
 
 

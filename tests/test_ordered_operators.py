@@ -77,7 +77,7 @@ def test_running_values_equal_one_window_per_key(series, tiny_slices, key):
 def test_nested_sums_equal_two_windows(series, tiny_slices):
     rows = series.withColumn("member", F.expr("nullif(seq % 5, 0)"))
     timeline = Timeline.of(rows, ["key"], ORDER)
-    result = nested_running_sums(timeline, ["member"], "seq", per_member="own", per_key="all")
+    result = nested_running_sums(timeline, "seq", {"own": ["member"], "all": []})
     levels = {"own": ["key", "member"], "all": ["key"]}
     sums = {n: F.sum("seq").over(Window.partitionBy(k).orderBy(*ORDER)) for n, k in levels.items()}
     assert_same_rows(result, rows.withColumns(sums))
