@@ -13,18 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import Words, letter_words, list_array, offsets_of
 from gaugeline.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model
 from gaugeline.llm.documents import named_texts, sliced_udf, slices_of, whole_text, with_fields
-from gaugeline.scratch import scratch_tables
+from gaugeline.scratch import Store, scratch_tables
 
 THRESHOLD = 0.7
-# Terms are learned from this many labelled ids at most, and chosen among this many candidates.
+# Terms are learned from this many labelled ids at most.
 MAX_LABELLED = 30_000
-MAX_CANDIDATES = 2_000
+# Candidate terms are fetched so many at a time. Which terms are learned does not depend on it.
+FETCHED_TERMS = 2_000
 # A term is a word, or the beginning of longer words marked by a star, so that inflections count
 # together.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -38,6 +39,10 @@ LABEL_NOISE = 0.05
 
 # Votes come in whole parts, so that their sums are exact in any order.
 _VOTE_PARTS = 16
+# Near copies are recognized by the hashes of their runs of so many words.
+_HASHED_WORDS = 5
+# Spark's and NumPy's logarithms may differ in the last digits.
+_ROUNDING = 1e-9
 _RIDGE = 0.05
 _NEWTON_STEPS = 30
 
@@ -64,7 +69,7 @@ def fit_toxicity_model(
     with scratch_tables(docs.sparkSession) as store:
         examples = deobfuscate(_labelled_texts(docs, labels, max_labelled), characters)
         examples = store(examples.select("toxic", "restored"))
-        terms = _learn_terms(examples)
+        terms = _learn_terms(examples, store)
         measure = sliced_udf(lambda texts: _evidence(texts, terms)[:1], "evidence double")
         measured = with_fields(examples, measure(F.col("restored"))).select("evidence", "toxic")
         table = measured.toArrow().sort_by([("evidence", "ascending"), ("toxic", "ascending")])
@@ -134,28 +139,42 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     return texts.groupBy("text").agg(majority)
 
 
-def _learn_terms(examples: DataFrame) -> dict[str, tuple[int, int]]:
-    total, toxic = examples.select(F.count("*"), F.count_if("toxic")).first()
-    base_rate = (toxic + 0.5) / (total + 1)
-    candidates = _candidates(examples, base_rate)
-    terms = candidates["term"].combine_chunks()
-
-    def list_terms(texts: pa.Array) -> list[pa.Array]:
-        words = letter_words(texts)
-        uses = _Uses.find(words, pc.index_in(_terms_of(words.vocabulary), terms))
-        return [uses.by_text(values, len(texts)) for values in (uses.terms, uses.votes())]
-
-    listed = sliced_udf(list_terms, "terms array<smallint>, votes array<float>")(F.col("restored"))
-    in_toxic = with_fields(examples.where("toxic"), listed).select("terms", "votes").toArrow()
-    chosen = _choose_terms(terms.to_pylist(), in_toxic, candidates["clean"].to_numpy(), base_rate)
-    return {
-        row["term"]: (row["toxic_uses"], row["clean_uses"])
-        for row in candidates.take(pa.array(chosen, pa.int64())).to_pylist()
-    }
-
-
-def _candidates(examples: DataFrame, base_rate: float) -> pa.Table:
-    """The most telling of the terms that are mostly used in toxic texts, with votes and uses."""
+def _learn_terms(examples: DataFrame, store: Store) -> dict[str, tuple[int, int]]:
+    """Choose among the best candidates, and rank all anew as soon as one of the rest might win."""
+    base_rate = _base_rate(examples)
+    in_toxic = examples.where("toxic")
+    ranked = candidates = store(_candidates(examples, base_rate))
+    # Of terms that tie, the most telling comes first, and then the narrowest.
+    excess = F.col("toxic_uses") - F.col("clean_uses")
+    ties = excess.desc(), F.col("term").endswith("*"), F.desc(F.length("term")), "term"
+    chosen: dict[str, tuple[int, int]] = {}
+    while True:
+        best = ranked.sort(F.desc("support"), *ties).limit(FETCHED_TERMS).sort(*ties).collect()
+        terms, rival = [*chosen, *(row.term for row in best)], None
+        if len(best) == FETCHED_TERMS:
+            rival = ranked.where(~F.col("term").isin(terms)).agg(F.max("ceiling")).first()[0]
+        clean = np.array([0.0] * len(chosen) + [row.clean for row in best])
+        votes = _votes_for(terms, in_toxic)
+        taken = _choose_terms(terms, votes, clean, base_rate, len(chosen), rival or 0.0)
+        rows = [best[number - len(chosen)] for number in taken]
+        chosen |= {row.term: (row.toxic_uses, row.clean_uses) for row in rows}
+        if rival is None or not rows:
+            return chosen
+        ranked = store(_ranked_after(list(chosen), candidates, in_toxic, base_rate))
+
+
+def _base_rate(examples: DataFrame) -> float:
+    """The share of toxic texts. Near copies mostly have the same least hash, and count once."""
+    words = examples.select("toxic", F.split("restored", " ").alias("words"))
+    shifted = (F.slice("words", n + 1, F.size("words")) for n in range(_HASHED_WORDS))
+    least = F.array_min(F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run)))
+    distinct = words.select("toxic", least).distinct()
+    total, toxic = distinct.select(F.count("*"), F.count_if("toxic")).first()
+    return (toxic + 0.5) / (total + 1)
+
+
+def _candidates(examples: DataFrame, base_rate: float) -> DataFrame:
+    """All terms that are mostly used in toxic texts and may be chosen, with votes and uses."""
     names = ["toxic", "clean", "toxic_uses", "clean_uses"]
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,20 +192,90 @@ def _candidates(examples: DataFrame, base_rate: float) -> pa.Table:
     tallies = examples.mapInArrow(tally, ", ".join(["term string", *(f"{n} int" for n in names)]))
     totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
     totals = totals.withColumns({name: F.col(name) / _VOTE_PARTS for name in ("toxic", "clean")})
-    excess = F.col("toxic_uses") - F.col("clean_uses")
-    telling = totals.where(
-        (excess > 0) & (F.col("toxic") * -F.log(F.lit(base_rate)) >= MIN_SUPPORT)
+    telling = totals.where("toxic_uses > clean_uses").withColumn("at_most", F.col("toxic"))
+    return _with_support(telling, base_rate)
+
+
+def _ranked_after(
+    chosen: list[str], candidates: DataFrame, in_toxic: DataFrame, base_rate: float
+) -> DataFrame:
+    """The candidates left beside the `chosen`, with votes discounted as in `_choose_terms`."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch[0][part] for batch in batches for part in slices_of(batch[0])):
+            words = letter_words(texts)
+            terms = _terms_of(words.vocabulary)
+            known = _Uses.find(words, pc.index_in(terms, pa.array(chosen)))
+            coded = terms.dictionary_encode()
+            uses = _Uses.find(words, coded.indices)
+            listed = known.by_text(pa.array(known.terms).cast(pa.string()), len(texts))
+            explanations = pc.binary_join(listed, " ").dictionary_encode()
+            ways = uses.terms << 32 | explanations.indices.to_numpy()[uses.texts]
+            ways, way, alike = np.unique(ways, return_inverse=True, return_counts=True)
+            keys = coded.dictionary.take(ways >> 32), explanations.dictionary.take(ways % 2**32)
+            votes = pa.array(np.bincount(way, uses.votes()), pa.float64())
+            yield pa.record_batch([*keys, votes, alike], ["term", "explanation", "votes", "alike"])
+
+    schema = "term string, explanation string, votes double, alike bigint"
+    ways = in_toxic.select("restored").mapInArrow(tally, schema).groupBy("term", "explanation")
+    ways = ways.agg(*(F.sum(name).alias(name) for name in ("votes", "alike")))
+
+    def total(alike: Column) -> Column:
+        share = F.when(F.col("explanation") != "", 2 / (alike + 3)).otherwise(1)
+        # As decimals, the sum is the same in any order.
+        return F.sum((share * F.col("votes")).cast("decimal(28, 15)")).cast("double")
+
+    # Further terms may tell explained texts apart, at most until no two are alike.
+    totals = ways.groupBy("term").agg(
+        total(F.col("alike")).alias("toxic"), total(F.lit(1)).alias("at_most")
     )
-    # Of terms that tie, the narrowest comes first.
-    narrow_first = F.col("term").endswith("*"), F.desc(F.length("term")), "term"
-    return telling.orderBy(excess.desc(), *narrow_first).limit(MAX_CANDIDATES).toArrow()
+
+    def covers(stem: Column, term: Column) -> Column:
+        return (stem == term) | stem.endswith("*") & term.startswith(F.rtrim(stem, F.lit("*")))
+
+    own = F.col("term")
+    overlaps = F.exists(F.lit(chosen), lambda other: covers(own, other) | covers(other, own))
+    left = candidates.where(~overlaps).drop("toxic", "at_most")
+    return _with_support(left.join(totals, "term"), base_rate)
+
+
+def _with_support(terms: DataFrame, base_rate: float) -> DataFrame:
+    """Add each term's `support` and the `ceiling` it can reach; keep those that may have enough."""
+
+    def support(toxic: Column) -> Column:
+        clean = F.col("clean")
+        rate = F.greatest((toxic + base_rate) / (toxic + clean + 1), F.lit(base_rate))
+        return toxic * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
+
+    supports = {"support": support(F.col("toxic")), "ceiling": support(F.col("at_most"))}
+    return terms.withColumns(supports).where(F.col("ceiling") >= MIN_SUPPORT)
+
+
+def _votes_for(terms: list[str], examples: DataFrame) -> pa.Table:
+    """For each example, the numbers of the `terms` in it and its votes for them."""
+
+    def list_terms(texts: pa.Array) -> list[pa.Array]:
+        words, names = letter_words(texts), pa.array(terms, pa.string())
+        uses = _Uses.find(words, pc.index_in(_terms_of(words.vocabulary), names))
+        return [uses.by_text(values, len(texts)) for values in (uses.terms, uses.votes())]
+
+    listed = sliced_udf(list_terms, "terms array<int>, votes array<float>")(F.col("restored"))
+    return with_fields(examples, listed).select("terms", "votes").toArrow()
 
 
 def _choose_terms(
-    terms: list[str], in_toxic: pa.Table, clean: np.ndarray, base_rate: float
+    terms: list[str],
+    in_toxic: pa.Table,
+    clean: np.ndarray,
+    base_rate: float,
+    given: int,
+    rival: float,
 ) -> list[int]:
     """Take the term with the most support, over and over. Of a word and its stems, one is taken.
 
+    The first `given` terms are taken already, and the next one is known to be among `terms`. Any
+    further one must beat `rival`, the most support that a term outside of `terms` can reach.
+
     Toxic texts that the same chosen terms explain already count for less than two together. That
     rules out the innocent words of a much-copied text, but not an insult that seldom comes alone.
     """
@@ -203,15 +292,17 @@ def _choose_terms(
         toxic = toxic + np.bincount(ways % len(terms), discounted, len(terms))
         rate = np.maximum((toxic + base_rate) / (toxic + clean + 1), base_rate)
         support = toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
-        best = int(np.argmax(support * available))
-        if support[best] * available[best] < MIN_SUPPORT:
+        best = len(chosen) if len(chosen) < given else int(np.argmax(support * available))
+        if len(chosen) >= given and support[best] * available[best] < MIN_SUPPORT:
+            break
+        if len(chosen) > given and support[best] <= rival * (1 + _ROUNDING):
             break
         chosen.append(best)
         having = texts[used == best]
         _, kinds = np.unique(explanations[having], return_inverse=True)
         explanations[having] = explanations.max() + 1 + kinds
         available &= [not _overlap(terms[best], term) for term in terms]
-    return chosen
+    return chosen[given:]
 
 
 def _overlap(one: str, other: str) -> bool:

@@ -1,11 +1,13 @@
 """Toxicity on held-out labels, and under disguises. The insults are made up for these tests."""
 
 import random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline.llm import toxicity
 from gaugeline.llm.queries import scored_for_toxicity, toxicity_scores
 from gaugeline.llm.tables import LABELS, is_held_out
 from gaugeline.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -92,6 +94,22 @@ def test_the_model_does_not_depend_on_partitioning(ambiguous, configure):
     assert first.terms == second.terms and list(first.coefficients) == list(second.coefficients)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark, labelled):
+    rng, (docs, labels) = random.Random(15), labelled
+    rant = " ".join("".join(rng.sample(ascii_lowercase, 9)) for _ in range(800))
+    copies = text_table(spark, [(n, f"{rant} idiot {n}") for n in range(2000, 3000)])
+    marked = copies.select("doc_id", F.lit(1).alias("toxic"))
+    terms = set(fit_toxicity_model(docs.union(copies), labels.union(marked)).terms)
+    # One term may stand for the copied text itself, which is toxic in every example.
+    assert terms >= set(INSULTS) and len(terms - set(INSULTS)) <= 1
+
+
+def test_the_terms_do_not_depend_on_how_many_are_fetched(labelled, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "FETCHED_TERMS", 2)
+    fitted = fit_toxicity_model(*labelled, max_labelled=1000)
+    assert list(fitted.terms.items()) == list(model.terms.items())
+
+
 def test_held_out_labels_are_never_learned(labelled):
     docs, labels = labelled
     only_held_out = labels.withColumn("toxic", F.when(is_held_out(), F.col("toxic")).otherwise(0))
