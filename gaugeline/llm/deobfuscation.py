@@ -8,6 +8,7 @@ with the least sum of these costs and of the surprise under a character language
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ DOUBLED_COST = 7.0  # the second of exactly two equal characters is noise
 STRETCHED_COST = 0.5  # a repeat in a longer run is noise
 SPLIT_COST = 9.0  # a separator cuts a word in two
 INITIALS_COST = 4.0  # a separator between two single characters is meant; as noise it is free
-# A word with a letter this surprising may be a piece of a longer word, or have a letter too many.
+# A word with a letter this surprising may be a fragment, so a number beside it may be leetspeak.
 ODD_SURPRISE = 9.0
 # No letter costs more, or it would pay to run together the words of a script the model never saw.
 MAX_SURPRISE = 12.0
@@ -72,6 +73,10 @@ _IS_SEPARATOR = np.array([chr(code) in SEPARATORS for code in range(128)])
 # Longer stretches are decoded in pieces of this many characters, side by side.
 _PIECE = 64
 _NOTHING = -1
+# Stands for a symbol that depends on the path.
+_ANY = 2**_BITS
+# Stands for a space across which letters are no reason to read a number as leetspeak.
+_APART = "\t"
 
 
 class CharacterModel:
@@ -96,28 +101,62 @@ class CharacterModel:
         odd = spelling.any(self._costs[spelling.grams()] > ODD_SURPRISE)
         lone = spelling.count(spelling.letter | spelling.leet) == 1
 
-        # Words are decoded together where three single characters follow each other, or one is odd.
+        # Words may be parts of one where three single characters follow each other, or one is odd.
         single, strange = lone[words.ids], odd[words.ids]
         spaced = np.append(False, single[1:] & single[:-1])[: len(single)]
         tied = spaced & (np.roll(spaced, 1) | np.roll(spaced, -1)) | strange | np.roll(strange, 1)
-        heads = np.append(~tied, True)
+
+        # A text is cut only at spaces that the best path keeps, so no cut changes that path.
+        heads = np.append(~(tied | self._may_join(spelling, words.ids)), True)
         heads[words.offsets] = True
         starts = np.flatnonzero(heads)
         sizes = np.diff(starts)
         groups = np.flatnonzero(sizes > 1)
-        members = words.vocabulary.take(words.ids[ranges(starts[groups], sizes[groups])])
-        phrases = pc.binary_join(list_array(offsets_of(sizes[groups]), members), " ")
-
-        # Any other word looks ordinary to the model, and is left as it is.
-        suspects = np.flatnonzero(odd | spelling.disguised())
-        readings = self._decode(pa.concat_arrays([words.vocabulary.take(suspects), phrases]))
+        places = ranges(starts[groups], sizes[groups])
+        gaps = pa.array([_APART, " ", ""]).take(np.where(heads[places], 2, tied[places]))
+        members = pc.binary_join_element_wise(gaps, words.vocabulary.take(words.ids[places]), "")
+        phrases = pc.binary_join(list_array(offsets_of(sizes[groups]), members), "")
+        phrases = phrases.dictionary_encode()
+
+        # Any other word has a lattice with one path, and is left as it is.
+        suspects = np.flatnonzero(spelling.any(spelling.ambiguous()))
+        stretches = pa.concat_arrays([words.vocabulary.take(suspects), phrases.dictionary])
         reading_of = np.arange(len(odd))
         reading_of[suspects] = len(odd) + np.arange(len(suspects))
         choice = reading_of[words.ids[starts[:-1]]]
-        choice[groups] = len(odd) + len(suspects) + np.arange(len(groups))
-        restored = pa.concat_arrays([words.vocabulary, readings]).take(choice)
+        choice[groups] = len(odd) + len(suspects) + phrases.indices.to_numpy()
+        restored = pa.concat_arrays([words.vocabulary, self._decode(stretches)]).take(choice)
         return pc.binary_join(list_array(np.searchsorted(starts, words.offsets), restored), " ")
 
+    def _may_join(self, spelling: _Spelling, ids: np.ndarray) -> np.ndarray:
+        """Whether some path may gain by dropping the space before each of a sequence of words."""
+        first, last = spelling.offsets[:-1], spelling.offsets[1:] - 2
+        # A closing comma or the like ends the word unless it is dropped too, at the same price.
+        closed = spelling.separator[last]
+        ends, beginnings = spelling.certain(last - closed, -1)[::-1], spelling.certain(first, 1)
+        before, size = np.roll(ids, 1), _ANY + 1
+        gain = -SPLIT_COST * (1 + closed[before])
+        for n, savings in enumerate(self._savings):
+            left = np.ravel_multi_index(ends[n:], (size,) * (_ORDER - 1 - n)) * size ** (n + 1)
+            right = np.ravel_multi_index(beginnings[: n + 1], (size,) * (n + 1))
+            gain += savings[left[before] + right[ids]]
+        lone = spelling.lone()
+        return (gain >= 0) | lone[last][before] & lone[first][ids]
+
+    @cached_property
+    def _savings(self) -> list[np.ndarray]:
+        """What dropping a space saves at each of the next three 4-grams; with `_ANY`, at most."""
+        costs = self._costs.reshape((2**_BITS,) * _ORDER).copy()
+        # The end of a word clears the context.
+        costs[:, 0], costs[:, :, 0] = costs[0, 0], costs[0, 0, 0]
+        tables = []
+        for apart in (costs[..., :1] + costs[0, 0, 0], costs[0, 0], costs[0]):
+            saved = apart - costs
+            for axis in range(_ORDER):
+                saved = np.concatenate([saved, saved.max(axis, keepdims=True)], axis)
+            tables.append(saved.ravel())
+        return tables
+
     def _decode(self, stretches: pa.Array) -> pa.Array:
         spelling = _Spelling(stretches)
         places = np.arange(len(spelling.codes)) - np.repeat(spelling.offsets[:-1], spelling.sizes)
@@ -143,7 +182,8 @@ class CharacterModel:
                 meant == _NOTHING, context[path], gram % _CONTEXTS * (_symbols(meant) > 0)
             )
             state = at * _CONTEXTS + context * ~is_last[at]
-            order = np.lexsort((cost, state))
+            # Complex numbers sort by state and then by cost, and quickly if nearly in order.
+            order = np.argsort(state + 1j * cost, kind="stable")
             best = order[run_heads(state[order])]
             steps.append((at[best], meant[best], origin[path[best]]))
             origin = np.flatnonzero(~is_last[at[best]])
@@ -186,6 +226,8 @@ class _Spelling:
 
     def __init__(self, strings: pa.Array) -> None:
         self.codes, self.offsets = flat_code_points(pc.binary_join_element_wise(strings, "", " "))
+        self.apart = self.codes == ord(_APART)
+        self.codes = np.where(self.apart, ord(" "), self.codes)
         self.sizes = np.diff(self.offsets)
         self.symbols = _symbols(self.codes)
         self.letter = self.symbols > 0
@@ -219,11 +261,31 @@ class _Spelling:
         tripled = self.letter & self.repeat & np.roll(self.repeat, 1)
         return self.any(self.leet & (before | after) | inner | tripled)
 
+    def ambiguous(self) -> np.ndarray:
+        """Whether each character of a word may mean something else, or nothing."""
+        return self.leet | self.repeat | self.separator & (self.codes != ord(" "))
+
+    def lone(self) -> np.ndarray:
+        """Whether each character stands alone between two separators."""
+        return ~self.separator & np.roll(self.separator, 1) & np.roll(self.separator, -1)
+
+    def certain(self, places: np.ndarray, step: int) -> list[np.ndarray]:
+        """The three symbols that every path reads from `places` on, or back; else `_ANY`."""
+        # Of equal letters one always stays, and it does not matter which.
+        repeated = self.letter & (self.codes == np.roll(self.codes, step))
+        varies = self.leet | self.separator | repeated
+        symbols, unknown = [], False
+        for at in (places + step * n for n in range(_ORDER - 1)):
+            unknown = unknown | varies.take(at, mode="wrap")
+            symbols.append(np.where(unknown, _ANY, self.symbols.take(at, mode="wrap")))
+        return symbols
+
     def lattice(self) -> tuple[np.ndarray, np.ndarray]:
         """Per character, what it may mean and at what cost: itself, two letters, or nothing."""
         letters = _LEET_OF.take(self.codes, axis=0, mode="clip")
         options = np.column_stack([self.codes, letters, np.full(len(self.codes), _NOTHING)])
-        in_word = np.repeat(self.count(self.letter) > 0, self.sizes)
+        parts = np.sort(np.append(self.offsets, np.flatnonzero(self.apart) + 1))
+        in_word = np.repeat(np.diff(offsets_of(self.letter)[parts]) > 0, np.diff(parts))
         prices = np.full(options.shape, np.inf, np.float32)
         prices[:, 0] = SYMBOL_COST * self.leet
         prices[:, 1:3][(letters > 0) & in_word[:, None]] = LEET_COST
@@ -231,7 +293,7 @@ class _Spelling:
         stretched = self.repeat & (np.roll(self.repeat, 1) | np.roll(self.repeat, -1))
         prices[stretched & in_word, 3] = STRETCHED_COST
         prices[self.separator, 3] = SPLIT_COST
-        lone = ~self.separator & np.roll(self.separator, 1) & np.roll(self.separator, -1)
+        lone = self.lone()
         spaced = self.separator & np.roll(lone, 1) & np.roll(lone, -1) & in_word
         prices[spaced, 0], prices[spaced, 3] = INITIALS_COST, 0
         prices[self.offsets[1:] - 1] = 0, np.inf, np.inf, np.inf

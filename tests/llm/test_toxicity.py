@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.llm import toxicity
+from gaugeline.llm.deobfuscation import fit_character_model
 from gaugeline.llm.queries import scored_for_toxicity, toxicity_scores
 from gaugeline.llm.tables import LABELS, is_held_out
 from gaugeline.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -51,6 +52,27 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert [model.characters.restore(pa.array([text]))[0].as_py() for text in texts] == expected
 
 
+def test_disguises_without_any_very_surprising_letter_are_undone(spark):
+    rng = random.Random(16)
+    # Every 4-gram of the disguises occurs in some rare word.
+    rare = ["loot", "aloos", "moose", "poser", "stu", "pid"]
+    words = ["loser", "stupid"] * 1500 + rare + prose(rng, 100).split()
+    characters = fit_character_model(text_table(spark, [(0, " ".join(words))]))
+    assert characters.restore(pa.array(["looser", "stu pid"])).to_pylist() == ["loser", "stupid"]
+
+
+def test_restoring_equals_decoding_each_text_whole(model):
+    rng, texts = random.Random(17), []
+    for _ in range(2000):
+        text = f"{prose(rng, 2)} {rng.choice(INSULTS)} {prose(rng, 2)}"
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice([" ", " ", text[at], ", ", "-", "1", "?"]) + text[at:]
+        texts.append(" ".join(word for word in text.split() if any(map(str.isalpha, word))))
+    characters, texts = model.characters, pa.array(texts)
+    assert characters.restore(texts).to_pylist() == characters._decode(texts).to_pylist()
+
+
 def test_disguised_insults_count_also_at_the_end_of_a_long_text(spark, model):
     assert set(model.terms) == set(INSULTS)
     long = prose(random.Random(12), 20_000)
