@@ -70,8 +70,6 @@ _SYMBOL_OF = np.array(
 _SYMBOL_OF[ord("a") : ord("z") + 1] = np.arange(1, 27)
 _LEET_OF = np.array([[*map(ord, LEET.get(chr(code), "").ljust(2, "\0"))] for code in range(128)])
 _IS_SEPARATOR = np.array([chr(code) in SEPARATORS for code in range(128)])
-# Longer stretches are decoded in pieces of this many characters, side by side.
-_PIECE = 64
 _NOTHING = -1
 # Stands for a symbol that depends on the path.
 _ANY = 2**_BITS
@@ -159,18 +157,16 @@ class CharacterModel:
 
     def _decode(self, stretches: pa.Array) -> pa.Array:
         spelling = _Spelling(stretches)
-        places = np.arange(len(spelling.codes)) - np.repeat(spelling.offsets[:-1], spelling.sizes)
-        pieces = np.append(np.flatnonzero(places % _PIECE == 0), len(places))
-        meant = self._viterbi(*spelling.lattice(), pieces)
+        meant = self._viterbi(*spelling.lattice(), spelling.offsets)
         meant[spelling.offsets[1:] - 1] = _NOTHING
         kept = meant != _NOTHING
         return texts_of_code_points(meant[kept], offsets_of(kept)[spelling.offsets])
 
-    def _viterbi(self, options: np.ndarray, prices: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    def _viterbi(self, options: np.ndarray, prices: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The option that the best path takes at each position. A state is the model's context."""
         is_last = np.zeros(len(options), bool)
-        is_last[pieces[1:] - 1] = True
-        at = pieces[:-1]
+        is_last[offsets[1:] - 1] = True
+        at = offsets[:-1]
         context, cost, origin = np.zeros(len(at), np.int64), np.zeros(len(at)), np.arange(len(at))
         steps = []
         while len(at):

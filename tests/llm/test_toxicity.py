@@ -73,6 +73,13 @@ def test_restoring_equals_decoding_each_text_whole(model):
     assert characters.restore(texts).to_pylist() == characters._decode(texts).to_pylist()
 
 
+def test_a_long_spaced_out_phrase_is_restored_wherever_its_words_end(model):
+    rng = random.Random(18)
+    phrases = [rng.choices(INSULTS, k=40) for _ in range(20)]
+    restored = model.characters.restore(pa.array([" ".join("".join(words)) for words in phrases]))
+    assert restored.to_pylist() == [" ".join(words) for words in phrases]
+
+
 def test_disguised_insults_count_also_at_the_end_of_a_long_text(spark, model):
     assert set(model.terms) == set(INSULTS)
     long = prose(random.Random(12), 20_000)
