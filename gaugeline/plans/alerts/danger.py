@@ -8,13 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import saturating_add
 from gaugeline.functions.sensors import to_celsius
 from gaugeline.operators.running import sum_so_far
 from gaugeline.operators.smoothing import smooth_values
 from gaugeline.operators.timeline import Timeline
-from gaugeline.operators.versions import asof_join, versions_after
-from gaugeline.plans.defaults import OVERLAP_MS
+from gaugeline.operators.versions import asof_join
 from gaugeline.sources.tables import (
     EVENT_ORDER,
     READINGS,
@@ -32,15 +30,12 @@ _IN_DANGER = "celsius > threshold"
 _LABEL = "'danger' AS label"
 
 
-def publish_danger_alerts(
-    readings: DataFrame, thresholds: DataFrame, run: Run, *, overlap_ms: int = OVERLAP_MS
-) -> None:
+def publish_danger_alerts(readings: DataFrame, thresholds: DataFrame, run: Run) -> None:
     """Judge each reading by the threshold that had last arrived; append dangers to `alerts`.
 
     All readings, usable or not, are passed on unchanged to the output `readings`. Replaced
-    thresholds are kept for `overlap_ms`; a reading from further back gets the oldest one left.
+    thresholds are all kept, so a reading gets its own however late it is delivered.
     """
-    horizon = saturating_add("arrival_ms", -overlap_ms)
 
     def step(delivery: Delivery) -> None:
         measured = _in_celsius(delivery["readings"])
@@ -49,11 +44,7 @@ def publish_danger_alerts(
         alerts = judged.rows.where(_IN_DANGER)
         delivery.append("alerts", alerts.selectExpr("seq", *SENSOR, "event_ms", "celsius", _LABEL))
         delivery.append("readings", delivery["readings"])
-        delivery.update(
-            "thresholds",
-            delivery["thresholds"],
-            prune=lambda rows: versions_after(rows, SENSOR, RECEIPT_ORDER, measured, horizon),
-        )
+        delivery.update("thresholds", delivery["thresholds"])
 
     announcements = usable_settings(thresholds).drop("event_ms")
     for_each_delivery({"readings": readings, "thresholds": announcements}, run, step)

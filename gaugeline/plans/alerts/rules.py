@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import saturating_add
 from gaugeline.functions.sensors import abs_change
 from gaugeline.operators.changes import with_change
 from gaugeline.operators.frames import from_rows
 from gaugeline.operators.running import previous
 from gaugeline.operators.timeline import Timeline
-from gaugeline.operators.versions import asof_join, latest_per_key, versions_after
-from gaugeline.plans.defaults import OVERLAP_MS
+from gaugeline.operators.versions import asof_join, latest_per_key
 from gaugeline.plans.settings.rules import IS_RULE, ISSUE_ORDER, fold_updates
 from gaugeline.sources.tables import (
     ARRIVAL_ORDER,
@@ -45,15 +43,12 @@ EXAMPLE_RULES = (
 _BREAKS_RULE = "diff > threshold"
 
 
-def publish_rule_jumps(
-    readings: DataFrame, rules: DataFrame, run: Run, *, overlap_ms: int = OVERLAP_MS
-) -> None:
+def publish_rule_jumps(readings: DataFrame, rules: DataFrame, run: Run) -> None:
     """Judge each reading by the rule in force when it arrives; append jumps to `alerts`.
 
     An update that is issued for a later time waits in the state until readings of that time come.
-    Replaced rules are kept for `overlap_ms`; a reading from further back gets the oldest one left.
+    Replaced rules are all kept, so a reading gets its own however late it is delivered.
     """
-    horizon = saturating_add("arrival_ms", -overlap_ms)
 
     def step(delivery: Delivery) -> None:
         arrivals = delivery["readings"]
@@ -64,11 +59,7 @@ def publish_rule_jumps(
         alerts = _governed(rows, known, RECEIPT_ORDER).where(FRESH).where(_BREAKS_RULE)
         delivery.append("alerts", alerts.select("seq", *SENSOR, "temperature", "diff"))
         delivery.update("last_readings", latest_per_key(arrivals, SENSOR, RECEIPT_ORDER), SENSOR)
-        delivery.update(
-            "rules",
-            delivery["rules"],
-            prune=lambda updates: versions_after(updates, SENSOR, ISSUE_ORDER, arrivals, horizon),
-        )
+        delivery.update("rules", delivery["rules"])
 
     stream = usable_readings(readings).drop("event_ms")
     for_each_delivery({"readings": stream, "rules": usable_settings(rules)}, run, step)

@@ -128,19 +128,11 @@ class VersionedTable:
         if delivery > old.last_delivery:
             self._commit(rows, replace(old, last_delivery=delivery), None)
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        key: Sequence[str],
-        *,
-        version: int,
-        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
+    def upsert(self, changes: DataFrame, key: Sequence[str], *, version: int) -> None:
         """Put `changes` over the rows with their `key`; without a key, add them. Not for days.
 
         A change that is null but for its key deletes the row. Older files are rewritten only once
         the newer ones have outgrown them, so the table consists of logarithmically many folders.
-        When that reaches the oldest, `prune` may drop rows that are no longer needed.
         """
         if self._has(version, None):
             return
@@ -151,7 +143,7 @@ class VersionedTable:
         if folders[kept:]:
             changes = _newest([self._read(old, folders[kept:]), changes], key)
         if not kept:
-            changes = prune(_without_deleted(changes, key))
+            changes = _without_deleted(changes, key)
         homes = {_UNDIVIDED: old.homes.get(_UNDIVIDED, [])[:kept]}
         self._commit(changes, replace(old, homes=homes, key=list(key)), version)
 

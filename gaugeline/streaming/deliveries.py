@@ -78,16 +78,9 @@ class Delivery:
         table = self._state_table(name)
         self._writes.append(partial(table.replace, rows.drop(FRESH), version=self.number))
 
-    def update(
-        self,
-        name: str,
-        changes: DataFrame,
-        key: Sequence[str] = (),
-        *,
-        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
+    def update(self, name: str, changes: DataFrame, key: Sequence[str] = ()) -> None:
         """Write only the `changes` to a state table; see `VersionedTable.upsert`."""
-        upsert = partial(self._state_table(name).upsert, version=self.number, prune=prune)
+        upsert = partial(self._state_table(name).upsert, version=self.number)
         self._writes.append(partial(upsert, changes.drop(FRESH), key))
 
     def keep_latest(

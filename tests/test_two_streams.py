@@ -87,10 +87,26 @@ def test_deliveries_that_overlap_in_arrival_time(spark, tmp_path, busy_dir, job,
 def test_a_reading_from_before_the_kept_thresholds_is_still_judged(spark, tmp_path):
     first = [(1, "b", 0, 50.0, 2_000)], [(1, "a", 0, 25.0, 0), (2, "a", 0, 25.0, 1_500)]
     deliveries, tables = [first, ([(2, "a", 0, 200.0, 1_000)], [])], [READINGS, THRESHOLDS]
-    run = deliver(spark, tmp_path, publish_danger_alerts, tables, deliveries, overlap_ms=0)
+    run = deliver(spark, tmp_path, publish_danger_alerts, tables, deliveries)
     assert_same_rows(run.read(spark, "alerts").select("seq"), [(2,)])
 
 
+def test_readings_from_hours_back_get_the_thresholds_of_their_time(spark, tmp_path):
+    thresholds = [(1, "a", 0, 25.0, 0), (2, "a", 0, 500.0, HOUR), (3, "a", 0, 60.0, 2 * HOUR)]
+    behind = [(2, "a", 0, 100.0, 1), (3, "a", 0, 200.0, HOUR + 1)]
+    deliveries = [([(1, "b", 0, 50.0, 9 * HOUR)], thresholds), (behind, [])]
+    run = deliver(spark, tmp_path, publish_danger_alerts, [READINGS, THRESHOLDS], deliveries)
+    assert_same_rows(run.read(spark, "alerts").select("seq"), [(2,)])
+
+
+def test_readings_from_hours_back_get_the_rules_of_their_time(spark, tmp_path):
+    rules = [(1, "a", 1.0, 0), (2, "a", 500.0, HOUR), (3, "a", 60.0, 2 * HOUR)]
+    behind = [(3, "a", 0, 100.0, 1), (4, "a", 0, 200.0, HOUR + 1)]
+    deliveries = [([(1, "a", 0, 50.0, 0), (2, "b", 0, 50.0, 9 * HOUR)], rules), (behind, [])]
+    run = deliver(spark, tmp_path, publish_rule_jumps, [READINGS, RULE_UPDATES], deliveries)
+    assert_same_rows(run.read(spark, "alerts"), [(3, "a", 100.0, 50.0)])
+
+
 def test_a_reading_from_before_the_carried_one_is_compared_with_it(spark, tmp_path):
     first = [(1, "a", 0, 50.0, 0), (2, "a", 0, 50.0, 2_000)], [(1, "a", 1.0, None)]
     deliveries = [first, ([(3, "a", 0, 200.0, 1_999)], [])]
