@@ -19,7 +19,7 @@ from gaugeline.operators.lookups import lookup_join
 from gaugeline.operators.quantiles import medians
 from gaugeline.operators.running import key_total, sum_so_far
 from gaugeline.operators.timeline import Timeline, scan
-from gaugeline.session import materialize
+from gaugeline.session import materialize_in_small_tasks
 from gaugeline.sources.tables import (
     ARRIVAL_ORDER,
     EVENT_ORDER,
@@ -70,7 +70,7 @@ def flagged_by_each(window: Sequence[str], readings: DataFrame, feed: DataFrame)
     marks = feed.selectExpr(*window, "seq AS threshold_seq", "threshold AS level", "0L AS n")
     is_mark = F.col("threshold_seq").isNotNull()
     counted = scan(
-        materialize(union_all(levels, marks)),
+        materialize_in_small_tasks(union_all(levels, marks)),
         window,
         ("level", "threshold_seq"),
         n_up_to=sum_so_far("n"),

@@ -140,4 +140,5 @@ def _hold_windows(
         delivery.carry("waiting", rows.where(watermark.is_open(last_ms)))
 
     stream = union_all(*map(nested, sides, names)).dropna(subset="time_ms")
-    for_each_delivery({"rows": stream}, run, step, holds_rows=True)
+    # In a cache these nested rows take many times the bytes of their source, so that is read again.
+    for_each_delivery({"rows": stream}, run, step, holds_rows=True, cache_inputs=False)

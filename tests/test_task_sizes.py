@@ -1,9 +1,34 @@
 """What one task reads and holds does not grow with the input."""
 
+import pytest
+
+from gaugeline import session
+from gaugeline.plans.custom import functions
 from gaugeline.plans.index import equivalent_sql
 from gaugeline.plans.ingest.routing import COLD_TAGS, HOT_TAGS, route_readings_by_tag
 from gaugeline.streaming.run import Run
 from tests.compare import assert_same_rows, run_sql
+from tests.test_hot_keys import busiest_task
+
+ROWS = 8_000
+
+
+@pytest.fixture
+def readings(spark):
+    """A third of the readings come from one sensor, and no two have the same temperature."""
+    return spark.range(ROWS).selectExpr(
+        "id AS seq",
+        "concat('sensor_', if(id % 3 = 0, 1, id % 401)) AS sensor_id",
+        "id * 37 % 5000 AS event_ms",
+        "30 + id / 100D AS temperature",
+    )
+
+
+@pytest.fixture
+def tiny_shuffles(monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    for name in session.SMALL_SHUFFLES:
+        monkeypatch.setitem(session.SMALL_SHUFFLES, name, 10_000)
 
 
 def assert_matches_sql(query, spark, folder):
@@ -13,11 +38,39 @@ def assert_matches_sql(query, spark, folder):
 def test_routing_keeps_a_file_open_for_each_tag(spark, busy_dir, monkeypatch):
     setting, writers, wait_for = "spark.sql.maxConcurrentOutputFileWriters", [], Run._wait_for
 
-    def watched(run, session, query):
-        wait_for(run, session, query)
-        writers.append(int(session.conf.get(setting)))
+    def watched(*arguments):
+        wait_for(*arguments)
+        writers.append(int(spark.conf.get(setting)))
 
     monkeypatch.setattr(Run, "_wait_for", watched)
     assert_matches_sql(route_readings_by_tag, spark, busy_dir)
     assert min(writers) > len(COLD_TAGS + HOT_TAGS)
     assert spark.conf.get(setting, None) is None
+
+
+def test_both_sides_of_a_window_come_without_a_cached_copy(spark, busy_dir, monkeypatch, capsys):
+    flagged_by_each = functions.flagged_by_each
+
+    def explained(window, *sides):
+        for side in sides:
+            side.explain()
+        return flagged_by_each(window, *sides)
+
+    monkeypatch.setattr(functions, "flagged_by_each", explained)
+    assert_matches_sql(functions.threshold_backtest_cogroup_job, spark, busy_dir)
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "InMemoryRelation" not in plans
+
+
+@pytest.mark.parametrize(("size", "expected"), [("1g", "4096"), ("64MB", "4096"), ("2k", "2k")])
+def test_sizes_are_only_lowered_and_only_for_a_while(spark, configure, size, expected):
+    name = "spark.sql.files.maxPartitionBytes"
+    configure(name, size)
+    with session.tuned(spark, session.capped_sizes(spark, {name: 4096})):
+        assert spark.conf.get(name) == expected
+    assert spark.conf.get(name) == size
+
+
+def test_many_groups_get_more_tasks_than_the_session_has_partitions(readings, tiny_shuffles):
+    counts = session.materialize_in_small_tasks(readings.groupBy("temperature").count())
+    assert counts.count() == ROWS and busiest_task(counts) < ROWS / 10
