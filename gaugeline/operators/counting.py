@@ -46,8 +46,7 @@ def nested_running_sums(
         return ordered.rowsBetween(Window.unboundedPreceding, 0)
 
     return (
-        union_all(*parts)
-        .repartition(SLICE, *timeline.key)
+        timeline.spread(union_all(*parts))
         .withColumns({name: F.sum(name).over(in_slice(key)) for name, key in keys.items()})
         .dropna(subset=weight)
         .drop(SLICE)

@@ -3,9 +3,11 @@
 import pytest
 
 from gaugeline import session
+from gaugeline.operators import sampling
 from gaugeline.plans.custom import functions
 from gaugeline.plans.index import equivalent_sql
 from gaugeline.plans.ingest.routing import COLD_TAGS, HOT_TAGS, route_readings_by_tag
+from gaugeline.plans.rolling.counts import running_counts
 from gaugeline.streaming.run import Run
 from tests.compare import assert_same_rows, run_sql
 from tests.test_hot_keys import busiest_task
@@ -24,6 +26,11 @@ def readings(spark):
     )
 
 
+@pytest.fixture
+def tiny_sorts(monkeypatch):
+    monkeypatch.setattr(sampling, "TASK_ROWS", 100)
+
+
 @pytest.fixture
 def tiny_shuffles(monkeypatch, configure):
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
@@ -74,3 +81,14 @@ def test_sizes_are_only_lowered_and_only_for_a_while(spark, configure, size, exp
 def test_many_groups_get_more_tasks_than_the_session_has_partitions(readings, tiny_shuffles):
     counts = session.materialize_in_small_tasks(readings.groupBy("temperature").count())
     assert counts.count() == ROWS and busiest_task(counts) < ROWS / 10
+
+
+def test_running_counts_are_sorted_in_small_tasks(readings, tiny_sorts):
+    counts = running_counts(readings)
+    assert busiest_task(counts) < ROWS / 8
+    expected = readings.selectExpr(
+        "seq",
+        "row_number() OVER (PARTITION BY sensor_id ORDER BY event_ms, seq)",
+        "row_number() OVER (PARTITION BY int(substr(sensor_id, 8)) % 4 ORDER BY event_ms, seq)",
+    )
+    assert_same_rows(counts.select("seq", "key_count", "bucket_count"), expected.collect())
