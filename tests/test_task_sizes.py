@@ -8,6 +8,7 @@ from gaugeline.plans.custom import functions
 from gaugeline.plans.index import equivalent_sql
 from gaugeline.plans.ingest.routing import COLD_TAGS, HOT_TAGS, route_readings_by_tag
 from gaugeline.plans.rolling.counts import running_counts
+from gaugeline.sources.tables import READINGS
 from gaugeline.streaming.run import Run
 from tests.compare import assert_same_rows, run_sql
 from tests.test_hot_keys import busiest_task
@@ -23,6 +24,7 @@ def readings(spark):
         "concat('sensor_', if(id % 3 = 0, 1, id % 401)) AS sensor_id",
         "id * 37 % 5000 AS event_ms",
         "30 + id / 100D AS temperature",
+        "id AS arrival_ms",
     )
 
 
@@ -92,3 +94,18 @@ def test_running_counts_are_sorted_in_small_tasks(readings, tiny_sorts):
         "row_number() OVER (PARTITION BY int(substr(sensor_id, 8)) % 4 ORDER BY event_ms, seq)",
     )
     assert_same_rows(counts.select("seq", "key_count", "bucket_count"), expected.collect())
+
+
+def test_a_backlog_is_read_in_small_tasks(spark, readings, tmp_path, monkeypatch):
+    folder, loads, median_and_deviation = str(tmp_path), [], functions.median_and_deviation
+    readings = readings.withColumn("event_ms", readings.seq * 1000)
+    readings.coalesce(1).write.option("parquet.block.size", 4096).parquet(READINGS.location(folder))
+
+    def measured(window, rows):
+        loads.append(busiest_task(rows))
+        return median_and_deviation(window, rows)
+
+    monkeypatch.setattr(functions, "median_and_deviation", measured)
+    monkeypatch.setitem(session.SMALL_SCANS, "spark.sql.files.maxPartitionBytes", 20_000)
+    assert_matches_sql(functions.stream_window_median, spark, folder)
+    assert 0 < max(loads) < ROWS / 5
