@@ -241,5 +241,5 @@ def _by_key(slices: Iterable[tuple]) -> Iterable[list[tuple]]:
 
 def _sorted(timeline: Timeline, columns: Sequence[str]) -> DataFrame:
     group = (*timeline.key, SLICE)
-    ordered = timeline.sliced.repartition(*group).sortWithinPartitions(*group, *timeline.order)
+    ordered = timeline.spread(timeline.sliced).sortWithinPartitions(*group, *timeline.order)
     return ordered.select(*dict.fromkeys([*group, *columns]))

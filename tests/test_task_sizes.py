@@ -8,6 +8,7 @@ from gaugeline.plans.custom import functions
 from gaugeline.plans.index import equivalent_sql
 from gaugeline.plans.ingest.routing import COLD_TAGS, HOT_TAGS, route_readings_by_tag
 from gaugeline.plans.rolling.counts import running_counts
+from gaugeline.plans.rolling.smoothing import smooth_readings
 from gaugeline.sources.tables import READINGS
 from gaugeline.streaming.run import Run
 from tests.compare import assert_same_rows, run_sql
@@ -109,3 +110,11 @@ def test_a_backlog_is_read_in_small_tasks(spark, readings, tmp_path, monkeypatch
     monkeypatch.setitem(session.SMALL_SCANS, "spark.sql.files.maxPartitionBytes", 20_000)
     assert_matches_sql(functions.stream_window_median, spark, folder)
     assert 0 < max(loads) < ROWS / 5
+
+
+def test_smoothing_is_sorted_in_small_tasks(readings, monkeypatch):
+    expected = smooth_readings(readings).collect()
+    monkeypatch.setattr(sampling, "TASK_ROWS", 100)
+    smoothed = smooth_readings(readings)
+    assert busiest_task(smoothed) < ROWS / 8
+    assert_same_rows(smoothed, expected)
