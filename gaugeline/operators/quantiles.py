@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.running import key_total, sum_so_far
 from gaugeline.operators.timeline import scan
-from gaugeline.session import materialize
+from gaugeline.session import materialize_in_small_tasks
 
 
 def holds_rank(rank: Column, count: str = "n", so_far: str = "n_so_far") -> Column:
@@ -24,7 +24,8 @@ def medians(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFr
     counted, and the middle ones are found by a running sum along a `Timeline`.
     """
     values = df.unpivot(list(key), list(columns), "_column", "_value")
-    histogram = materialize(values.groupBy(*key, "_column", "_value").agg(F.count("*").alias("n")))
+    counts = values.groupBy(*key, "_column", "_value").agg(F.count("*").alias("n"))
+    histogram = materialize_in_small_tasks(counts)
     ranked = scan(
         histogram.withColumn("known", F.when(F.col("_value").isNull(), 0).otherwise(F.col("n"))),
         (*key, "_column"),

@@ -19,7 +19,7 @@ from gaugeline.operators.lookups import lookup_join
 from gaugeline.operators.quantiles import medians
 from gaugeline.operators.running import key_total, sum_so_far
 from gaugeline.operators.timeline import Timeline, scan
-from gaugeline.session import materialize_in_small_tasks
+from gaugeline.session import materialize, materialize_in_small_tasks
 from gaugeline.sources.tables import (
     ARRIVAL_ORDER,
     EVENT_ORDER,
@@ -54,11 +54,12 @@ def follow(position: float, temperature: float) -> float:
 def median_and_deviation(window: Sequence[str], readings: DataFrame) -> DataFrame:
     """Each window's size, its median and the median distance from that."""
     middles = medians(readings, window, ["temperature"])
-    middles = middles.selectExpr(*window, "temperature AS median_temperature")
+    middles = materialize(middles.selectExpr(*window, "temperature AS median_temperature"))
     distances = lookup_join(readings, middles, window).withColumn(
         "median_deviation", abs_change("temperature", "median_temperature")
     )
-    return medians(distances, (*window, "median_temperature"), ["median_deviation"])
+    # With a floating-point median in the key, Spark would shuffle again, into fewer, larger tasks.
+    return middles.join(medians(distances, window, ["median_deviation"]), list(window))
 
 
 def flagged_by_each(window: Sequence[str], readings: DataFrame, feed: DataFrame) -> DataFrame:

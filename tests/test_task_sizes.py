@@ -1,9 +1,10 @@
 """What one task reads and holds does not grow with the input."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline import session
-from gaugeline.operators import sampling
+from gaugeline.operators import quantiles, sampling
 from gaugeline.plans.custom import functions
 from gaugeline.plans.index import equivalent_sql
 from gaugeline.plans.ingest.routing import COLD_TAGS, HOT_TAGS, route_readings_by_tag
@@ -118,3 +119,20 @@ def test_smoothing_is_sorted_in_small_tasks(readings, monkeypatch):
     smoothed = smooth_readings(readings)
     assert busiest_task(smoothed) < ROWS / 8
     assert_same_rows(smoothed, expected)
+
+
+def test_medians_are_counted_and_ranked_in_small_tasks(
+    readings, tiny_shuffles, tiny_sorts, monkeypatch
+):
+    loads, scan = [], quantiles.scan
+
+    def measured(histogram, *arguments, **columns):
+        ranked = scan(histogram, *arguments, **columns)
+        loads.extend([busiest_task(histogram), busiest_task(ranked.where("known_so_far > 0"))])
+        return ranked
+
+    monkeypatch.setattr(quantiles, "scan", measured)
+    expected = readings.groupBy("sensor_id").agg(F.count("*"), F.median("temperature"))
+    found = quantiles.medians(readings, ["sensor_id"], ["temperature"])
+    assert_same_rows(found, expected.collect())
+    assert max(loads) < ROWS / 8
