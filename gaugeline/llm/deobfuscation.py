@@ -157,20 +157,19 @@ class CharacterModel:
 
     def _decode(self, stretches: pa.Array) -> pa.Array:
         spelling = _Spelling(stretches)
-        meant = self._viterbi(*spelling.lattice(), spelling.offsets)
+        meant = self._viterbi(*spelling.lattice())
         meant[spelling.offsets[1:] - 1] = _NOTHING
         kept = meant != _NOTHING
         return texts_of_code_points(meant[kept], offsets_of(kept)[spelling.offsets])
 
-    def _viterbi(self, options: np.ndarray, prices: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _viterbi(self, options: np.ndarray, prices: np.ndarray) -> np.ndarray:
         """The option that the best path takes at each position. A state is the model's context."""
-        is_last = np.zeros(len(options), bool)
-        is_last[offsets[1:] - 1] = True
-        at = offsets[:-1]
-        context, cost, origin = np.zeros(len(at), np.int64), np.zeros(len(at)), np.arange(len(at))
+        allowed = np.isfinite(prices)
+        at, context, is_last = _open_parts(_symbols(options[:, 0]), allowed[:, 1:].any(axis=1))
+        cost, origin = np.zeros(len(at)), np.arange(len(at))
         steps = []
         while len(at):
-            path, option = np.nonzero(np.isfinite(prices[at]))
+            path, option = np.nonzero(allowed[at])
             at, meant = at[path], options[at[path], option]
             gram = context[path] << _BITS | _symbols(meant)
             cost = cost[path] + prices[at, option] + self._costs[gram] * (meant != _NOTHING)
@@ -185,7 +184,7 @@ class CharacterModel:
             origin = np.flatnonzero(~is_last[at[best]])
             at, context, cost = at[best[origin]] + 1, context[best[origin]], cost[best[origin]]
 
-        chosen, paths = np.empty(len(options), np.int64), np.empty(0, np.int64)
+        chosen, paths = options[:, 0].copy(), np.empty(0, np.int64)
         for at, meant, origin in reversed(steps):
             paths = np.concatenate([paths, np.flatnonzero(is_last[at])])
             chosen[at[paths]] = meant[paths]
@@ -296,5 +295,23 @@ class _Spelling:
         return options, prices
 
 
+def _open_parts(symbols: np.ndarray, is_fork: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where the paths of a lattice part, their context there, and whether they meet at each place.
+
+    All paths are in one state after a certain end of a word, or after three certain letters. The
+    parts between such places do not affect each other, so they can be decoded side by side.
+    """
+    certain = ~is_fork
+    settled = np.logical_and.reduce([np.roll(certain, back) for back in range(_ORDER - 1)])
+    meet = settled | certain & (symbols == 0)
+    forks = np.flatnonzero(is_fork)
+    starts = forks[run_heads(np.cumsum(meet)[forks])]
+    context = np.zeros(len(starts), np.int64)
+    for back in range(_ORDER - 1, 0, -1):
+        symbol = symbols.take(starts - back, mode="wrap")
+        context = (context << _BITS | symbol) * (symbol > 0)
+    return starts, context, meet
+
+
 def _symbols(codes: np.ndarray) -> np.ndarray:
     return _SYMBOL_OF.take(codes, mode="clip")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.llm import toxicity
+from gaugeline.llm import deobfuscation, toxicity
 from gaugeline.llm.deobfuscation import fit_character_model
 from gaugeline.llm.queries import scored_for_toxicity, toxicity_scores
 from gaugeline.llm.tables import LABELS, is_held_out
@@ -73,6 +73,21 @@ def test_restoring_equals_decoding_each_text_whole(model):
     assert characters.restore(texts).to_pylist() == characters._decode(texts).to_pylist()
 
 
+def test_a_long_stretch_takes_no_more_steps_than_a_short_one(model, monkeypatch):
+    steps, run_heads = [], deobfuscation.run_heads
+
+    def counted(*columns):
+        steps[-1] += 1
+        return run_heads(*columns)
+
+    monkeypatch.setattr(deobfuscation, "run_heads", counted)
+    for times in (2, 300):
+        steps.append(0)
+        decoded = model.characters._decode(pa.array([" ".join(["korvik 1d10t stagul"] * times)]))
+        assert decoded.to_pylist() == [" ".join(["korvik idiot stagul"] * times)]
+    assert steps[0] == steps[1]
+
+
 def test_a_long_spaced_out_phrase_is_restored_wherever_its_words_end(model):
     rng = random.Random(18)
     phrases = [rng.choices(INSULTS, k=40) for _ in range(20)]
